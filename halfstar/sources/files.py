@@ -1,0 +1,52 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from collections.abc import Iterator
+
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
+
+
+def _locate(context: SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+
+
+def names_descending(context: SparkContext, pattern: str) -> Iterator[str]:
+    """The names of the files and folders that match a glob pattern, last in sort order first."""
+    system, location = _locate(context, pattern)
+    matches = system.globStatus(location) or []
+    return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
+
+
+def read_text(context: SparkContext, path: str) -> str | None:
+    """The content of a small file, or ``None`` if there is no such file."""
+    system, location = _locate(context, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(context: SparkContext, path: str, text: str) -> None:
+    """Create a small file that appears with all of its content or not at all."""
+    system, location = _locate(context, path)
+    draft = location.suffix(".draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not system.rename(draft, location):
+        raise OSError(f"could not create {path}")
+
+
+def create_transient_folder(context: SparkContext, path: str) -> None:
+    """Create a new folder that lasts until the Spark application ends."""
+    system, location = _locate(context, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)

@@ -1,0 +1,56 @@
+"""Intermediate tables, written to the shared folder named by ``spark.checkpoint.dir``.
+
+A result that is read more than once is written here rather than cached. That cuts its lineage,
+survives the loss of any executor, and gives the optimizer true sizes and column pruning.
+"""
+
+import tempfile
+from functools import cache
+from typing import Any
+from uuid import uuid4
+
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from halfstar.sources.files import create_transient_folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may go without naming one."""
+    context = spark.sparkContext
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named
+    if not context.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
+    return context.getCheckpointDir()
+
+
+@cache
+def _application_folder(context: SparkContext, parent: str) -> str:
+    folder = f"{parent}/halfstar-{uuid4().hex}"
+    create_transient_folder(context, folder)
+    return folder
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path whose content lasts until the Spark application ends."""
+    return f"{_application_folder(spark.sparkContext, shared_folder(spark))}/{uuid4().hex}"
+
+
+def materialize(table: DataFrame) -> DataFrame:
+    """Compute a table once and return it as read back from scratch space."""
+    spark = table.sparkSession
+    path = scratch_path(spark)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def materialize_with_totals(table: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, also returning whole-table aggregates taken in the same pass."""
+    observation = Observation()
+    named = [total.alias(name) for name, total in totals.items()]
+    return materialize(table.observe(observation, *named)), observation.get

@@ -1,0 +1,65 @@
+"""A stored table with one current row per key, where an upsert writes only the changed rows."""
+
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from halfstar.sources.versions import latest_version, new_version
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A full copy of the rows, and on top of it the upserts since, each in its own version.
+
+    Reading lays the upserts over the copy. After ``max_upserts`` of them a fresh copy is written,
+    which keeps reads cheap. Keys must not be null.
+    """
+
+    spark: SparkSession
+    location: str
+    schema: str
+    keys: tuple[str, ...]
+    max_upserts: int = 16
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        reader = self.spark.read.schema(self.schema)
+        paths = [f"{self.location}/{name}/rows" for name in self._layers()]
+        if len(paths) <= 1:
+            return reader.parquet(*paths)
+        copy, *upserts = map(reader.parquet, paths)
+        changes = self._newest(upserts)
+        return copy.join(changes, list(self.keys), "left_anti").unionByName(changes)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self._commit(rows, on_top_of=[])
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace ``rows``, at most one per key. Doing so again changes nothing."""
+        layers = self._layers()
+        self._commit(rows, on_top_of=layers)
+        if len(layers) >= self.max_upserts:
+            self.replace(self.read())
+
+    def _layers(self) -> list[str]:
+        last = latest_version(self.spark, self.location)
+        return [] if last is None else [*last.notes["on_top_of"], last.name]
+
+    def _newest(self, upserts: list[DataFrame]) -> DataFrame:
+        if len(upserts) == 1:
+            return upserts[0]
+        numbered = [rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(upserts)]
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_order"))
+        return (
+            reduce(DataFrame.unionByName, numbered)
+            .withColumn("_order", F.row_number().over(newest_first))
+            .where(F.col("_order") == 1)
+            .drop("_order")
+        )
+
+    def _commit(self, rows: DataFrame, on_top_of: list[str]) -> None:
+        with new_version(self.spark, self.location, on_top_of=on_top_of) as version:
+            version.write("rows", rows)

@@ -1,0 +1,97 @@
+"""Job output that is replaced as a whole or not at all.
+
+Each run writes plain Parquet tables into the next numbered folder under the output location and
+commits them with one small manifest::
+
+    <location>/v00000001/train/...
+    <location>/v00000001/holdout/...
+    <location>/v00000001/_manifest.json
+
+Readers take the last folder that has a manifest. So they never see half of a run, a failed rerun
+leaves the earlier result in place, and a job can read the tables that it is about to replace.
+Nothing is ever deleted. A location has one writer at a time.
+"""
+
+import json
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from functools import partial
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from halfstar.session import concurrently
+from halfstar.sources import files
+
+MANIFEST = "_manifest.json"
+DIGITS = 8
+
+
+@dataclass
+class Version:
+    """The tables of one run, and the ``notes`` (JSON values) that it stored beside them."""
+
+    spark: SparkSession = field(repr=False)
+    location: str
+    name: str
+    notes: dict[str, Any] = field(default_factory=dict)
+    schemas: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def path(self) -> str:
+        return f"{self.location}/{self.name}"
+
+    def read(self, table: str) -> DataFrame:
+        """One of the version's tables."""
+        return self.spark.read.schema(self.schemas[table]).parquet(f"{self.path}/{table}")
+
+    def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Add a table to the version and return it as read back."""
+        rows.write.parquet(f"{self.path}/{table}", partitionBy=partition_by)
+        columns = (f"`{column}` {kind}" for column, kind in rows.dtypes)
+        self.schemas[table] = ", ".join(columns)
+        return self.read(table)
+
+    def write_all(self, **builders: Callable[[], DataFrame]) -> None:
+        """Build and add several independent tables side by side."""
+
+        def build_and_write(table: str) -> None:
+            self.write(table, builders[table]())
+
+        concurrently(self.spark, [partial(build_and_write, table) for table in builders])
+
+
+def _folder_names(spark: SparkSession, location: str) -> Iterator[str]:
+    return files.names_descending(spark.sparkContext, f"{location}/v{'[0-9]' * DIGITS}")
+
+
+def committed_versions(spark: SparkSession, location: str) -> Iterator[Version]:
+    """The finished versions at a location, newest first."""
+    for name in _folder_names(spark, location):
+        manifest = files.read_text(spark.sparkContext, f"{location}/{name}/{MANIFEST}")
+        if manifest is not None:
+            yield Version(spark, location, name, **json.loads(manifest))
+
+
+def latest_version(spark: SparkSession, location: str) -> Version | None:
+    """The newest finished version at a location, if there is one."""
+    return next(committed_versions(spark, location), None)
+
+
+def current_version(spark: SparkSession, location: str) -> Version:
+    """The newest finished version at a location, which must exist."""
+    version = latest_version(spark, location)
+    if version is None:
+        raise FileNotFoundError(f"no finished output at {location}")
+    return version
+
+
+@contextmanager
+def new_version(spark: SparkSession, location: str, **notes: Any) -> Iterator[Version]:
+    """Open the next version at a location; it is committed if the block ends without an error."""
+    last = next(_folder_names(spark, location), "v0")
+    version = Version(spark, location, f"v{int(last[1:]) + 1:0{DIGITS}d}", notes)
+    yield version
+    manifest = json.dumps({"notes": version.notes, "schemas": version.schemas}, indent=2)
+    files.create_text(spark.sparkContext, f"{version.path}/{MANIFEST}", manifest)
