@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.stats import double, shrunk_mean
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.profiles import Summary, summarize
-from halfstar.sources.versions import Version
+from halfstar.storage.versions import Version
 
 DEFAULT_PENALTY = 3.75
 
@@ -23,13 +23,13 @@ class BiasModel:
     items: Lookup
     users: Lookup
 
-    def apply(self, rows: DataFrame, reused: bool = False) -> DataFrame:
+    def apply(self, rows: DataFrame) -> DataFrame:
         """Add both biases and their sum with the mean, ``baseline``, which is not clamped.
 
         They are null for a movie or user that the model has not seen.
         """
         biases = self.items.select("item_bias"), self.users.select("user_bias")
-        return self.add_up(attach(rows, *biases, reused=reused))
+        return self.add_up(attach(rows, *biases, reused=True))
 
     def add_up(self, biased: DataFrame) -> DataFrame:
         """Add the ``baseline`` to rows that already carry both biases."""
@@ -82,21 +82,35 @@ def item_biases(item_sums: Lookup, mu: float | None, lam: float = DEFAULT_PENALT
     return item_sums.select(*kept, bias.alias("item_bias"))
 
 
-def user_biases(ratings: DataFrame, items: Lookup, mu: float | None, lam: float) -> DataFrame:
-    """Each user's ``n`` and ``user_bias``: the shrunk mean of what the movie biases leave over."""
+def user_biases(rated: DataFrame, mu: float | None, lam: float = DEFAULT_PENALTY) -> DataFrame:
+    """Each user's ``n`` and ``user_bias``, from ratings that carry their ``item_bias``."""
     leftover = F.col("rating") - double(mu) - F.col("item_bias")
-    return (
-        attach(ratings, items.select("item_bias"))
-        .groupBy("user_id")
-        .agg(F.count("*").alias("n"), shrunk_mean(leftover, lam).alias("user_bias"))
+    return rated.groupBy("user_id").agg(
+        F.count("*").alias("n"), shrunk_mean(leftover, lam).alias("user_bias")
     )
 
 
-def fit_biases(
-    ratings: DataFrame, lam: float = DEFAULT_PENALTY, items: Summary | None = None
+def biases_from_sums(
+    ratings: DataFrame, item_sums: Lookup, mu: float | None, lam: float
 ) -> BiasModel:
-    """Fit movie biases and then user biases, once. Pass the summary by movie if it is at hand."""
-    items = items or summarize(ratings, "item_id")
-    biased = item_biases(items.groups, items.mu, lam)
-    users = Lookup.build(user_biases(ratings, biased, items.mu, lam), "user_id")
-    return BiasModel(items.mu, lam, biased, users)
+    """Fit the model to ratings whose mean and per-movie sums are known already."""
+    items = item_biases(item_sums, mu, lam)
+    users = user_biases(attach(ratings, items.select("item_bias")), mu, lam)
+    return BiasModel(mu, lam, items, Lookup.build(users, "user_id"))
+
+
+def fit_biases(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> BiasModel:
+    """Fit the movies' biases and then, to what those leave over, the users'."""
+    summary = summarize(ratings, "item_id")
+    return biases_from_sums(ratings, summary.groups, summary.mu, lam)
+
+
+def fit_and_apply(
+    ratings: DataFrame, by_item: Summary, lam: float = DEFAULT_PENALTY
+) -> tuple[BiasModel, DataFrame]:
+    """The model and its ``apply`` to the same ratings, which are joined to the movies only once."""
+    items = item_biases(by_item.groups, by_item.mu, lam)
+    rated = attach(ratings, items.select("item_bias"), reused=True)
+    users = Lookup.build(user_biases(rated, by_item.mu, lam), "user_id")
+    model = BiasModel(by_item.mu, lam, items, users)
+    return model, model.add_up(attach(rated, users.select("user_bias"), reused=True))

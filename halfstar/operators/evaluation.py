@@ -1,5 +1,7 @@
 """Where a model goes wrong. An ``error`` is prediction minus rating, so positive is too high."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from halfstar.operators.catalog import DETAILS, with_details
 from halfstar.operators.lookup import attach
 from halfstar.operators.model import RatingModel
 from halfstar.operators.popularity import popularity_rate
+from halfstar.operators.profiles import INTERVAL_WIDTH
 from halfstar.operators.ranking import number_rows
 from halfstar.operators.regression import with_linear_trend
 from halfstar.operators.smoothing import with_smooth_trend
@@ -37,29 +40,58 @@ def overall_rmse(predictions: DataFrame) -> DataFrame:
     )
 
 
-def compare_variants(errors: DataFrame, **variants: Column) -> DataFrame:
+def compare_variants(
+    rows: DataFrame, variants: Mapping[str, Column], weight: Column | None = None
+) -> DataFrame:
     """``variant, n, rmse`` for several ways to predict the same rows, each clamped at the end."""
-    losses = [rmse(clamp(value) - F.col("rating")).alias(name) for name, value in variants.items()]
-    wide = errors.agg(F.count("*").alias("n"), *losses)
+    weight = F.lit(1) if weight is None else weight
+    losses = (
+        F.sqrt(F.sum(weight * (clamp(value) - F.col("rating")) ** 2) / F.sum(weight)).alias(name)
+        for name, value in variants.items()
+    )
+    wide = rows.agg(F.coalesce(F.sum(weight), F.lit(0)).alias("n"), *losses)
     return wide.unpivot("n", list(variants), "variant", "rmse").select("variant", "n", "rmse")
 
 
+def uncorrected_sum(model: RatingModel) -> Column:
+    """The terms of a scored row without the popularity correction, before clamping."""
+    return double(model.biases.mu) + F.col("item_bias") + F.col("user_bias") + F.col("time_effect")
+
+
 def ablation(errors: DataFrame, model: RatingModel) -> DataFrame:
     """The RMSE as the model's terms are added one by one, and with popularity as in training."""
     rates = model.biases.items.select(popularity_rate(model.max_year).alias("training_rate"))
-    mean = double(model.biases.mu)
-    item = mean + F.col("item_bias")
-    item_user = item + F.col("user_bias")
-    uncorrected = item_user + F.col("time_effect")
+    mean, uncorrected = double(model.biases.mu), uncorrected_sum(model)
     training_correction = F.coalesce(model.correction.at(F.col("training_rate")), F.lit(0.0))
-    return compare_variants(
-        attach(errors, rates),
-        mean=mean,
-        item=item,
-        item_user=item_user,
-        no_correction=uncorrected,
-        full=uncorrected - F.col("correction"),
-        training_rate=uncorrected - training_correction,
+    variants = {
+        "mean": mean,
+        "item": mean + F.col("item_bias"),
+        "item_user": mean + F.col("item_bias") + F.col("user_bias"),
+        "no_correction": uncorrected,
+        "full": uncorrected - F.col("correction"),
+        "training_rate": uncorrected - training_correction,
+    }
+    return compare_variants(attach(errors, rates), variants)
+
+
+def correction_significance(errors: DataFrame, model: RatingModel) -> DataFrame:
+    """One row: how much the popularity correction lowers the mean squared error, give or take.
+
+    The ``gain`` is tiny, so it matters whether it is more than noise. One user's errors are not
+    independent, so the standard error treats users, not rows, as the units of the sample.
+    """
+    saved = (clamp(uncorrected_sum(model)) - F.col("rating")) ** 2 - F.col("error") ** 2
+    users = errors.groupBy("user_id").agg(F.count("*").alias("rows"), F.sum(saved).alias("saved"))
+    n, saved, n_users = F.col("rows").cast("double"), F.col("saved"), F.count("*")
+    gain = F.sum(saved) / F.sum(n)
+    scatter = F.sum(saved * saved) - 2 * gain * F.sum(saved * n) + gain * gain * F.sum(n * n)
+    se = F.sqrt(F.greatest(scatter, F.lit(0.0)) * F.try_divide(n_users, n_users - 1)) / F.sum(n)
+    return users.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("n"),
+        n_users.alias("n_users"),
+        gain.alias("gain"),
+        se.alias("se"),
+        (F.abs(gain) > se * INTERVAL_WIDTH).alias("is_clear"),
     )
 
 

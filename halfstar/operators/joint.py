@@ -14,7 +14,7 @@ from halfstar.operators.lookup import Lookup
 from halfstar.operators.matrix import SparseMatrix
 from halfstar.operators.popularity import popularity_rate
 from halfstar.operators.profiles import Summary, summarize
-from halfstar.sources.scratch import materialize, materialize_with_totals
+from halfstar.storage.scratch import materialize, materialize_with_totals
 
 TOLERANCE = 5e-4
 MAX_PASSES = 1000
@@ -29,7 +29,7 @@ def _first_state(matrix: SparseMatrix, items: DataFrame, lam: float) -> DataFram
     """Per movie: its one-pass bias, and the ``gap`` that this leaves in its normal equation."""
     users = _best_user_biases(matrix, items, lam).drop("n")
     gaps = matrix.per_item(users, (-F.sum("user_bias")).alias("gap"))
-    state = items.join(gaps, "item_id").withColumn("direction", F.lit(0.0))
+    state = matrix.join_items(items, gaps).withColumn("direction", F.lit(0.0))
     return materialize(state.select("item_id", "n", "item_bias", "gap", "direction"))
 
 
@@ -47,7 +47,7 @@ def _solve(matrix: SparseMatrix, state: DataFrame, lam: float, tolerance: float)
         echoes = matrix.per_item(replies, F.sum("reply").alias("echo"))
         push = weight * direction - F.col("echo")
         state, totals = materialize_with_totals(
-            state.join(echoes, "item_id"), curvature=F.sum(direction * push)
+            matrix.join_items(state, echoes), curvature=F.sum(direction * push)
         )
         step, last_size = size / totals["curvature"], size
         moved = {"item_bias": F.col("item_bias") + direction * step, "gap": gap - push * step}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from halfstar.operators import skew
-from halfstar.sources.scratch import materialize, materialize_with_totals
+from halfstar.storage.scratch import materialize, materialize_with_totals
 
 BROADCAST_SETTING = "spark.halfstar.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 256 << 20
@@ -22,11 +22,12 @@ FIELD_BYTES = 8
 ROW_BYTES = 32
 
 
-def _field_count(kind: T.DataType) -> int:
+def _field_count(kind: T.DataType, depth: int = 0) -> int:
     if isinstance(kind, T.StructType):
-        return 1 + sum(_field_count(field.dataType) for field in kind)
-    if isinstance(kind, T.ArrayType | T.MapType | T.BinaryType):
-        raise TypeError(f"a lookup cannot bound the size of a {kind.simpleString()} column")
+        return 1 + sum(_field_count(field.dataType, depth + 1) for field in kind)
+    nested_text = isinstance(kind, T.StringType) and depth > 1
+    if nested_text or isinstance(kind, T.ArrayType | T.MapType | T.BinaryType):
+        raise TypeError(f"a lookup cannot bound the size of this {kind.simpleString()} field")
     return 1
 
 
@@ -79,20 +80,32 @@ class Lookup:
         return self.rows * row_bytes + self.text_bytes < int(limit)
 
 
+def stored_unless_broadcast(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Store rows that are costly to compute twice, unless all of the lookups will be broadcast."""
+    return rows if all(lookup.fits_broadcast for lookup in lookups) else materialize(rows)
+
+
 def attach(rows: DataFrame, *lookups: Lookup, how: str = "left", reused: bool = False) -> DataFrame:
     """Join each lookup onto the rows; ``how`` is left, inner, left_semi or left_anti.
 
-    Say ``reused`` if the result is read several times: if it takes a shuffle, it is then stored.
+    The rows are read once more for each lookup that is not broadcast, to find their hot keys. Say
+    ``reused`` if the result will be read again: if it takes a shuffle, it is then stored.
     """
-    joined, shuffled = rows, False
+    joined = rows
     for lookup in lookups:
         key = lookup.key
         if lookup.fits_broadcast:
             joined = joined.join(F.broadcast(lookup.table), key, how)
-            continue
-        hot = skew.hot_keys(rows, key)
-        table = skew.into_every_slice(lookup.table, hot, key).hint("merge")
-        sliced = skew.into_one_slice(joined, hot, key)
-        joined, shuffled = sliced.join(table, [key, skew.SLICE], how).drop(skew.SLICE), True
+        else:
+            hot = skew.hot_keys(rows, key)
+            table = skew.into_every_slice(lookup.table, key, hot).hint("merge")
+            sliced = skew.into_one_slice(joined, key, hot)
+            joined = sliced.join(table, [key, skew.SLICE], how).drop(skew.SLICE)
     joined = joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
-    return materialize(joined) if reused and shuffled else joined
+    return stored_unless_broadcast(joined, *lookups) if reused else joined
+
+
+def join_one_to_one(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """An inner join for rows that have each key once, so that none can be hot."""
+    strategy = "broadcast" if lookup.fits_broadcast else "merge"
+    return rows.join(lookup.table.hint(strategy), lookup.key)

@@ -6,7 +6,7 @@ Shrinkage leaves often-rated movies with larger biases than rarely rated ones, s
 terms err with popularity. The correction is a line through that error.
 """
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import nearest_week
 from halfstar.functions.scale import RATING_COLUMNS, clamp
 from halfstar.functions.stats import double
-from halfstar.operators.biases import DEFAULT_PENALTY, BiasModel, fit_biases
+from halfstar.operators.biases import DEFAULT_PENALTY, BiasModel, fit_and_apply
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.popularity import popularity_rate
 from halfstar.operators.profiles import summarize
 from halfstar.operators.regression import Line, fit_line
 from halfstar.operators.smoothing import Series
 from halfstar.operators.time_curve import DEFAULT_SPAN, TimeCurve, weekly_series
-from halfstar.sources.versions import Version
+from halfstar.storage.versions import Version
 
 PREDICTION_COLUMNS = (
     "week",
@@ -67,16 +67,20 @@ class RatingModel:
         """Like ``predict``, but with each movie's popularity counted among the scored rows."""
         biases = self.biases.items.select("item_bias").table
         items = batch_rates(rows, catalog, self.max_year).join(biases, "item_id", "left")
-        return self._predict(rows, Lookup.build(items, "item_id"))
+        return self._predict(rows, Lookup.build(items, "item_id"), reused=True)
+
+    def without_correction(self) -> Self:
+        """The same model with no popularity correction, which does not pay off on every history."""
+        return replace(self, correction=Line(0, 0.0, 0.0))
 
     def residuals(self, ratings: DataFrame) -> DataFrame:
         """The training ratings with their ``residual``: rating minus prediction."""
         residual = F.col("rating") - F.col("prediction")
         return self.predict(ratings).select(*RATING_COLUMNS, residual.alias("residual"))
 
-    def _predict(self, rows: DataFrame, items: Lookup) -> DataFrame:
-        dated = self.curve.apply(with_week(rows))
-        terms = self.biases.add_up(attach(dated, items, self.biases.users.select("user_bias")))
+    def _predict(self, rows: DataFrame, items: Lookup, reused: bool = False) -> DataFrame:
+        biased = attach(rows, items, self.biases.users.select("user_bias"), reused=reused)
+        terms = self.curve.apply(with_week(self.biases.add_up(biased)))
         correction = F.coalesce(self.correction.at(F.col("popularity_rate")), F.lit(0.0))
         prediction = clamp(F.col("baseline") + F.col("time_effect") - correction)
         predicted = terms.withColumns({"correction": correction, "prediction": prediction})
@@ -126,8 +130,7 @@ class PartialFit:
     def of(cls, ratings: DataFrame, catalog: DataFrame, lam: float = DEFAULT_PENALTY) -> Self:
         ratings = ratings.select(*RATING_COLUMNS)
         items = summarize(ratings, "item_id", catalog.select("item_id", "release_year"))
-        biases = fit_biases(ratings, lam, items)
-        rows = biases.apply(ratings, reused=True)
+        biases, rows = fit_and_apply(ratings, items, lam)
         return cls(biases, items.max_year, rows, weekly_series(rows))
 
     def time_curve(self, span: float = DEFAULT_SPAN) -> TimeCurve:

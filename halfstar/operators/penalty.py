@@ -1,23 +1,26 @@
 """Choosing the penalty of the bias model by its error on ratings that were left out of the fit.
 
-All penalties and all folds are scored in one pass, and no prediction is ever made. Write ``d`` for
-a rating minus the mean, ``a`` for its movie's bias and ``b`` for its user's. Over the test rows::
+All penalties and all folds are scored in one pass over the ratings, grouped by user. Write ``e``
+for a rating minus the mean and its movie's bias, and ``b`` for its user's. Over the test rows::
 
-    sum (d - a - b)^2  =  sum over movies of (sum d^2 - 2a * sum d + count * a^2)
-                        + sum over users  of (count * b^2 - 2b * sum (d - a))
+    sum (e - b)^2  =  sum e^2  +  sum over users of (count * b^2 - 2b * sum e)
 
-So the loss needs only sums per movie and per user, and user biases are not joined back to rows.
+So the loss needs only sums per user, and no user bias is ever joined back to the rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.stats import double
+from halfstar.functions.stats import double, pooled
+from halfstar.operators import skew
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ranking import mark_best
-from halfstar.operators.skew import SLICE, hot_keys, into_one_slice
 from halfstar.operators.split import (
     SEED,
     TUNING_SHARE,
@@ -25,61 +28,97 @@ from halfstar.operators.split import (
     repair_folds,
     stratified_split,
 )
-from halfstar.sources.scratch import materialize_with_totals
+from halfstar.session import concurrently
 
 PENALTIES = tuple(step / 4 for step in range(41))
 FOLDS = 5
 
+USER_SUMS = ("n_fit", "fit_sum", "n_test", "test_sum")
 
-def _item_sums(rows: DataFrame, folds: int) -> Lookup:
-    """Per movie and fold: the count and the sum of ``d`` of the rows that are fitted and tested."""
-    sums = ["count(*) AS n", "sum(d) AS d"]
-    for fold in range(folds):
-        sums += [
-            f"count_if(NOT fold <=> {fold}) AS fit_n_{fold}",
-            f"sum(if(fold <=> {fold}, 0, d)) AS fit_d_{fold}",
-            f"sum(if(fold <=> {fold}, d * d, 0)) AS test_dd_{fold}",
-        ]
-    return Lookup.build(rows.groupBy("item_id").agg(*map(F.expr, sums)), "item_id")
-
-
-def _each_trial(folds: int, *names: str) -> str:
-    """A generator that turns the columns ``<name>_<fold>`` into one row per fold, the ``trial``."""
-    rows = (", ".join([str(k), *(f"{name}_{k}" for name in names)]) for k in range(folds))
-    columns = ", ".join(["trial", *names])
-    return f"stack({folds}, {', '.join(rows)}) AS ({columns})"
-
-
-def _item_losses(items: Lookup, folds: int, penalties: Sequence[float]) -> DataFrame:
-    trials = items.table.selectExpr("n", "d", _each_trial(folds, "fit_n", "fit_d", "test_dd"))
-    biases = (f"(fit_d / (fit_n + {lam}D))" for lam in penalties)
-    losses = (
-        f"test_dd + {a} * ((n - fit_n) * {a} - 2 * (d - fit_d)) AS loss_{index}"
-        for index, a in enumerate(biases)
+Numbers = TypeVar("Numbers", np.ndarray, Column)
+
+
+def _user_term(
+    lam: Numbers, n_fit: Numbers, fit_sum: Numbers, n_test: Numbers, test_sum: Numbers
+) -> Numbers:
+    bias = fit_sum / (n_fit + lam)
+    return bias * (n_test * bias - 2 * test_sum)
+
+
+def _user_sums(
+    batch: pa.RecordBatch, starts: np.ndarray, fold: int, lams: np.ndarray
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """The ``USER_SUMS`` of ``e`` by penalty (row) and user (column), and its tested squares."""
+    per_user = partial(np.add.reduceat, indices=starts, axis=-1, dtype=float)
+    tested = np.asarray(batch["fold"]) == fold
+    # One matrix is reused throughout; allocating a new one costs more than filling it.
+    e = np.asarray(batch[f"movie_n_{fold}"]) + lams
+    np.divide(batch[f"movie_sum_{fold}"], e, out=e)
+    np.subtract(batch["deviation"], e, out=e)
+    whole_sum = per_user(e)
+    e *= tested
+    test_sum = per_user(e)
+    sums = [per_user(~tested), whole_sum - test_sum, per_user(tested), test_sum]
+    return sums, np.einsum("ij,ij->i", e, e)
+
+
+def _fold_partials(batch: pa.RecordBatch, fold: int, lams: np.ndarray) -> pa.RecordBatch:
+    """One fold's loss on a batch of rows sorted by user, as far as the batch can settle it.
+
+    Its first and last user, and hot ones, may have rows elsewhere. Their ``USER_SUMS`` are passed
+    on, one row per penalty, and the first one's rows also carry the ``loss`` of the rest.
+    """
+    users, starts = np.unique(batch["user_id"], return_index=True)
+    unfinished = np.asarray(batch["hot"])[starts]
+    unfinished[[0, -1]] = True
+    sums, squares = _user_sums(batch, starts, fold, lams)
+    loss = np.zeros((len(lams), unfinished.sum()))
+    loss[:, 0] = squares + _user_term(lams, *(part[..., ~unfinished] for part in sums)).sum(axis=1)
+    passed_on = (part[..., unfinished] for part in sums)
+    columns = np.broadcast_arrays(fold, lams, users[unfinished], loss, *passed_on)
+    names = ["fold", "lam", "user_id", "loss", *USER_SUMS]
+    return pa.record_batch([column.ravel() for column in columns], names)
+
+
+def _squared_errors(by_user: DataFrame, folds: int, penalties: Sequence[float]) -> DataFrame:
+    """``fold, lam, loss``. NumPy does the arithmetic: it is too wide for generated code."""
+    lams = np.array(penalties)[:, None]
+
+    def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_fold_partials(batch, fold, lams) for batch in batches for fold in range(folds))
+
+    sums = ", ".join(f"{name} double" for name in ("loss", *USER_SUMS))
+    term = _user_term(*map(F.col, ("lam", *USER_SUMS)))
+    return (
+        by_user.mapInArrow(partials, f"fold bigint, lam double, user_id bigint, {sums}")
+        .groupBy("fold", "lam", "user_id")
+        .agg(*pooled("loss", *USER_SUMS))
+        .groupBy("fold", "lam")
+        .agg(F.sum(F.col("loss") + term).alias("loss"))
     )
-    return trials.selectExpr("trial", "fit_n AS n_fit", "n - fit_n AS n_test", *losses)
 
 
-def _user_losses(
-    rows: DataFrame, items: Lookup, folds: int, penalties: Sequence[float]
-) -> DataFrame:
-    fitted = items.select(*(f"fit_{name}_{fold}" for fold in range(folds) for name in "nd"))
-    # A user's sums are far wider than a rating, so the ratings are shuffled and not partial sums.
-    sliced = into_one_slice(attach(rows, fitted), hot_keys(rows, "user_id"), "user_id")
-    trials = (
-        sliced.repartition("user_id", SLICE)
-        .selectExpr("user_id", "d", "fold", _each_trial(folds, "fit_n", "fit_d"))
-        .selectExpr("*", "double(fold <=> trial) AS tested")
+def _movie_sums(rows: DataFrame, folds: int) -> tuple[Lookup, dict]:
+    """Per movie and fold, the count and summed deviation of the rows outside the fold.
+
+    The totals are the mean rating ``mu`` and the sum of each count column.
+    """
+    sums = ["count(*) AS n", "sum(rating) AS total"]
+    for fold in range(folds):
+        sums.append(f"count_if(fold <> {fold}) AS movie_n_{fold}")
+        sums.append(f"sum(if(fold <> {fold}, rating, 0)) AS total_{fold}")
+    counts = [f"movie_n_{fold}" for fold in range(folds)]
+    movies, totals = Lookup.build_with_totals(
+        rows.groupBy("item_id").agg(*map(F.expr, sums)),
+        "item_id",
+        mu=F.sum("total") / F.sum("n"),
+        **{name: F.coalesce(F.sum(name), F.lit(0)) for name in ["n", *counts]},
+    )
+    deviations = (
+        (F.col(f"total_{fold}") - F.col(count) * double(totals["mu"])).alias(f"movie_sum_{fold}")
+        for fold, count in enumerate(counts)
     )
-    sums = ["sum(1 - tested) AS n_fit", "sum(tested) AS n_test"]
-    losses = []
-    for index, lam in enumerate(penalties):
-        leftover = f"(d - fit_d / (fit_n + {lam}D))"
-        sums += [f"sum({leftover}) AS all_{index}", f"sum({leftover} * tested) AS test_{index}"]
-        b = f"((all_{index} - test_{index}) / (n_fit + {lam}D))"
-        losses.append(f"{b} * (n_test * {b} - 2 * test_{index}) AS loss_{index}")
-    users = trials.groupBy("user_id", "trial").agg(*map(F.expr, sums))
-    return users.selectExpr("trial", "0L AS n_fit", "0L AS n_test", *losses)
+    return movies.select(*counts, *deviations), totals
 
 
 def fold_losses(rows: DataFrame, folds: int, penalties: Sequence[float] = PENALTIES) -> DataFrame:
@@ -87,29 +126,22 @@ def fold_losses(rows: DataFrame, folds: int, penalties: Sequence[float] = PENALT
 
     Each fold, once repaired, is predicted from all other rows. The mean is that of all rows.
     """
-    rows, totals = materialize_with_totals(
-        repair_folds(rows).select("user_id", "item_id", "rating", "fold"), mu=F.avg("rating")
-    )
-    rows = rows.withColumn("d", F.col("rating") - double(totals["mu"])).drop("rating")
-    items = _item_sums(rows, folds)
-    every_trial = rows.sparkSession.range(0, folds, 1, 1).selectExpr(
-        "int(id) AS trial", "0L AS n_fit", "0L AS n_test"
-    )
-    losses = ", ".join(f"{lam}D, sum(loss_{index})" for index, lam in enumerate(penalties))
-    return (
-        _item_losses(items, folds, penalties)
-        .unionByName(_user_losses(rows, items, folds, penalties))
-        .unionByName(every_trial, allowMissingColumns=True)
-        .groupBy(F.col("trial").alias("fold"))
-        .agg(
-            F.sum("n_fit").alias("n_fit"),
-            F.sum("n_test").alias("n_test"),
-            F.expr(f"map({losses})").alias("losses"),
-        )
-        .select("fold", "n_fit", "n_test", F.explode("losses").alias("lam", "loss"))
-        .withColumn("rmse", F.sqrt(F.try_divide(F.greatest("loss", F.lit(0.0)), "n_test")))
-        .select("fold", "lam", "n_fit", "n_test", "rmse")
-    )
+    spark, penalties = rows.sparkSession, sorted(set(map(float, penalties)))
+    jobs = [partial(repair_folds, rows), partial(skew.hot_keys, rows, "user_id")]
+    repaired, hot = concurrently(spark, jobs)
+    repaired = repaired.select("user_id", "item_id", "rating", "fold").fillna(-1, ["fold"])
+    movies, totals = _movie_sums(repaired, folds)
+    deviations = repaired.withColumn("deviation", F.col("rating") - double(totals["mu"]))
+    joined = attach(deviations, movies).drop("item_id", "rating")
+    losses = _squared_errors(skew.cluster_by(joined, "user_id", hot), folds, penalties)
+    trials = [
+        {"fold": fold, "lam": lam, "n_fit": n_fit, "n_test": totals["n"] - n_fit}
+        for fold, n_fit in enumerate(totals[f"movie_n_{fold}"] for fold in range(folds))
+        for lam in penalties
+    ]
+    rmse = F.sqrt(F.try_divide(F.greatest("loss", F.lit(0.0)), "n_test"))
+    grid = spark.createDataFrame(pa.Table.from_pylist(trials))
+    return grid.join(losses, ["fold", "lam"], "left").withColumn("rmse", rmse).drop("loss")
 
 
 def penalty_sweep(

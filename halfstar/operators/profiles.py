@@ -44,7 +44,7 @@ class Summary:
 
 
 def summarize(ratings: DataFrame, key: str, details: DataFrame | None = None) -> Summary:
-    """Summarize by ``item_id`` or ``user_id``, adding the ``details`` (one row per key) if given."""
+    """Summarize by ``item_id`` or ``user_id``, adding any ``details`` (one row per key)."""
     groups = ratings.groupBy(key).agg(
         *rating_moments(), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )

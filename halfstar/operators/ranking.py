@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.sources.scratch import materialize
+from halfstar.storage.scratch import materialize
 
 
 def number_rows(

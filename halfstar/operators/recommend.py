@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.scale import clamp
 from halfstar.operators.biases import BiasModel
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import Lookup, attach, stored_unless_broadcast
 from halfstar.operators.ranking import number_rows
 
 MASK_BITS = 64
@@ -61,6 +61,7 @@ def top_unseen(biases: BiasModel, ratings: DataFrame, k: int = 10) -> DataFrame:
         .withColumn("position", F.row_number().over(Window.partitionBy("user_id").orderBy("place")))
         .where(F.col("position") <= k)
     )
-    movies = attach(picks, Lookup(places, "place", biases.items.rows), how="inner")
+    by_place = Lookup(places, "place", biases.items.rows)
+    movies = attach(stored_unless_broadcast(picks, by_place), by_place, how="inner")
     score = clamp(F.col("baseline")).alias("score")
     return biases.add_up(movies).select("user_id", "position", "item_id", score)

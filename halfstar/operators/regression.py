@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.stats import double, student_interval
-from halfstar.sources.scratch import materialize_with_totals
+from halfstar.storage.scratch import materialize_with_totals
 
 
 @dataclass(frozen=True)

@@ -26,29 +26,32 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return spark.createDataFrame(keys).where(F.col("_slices") > 1)
 
 
-def _with_slice(rows: DataFrame, hot: DataFrame, key: str, choice: Column) -> DataFrame:
-    sized = rows.join(F.broadcast(hot), key, "left").fillna(1, ["_slices"])
-    return sized.withColumn(SLICE, choice).drop("_slices")
+def _with_slice_counts(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(hot), key, "left").fillna(1, ["_slices"])
 
 
-def into_one_slice(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
-    """Deal the rows of each hot key out over its slices; all other rows get slice 0.
+def _own_slice() -> Column:
+    """A row's slice follows from its input partition.
 
-    The slice follows from the row's input partition. Unlike a hash of the row this also separates
-    identical copies, and unlike a random number it is the same when a lost task is run again.
+    Unlike a hash of the row, this also separates identical copies. Unlike a random number, it is
+    the same when a lost task is run again.
     """
-    return _with_slice(rows, hot, key, F.pmod(F.spark_partition_id(), F.col("_slices")))
+    return F.pmod(F.spark_partition_id(), F.col("_slices"))
 
 
-def into_every_slice(table: DataFrame, hot: DataFrame, key: str) -> DataFrame:
-    """Repeat the rows of each hot key once per slice, to meet the rows of ``into_one_slice``."""
-    return _with_slice(table, hot, key, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+def into_one_slice(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Deal the rows of each hot key out over its slices; all other rows get slice 0."""
+    return _with_slice_counts(rows, key, hot).withColumn(SLICE, _own_slice()).drop("_slices")
+
 
+def into_every_slice(table: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Repeat the rows of each hot key once per slice, to meet the rows of ``into_one_slice``."""
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    return _with_slice_counts(table, key, hot).withColumn(SLICE, every_slice).drop("_slices")
 
-def cluster_by(rows: DataFrame, key: str) -> DataFrame:
-    """Bring each key's rows together, a hot key's in several places.
 
-    This pays before an aggregation whose partial results are much wider than the rows.
-    """
-    sliced = into_one_slice(rows, hot_keys(rows, key), key)
-    return sliced.repartition(key, SLICE).select(*rows.columns)
+def cluster_by(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Put each key's rows next to each other; those marked ``hot`` form a run in several places."""
+    sliced = _with_slice_counts(rows, key, hot).withColumn(SLICE, _own_slice())
+    clustered = sliced.repartition(key, SLICE).sortWithinPartitions(key)
+    return clustered.select(*rows.columns, (F.col("_slices") > 1).alias("hot"))

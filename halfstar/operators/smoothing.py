@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.stats import double, exact_fraction, student_interval
 from halfstar.functions.vectors import map_rows
-from halfstar.sources.scratch import materialize, materialize_with_totals
+from halfstar.storage.scratch import materialize, materialize_with_totals
 
 TREND_SPAN = 0.2
 MAX_SERIES_LENGTH = 1_000_000

@@ -12,7 +12,7 @@ from halfstar.functions.scale import RATING_COLUMNS
 from halfstar.functions.stats import exact_fraction
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.session import concurrently
-from halfstar.sources.scratch import materialize_with_totals
+from halfstar.storage.scratch import materialize_with_totals
 
 HOLDOUT_SHARE = 0.1
 TUNING_SHARE = 0.3
@@ -139,13 +139,14 @@ def repair_folds(rows: DataFrame) -> DataFrame:
     """
     keys = ("item_id", "user_id")
     cold = concurrently(rows.sparkSession, [partial(_confined_to_one_fold, rows, k) for k in keys])
+    if all(lookup.fits_broadcast for lookup in cold):
+        flagged = attach(rows, *cold)
+    else:
+        candidates = attach(rows.where(F.isnotnull("fold")), *cold, reused=True)
+        flagged = candidates.unionByName(rows.where(F.isnull("fold")), allowMissingColumns=True)
     moved = F.coalesce(*(f"_cold_{key}" for key in keys), F.lit(False))
-    candidates = (
-        attach(rows.where(F.isnotnull("fold")), *cold)
-        .withColumns({"fold": F.when(~moved, F.col("fold")), "moved": moved})
-        .select(*rows.columns, "moved")
-    )
-    return rows.where(F.isnull("fold")).withColumn("moved", F.lit(False)).unionByName(candidates)
+    repaired = flagged.withColumns({"fold": F.when(~moved, F.col("fold")), "moved": moved})
+    return repaired.select(*rows.columns, "moved")
 
 
 def as_single_fold(drawn: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ def _train_and_holdout(drawn: DataFrame) -> DataFrame:
 
 
 def repair_cold_start(train: DataFrame, test: DataFrame) -> DataFrame:
-    """All rows with their ``split``; test rows of unknown users or movies are ``moved`` to train."""
+    """All rows with their ``split``; test rows with an unknown id are ``moved`` to train."""
     flagged = [
         rows.select(*RATING_COLUMNS, F.lit(is_test).alias("is_test"))
         for rows, is_test in ((train, False), (test, True))

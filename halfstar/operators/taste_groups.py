@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.split import SEED
 from halfstar.session import concurrently
-from halfstar.sources.scratch import materialize, materialize_with_totals
+from halfstar.storage.scratch import materialize, materialize_with_totals
 
 GROUPS = 8
 DENSE_GENRES = 64

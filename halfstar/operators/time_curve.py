@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import WEEK, nearest_week
 from halfstar.functions.vectors import map_rows
-from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ranking import mark_best
 from halfstar.operators.smoothing import Series, smoothed, tasks_for
 from halfstar.operators.split import SEED
-from halfstar.sources.versions import Version
+from halfstar.storage.versions import Version
 
 DEFAULT_SPAN = 0.15
 # Ten evenly spaced spans from 0.15 to 0.65.
 SPANS = tuple(0.15 + step / 18 for step in range(10))
 RESAMPLES = 25
+# The weeks that ten-digit epoch seconds can reach. It bounds the curve, which is broadcast.
+MAX_WEEKS = 16_536
 
 
 def weekly_residuals(biased: DataFrame) -> DataFrame:
@@ -47,6 +48,8 @@ class TimeCurve:
     def fit(cls, spark: SparkSession, series: Series, span: float = DEFAULT_SPAN) -> Self:
         first, last = (int(series.x[0]), int(series.x[-1])) if len(series.x) else (WEEK, 0)
         n_weeks = (last - first) // WEEK + 1
+        if n_weeks > MAX_WEEKS:
+            raise ValueError(f"the ratings span {n_weeks} weeks; ts must be in epoch seconds")
         weeks = spark.range(first, last + 1, WEEK, tasks_for(n_weeks)).toDF("week")
         week = F.col("week")
         known = map_rows(F.array(week.cast("double")), lambda at: np.isin(at, series.x) * 1.0)
@@ -62,8 +65,7 @@ class TimeCurve:
         last_week = self.first_week + (self.n_weeks - 1) * WEEK
         within = F.least(F.greatest("week", F.lit(self.first_week)), F.lit(last_week))
         effects = self.table.select(F.col("week").alias("_week"), "time_effect")
-        lookup = Lookup(effects, "_week", self.n_weeks)
-        return attach(rows.withColumn("_week", within), lookup).drop("_week")
+        return rows.join(F.broadcast(effects), within == F.col("_week"), "left").drop("_week")
 
     def covering(self, rows: DataFrame) -> DataFrame:
         """The curve at each training week and at each other ``week`` of the given rows."""

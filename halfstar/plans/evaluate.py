@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from halfstar.operators import evaluation
 from halfstar.session import concurrently
-from halfstar.sources.scratch import materialize
-from halfstar.sources.versions import Version
+from halfstar.storage.scratch import materialize
+from halfstar.storage.versions import Version
 
 
 def _all_dimensions(weeks: DataFrame, movies: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from halfstar.operators import popularity, profiles
 from halfstar.operators.profiles import Summary
 from halfstar.operators.smoothing import with_smooth_trend
 from halfstar.session import concurrently
-from halfstar.sources.scratch import materialize
-from halfstar.sources.versions import Version
+from halfstar.storage.scratch import materialize
+from halfstar.storage.versions import Version
 
 
 def _effects(items: Summary, users: Summary, weeks: DataFrame) -> DataFrame:

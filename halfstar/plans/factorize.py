@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.decomposition import singular_vectors
 from halfstar.operators.matrix import SparseMatrix
-from halfstar.sources.versions import Version
+from halfstar.storage.versions import Version
 
 
 def factorize(stored_residuals: Version, out: Version, k: int = 1) -> None:

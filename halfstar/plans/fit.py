@@ -8,7 +8,7 @@ from halfstar.operators.penalty import penalty_sweep
 from halfstar.operators.ranking import best_of
 from halfstar.operators.split import SEED
 from halfstar.operators.time_curve import DEFAULT_SPAN, span_sweep
-from halfstar.sources.versions import Version
+from halfstar.storage.versions import Version
 
 
 def tune_and_fit(ratings: DataFrame, catalog: DataFrame, out: Version, seed: int = SEED) -> None:

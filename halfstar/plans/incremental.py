@@ -1,5 +1,7 @@
 """Folding newly received ratings into stored results. Applying a feed twice changes nothing."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,55 +10,54 @@ from halfstar.functions.stats import double, pooled
 from halfstar.operators.biases import (
     DEFAULT_PENALTY,
     BiasModel,
+    biases_from_sums,
     fit_biases,
-    item_biases,
     stack_sides,
-    user_biases,
 )
 from halfstar.operators.cleaning import latest_per_pair, recency, rows_not_in, valid_ratings
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.profiles import moments_by
-from halfstar.sources.scratch import materialize, materialize_with_totals
 from halfstar.sources.tables import RATING_FIELDS
-from halfstar.sources.upserts import KeyedTable
-from halfstar.sources.versions import Version, current_version, new_version
+from halfstar.storage.scratch import materialize, materialize_with_totals
+from halfstar.storage.upserts import KeyedTable
+from halfstar.storage.versions import Version, current_version, new_version
 
 PAIR = ["user_id", "item_id"]
 
 
 def current_ratings(spark: SparkSession, location: str) -> KeyedTable:
-    """The stored table of each user's current rating of each movie."""
-    return KeyedTable(spark, location, RATING_FIELDS, tuple(PAIR))
+    """The stored table of each user's current rating of each movie.
+
+    A row that a feed has changed names that ``merge_id`` and its ``outcome``, inserted or updated.
+    """
+    schema = f"{RATING_FIELDS}, merge_id string, outcome string"
+    return KeyedTable(spark, location, schema, tuple(PAIR))
 
 
 def start_current_ratings(table: KeyedTable, history: DataFrame) -> None:
     """Fill the table from the valid ratings of a history."""
-    table.replace(latest_per_pair(history).select(*RATING_COLUMNS))
+    unmerged = dict.fromkeys(("merge_id", "outcome"), F.lit(None).cast("string"))
+    table.replace(latest_per_pair(history).select(*RATING_COLUMNS).withColumns(unmerged))
 
 
 def merge_feed(table: KeyedTable, feed: DataFrame) -> DataFrame:
-    """Upsert a raw feed; return the changed pairs, with ``outcome`` inserted or updated.
+    """Upsert a raw feed; return all current ratings with the ``outcome`` of this merge for each.
 
     A pair's rating with the latest time wins, and within a second the highest, so a stale event
-    never replaces a newer rating. Only the changed rows are written.
+    never replaces a newer rating. Only the changed rows are written; the others count as kept.
     """
+    merge_id = uuid4().hex
     incoming = materialize(latest_per_pair(valid_ratings(feed)).select(*RATING_COLUMNS))
     touched = table.read().join(incoming, PAIR, "left_semi")
+    compared = incoming.join(touched.select(*PAIR, recency().alias("stored")), PAIR, "left")
     stored = F.col("stored")
     outcome = F.when(stored.isNull(), "inserted").when(recency() > stored, "updated")
-    compared = incoming.join(touched.select(*PAIR, recency().alias("stored")), PAIR, "left")
-    changes, totals = materialize_with_totals(
-        compared.select(*RATING_COLUMNS, outcome.alias("outcome")).dropna(), n=F.count("*")
-    )
+    marked = compared.withColumns({"merge_id": F.lit(merge_id), "outcome": outcome}).drop("stored")
+    changes, totals = materialize_with_totals(marked.dropna(), n=F.count("*"))
     if totals["n"]:
-        table.upsert(changes.drop("outcome"))
-    return changes
-
-
-def with_outcomes(table: KeyedTable, changes: DataFrame) -> DataFrame:
-    """The whole table, with the ``outcome`` of a merge on every row: kept if it did not change."""
-    marked = table.read().join(changes.select(*PAIR, "outcome"), PAIR, "left")
-    return marked.fillna("kept", ["outcome"])
+        table.upsert(changes)
+    outcome = F.when(F.col("merge_id") == merge_id, F.col("outcome")).otherwise("kept")
+    return table.read().select(*RATING_COLUMNS, outcome.alias("outcome"))
 
 
 def store_biases(history: DataFrame, location: str, lam: float = DEFAULT_PENALTY) -> None:
@@ -87,12 +88,10 @@ def refresh_biases(history: DataFrame, feed: DataFrame, location: str) -> Versio
         "item_id",
         mu=F.sum("rating_sum") / F.sum("n"),
     )
-    mu, items = totals["mu"], item_biases(item_sums, totals["mu"], model.lam)
     with new_version(stored.spark, location) as out:
         applied = out.write("events", applied.unionByName(new))
         ratings = history.select(*RATING_COLUMNS).union(applied.select(*RATING_COLUMNS))
-        users = Lookup.build(user_biases(ratings, items, mu, model.lam), "user_id")
-        BiasModel(mu, model.lam, items, users).save(out)
+        biases_from_sums(ratings, item_sums, totals["mu"], model.lam).save(out)
     return current_version(stored.spark, location)
 
 

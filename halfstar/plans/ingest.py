@@ -7,7 +7,7 @@ from halfstar.functions.dates import utc_year
 from halfstar.functions.scale import RATING_COLUMNS
 from halfstar.operators.catalog import parse_release_year, with_details
 from halfstar.sources.lines import parse_movie_lines, parse_rating_lines, reject_rating_lines
-from halfstar.sources.versions import Version
+from halfstar.storage.versions import Version
 
 
 def load_text_export(rating_lines: DataFrame, movie_lines: DataFrame, out: Version) -> None:

@@ -9,14 +9,14 @@ from halfstar.operators.split import HOLDOUT_SHARE, SEED, holdout_split
 from halfstar.session import concurrently
 from halfstar.sources import archives as zips
 from halfstar.sources import lines as text
-from halfstar.sources.scratch import materialize
-from halfstar.sources.versions import Version
+from halfstar.storage.scratch import materialize
+from halfstar.storage.versions import Version
 
 LINE_ORDER = ("archive_id", "member", "line_no")
 
 
 def prepare(
-    archives: DataFrame, out: Version, share: float = HOLDOUT_SHARE, seed: int = SEED
+    archives: DataFrame, out: Version, seed: int = SEED, share: float = HOLDOUT_SHARE
 ) -> None:
     """Write ``train``, ``holdout`` and the ``catalog`` that all archives share.
 

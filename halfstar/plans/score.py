@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from halfstar.functions.scale import RATING_COLUMNS
 from halfstar.operators.evaluation import overall_rmse
 from halfstar.operators.model import RatingModel
-from halfstar.sources.versions import Version
+from halfstar.storage.versions import Version
 
 
 def score(stored_model: Version, ratings: DataFrame, catalog: DataFrame, out: Version) -> None:

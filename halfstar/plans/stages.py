@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.sources.versions import Version, current_version, latest_version, new_version
+from halfstar.storage.versions import Version, current_version, latest_version, new_version
 
 Stage = Callable[[Version], object]
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.scale import clamp
 from halfstar.functions.stats import double, rmse
+from halfstar.operators.evaluation import uncorrected_sum
 from halfstar.operators.model import RatingModel
 from halfstar.operators.split import SEED
 from halfstar.plans.evaluate import evaluate
@@ -18,8 +19,8 @@ from halfstar.plans.prepare import prepare
 from halfstar.plans.score import score
 from halfstar.plans.stages import Stage, fingerprint, publish_once
 from halfstar.session import concurrently
-from halfstar.sources.tables import SCHEMAS
-from halfstar.sources.versions import Version
+from halfstar.sources.archives import read_archives
+from halfstar.storage.versions import Version
 
 
 @dataclass(frozen=True)
@@ -35,15 +36,15 @@ class Workflow:
     archives: str
     output: str
     seed: int = SEED
+    archive_format: str = "parquet"
 
     @cached_property
     def prepared(self) -> Version:
         def stage(out: Version) -> None:
-            archives = self.spark.read.schema(SCHEMAS["rating_archives"]).parquet(self.archives)
-            prepare(archives, out, seed=self.seed)
+            prepare(read_archives(self.spark, self.archives, self.archive_format), out, self.seed)
 
-        files = fingerprint(self.spark, self.archives)
-        return publish_once(self.spark, f"{self.output}/prepare", stage, files=files, seed=self.seed)
+        inputs = {"files": fingerprint(self.spark, self.archives), "seed": self.seed}
+        return publish_once(self.spark, f"{self.output}/prepare", stage, **inputs)
 
     @cached_property
     def explored(self) -> Version:
@@ -72,12 +73,11 @@ class Workflow:
         return self._after(residuals, "factorize", partial(factorize, residuals))
 
     def run(self) -> DataFrame:
-        """Prepare, explore, fit, score and evaluate; return one row of sizes, choices and losses."""
+        """Prepare, explore, fit, score and evaluate; return the sizes, choices and losses."""
         n_train = self._train.count()
         concurrently(self.spark, [lambda: self.evaluated, lambda: self.explored])
         model = RatingModel.load(self.fitted)
         mu, rating = double(model.biases.mu), F.col("rating")
-        uncorrected = clamp(mu + F.col("item_bias") + F.col("user_bias") + F.col("time_effect"))
         # Every holdout user and movie occurs in train, so the model's counts are those of all rows.
         return self.scored.read("predictions").agg(
             (F.count("*") + n_train).alias("n_ratings"),
@@ -90,7 +90,7 @@ class Workflow:
             double(model.biases.lam).alias("lam"),
             double(model.curve.span).alias("span"),
             rmse(F.col("prediction") - rating).alias("rmse"),
-            rmse(uncorrected - rating).alias("rmse_uncorrected"),
+            rmse(clamp(uncorrected_sum(model)) - rating).alias("rmse_uncorrected"),
             rmse(mu - rating).alias("rmse_mean_only"),
         )
 

@@ -50,8 +50,8 @@ SELECT effect, level, {PROFILE} FROM (
     UNION ALL SELECT 'week', week::VARCHAR, rating FROM history
     UNION ALL SELECT 'genres', genres, rating FROM detailed
     UNION ALL SELECT 'popularity_rate', popularity_rate::VARCHAR, rating FROM movie_means
-    UNION ALL SELECT 'count_bucket', (round_even(n_ratings / 1000, 0)::BIGINT * 1000)::VARCHAR, rating
-              FROM movie_means
+    UNION ALL SELECT 'count_bucket', (round_even(n_ratings / 1000, 0)::BIGINT * 1000)::VARCHAR,
+                     rating FROM movie_means
 ) GROUP BY 1, 2
 """
 
@@ -144,5 +144,6 @@ FROM (SELECT genres, {PROFILE} FROM detailed GROUP BY 1)
 """
 
 EXACT_AUDIENCE_BY_GENRE = f"""
-WITH {INPUTS} SELECT genres, count(*) AS n, count(DISTINCT user_id) AS users FROM detailed GROUP BY 1
+WITH {INPUTS}
+SELECT genres, count(*) AS n, count(DISTINCT user_id) AS users FROM detailed GROUP BY 1
 """

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.scale import RATING_COLUMNS
 from halfstar.functions.stats import double, mean_rating
-from halfstar.operators import biases, joint, penalty, time_curve
+from halfstar.operators import biases, extensions, joint, penalty, time_curve
+from halfstar.operators.biases import DEFAULT_PENALTY
+from halfstar.operators.lookup import attach
 from halfstar.operators.model import PartialFit, RatingModel, single_terms, with_week
 from halfstar.operators.ranking import best_of
 from halfstar.operators.regression import line_through, with_linear_trend
@@ -34,8 +36,8 @@ def item_biases(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's shrunk effect on ratings, once the movies' effects are taken out."""
     items = by_movie(spark, data_dir)
-    biased = biases.item_biases(items.groups, items.mu)
-    return biases.user_biases(history(spark, data_dir), biased, items.mu, biases.DEFAULT_PENALTY)
+    movie_biases = biases.item_biases(items.groups, items.mu).select("item_bias")
+    return biases.user_biases(attach(history(spark, data_dir), movie_biases), items.mu)
 
 
 def bias_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def kfold_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuned_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie and user biases of the whole history, at the penalty that wins on a split of it."""
     ratings = history(spark, data_dir)
-    lam = best_of(penalty.penalty_sweep(ratings), "lam", biases.DEFAULT_PENALTY)
+    lam = best_of(penalty.penalty_sweep(ratings), "lam", DEFAULT_PENALTY)
     fitted = biases.fit_biases(ratings, lam).stacked()
     return fitted.select("side", "id", "n", F.lit(lam).alias("lam"), "bias")
 
@@ -93,12 +95,21 @@ def popularity_correction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def joint_penalized_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The biases that truly minimize the penalized squared error, which one pass only nears."""
-    return joint.fit_joint_biases(history(spark, data_dir), biases.DEFAULT_PENALTY).stacked()
+    return joint.fit_joint_biases(history(spark, data_dir), DEFAULT_PENALTY).stacked()
+
+
+def joint_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What fitting the biases together gains over one pass, on the held-back ratings."""
+    ratings, items, lam = history(spark, data_dir), by_movie(spark, data_dir), DEFAULT_PENALTY
+    one_pass = biases.biases_from_sums(ratings, items.groups, items.mu, lam)
+    together = joint.fit_joint_biases(ratings, lam, items)
+    return extensions.joint_gain(one_pass, together, held_back(spark, data_dir))
 
 
 def joint_least_squares_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpenalized movie and user effects fitted together, and the slope of popularity in them."""
     items = by_movie(spark, data_dir, "release_year")
     model = joint.fit_joint_biases(history(spark, data_dir), 0.0, items)
-    numbers = single_terms(spark, mu=model.mu, popularity_slope=joint.popularity_slope(model, items))
+    slope = joint.popularity_slope(model, items)
+    numbers = single_terms(spark, mu=model.mu, popularity_slope=slope)
     return numbers.union(model.stacked().select("side", "id", "bias"))

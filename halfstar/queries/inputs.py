@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.operators.biases import fit_biases
+from halfstar.operators.biases import fit_and_apply
 from halfstar.operators.catalog import parse_release_year
 from halfstar.operators.cleaning import valid_ratings
 from halfstar.operators.model import RatingModel, fit_model
 from halfstar.operators.profiles import Summary, summarize
 from halfstar.plans.stages import publish
-from halfstar.sources.scratch import scratch_path
 from halfstar.sources.tables import read_table
-from halfstar.sources.versions import Version
+from halfstar.storage.scratch import scratch_path
+from halfstar.storage.versions import Version
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +41,7 @@ def by_user(spark: SparkSession, data_dir: str) -> Summary:
 
 def biased_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with the biases and baseline of the bias model fitted on it."""
-    ratings = history(spark, data_dir)
-    return fit_biases(ratings).apply(ratings)
+    return fit_and_apply(history(spark, data_dir), by_movie(spark, data_dir))[1]
 
 
 def default_model(spark: SparkSession, data_dir: str) -> RatingModel:

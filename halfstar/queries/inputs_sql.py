@@ -36,8 +36,8 @@ LEFT JOIN catalog USING (item_id) CROSS JOIN overall"""
 def curve_at(rows: str) -> str:
     return f"""
 WITH pairs AS (
-    SELECT target.week, residual, (weekly.week - least(greatest(target.week, lo), hi)) / 604800 AS d,
-           greatest(1, m * 15 // 100) AS k
+    SELECT target.week, residual, greatest(1, m * 15 // 100) AS k,
+           (weekly.week - least(greatest(target.week, lo), hi)) / 604800 AS d
     FROM (SELECT DISTINCT week FROM {rows}) target, weekly,
          (SELECT min(week) AS lo, max(week) AS hi, count(*) AS m FROM weekly)
 ), reach AS (

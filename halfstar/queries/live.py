@@ -10,7 +10,7 @@ from halfstar.operators.model import RatingModel
 from halfstar.plans import incremental
 from halfstar.queries.inputs import catalog, history, output, stored_model
 from halfstar.sources.tables import read_table, stream_table
-from halfstar.sources.versions import latest_version
+from halfstar.storage.versions import latest_version
 from halfstar.streaming import feed, lines
 
 
@@ -72,8 +72,7 @@ def merge_rating_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     table = incremental.current_ratings(spark, output(spark, out_dir))
     if latest_version(spark, table.location) is None:
         incremental.start_current_ratings(table, history(spark, data_dir))
-    changes = incremental.merge_feed(table, read_table(spark, data_dir, "rating_feed"))
-    return incremental.with_outcomes(table, changes)
+    return incremental.merge_feed(table, read_table(spark, data_dir, "rating_feed"))
 
 
 def refresh_biases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

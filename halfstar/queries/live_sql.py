@@ -49,7 +49,8 @@ REFRESH_BIASES = f"""
 WITH {INPUTS},
 together AS (
     SELECT *, avg(rating) OVER () AS mu FROM (
-        FROM history UNION ALL BY NAME FROM feed ANTI JOIN history USING (user_id, item_id, rating, ts)
+        FROM history UNION ALL BY NAME
+        FROM feed ANTI JOIN history USING (user_id, item_id, rating, ts)
     )
 ),
 movie_side AS (

@@ -17,7 +17,7 @@ from halfstar.plans.stages import publish
 from halfstar.plans.workflow import Workflow
 from halfstar.queries.inputs import catalog, default_model, held_back, history, output, stored_model
 from halfstar.sources.tables import table_path
-from halfstar.sources.versions import Version
+from halfstar.storage.versions import Version
 
 
 def _predictions(spark: SparkSession, data_dir: str, model: RatingModel) -> DataFrame:
@@ -54,12 +54,13 @@ def evaluate_predictions(
 ) -> DataFrame:
     """Store the predictions' errors by week, popularity, release year and genre combination."""
     out_dir = output(spark, out_dir)
-    stage = partial(evaluate, _store_predictions(spark, data_dir, out_dir), catalog(spark, data_dir))
+    scored = _store_predictions(spark, data_dir, out_dir)
+    stage = partial(evaluate, scored, catalog(spark, data_dir))
     return publish(spark, f"{out_dir}/evaluate", stage).read("breakdown")
 
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-back ratings with the history's mean, their week and their movie's rate among them."""
+    """The held-back ratings with the history's mean, their week and their own popularity rates."""
     mu, max_year = history(spark, data_dir).agg(F.avg("rating"), utc_year(F.max("ts"))).first()
     rows = held_back(spark, data_dir)
     rates = Lookup.build(batch_rates(rows, catalog(spark, data_dir), max_year), "item_id")
@@ -77,6 +78,12 @@ def ablation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.ablation(_errors(spark, data_dir, model), model)
 
 
+def correction_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the popularity correction changes the holdout error by more than chance would."""
+    model = default_model(spark, data_dir)
+    return evaluation.correction_significance(_errors(spark, data_dir, model), model)
+
+
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signed error of every scored rating, beside its movie's details."""
     return evaluation.detailed_errors(_errors(spark, data_dir), catalog(spark, data_dir))

@@ -53,6 +53,21 @@ FROM errors JOIN rates USING (item_id), line"""
     for name, value in _VARIANTS.items()
 )
 
+CORRECTION_SIGNIFICANCE = f"""
+WITH {_SCORED},
+savings AS (
+    SELECT user_id, pow({clamped(_UNCORRECTED)} - rating, 2) - error * error AS saved FROM errors
+),
+users AS (
+    SELECT count(*) AS n_rows, min(mean) AS mean, sum(saved - mean) AS excess
+    FROM savings, (SELECT avg(saved) AS mean FROM savings) GROUP BY user_id
+)
+SELECT coalesce(sum(n_rows), 0)::BIGINT AS n, count(*) AS n_users, min(mean) AS gain,
+       sqrt(sum(excess * excess) * n_users / nullif(n_users - 1, 0)) / n AS se,
+       abs(gain) > 2 * se AS is_clear
+FROM users
+"""
+
 PREDICTION_ERRORS = f"""
 WITH {_SCORED} SELECT item_id, user_id, title, genres, release_year, error, ts FROM errors
 """

@@ -45,9 +45,9 @@ exact_bias AS (
     SELECT item_id, (sum(rating) - count(*) * min(mu)) / (count(*) + 3.75) AS item_bias
     FROM history, overall GROUP BY 1
 )
-SELECT user_id,
-       row_number() OVER (PARTITION BY user_id ORDER BY item_bias DESC, item_id)::INTEGER AS position,
+SELECT user_id, row_number() OVER best_first::INTEGER AS position,
        item_id, {clamped("mu + item_bias + user_bias")} AS score
 FROM (SELECT * FROM user_bias, exact_bias, overall) ANTI JOIN history USING (user_id, item_id)
+WINDOW best_first AS (PARTITION BY user_id ORDER BY item_bias DESC, item_id)
 QUALIFY position <= 10
 """

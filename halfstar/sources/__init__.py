@@ -1 +1 @@
-"""Readers for the inputs, and the places where jobs keep their tables."""
+"""Readers and parsers for the inputs: Parquet tables, text lines and zip archives."""

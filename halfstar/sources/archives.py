@@ -13,10 +13,13 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.ranking import number_rows
 from halfstar.sources.lines import is_rating_line
+from halfstar.sources.tables import SCHEMAS
 
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
@@ -41,6 +44,20 @@ DAMAGE = (
 )
 
 
+def read_archives(spark: SparkSession, path: str, archive_format: str = "zip") -> DataFrame:
+    """The zip files under a path, or with format ``parquet`` a table that holds such files.
+
+    Files are numbered in the order in which they were written. Each must be smaller than 2 GB.
+    """
+    if archive_format == "parquet":
+        return spark.read.schema(SCHEMAS["rating_archives"]).parquet(path)
+    found = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip")
+    order = ["modificationTime", "path"]
+    ids = number_rows(found.select(*order), order, "archive_id").drop("modificationTime")
+    numbered = attach(found.select("path", "content"), Lookup.measure(ids, "path"))
+    return numbered.selectExpr("archive_id", "path AS file_name", "content AS zip_bytes")
+
+
 def _export_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     wanted = (RATINGS_MEMBER, MOVIES_MEMBER)
     return [info for info in archive.infolist() if info.filename.rpartition("/")[2] in wanted]
@@ -122,24 +139,24 @@ def audit_archives(archives: DataFrame) -> DataFrame:
     """Each archive's ``status`` (unreadable, incomplete or ok) and its numbers of lines."""
     ratings, movies = is_member(RATINGS_MEMBER), is_member(MOVIES_MEMBER)
     lines = F.split("text", "\n")
+    counts = {
+        "n_rating_lines": F.when(ratings, F.array_size(lines)),
+        "n_movie_lines": F.when(movies, F.array_size(lines)),
+        "n_accepted": F.when(ratings, F.array_size(F.filter(lines, is_rating_line))),
+    }
     findings = (
         text_blocks(archives)
         .groupBy("archive_id")
         .agg(
             F.bool_or(F.isnull("member")).alias("unreadable"),
             (F.bool_or(ratings) & F.bool_or(movies)).alias("complete"),
-            F.sum(F.when(ratings, F.array_size(lines))).alias("n_rating_lines"),
-            F.sum(F.when(movies, F.array_size(lines))).alias("n_movie_lines"),
-            F.sum(F.when(ratings, F.array_size(F.filter(lines, is_rating_line)))).alias(
-                "n_accepted"
-            ),
+            *(F.sum(count).alias(name) for name, count in counts.items()),
         )
     )
-    counts = ["n_rating_lines", "n_movie_lines", "n_accepted"]
     status = F.when(F.col("unreadable"), "unreadable").when(F.col("complete"), "ok")
     return (
         archives.select("archive_id", "file_name")
         .join(findings, "archive_id", "left")
         .select("archive_id", "file_name", status.otherwise("incomplete").alias("status"), *counts)
-        .fillna(0, counts)
+        .fillna(0, list(counts))
     )

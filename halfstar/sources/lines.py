@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.operators.ranking import number_rows
+
 SEPARATOR = "::"
 
 # What each field of a rating line may hold. The rating pattern spells out 0.5, 1, ..., 5, so that
@@ -32,10 +34,18 @@ def is_rating_line(line: Column) -> Column:
     return _consists_of(line, *RATING_FIELD_PATTERNS.values())
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, *more: Column) -> DataFrame:
     """``file_name`` and ``line`` of all text files under a path."""
     text = spark.read.text(path, recursiveFileLookup=True)
-    return text.select(F.col("_metadata.file_path").alias("file_name"), text.value.alias("line"))
+    file_name = F.col("_metadata.file_path").alias("file_name")
+    return text.select(file_name, F.col("value").alias("line"), *more)
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_lines``, with a ``line_id`` that runs through the files in order of name."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = read_lines(spark, path, place)
+    return number_rows(lines, ["file_name", "place"], "line_id").drop("place")
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:

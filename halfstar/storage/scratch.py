@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from halfstar.sources.files import create_transient_folder
+from halfstar.storage.files import create_transient_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from halfstar.sources.versions import latest_version, new_version
+from halfstar.storage.versions import latest_version, new_version
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.session import concurrently
-from halfstar.sources import files
+from halfstar.storage import files
 
 MANIFEST = "_manifest.json"
 DIGITS = 8

@@ -5,6 +5,10 @@ each event counts once whenever it comes, and a late one corrects the figures of
 job keeps its table and its progress under one ``location``.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,8 +21,8 @@ from halfstar.operators.cleaning import valid_ratings
 from halfstar.operators.evaluation import prediction_error
 from halfstar.operators.model import RatingModel
 from halfstar.sources.tables import RATING_FIELDS
-from halfstar.sources.upserts import KeyedTable
-from halfstar.sources.versions import Version, committed_versions, latest_version
+from halfstar.storage.upserts import KeyedTable
+from halfstar.storage.versions import Version, committed_versions, latest_version
 from halfstar.streaming.runner import Sink, once_per_batch, start
 
 PROFILE_FIELDS = "n bigint, avg_rating double, se double"
@@ -27,9 +31,20 @@ DAILY_FIELDS = (
 )
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["event_id"], return_index=True)
+        yield batch.take(firsts)
+
+
 def distinct_events(feed: DataFrame) -> DataFrame:
-    """Each valid event of a feed once."""
-    return valid_ratings(feed).dropDuplicates(["event_id"])
+    """Each valid event of a feed once.
+
+    A stream's ``dropDuplicates`` shuffles every copy. So copies are first thinned out where they
+    are read, or a sender stuck on one event would flood a single task.
+    """
+    thinned = valid_ratings(feed).mapInArrow(_drop_nearby_copies, feed.schema)
+    return thinned.dropDuplicates(["event_id"])
 
 
 def _start(changes: DataFrame, sink: Sink, location: str, every: str | None) -> StreamingQuery:
@@ -91,7 +106,7 @@ def scored_events(spark: SparkSession, location: str) -> DataFrame:
 def start_error_monitor(
     feed: DataFrame, model: RatingModel, location: str, every: str | None = None
 ) -> StreamingQuery:
-    """Add each batch's errors and cold starts to the sums of the day on which they were received."""
+    """Add each batch's errors and cold starts to the sums of their day of receipt."""
     day = start_of_day(F.unix_seconds("received_at")).alias("received_day")
     error = prediction_error()
 

@@ -2,29 +2,36 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from halfstar.sources.versions import Version, latest_version, new_version
+from halfstar.storage.versions import Version, latest_version, new_version
 
 Sink = Callable[[DataFrame, int], None]
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = "spark.sql.streaming.stateStore"
+# Event ids are remembered for good, which is too much for the default state store on the heap.
+STATE_ON_DISK = {
+    f"{STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = Lock()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Event ids are remembered for good, which is too much for the default store on the heap."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def start(
@@ -35,7 +42,7 @@ def start(
     With ``every`` (such as "1 minute") it keeps running; without, it catches up and stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_on_disk(spark):
+    with _STARTING, _defaults(spark, STATE_ON_DISK):
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 

@@ -4,10 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from halfstar.operators.lookup import BROADCAST_SETTING
 from halfstar.session import build_session
 from tests import datasets
-from tests.support import settings
+from tests.support import NO_BROADCAST, settings
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +18,7 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -53,6 +53,5 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Make every join take the path that it would take on very large tables."""
-    with settings(spark, {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCAST):
         yield

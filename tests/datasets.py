@@ -124,14 +124,15 @@ def random_ratings(n: int, seed: int, users: int = 60, items: int = 45) -> list[
     rng = np.random.default_rng(seed)
     user = np.where(rng.random(n) < 1 / 3, GUEST, (users * rng.random(n) ** 2).astype(int) - 3)
     item = (items * rng.random(n) ** 2).astype(int)
-    stars = 3.3 + (item % 5 - 2) * 0.4 + (user % 3 - 1) * 0.4 + (user % 2 - 0.5) * (item % 2 - 0.5) * 3
+    taste = (user % 2 - 0.5) * (item % 2 - 0.5) * 3
+    stars = 3.3 + (item % 5 - 2) * 0.4 + (user % 3 - 1) * 0.4 + taste
     rating = np.clip(np.round(2 * rng.normal(stars, 0.5)) / 2, 0.5, 5)
     ts = rng.integers(START, NEW_YEARS_EVE, n)
     return list(zip(user.tolist(), (items - 1 - item).tolist(), rating.tolist(), ts.tolist()))
 
 
 def odd_tables() -> dict[str, list[tuple]]:
-    """Tables with a hot user, repeats, nulls, loners, unlisted movies and every kind of bad text."""
+    """Tables with a hot user, repeats, nulls, loners, unlisted movies and bad text."""
     common = random_ratings(900, seed=1)
     loners = [(100 + k, 100 + k % 4, 0.5 + k / 2, START + k) for k in range(7)]
     extremes = [(LONG_ID, LONG_ID, 5.0, NEW_YEARS_EVE), (1, LONG_ID, 0.5, 0)]

@@ -9,12 +9,16 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.operators.lookup import BROADCAST_SETTING
 from halfstar.queries.inputs_sql import INPUTS
 from halfstar.sources.tables import SCHEMAS, table_path
 from tests.datasets import as_table
 
 Rows = DataFrame | pa.Table | pd.DataFrame
 
+# These make every join take the path that it would take on very large tables.
+NO_BROADCAST = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     connection = duckdb.connect()

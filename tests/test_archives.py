@@ -36,8 +36,8 @@ def unzip_at_once(archive_id, content):
 
 
 def test_lines_equal_those_of_plain_unzipping(spark, medium):
-    table = pq.read_table(table_path(medium, "rating_archives")).to_pylist()
-    expected = [line for row in table for line in unzip_at_once(row["archive_id"], row["zip_bytes"])]
+    table = pq.read_table(table_path(medium, "rating_archives")).drop_columns("file_name")
+    expected = [line for row in table.to_pylist() for line in unzip_at_once(*row.values())]
     assert rows_of(ingestion.archive_member_lines(spark, medium)) == sorted(expected)
 
 
@@ -67,9 +67,10 @@ def test_damage_in_a_later_member_withholds_the_whole_archive(spark):
 
 
 def test_audit_tells_unreadable_from_incomplete(spark):
-    whole = zipped({"a/ratings.dat": "1::2::3::4\n\nbad", "b/ratings.dat": "5::6::1::7", "movies.dat": ""})
+    ratings = {"a/ratings.dat": "1::2::3::4\n\nbad", "b/ratings.dat": "5::6::1::7"}
+    whole, half = zipped({**ratings, "movies.dat": ""}), zipped({"movies.dat": "1\n2"})
     others = zipped({"Ratings.dat": "1::2::3::4", "old_ratings.dat": "", "movies.dat/": ""})
-    table = downloads(spark, whole, zipped({"movies.dat": "1\n2"}), others, whole[:-9], b"text", None)
+    table = downloads(spark, whole, half, others, whole[:-9], b"text", None)
     assert [row[2:] for row in rows_of(archives.audit_archives(table))] == [
         ("ok", 4, 0, 2),
         ("incomplete", 0, 2, 0),

@@ -37,7 +37,8 @@ def test_no_task_gets_all_rows_of_a_hot_key(spark, skewed, names):
     with settings(spark, FIXED_PARTITIONS):
         assert largest_partition(skewed.join(names, "key", "left")) > N_ROWS / 3
         assert largest_partition(attach(skewed, Lookup.build(names, "key"))) < N_ROWS / 8
-        assert largest_partition(skew.cluster_by(skewed, "key")) < N_ROWS / 8
+        clustered = skew.cluster_by(skewed, "key", skew.hot_keys(skewed, "key"))
+        assert largest_partition(clustered) < N_ROWS / 8
 
 
 def test_text_counts_against_the_broadcast_limit(spark, skewed):

@@ -8,8 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from halfstar.plans import incremental
 from halfstar.queries import live, live_sql
-from halfstar.sources import files
-from halfstar.sources.versions import current_version
+from halfstar.storage import files
+from halfstar.storage.versions import current_version
 from tests import datasets
 from tests.support import assert_same_rows, run_sql
 
@@ -80,7 +80,8 @@ def test_merging_in_parts_and_again_gives_the_same_ratings(spark, odd, tmp_path)
     again = live.merge_rating_feed(spark, feed.data_dir, feed.out_dir)
     assert again.where("outcome <> 'kept'").isEmpty()
     expected = run_sql(odd, live_sql.MERGE_RATING_FEED).drop_columns("outcome")
-    assert_same_rows(incremental.current_ratings(spark, feed.out_dir).read(), expected)
+    stored = incremental.current_ratings(spark, feed.out_dir).read()
+    assert_same_rows(stored.select(expected.column_names), expected)
 
 
 def test_refreshing_in_parts_and_again_equals_a_fresh_fit(spark, odd, tmp_path):

@@ -4,11 +4,13 @@ import pytest
 
 from halfstar.operators import penalty, profiles, split, time_curve
 from halfstar.operators.biases import fit_biases
+from halfstar.operators.catalog import parse_release_year
+from halfstar.operators.evaluation import overall_rmse
 from halfstar.operators.model import RatingModel, fit_model
-from halfstar.queries import fitting, fitting_sql, inputs
-from halfstar.sources.versions import current_version
+from halfstar.queries import fitting, fitting_sql, inputs, scoring_sql
+from halfstar.storage.versions import current_version
 from tests import brute_force
-from tests.support import assert_same_rows, frame, input_frame, rows_of, sql_frame
+from tests.support import assert_same_rows, frame, input_frame, rows_of, settings, sql_frame
 
 BY_HAND = [(1, 1, 5.0), (1, 2, 3.0), (2, 1, 4.0), (2, 2, 2.0), (3, 1, 4.5), (3, 3, 2.5)]
 
@@ -35,7 +37,8 @@ def test_an_interval_includes_its_ends_and_one_rating_has_none(by_hand):
 
 
 def test_penalty_sweep_equals_41_separate_fits(spark, data_dir):
-    drawn = split.stratified_split(inputs.history(spark, data_dir), 0.3, purpose="tuning").toPandas()
+    ratings = inputs.history(spark, data_dir)
+    drawn = split.stratified_split(ratings, 0.3, purpose="tuning").toPandas()
     rest = drawn[~drawn.is_test]
     tested = drawn.is_test & drawn.user_id.isin(rest.user_id) & drawn.item_id.isin(rest.item_id)
     test, fit, mu = drawn[tested], drawn[~tested], drawn.rating.mean()
@@ -48,6 +51,16 @@ def test_penalty_sweep_equals_41_separate_fits(spark, data_dir):
     assert_same_rows(fitting.penalty_sweep(spark, data_dir), expected)
 
 
+def test_users_cut_by_batches_and_slices_are_put_together_again(spark, odd):
+    scattered = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(spark, scattered):
+        found = penalty.kfold_penalty_sweep(inputs.history(spark, odd).repartition(6, "ts"))
+        assert_same_rows(found, sql_frame(odd, fitting_sql.KFOLD_PENALTY_SWEEP))
+
+
 def test_a_sweep_with_nothing_to_test_has_no_winner(spark):
     loners = frame(spark, "ratings", [(k, k, 3.0, k) for k in range(9)])
     assert rows_of(penalty.penalty_sweep(loners, [0, 2])) == [
@@ -101,6 +114,19 @@ def test_parameters_list_every_term(spark, odd):
     weeks = sql_frame(odd, fitting_sql.TIME_EFFECT).query("in_training").set_index("week")
     numbers = {"mu": ratings.rating.mean(), "lam": 3.75, "span": 0.15, **line.iloc[0]}
     expected = {(term, 0): value for term, value in numbers.items() if term != "n_points"}
-    for term, values in (("item_bias", item), ("user_bias", user), ("time_effect", weeks.time_effect)):
+    for term, values in {"item_bias": item, "user_bias": user, **weeks[["time_effect"]]}.items():
         expected.update({(term, key): value for key, value in values.items()})
     assert terms.to_dict() == pytest.approx(expected)
+
+
+def test_the_correction_can_be_switched_off(spark, odd):
+    model = inputs.default_model(spark, odd).without_correction()
+    found = overall_rmse(model.predict(inputs.held_back(spark, odd))).first().rmse
+    variants = sql_frame(odd, scoring_sql.ABLATION_RMSE).set_index("variant")
+    assert found == pytest.approx(variants.rmse["no_correction"], rel=1e-9)
+
+
+def test_times_in_milliseconds_are_refused(spark):
+    ratings = frame(spark, "ratings", [(1, 1, 3.0, 1_500_000_000), (1, 1, 3.0, 1_500_000_000_000)])
+    with pytest.raises(ValueError, match="epoch seconds"):
+        fit_model(ratings, parse_release_year(frame(spark, "movies", [])))

@@ -1,50 +1,57 @@
-"""Every query that SQL can state, against DuckDB."""
+"""Every query that SQL can state, against DuckDB; and every query on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
 
 import pytest
 
-from halfstar.queries import (
-    exploration,
-    exploration_sql,
-    fitting,
-    fitting_sql,
-    ingestion,
-    ingestion_sql,
-    live,
-    live_sql,
-    preparation,
-    preparation_sql,
-    scoring,
-    scoring_sql,
-    tastes,
-    tastes_sql,
-)
-from tests.support import assert_same_rows, run_sql
-
-MODULES = {
-    ingestion: ingestion_sql,
-    preparation: preparation_sql,
-    exploration: exploration_sql,
-    fitting: fitting_sql,
-    scoring: scoring_sql,
-    tastes: tastes_sql,
-    live: live_sql,
+from halfstar.queries.registry import QUERIES
+from tests.support import NO_BROADCAST, assert_same_rows, run_sql, settings
+
+SQL = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
-pytestmark = pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        pytest.param(query, getattr(statements, name.upper()), id=name)
-        for queries, statements in MODULES.items()
-        for name, query in vars(queries).items()
-        if callable(query) and hasattr(statements, name.upper()) and not name.startswith("_")
-    ],
-)
+
+def run_all(spark, data_dir, names):
+    """Small queries mostly wait, so they are run side by side. Each result is a future."""
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
+            for name in names
+        }
+
+
+@pytest.fixture(scope="module")
+def on_small(spark, small):
+    return run_all(spark, small, SQL)
+
+
+@pytest.fixture(scope="module")
+def on_odd(spark, odd):
+    with settings(spark, NO_BROADCAST):
+        return run_all(spark, odd, SQL)
+
+
+@pytest.fixture(scope="module")
+def on_empty(spark, empty):
+    return run_all(spark, empty, QUERIES)
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_the_sample_tables(on_small, small, name):
+    assert_same_rows(on_small[name].result(), run_sql(small, SQL[name]))
 
 
-def test_on_the_sample_tables(spark, small, query, sql):
-    assert_same_rows(query(spark, small), run_sql(small, sql))
+@pytest.mark.parametrize("name", SQL)
+def test_on_odd_tables_with_shuffled_joins(on_odd, odd, name):
+    assert_same_rows(on_odd[name].result(), run_sql(odd, SQL[name]))
 
 
-@pytest.mark.usefixtures("no_broadcast")
-def test_on_odd_tables_with_shuffled_joins(spark, odd, query, sql):
-    assert_same_rows(query(spark, odd), run_sql(odd, sql))
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(on_empty, empty, name):
+    result = on_empty[name].result()
+    if name in SQL:
+        assert_same_rows(result, run_sql(empty, SQL[name]))

@@ -84,7 +84,8 @@ def test_one_dominant_user_does_not_hide_the_next_components(spark):
 def unexplained(ratings, effects, lam):
     """How far each effect is from its best value given all others."""
     item, user = effects["item"], effects["user"]
-    left = ratings.rating - ratings.rating.mean() - ratings.item_id.map(item) - ratings.user_id.map(user)
+    fitted = ratings.rating.mean() + ratings.item_id.map(item) + ratings.user_id.map(user)
+    left = ratings.rating - fitted
     sides = ((left.groupby(ratings.item_id), item), (left.groupby(ratings.user_id), user))
     return pd.concat((rows.sum() - lam * own) / (rows.size() + lam) for rows, own in sides).abs()
 

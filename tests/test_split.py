@@ -43,7 +43,8 @@ def test_sizes_do_not_suffer_from_floating_point(spark):
 def test_the_draw_depends_on_the_seed_but_not_on_the_layout(spark, odd):
     ratings = history(spark, odd)
     drawn = rows_of(split.stratified_split(ratings))
-    assert rows_of(split.stratified_split(ratings.repartition(5).sortWithinPartitions("ts"))) == drawn
+    rearranged = ratings.repartition(5).sortWithinPartitions("ts")
+    assert rows_of(split.stratified_split(rearranged)) == drawn
     assert rows_of(split.stratified_split(ratings, seed=2)) != drawn
 
 

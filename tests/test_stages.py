@@ -8,7 +8,7 @@ from halfstar.operators import split
 from halfstar.plans import workflow
 from halfstar.queries import ingestion, ingestion_sql, preparation, scoring, tastes
 from halfstar.sources import archives, lines
-from halfstar.sources.versions import committed_versions, current_version
+from halfstar.storage.versions import committed_versions, current_version
 from tests import datasets
 from tests.support import assert_same_rows, rows_of, run_sql
 

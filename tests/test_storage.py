@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.plans.stages import fingerprint, publish_once
-from halfstar.sources import scratch
-from halfstar.sources.upserts import KeyedTable
-from halfstar.sources.versions import current_version, latest_version, new_version
+from halfstar.storage import scratch
+from halfstar.storage.upserts import KeyedTable
+from halfstar.storage.versions import current_version, latest_version, new_version
 from tests.support import rows_of, settings
 
 

@@ -52,7 +52,7 @@ def test_recommendations_for_users_who_have_seen_nearly_everything(spark, k):
         4: list(range(0, n, 25)),
         5: list(range(n - 1)),
     }
-    rows = [(user, item, 3.0, 0) for user in unseen for item in range(n) if item not in unseen[user]]
+    rows = [(user, item, 3.0, 0) for user in unseen for item in set(range(n)) - set(unseen[user])]
     ratings = frame(spark, "ratings", rows)
     found = top_unseen(fit_biases(ratings), ratings, k)
     assert rows_of(found, "user_id", "position", "item_id") == [

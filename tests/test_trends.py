@@ -7,7 +7,14 @@ from hypothesis import strategies as st
 from halfstar.operators import smoothing
 from halfstar.operators.regression import Line, fit_line, with_linear_trend
 from halfstar.operators.smoothing import Series, with_smooth_trend
-from halfstar.queries import exploration, exploration_sql, fitting, fitting_sql, scoring, scoring_sql
+from halfstar.queries import (
+    exploration,
+    exploration_sql,
+    fitting,
+    fitting_sql,
+    scoring,
+    scoring_sql,
+)
 from tests import brute_force
 from tests.support import assert_same_rows, input_frame, rows_of, sql_frame
 
@@ -87,14 +94,15 @@ def test_each_bucket_width_has_its_own_line(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "sql", "y"),
+    ("query", "sql"),
     [
-        (exploration.rating_by_popularity, exploration_sql.RATING_BY_POPULARITY_POINTS, "avg_rating"),
-        (fitting.popularity_error, fitting_sql.POPULARITY_ERROR_POINTS, "error"),
-        (scoring.error_by_popularity, scoring_sql.ERROR_BY_POPULARITY_POINTS, "error"),
+        (exploration.rating_by_popularity, exploration_sql.RATING_BY_POPULARITY_POINTS),
+        (fitting.popularity_error, fitting_sql.POPULARITY_ERROR_POINTS),
+        (scoring.error_by_popularity, scoring_sql.ERROR_BY_POPULARITY_POINTS),
     ],
     ids=["rating", "training_error", "holdout_error"],
 )
-def test_lines_over_the_popularity_rate(spark, data_dir, query, sql, y):
-    expected = brute_force.linear_trend(sql_frame(data_dir, sql), "popularity_rate", y)
+def test_lines_over_the_popularity_rate(spark, data_dir, query, sql):
+    rates = sql_frame(data_dir, sql)
+    expected = brute_force.linear_trend(rates, "popularity_rate", rates.columns[-1])
     assert_same_rows(query(spark, data_dir), expected)
