@@ -30,18 +30,19 @@ def _with_slice_counts(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(hot), key, "left").fillna(1, ["_slices"])
 
 
-def _own_slice() -> Column:
-    """A row's slice follows from its input partition.
+def _with_own_slice(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """A row's slice follows from its ids and, to separate identical copies, its input partition.
 
-    Unlike a hash of the row, this also separates identical copies. Unlike a random number, it is
-    the same when a lost task is run again.
+    Unlike a random number, that comes out the same when a lost task is run again.
     """
-    return F.pmod(F.spark_partition_id(), F.col("_slices"))
+    ids = F.hash(key, *(name for name in rows.columns if name.endswith("_id"))).cast("bigint")
+    own_slice = F.pmod(ids + F.spark_partition_id(), F.col("_slices")).cast("int")
+    return _with_slice_counts(rows, key, hot).withColumn(SLICE, own_slice)
 
 
 def into_one_slice(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     """Deal the rows of each hot key out over its slices; all other rows get slice 0."""
-    return _with_slice_counts(rows, key, hot).withColumn(SLICE, _own_slice()).drop("_slices")
+    return _with_own_slice(rows, key, hot).drop("_slices")
 
 
 def into_every_slice(table: DataFrame, key: str, hot: DataFrame) -> DataFrame:
@@ -52,6 +53,6 @@ def into_every_slice(table: DataFrame, key: str, hot: DataFrame) -> DataFrame:
 
 def cluster_by(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     """Put each key's rows next to each other; those marked ``hot`` form a run in several places."""
-    sliced = _with_slice_counts(rows, key, hot).withColumn(SLICE, _own_slice())
+    sliced = _with_own_slice(rows, key, hot)
     clustered = sliced.repartition(key, SLICE).sortWithinPartitions(key)
     return clustered.select(*rows.columns, (F.col("_slices") > 1).alias("hot"))
