@@ -28,12 +28,16 @@ from halfstar.operators.split import (
     repair_folds,
     stratified_split,
 )
-from halfstar.session import concurrently
+from halfstar.session import concurrently, defaults
+from halfstar.storage.scratch import materialize
 
 PENALTIES = tuple(step / 4 for step in range(41))
 FOLDS = 5
 
 USER_SUMS = ("n_fit", "fit_sum", "n_test", "test_sum")
+# Rows of fixed width need no byte limit on Arrow batches, and checking one costs far more
+# than sending the row.
+BATCHES_BY_ROW_COUNT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
 Numbers = TypeVar("Numbers", np.ndarray, Column)
 
@@ -89,13 +93,15 @@ def _squared_errors(by_user: DataFrame, folds: int, penalties: Sequence[float])
 
     sums = ", ".join(f"{name} double" for name in ("loss", *USER_SUMS))
     term = _user_term(*map(F.col, ("lam", *USER_SUMS)))
-    return (
+    losses = (
         by_user.mapInArrow(partials, f"fold bigint, lam double, user_id bigint, {sums}")
         .groupBy("fold", "lam", "user_id")
         .agg(*pooled("loss", *USER_SUMS))
         .groupBy("fold", "lam")
         .agg(F.sum(F.col("loss") + term).alias("loss"))
     )
+    with defaults(by_user.sparkSession, BATCHES_BY_ROW_COUNT):
+        return materialize(losses)
 
 
 def _movie_sums(rows: DataFrame, folds: int) -> tuple[Lookup, dict]:

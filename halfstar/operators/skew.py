@@ -1,29 +1,30 @@
 """Shuffles that stay even when one user or one movie holds a large share of all rows."""
 
-import math
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_SHARE = 0.02
+# Slices are hashed to partitions, so they are cut small enough that a few may meet in one.
+SLICES_PER_PARTITION = 16
 SLICE = "_slice"
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that would fill over half a shuffle partition, and the ``_slices`` each needs.
 
-    With ``p`` shuffle partitions there are at most ``2p`` such keys, so the result is always small
-    enough to broadcast. Shares are estimated from a sample; they only steer where rows are sent.
+    With ``p`` shuffle partitions there are fewer than ``2p`` such keys, so the result is always
+    small enough to broadcast. Shares are estimated from a sample; they only steer where rows go.
     """
     spark = rows.sparkSession
-    limit = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(key).dropna().sample(SAMPLE_SHARE, seed=0).rollup(key).count()
-    total_first = counts.orderBy(F.desc("count"), F.asc_nulls_first(key)).limit(limit + 1).toArrow()
-    sizes = total_first["count"].to_pylist()
-    slices = pa.array([math.ceil(limit * size / sizes[0]) for size in sizes[1:]], pa.int32())
-    keys = total_first.slice(1).select([key]).append_column("_slices", slices)
-    return spark.createDataFrame(keys).where(F.col("_slices") > 1)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(key).sample(SAMPLE_SHARE, seed=0).groupBy(key).count().persist()
+    try:
+        sampled = counts.agg(F.sum("count")).first()[0] or 1
+        filled = F.col("count") * (partitions / sampled)
+        slices = F.ceil(filled * SLICES_PER_PARTITION).cast("int").alias("_slices")
+        return spark.createDataFrame(counts.where(filled > 0.5).select(key, slices).toArrow())
+    finally:
+        counts.unpersist()
 
 
 def _with_slice_counts(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ def _squared_distances(affinities: DataFrame, assignment: DataFrame, groups: int
 
 def taste_groups(affinities: DataFrame, groups: int = GROUPS, seed: int = SEED) -> DataFrame:
     """Each user's ``taste_group`` and Euclidean ``distance`` to that group's mean affinities."""
-    affinities = materialize(affinities.select("user_id", "genre", "affinity"))
+    by_user = affinities.select("user_id", "genre", "affinity").hint("rebalance", "user_id")
+    affinities = materialize(by_user)
     assignment = _first_groups(affinities, groups, seed)
     own, nearest = F.get("gaps", F.col("taste_group")), F.array_min("gaps")
     while True:

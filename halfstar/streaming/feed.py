@@ -5,8 +5,6 @@ each event counts once whenever it comes, and a late one corrects the figures of
 job keeps its table and its progress under one ``location``.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +29,10 @@ DAILY_FIELDS = (
 )
 
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, firsts = np.unique(batch["event_id"], return_index=True)
-        yield batch.take(firsts)
+def _first_in_batch(event_ids: pa.Array) -> pa.Array:
+    is_first = np.zeros(len(event_ids), dtype=bool)
+    is_first[np.unique(event_ids, return_index=True)[1]] = True
+    return pa.array(is_first)
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
@@ -43,8 +41,8 @@ def distinct_events(feed: DataFrame) -> DataFrame:
     A stream's ``dropDuplicates`` shuffles every copy. So copies are first thinned out where they
     are read, or a sender stuck on one event would flood a single task.
     """
-    thinned = valid_ratings(feed).mapInArrow(_drop_nearby_copies, feed.schema)
-    return thinned.dropDuplicates(["event_id"])
+    first_in_batch = F.arrow_udf(_first_in_batch, "boolean").asNondeterministic()
+    return valid_ratings(feed).where(first_in_batch("event_id")).dropDuplicates(["event_id"])
 
 
 def _start(changes: DataFrame, sink: Sink, location: str, every: str | None) -> StreamingQuery:

@@ -1,12 +1,12 @@
 """Starting a stream so that it can be stopped and started again at any time."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from halfstar.session import defaults
 from halfstar.storage.versions import Version, latest_version, new_version
 
 Sink = Callable[[DataFrame, int], None]
@@ -22,18 +22,6 @@ STATE_ON_DISK = {
 _STARTING = Lock()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def start(
     spark: SparkSession, writer: DataStreamWriter, progress: str, every: str | None
 ) -> StreamingQuery:
@@ -42,7 +30,7 @@ def start(
     With ``every`` (such as "1 minute") it keeps running; without, it catches up and stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _STARTING, _defaults(spark, STATE_ON_DISK):
+    with _STARTING, defaults(spark, STATE_ON_DISK):
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
