@@ -5,6 +5,8 @@ symmetric linear system in the movie effects alone, which preconditioned conjuga
 in far fewer passes than updating the two sides in turn. No indicator columns are ever built.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from halfstar.operators.lookup import Lookup
 from halfstar.operators.matrix import SparseMatrix
 from halfstar.operators.popularity import popularity_rate
 from halfstar.operators.profiles import Summary, summarize
-from halfstar.storage.scratch import materialize, materialize_with_totals
+from halfstar.storage.scratch import RollingTable
+
+log = logging.getLogger(__name__)
 
 TOLERANCE = 5e-4
 MAX_PASSES = 1000
@@ -30,14 +34,21 @@ def _first_state(matrix: SparseMatrix, items: DataFrame, lam: float) -> DataFram
     users = _best_user_biases(matrix, items, lam).drop("n")
     gaps = matrix.per_item(users, (-F.sum("user_bias")).alias("gap"))
     state = matrix.join_items(items, gaps).withColumn("direction", F.lit(0.0))
-    return materialize(state.select("item_id", "n", "item_bias", "gap", "direction"))
+    return state.select("item_id", "n", "item_bias", "gap", "direction")
 
 
-def _solve(matrix: SparseMatrix, state: DataFrame, lam: float, tolerance: float) -> DataFrame:
+def _solve(matrix: SparseMatrix, start: DataFrame, lam: float, tolerance: float) -> DataFrame:
+    """Close the gaps. Moving the movies along ``direction`` closes them by ``push`` per unit step.
+
+    That is less than the movies' own weights would give, by the ``echo`` of the users' replies.
+    """
     weight, gap, direction = F.col("n") + float(lam), F.col("gap"), F.col("direction")
-    last_size = float("inf")
-    for _ in range(MAX_PASSES):
+    push = weight * direction - F.col("echo")
+    states, last_size = RollingTable(), float("inf")
+    state = states.store(start)
+    for number in range(MAX_PASSES):
         worst, size = state.agg(F.max(F.abs(gap) / weight), F.sum(gap * gap / weight)).first()
+        log.info("pass %d: the effects are off by at most %.1e", number, worst or 0.0)
         if worst is None or worst <= tolerance:
             return state.select("item_id", "n", "item_bias")
         state = state.withColumn("direction", gap / weight + direction * (size / last_size))
@@ -45,8 +56,7 @@ def _solve(matrix: SparseMatrix, state: DataFrame, lam: float, tolerance: float)
             state.select("item_id", "direction"), shrunk_mean(direction, lam).alias("reply")
         )
         echoes = matrix.per_item(replies, F.sum("reply").alias("echo"))
-        push = weight * direction - F.col("echo")
-        state, totals = materialize_with_totals(
+        state, totals = states.store_with_totals(
             matrix.join_items(state, echoes), curvature=F.sum(direction * push)
         )
         step, last_size = size / totals["curvature"], size

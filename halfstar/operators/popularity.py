@@ -74,39 +74,38 @@ def _dated(items: Summary) -> DataFrame:
     return items.table.where(F.isnotnull("release_year"))
 
 
-def _boxed_counts(items: Summary) -> DataFrame:
-    """Per year and count ``n``: the ``movies``, the year's root-scale quartiles, and the ``place``.
+def _boxed_counts(items: Summary, value: Column) -> DataFrame:
+    """Per year and count: its ``movies``, the year's ``quartiles`` of ``value``, and ``inside``.
 
     Exact quartiles are taken from this histogram rather than from the movies. ``N`` ratings allow
     at most ``sqrt(2N)`` distinct counts, so a year's window is short however many movies it has.
     """
-    root = F.sqrt("n")
-    quartiles = F.percentile(root, [0.25, 0.5, 0.75], F.col("movies"))
+    quartiles = F.percentile(value, [0.25, 0.5, 0.75], F.col("movies"))
     q1, q3 = F.col("quartiles")[0], F.col("quartiles")[2]
     reach = (q3 - q1) * FENCE_WIDTH + FENCE_TOLERANCE
-    place = F.when(root > q3 + reach, "above").when(root < q1 - reach, "below").otherwise("inside")
     return (
         _dated(items)
         .groupBy("release_year", "n")
         .agg(F.count("*").alias("movies"))
         .withColumn("quartiles", quartiles.over(Window.partitionBy("release_year")))
-        .withColumn("place", place)
+        .withColumn("inside", value.between(q1 - reach, q3 + reach))
     )
 
 
-def count_spread_by_year(items: Summary) -> DataFrame:
-    """Box statistics of ratings per movie for each release year.
+def count_spread_by_year(items: Summary, root_scale: bool = True) -> DataFrame:
+    """Box statistics of ratings per movie for each release year, reported on the count scale.
 
-    They are taken on a square-root scale, which tames the hits, and reported on the count scale.
+    By default they are taken on a square-root scale, which tames the hits.
     """
-    inside = F.col("place") == "inside"
+    value, power = (F.sqrt("n"), 2) if root_scale else (F.col("n"), 1)
+    inside = F.col("inside")
     quartiles = (
-        (F.first("quartiles")[index] ** 2).alias(name)
+        (F.first("quartiles")[index] ** power).alias(name)
         for index, name in enumerate(("q1", "median", "q3"))
     )
     is_first_year = F.col("release_year") == F.lit(items.first_year).cast("int")
     return (
-        _boxed_counts(items)
+        _boxed_counts(items, value)
         .groupBy("release_year")
         .agg(
             F.sum("movies").alias("n_items"),

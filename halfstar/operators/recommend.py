@@ -44,6 +44,32 @@ def _rated_masks(ratings: DataFrame, ranking: Lookup, users: Lookup, k: int) ->
     )
 
 
+def _first_clear_bits(masks: DataFrame, k: int) -> DataFrame:
+    """Each user's first ``k`` unrated places, numbered by ``position``.
+
+    They lie in the first ``k`` blocks that are not full. Spark applies that limit before the
+    shuffle too, so a user with very many blocks burdens no task.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("block")
+    clear = MASK_BITS - F.bit_count("mask")
+    last_bit = f"least(bit_count(mask) + {k}, {MASK_BITS}) - 1"
+    clear_bits = F.expr(f"filter(sequence(0, {last_bit}), bit -> getbit(mask, bit) = 0)")
+    return (
+        masks.where(clear > 0)
+        .withColumn("nth", F.row_number().over(in_order))
+        .where(F.col("nth") <= k)
+        .withColumn("earlier", F.sum(clear).over(in_order) - clear)
+        .select("*", F.posexplode(clear_bits).alias("offset", "bit"))
+        .selectExpr(
+            "user_id",
+            "user_bias",
+            f"block * {MASK_BITS} + bit AS place",
+            "int(earlier + offset + 1) AS position",
+        )
+        .where(F.col("position") <= k)
+    )
+
+
 def top_unseen(biases: BiasModel, ratings: DataFrame, k: int = 10) -> DataFrame:
     """``user_id, position, item_id, score`` for a model and the ratings that it was fitted on.
 
@@ -53,14 +79,7 @@ def top_unseen(biases: BiasModel, ratings: DataFrame, k: int = 10) -> DataFrame:
     places = number_rows(biases.items.select("item_bias").table, order, "place", start=0)
     users = biases.users.select("n", "user_bias")
     masks = _rated_masks(ratings, Lookup(places, "item_id", biases.items.rows), users, k)
-    last_bit = f"least(bit_count(mask) + {k}, {MASK_BITS}) - 1"
-    clear_bits = f"slice(filter(sequence(0, {last_bit}), bit -> getbit(mask, bit) = 0), 1, {k})"
-    picks = (
-        masks.withColumn("bit", F.explode(F.expr(clear_bits)))
-        .selectExpr("user_id", "user_bias", f"block * {MASK_BITS} + bit AS place")
-        .withColumn("position", F.row_number().over(Window.partitionBy("user_id").orderBy("place")))
-        .where(F.col("position") <= k)
-    )
+    picks = _first_clear_bits(masks, k)
     by_place = Lookup(places, "place", biases.items.rows)
     movies = attach(stored_unless_broadcast(picks, by_place), by_place, how="inner")
     score = clamp(F.col("baseline")).alias("score")

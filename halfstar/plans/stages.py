@@ -1,19 +1,24 @@
 """Running a stage into a new version of its output, or reusing a finished one."""
 
+import logging
 from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.storage.scratch import scratch_scope
 from halfstar.storage.versions import Version, current_version, latest_version, new_version
 
+log = logging.getLogger(__name__)
+
 Stage = Callable[[Version], object]
 
 
 def publish(spark: SparkSession, location: str, stage: Stage, **inputs: Any) -> Version:
     """Run a stage and return its output as a later session would find it."""
-    with new_version(spark, location, inputs=inputs) as out:
+    with scratch_scope(spark), new_version(spark, location, inputs=inputs) as out:
+        log.info("writing %s", out.path)
         stage(out)
     return current_version(spark, location)
 
@@ -22,6 +27,7 @@ def publish_once(spark: SparkSession, location: str, stage: Stage, **inputs: Any
     """Like ``publish``, unless the location's current output was made from the same ``inputs``."""
     finished = latest_version(spark, location)
     if finished is not None and finished.notes.get("inputs") == inputs:
+        log.info("reusing %s", finished.path)
         return finished
     return publish(spark, location, stage, **inputs)
 

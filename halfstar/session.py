@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -46,5 +47,6 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent jobs together, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inherit = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
         return [future.result() for future in futures]

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
@@ -43,10 +44,15 @@ def create_text(context: SparkContext, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def create_transient_folder(context: SparkContext, path: str) -> None:
-    """Create a new folder that lasts until the Spark application ends."""
-    system, location = _locate(context, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TransientFolder:
+    """A new, uniquely named folder that lasts until it is removed or the Spark application ends."""
+
+    def __init__(self, context: SparkContext, parent: str) -> None:
+        self.path = f"{parent}/halfstar-{uuid4().hex}"
+        self._system, self._location = _locate(context, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

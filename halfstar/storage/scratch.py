@@ -5,6 +5,9 @@ survives the loss of any executor, and gives the optimizer true sizes and column
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -12,10 +15,12 @@ from uuid import uuid4
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from halfstar.storage.files import create_transient_folder
+from halfstar.storage.files import TransientFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[TransientFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -30,27 +35,73 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _application_folder(context: SparkContext, parent: str) -> str:
-    folder = f"{parent}/halfstar-{uuid4().hex}"
-    create_transient_folder(context, folder)
-    return folder
+def _application_folder(context: SparkContext, parent: str) -> TransientFolder:
+    return TransientFolder(context, parent)
+
+
+def _current_folder(spark: SparkSession) -> TransientFolder:
+    return _SCOPE.get() or _application_folder(spark.sparkContext, shared_folder(spark))
+
+
+def _new_folder(spark: SparkSession) -> TransientFolder:
+    return TransientFolder(spark.sparkContext, _current_folder(spark).path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes as soon as it ends."""
+    folder = _new_folder(spark)
+    token = _SCOPE.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        folder.remove()
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path whose content lasts until the Spark application ends."""
-    return f"{_application_folder(spark.sparkContext, shared_folder(spark))}/{uuid4().hex}"
+    """An unused path whose content lasts to the end of the scope, or else of the application."""
+    return f"{_current_folder(spark).path}/{uuid4().hex}"
+
+
+def _write_and_read(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once and return it as read back from scratch space."""
-    spark = table.sparkSession
-    path = scratch_path(spark)
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return _write_and_read(table, scratch_path(table.sparkSession))
 
 
-def materialize_with_totals(table: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, also returning whole-table aggregates taken in the same pass."""
+def _observed(table: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     named = [total.alias(name) for name, total in totals.items()]
-    return materialize(table.observe(observation, *named)), observation.get
+    return table.observe(observation, *named), observation
+
+
+def materialize_with_totals(table: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, also returning whole-table aggregates taken in the same pass."""
+    observed, observation = _observed(table, totals)
+    return materialize(observed), observation.get
+
+
+class RollingTable:
+    """The state of an iteration: storing the next one removes the one before."""
+
+    def __init__(self) -> None:
+        self._folder: TransientFolder | None = None
+
+    def store(self, table: DataFrame) -> DataFrame:
+        folder = _new_folder(table.sparkSession)
+        stored = _write_and_read(table, f"{folder.path}/state")
+        if self._folder is not None:
+            self._folder.remove()
+        self._folder = folder
+        return stored
+
+    def store_with_totals(
+        self, table: DataFrame, **totals: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        observed, observation = _observed(table, totals)
+        return self.store(observed), observation.get

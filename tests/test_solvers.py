@@ -73,9 +73,10 @@ def test_there_are_no_more_components_than_the_centred_rank(spark, dense, rank):
     assert sorted(set(found.component)) == list(range(1, rank + 1))
 
 
-def test_one_dominant_user_does_not_hide_the_next_components(spark):
+@pytest.mark.parametrize("dominant", [np.s_[0], np.s_[:, 0]], ids=["user", "movie"])
+def test_one_dominant_id_does_not_hide_the_next_components(spark, dominant):
     dense = np.random.default_rng(0).normal(size=(70, 90))
-    dense[0] *= 3000
+    dense[dominant] *= 20_000
     found = decomposition.principal_components(sparse(spark, dense)).toPandas()
     expected = np.linalg.eigvalsh(np.cov(dense, rowvar=False))[:-4:-1]
     np.testing.assert_allclose(side(found, "item", "variance")[0], expected, rtol=1e-3)

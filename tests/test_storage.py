@@ -1,9 +1,12 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.plans.stages import fingerprint, publish_once
+from halfstar.session import concurrently
 from halfstar.storage import scratch
 from halfstar.storage.upserts import KeyedTable
 from halfstar.storage.versions import current_version, latest_version, new_version
@@ -18,6 +21,25 @@ def test_scratch_tables_go_to_the_checkpoint_folder(spark, tmp_path):
     assert all(str(tmp_path) in path for path in table.inputFiles())
 
 
+def exists(table):
+    return all(Path(urlparse(name).path).exists() for name in table.inputFiles())
+
+
+def test_a_scope_removes_its_own_tables_only(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        [inside] = concurrently(spark, [lambda: scratch.materialize(outside)])
+        assert exists(inside)
+    assert (exists(outside), exists(inside)) == (True, False)
+
+
+def test_a_rolling_table_keeps_only_the_last_state(spark):
+    states = scratch.RollingTable()
+    first = states.store(spark.range(2))
+    second = states.store(first.selectExpr("id + 1"))
+    assert (exists(first), rows_of(second)) == (False, [(1,), (2,)])
+
+
 def test_a_cluster_gets_no_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
