@@ -55,8 +55,8 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in QUERIES.items():
-        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}
+    print("".join(f"{name:32}{purpose}\n" for name, purpose in purposes.items()), end="")
 
 
 def _parser() -> argparse.ArgumentParser:

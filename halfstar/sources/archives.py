@@ -44,6 +44,19 @@ DAMAGE = (
 )
 
 
+def _zip_files(spark: SparkSession, path: str) -> DataFrame:
+    found = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip")
+    names = found.inputFiles()
+    if not names:
+        raise FileNotFoundError(f"no .zip file at {path}")
+    files = found.selectExpr(
+        "_metadata.file_path AS file_name", "modificationTime AS written", "content AS zip_bytes"
+    )
+    # The reader gives no row for an empty file, but that is a failed download and must show.
+    listed = spark.createDataFrame(pa.table({"file_name": names}))
+    return files.unionByName(listed.join(files, "file_name", "left_anti"), allowMissingColumns=True)
+
+
 def read_archives(spark: SparkSession, path: str, archive_format: str = "zip") -> DataFrame:
     """The zip files under a path, or with format ``parquet`` a table that holds such files.
 
@@ -51,11 +64,10 @@ def read_archives(spark: SparkSession, path: str, archive_format: str = "zip") -
     """
     if archive_format == "parquet":
         return spark.read.schema(SCHEMAS["rating_archives"]).parquet(path)
-    found = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip")
-    order = ["modificationTime", "path"]
-    ids = number_rows(found.select(*order), order, "archive_id").drop("modificationTime")
-    numbered = attach(found.select("path", "content"), Lookup.measure(ids, "path"))
-    return numbered.selectExpr("archive_id", "path AS file_name", "content AS zip_bytes")
+    files, order = _zip_files(spark, path), ["written", "file_name"]
+    ids = number_rows(files.select(*order), order, "archive_id").drop("written")
+    numbered = attach(files, Lookup.measure(ids, "file_name"))
+    return numbered.select("archive_id", "file_name", "zip_bytes")
 
 
 def _export_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:

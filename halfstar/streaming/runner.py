@@ -6,7 +6,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from halfstar.session import defaults
+from halfstar.session import defaults, is_local
 from halfstar.storage.versions import Version, latest_version, new_version
 
 Sink = Callable[[DataFrame, int], None]
@@ -30,7 +30,11 @@ def start(
     With ``every`` (such as "1 minute") it keeps running; without, it catches up and stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _STARTING, defaults(spark, STATE_ON_DISK):
+    settings = dict(STATE_ON_DISK)
+    if is_local(spark):
+        # Each shuffle partition opens a state store, and Spark never merges them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING, defaults(spark, settings):
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 

@@ -11,12 +11,13 @@ from tests.support import NO_BROADCAST, settings
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session whose time zone is far from UTC, so that any dependence on it shows."""
+    """A session that refuses cross joins, in a time zone far enough from UTC to show its use."""
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.ui.showConsoleProgress": "false",

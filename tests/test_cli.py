@@ -19,10 +19,19 @@ def test_one_stage_runs_from_a_folder_of_zip_files(spark, tmp_path, capsys):
     for order, (name, members) in enumerate(volumes.items(), start=1):
         (tmp_path / "in" / name).write_bytes(zipped(members))
         os.utime(tmp_path / "in" / name, (order, order))
+    (tmp_path / "in" / "c.zip").touch()
     main(["run", f"{tmp_path}/in", f"{tmp_path}/out", "--stage", "prepare"])
     [train] = [path for path in capsys.readouterr().out.split() if path.endswith("/train")]
     assert rows_of(spark.read.parquet(train), "user_id", "title") == [(1, "Late"), (2, "Late")]
     assert latest_version(spark, f"{tmp_path}/out/fit") is None
+    unreadable = current_version(spark, f"{tmp_path}/out/prepare").read("unreadable_archives")
+    assert [row.file_name[-5:] for row in unreadable.collect()] == ["c.zip"]
+
+
+def test_a_folder_without_zip_files_publishes_nothing(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        main(["run", str(tmp_path), f"{tmp_path}/out"])
+    assert latest_version(spark, f"{tmp_path}/out/prepare") is None
 
 
 def test_loading_text_takes_each_movie_from_its_last_line(spark, tmp_path):
