@@ -46,7 +46,8 @@ DAMAGE = (
 
 def _zip_files(spark: SparkSession, path: str) -> DataFrame:
     found = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip")
-    names = found.inputFiles()
+    # The listing spells a path without a host as file:///a, where the rows have file:/a.
+    names = [name.replace(":///", ":/", 1) for name in found.inputFiles()]
     if not names:
         raise FileNotFoundError(f"no .zip file at {path}")
     files = found.selectExpr(
