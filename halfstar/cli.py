@@ -6,6 +6,8 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.sql import SparkSession
+
 from halfstar.operators.split import SEED
 from halfstar.plans import ingest
 from halfstar.plans.stages import publish
@@ -25,8 +27,19 @@ STAGES = {
 }
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
+def _session(args: argparse.Namespace) -> SparkSession:
+    return build_session(settings={"spark.driver.memory": args.memory, **dict(args.conf)})
+
+
 def _run(args: argparse.Namespace) -> None:
-    workflow = Workflow(build_session(), args.archives, args.output, args.seed, args.format)
+    workflow = Workflow(_session(args), args.archives, args.output, args.seed, args.format)
     if args.stage is None:
         workflow.run().show(vertical=True, truncate=False)
         return
@@ -35,7 +48,7 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _load_text(args: argparse.Namespace) -> None:
-    spark = build_session()
+    spark = _session(args)
     ratings, movies = read_lines(spark, args.ratings), read_numbered_lines(spark, args.movies)
     loaded = publish(spark, args.output, partial(ingest.load_text_export, ratings, movies))
     ingest.yearly_totals(loaded).orderBy("rating_year").show(1000)
@@ -47,7 +60,7 @@ def _query(args: argparse.Namespace) -> None:
         if "out_dir" not in inspect.signature(query).parameters:
             raise SystemExit(f"{args.name} stores no tables; use --save to keep its result")
         query = partial(query, out_dir=args.out_dir)
-    result = query(build_session(), args.data_dir)
+    result = query(_session(args), args.data_dir)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -61,6 +74,10 @@ def _list(_: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="halfstar", description=__doc__)
+    parser.add_argument("--memory", default="8g", help="Spark's heap, unless spark-submit set it")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     run = commands.add_parser("run", help="go from zipped exports to the holdout score")

@@ -77,7 +77,7 @@ def fit_joint_biases(
     deviation = (F.col("rating") - double(items.mu)).alias("value")
     matrix = SparseMatrix.build(ratings.select("user_id", "item_id", deviation))
     start = _first_state(matrix, item_biases(items.groups, items.mu, lam).table, lam)
-    movies = Lookup(_solve(matrix, start, lam, tolerance), "item_id", matrix.n_items)
+    movies = Lookup(_solve(matrix, start, lam, tolerance), "item_id", matrix.items.n)
     users, totals = Lookup.build_with_totals(
         _best_user_biases(matrix, movies.table, lam),
         "user_id",

@@ -42,12 +42,16 @@ def _measures(table: DataFrame) -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table to be joined on ``key``, with upper bounds on its rows and on its bytes of text."""
+    """A table to be joined on ``key``, with upper bounds on its rows and on its bytes of text.
+
+    ``hot`` may hold the ``skew.hot_keys`` of the rows that it will be joined to.
+    """
 
     table: DataFrame
     key: str
     rows: int
     text_bytes: int = 0
+    hot: DataFrame | None = None
 
     @classmethod
     def build(cls, table: DataFrame, key: str) -> Self:
@@ -88,7 +92,7 @@ def stored_unless_broadcast(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 def attach(rows: DataFrame, *lookups: Lookup, how: str = "left", reused: bool = False) -> DataFrame:
     """Join each lookup onto the rows; ``how`` is left, inner, left_semi or left_anti.
 
-    The rows are read once more for each lookup that is not broadcast, to find their hot keys. Say
+    Where a lookup is not broadcast, the rows may be read once more to find their hot keys. Say
     ``reused`` if the result will be read again: if it takes a shuffle, it is then stored.
     """
     joined = rows
@@ -97,7 +101,7 @@ def attach(rows: DataFrame, *lookups: Lookup, how: str = "left", reused: bool =
         if lookup.fits_broadcast:
             joined = joined.join(F.broadcast(lookup.table), key, how)
         else:
-            hot = skew.hot_keys(rows, key)
+            hot = skew.hot_keys(rows, key) if lookup.hot is None else lookup.hot
             table = skew.into_every_slice(lookup.table, key, hot).hint("merge")
             sliced = skew.into_one_slice(joined, key, hot)
             joined = sliced.join(table, [key, skew.SLICE], how).drop(skew.SLICE)

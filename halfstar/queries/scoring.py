@@ -17,7 +17,7 @@ from halfstar.plans.stages import publish
 from halfstar.plans.workflow import Workflow
 from halfstar.queries.inputs import catalog, default_model, held_back, history, output, stored_model
 from halfstar.sources.tables import table_path
-from halfstar.storage.versions import Version
+from halfstar.storage.versions import Version, latest_version
 
 
 def _predictions(spark: SparkSession, data_dir: str, model: RatingModel) -> DataFrame:
@@ -52,9 +52,13 @@ def score_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def evaluate_predictions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the predictions' errors by week, popularity, release year and genre combination."""
+    """Store the predictions' errors by week, popularity, release year and genre combination.
+
+    It starts from the predictions that ``score_holdout`` stored in ``out_dir``, or else makes them.
+    """
     out_dir = output(spark, out_dir)
-    scored = _store_predictions(spark, data_dir, out_dir)
+    stored = latest_version(spark, f"{out_dir}/score")
+    scored = stored or _store_predictions(spark, data_dir, out_dir)
     stage = partial(evaluate, scored, catalog(spark, data_dir))
     return publish(spark, f"{out_dir}/evaluate", stage).read("breakdown")
 

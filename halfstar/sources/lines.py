@@ -1,6 +1,6 @@
 """The text export: ``user_id::item_id::rating::ts`` and ``item_id::title::genres`` lines.
 
-There is no header and no quoting. Every function takes a table with a ``line`` column and keeps
+There is no header and no quoting. The parsers take a table with a ``line`` column and keep
 the other columns, which tell where the line came from.
 """
 

@@ -49,6 +49,9 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(params=["small", "odd"])
 def data_dir(request: pytest.FixtureRequest) -> str:
+    """The sample tables with broadcast joins, and then the odd tables with shuffled ones."""
+    if request.param == "odd":
+        request.getfixturevalue("no_broadcast")
     return request.getfixturevalue(request.param)
 
 

@@ -58,6 +58,12 @@ def test_a_rank_one_matrix_has_one_singular_vector(spark):
     assert [row[4] for row in found] == pytest.approx([125**0.5] * 4)
 
 
+def test_one_value_that_stands_out_from_many_equal_ones_is_found(spark):
+    cells = spark.range(20_000).selectExpr("id user_id", "id item_id", "if(id = 9, 1.01D, 1) value")
+    found = decomposition.singular_vectors(SparseMatrix.build(cells)).where("id = 9")
+    assert [row[3:] for row in rows_of(found)] == [pytest.approx((1, 1.01))] * 2
+
+
 def test_a_matrix_of_zeros_has_sigma_zero(spark):
     found = rows_of(decomposition.singular_vectors(sparse(spark, np.zeros((4, 1)))))
     assert [row[3:] for row in found] == [(1.0, 0.0)] + [(0.5, 0.0)] * 4

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.scale import RATING_COLUMNS
 from halfstar.operators import split
 from halfstar.plans import workflow
-from halfstar.queries import ingestion, ingestion_sql, preparation, scoring, tastes
+from halfstar.queries import ingestion, ingestion_sql, preparation, scoring, scoring_sql, tastes
 from halfstar.sources import archives, lines
 from halfstar.storage.versions import committed_versions, current_version
 from tests import datasets
@@ -77,6 +77,17 @@ def test_changed_archives_make_the_stages_run_again(spark, tmp_path):
     assert (run("").n_ratings, run("1::2::3.5::4").mu) == (0, 3.5)
 
 
+def test_evaluation_starts_from_the_stored_predictions(spark, odd, tmp_path, monkeypatch):
+    scoring.score_holdout(spark, odd, str(tmp_path))
+    metrics = current_version(spark, f"{tmp_path}/score").read("metrics")
+    assert_same_rows(metrics, run_sql(odd, scoring_sql.HOLDOUT_RMSE))
+    monkeypatch.setattr(scoring, "stored_model", stop)
+    scoring.evaluate_predictions(spark, odd, str(tmp_path))
+    stored = current_version(spark, f"{tmp_path}/evaluate")
+    assert_same_rows(stored.read("errors"), run_sql(odd, scoring_sql.PREDICTION_ERRORS))
+    assert_same_rows(stored.read("rare_genre_error"), run_sql(odd, scoring_sql.RARE_GENRE_ERROR))
+
+
 def test_factorizing_resumes_from_the_stored_residuals(spark, odd, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(tastes, "factorize", stop)
