@@ -5,8 +5,10 @@ stay where they are. A larger one is joined through a shuffle in which hot keys
 """
 
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import Any, Self
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,12 +18,20 @@ from halfstar.storage.scratch import materialize, materialize_with_totals
 
 BROADCAST_SETTING = "spark.halfstar.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 256 << 20
+BROADCASTS_PER_HEAP = 16
 
 # What a row costs in a broadcast hash table: its fields, plus null flags, length and index entry.
 FIELD_BYTES = 8
 ROW_BYTES = 32
 
 
+@cache
+def _default_limit(context: SparkContext) -> int:
+    """A broadcast table is built in the application's own heap, so a small heap allows less."""
+    heap = context._jvm.Runtime.getRuntime().maxMemory()
+    return min(DEFAULT_BROADCAST_LIMIT, heap // BROADCASTS_PER_HEAP)
+
+
 def _field_count(kind: T.DataType, depth: int = 0) -> int:
     if isinstance(kind, T.StructType):
         return 1 + sum(_field_count(field.dataType, depth + 1) for field in kind)
@@ -79,7 +89,8 @@ class Lookup:
 
     @property
     def fits_broadcast(self) -> bool:
-        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        spark = self.table.sparkSession
+        limit = spark.conf.get(BROADCAST_SETTING, None) or _default_limit(spark.sparkContext)
         row_bytes = ROW_BYTES + FIELD_BYTES * _field_count(self.table.schema)
         return self.rows * row_bytes + self.text_bytes < int(limit)
 

@@ -48,8 +48,8 @@ class TransientFolder:
     """A new, uniquely named folder that lasts until it is removed or the Spark application ends."""
 
     def __init__(self, context: SparkContext, parent: str) -> None:
-        self.path = f"{parent}/halfstar-{uuid4().hex}"
-        self._system, self._location = _locate(context, self.path)
+        self._system, self._location = _locate(context, f"{parent}/halfstar-{uuid4().hex}")
+        self.path = self._system.makeQualified(self._location).toString()
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 

@@ -4,8 +4,7 @@ A result that is read more than once is written here rather than cached. That cu
 survives the loss of any executor, and gives the optimizer true sizes and column pruning.
 """
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -24,15 +23,14 @@ _SCOPE: ContextVar[TransientFolder | None] = ContextVar("scratch_scope", default
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without naming one."""
-    context = spark.sparkContext
-    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    """The session's checkpoint folder or else its warehouse, if all executors can reach that."""
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if not is_local(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not is_local(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
-    return context.getCheckpointDir()
+    return warehouse
 
 
 @cache
@@ -75,6 +73,21 @@ def materialize(table: DataFrame) -> DataFrame:
     return _write_and_read(table, scratch_path(table.sparkSession))
 
 
+def materialize_bucketed(table: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Like ``materialize``, in sorted buckets that Spark joins on ``keys`` without a shuffle.
+
+    Only the catalog can describe buckets. The returned plan keeps that description, so the entry
+    is dropped again at once.
+    """
+    spark, name = table.sparkSession, f"halfstar_{uuid4().hex}"
+    writer = table.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, format="parquet", path=scratch_path(spark))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _observed(table: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     named = [total.alias(name) for name, total in totals.items()]
