@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 Batches = Iterator[pa.RecordBatch]
 
 STEP_BYTES = 1 << 20
+# The longer a step, the more often its words repeat.
+WORD_STEP_BYTES = 1 << 24
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -55,6 +57,28 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The reverse of ``text_bytes``; the bytes are not copied."""
+    buffers = map(pa.py_buffer, (offsets.astype(np.int32), data))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
+
+
+def encode_by_word(
+    data: np.ndarray,
+    offsets: np.ndarray,
+    starts_word: np.ndarray,
+    encode: Callable[[pa.Array], pa.ListArray],
+) -> pa.ListArray:
+    """The token ids of texts that may be cut at the marked bytes; equal words are encoded once."""
+    is_cut = np.append(starts_word, True)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = binary_array(data, cuts).dictionary_encode()
+    parts = [encode(words.dictionary[step]) for step in text_steps(words.dictionary)]
+    ids = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks().take(words.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(offsets)), ids.values)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit numbers, with the multipliers of SplitMix64."""
     mixed = values.view(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)

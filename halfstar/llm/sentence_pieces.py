@@ -3,8 +3,12 @@
 The search reads a text byte by byte. Its *window* holds the prefixes of pieces that are still open,
 at most one per byte of the longest piece. Only paths to their starts can be continued; where all
 those paths pass through one boundary, the ids before it are final and their backpointers are
-dropped. Texts are cut into *lanes* at places that no piece can span, which changes no result and
-lets one array operation advance all lanes.
+dropped. Cutting at places that no piece can span changes no result. So a batch's distinct words
+form one stream, and that is cut into *lanes*, all of which one array operation advances.
+
+A unigram model scores a path by its pieces' log-probabilities. A BPE model has none; there, a step
+is barred unless merging would leave the two pieces as they are, and the path that survives is the
+one that merging gives. Either way the ids are those of the SentencePiece library.
 """
 
 import os
@@ -18,22 +22,34 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import map_texts, offsets_of, run_starts, text_bytes
+from halfstar.llm.batches import (
+    WORD_STEP_BYTES,
+    encode_by_word,
+    map_texts,
+    offsets_of,
+    run_starts,
+    steps,
+    text_bytes,
+)
 from halfstar.llm.columns import with_fields
+from halfstar.llm.merges import Merges
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
+SPACE = ord(" ")
 # No UTF-8 text, and so no piece, holds this byte.
 SEPARATOR = b"\xff"
 FALLBACK_PENALTY = 10.0
 
-LANE_BYTES = 480
-BYTES_PER_COMMIT = 64
+IDS_PER_STEP = 1 << 18
+LANE_BYTES = 240
+BYTES_PER_COMMIT = 32
 MAX_PIECE_BYTES = 63
 
 # An arc is one integer: a fixed-point score, then the piece's length counted down, then its id.
 # So the greatest arc is the best one, and of equally good ones the shortest.
 ID_BITS = 20
+ID_MASK = (1 << ID_BITS) - 1
 POINTER_BITS = 26
 POINTER_MASK = (1 << POINTER_BITS) - 1
 SCORE_UNIT = 1 << 20
@@ -46,14 +62,6 @@ def _arc(score: float, length: int, piece_id: int) -> int:
     return round(score * SCORE_UNIT) << POINTER_BITS | pointer
 
 
-def log_probabilities(scores: np.ndarray) -> np.ndarray:
-    """A unigram model's own scores. A BPE model only ranks its pieces, so Zipf's law stands in."""
-    if np.any(scores != np.round(scores)):
-        return scores
-    weights = 1 / np.arange(1, len(scores) + 1)
-    return np.log(weights / weights.sum())
-
-
 @dataclass(frozen=True)
 class PieceModel:
     """A vocabulary as a trie over half-bytes, in which node 0 is the dead end.
@@ -68,6 +76,7 @@ class PieceModel:
     fallbacks: np.ndarray
     joined: np.ndarray
     surfaces: pa.Array
+    merges: Merges | None
 
     @classmethod
     def load(cls, path: str | None = None) -> Self:
@@ -79,12 +88,19 @@ class PieceModel:
             raise ValueError(f"{path} lacks byte fallback or normalizes text, so it is not lossless")
         kinds = (source.is_control, source.is_unknown, source.is_unused, source.is_byte)
         ids = [index for index in range(len(source)) if not any(kind(index) for kind in kinds)]
-        scores = log_probabilities(np.array(source.get_score(ids)))
-        return cls.of(dict(zip(ids, zip(source.id_to_piece(ids), scores))), byte_ids)
+        scores = source.get_score(ids)
+        pieces = dict(zip(ids, zip(source.id_to_piece(ids), scores)))
+        return cls.of(pieces, byte_ids, ranked=all(score.is_integer() for score in scores))
 
     @classmethod
-    def of(cls, pieces: dict[int, tuple[str, float]], byte_ids: list[int]) -> Self:
-        """A model from each ordinary id's piece and log-probability, and the ids of the bytes."""
+    def of(
+        cls, pieces: dict[int, tuple[str, float]], byte_ids: list[int], ranked: bool = False
+    ) -> Self:
+        """A model from each ordinary id's piece and score, and the ids of the bytes.
+
+        Scores are log-probabilities or, if ``ranked``, the falling order of a BPE model's merges.
+        """
+        merges = Merges.of(pieces, max(*pieces, *byte_ids) + 1) if ranked else None
         surfaces = {piece_id: bytes([byte]) for byte, piece_id in enumerate(byte_ids)}
         edges, depths, arcs = {}, [0, 0], [NO_ARC, NO_ARC]
         joined = np.zeros((256, 256), dtype=bool)
@@ -99,32 +115,43 @@ class PieceModel:
                     if node == len(depths):
                         depths.append(depth)
                         arcs.append(NO_ARC)
-            arcs[node] = _arc(score, len(surface), piece_id)
+            if not ranked or piece_id in merges.reachable:
+                arcs[node] = _arc(0.0 if ranked else score, len(surface), piece_id)
             joined[list(surface[:-1]), list(surface[1:])] = True
         trie = np.zeros(16 * len(depths), dtype=np.int32)
         trie[list(edges)] = list(edges.values())
         # A character without a piece pays once, on its first byte.
-        unknown = min(score for _, score in pieces.values()) - FALLBACK_PENALTY
+        unknown = (0.0 if ranked else min(score for _, score in pieces.values())) - FALLBACK_PENALTY
         fallbacks = [
             _arc(0.0 if byte >> 6 == 0b10 else unknown, 1, piece_id)
             for byte, piece_id in enumerate(byte_ids)
         ]
         spelled = [surfaces.get(piece_id, b"") for piece_id in range(max(surfaces) + 1)]
         spelled = pa.array([*spelled, "�".encode()])
-        return cls(trie, np.uint64(depths), np.array(arcs), np.array(fallbacks), joined, spelled)
+        nodes = np.uint64(depths), np.array(arcs)
+        return cls(trie, *nodes, np.array(fallbacks), joined, spelled, merges)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         texts = texts.cast(pa.binary())
-        lead = pc.if_else(pc.equal(texts, b""), SEPARATOR, SEPARATOR + b" ")
-        marked = pc.binary_join_element_wise(lead, texts, b"").fill_null(SEPARATOR)
-        data, offsets = text_bytes(marked)
+        lead = pc.if_else(pc.equal(texts, b""), b"", b" ")
+        data, offsets = text_bytes(pc.binary_join_element_wise(lead, texts, b""))
+        starts_word = data == SPACE
+        starts_word[1:] &= ~self.joined[:, SPACE][data[:-1]]
+        ids = encode_by_word(data, offsets, starts_word, self._encode_words)
+        return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        data, offsets = text_bytes(pc.binary_join_element_wise(SEPARATOR, words, b""))
         chosen = _search(self, np.append(data, np.frombuffer(SEPARATOR, np.uint8)))
         chosen[offsets] = -1
         ends = np.flatnonzero(chosen >= 0)
-        starts = np.searchsorted(ends, offsets).astype(np.int32)
-        return pa.ListArray.from_arrays(starts, chosen[ends], mask=texts.is_null())
+        return pa.ListArray.from_arrays(ends.searchsorted(offsets).astype(np.int32), chosen[ends])
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        parts = steps(ids.value_lengths().fill_null(0).to_numpy(), IDS_PER_STEP)
+        return pa.concat_arrays([self._decode(ids[part]) for part in parts])
+
+    def _decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         flat, invalid = ids.flatten().fill_null(-1).to_numpy(), len(self.surfaces) - 1
         spelled = self.surfaces.take(np.where((flat < 0) | (flat > invalid), invalid, flat))
         starts = offsets_of(ids.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
@@ -133,32 +160,44 @@ class PieceModel:
 
 
 class _Window:
-    """The open prefixes of all lanes: their trie nodes, and the best scores at their starts."""
+    """The open prefixes of all lanes: their trie nodes, and the best paths to their starts.
+
+    A path is held like an arc: its whole score, and the length and id of its last piece.
+    """
 
-    def __init__(self, model: PieceModel) -> None:
-        self.model = model
-        self.lane = self.node = self.score = np.zeros(0, dtype=np.int64)
+    def __init__(self, model: PieceModel, lanes: int) -> None:
+        self.model, self.best = model, np.full(lanes, model.fallbacks[SEPARATOR[0]])
+        self.lane = self.node = self.path = np.zeros(0, dtype=np.int64)
 
     def read(self, block: np.ndarray) -> np.ndarray:
         """Advance by a block of bytes, one lane per column; return each byte's backpointer."""
-        model, pointers = self.model, np.empty(block.shape, dtype=np.int32)
-        lanes = np.arange(block.shape[1])
-        roots, best = np.full_like(lanes, ROOT), np.zeros_like(lanes)
+        pointers = np.empty(block.shape, dtype=np.int32)
         for row, byte in enumerate(block):
-            lane, node = np.concatenate([self.lane, lanes]), np.concatenate([self.node, roots])
-            for half in (byte >> 4, byte & 15):
-                node = model.trie.take(node * 16 + half.take(lane))
-            still_open = np.flatnonzero(node != 0)
-            self.lane, self.node = lane.take(still_open), node.take(still_open)
-            self.score = np.concatenate([self.score, best]).take(still_open)
-            best += model.fallbacks.take(byte)
-            np.maximum.at(best, self.lane, self.score + model.arcs.take(self.node))
-            pointers[row] = best & POINTER_MASK
-            best &= ~POINTER_MASK
+            self._advance(byte)
+            pointers[row] = self.best & POINTER_MASK
         # Scores are kept relative to the current boundary's, so that no text can overflow them.
-        self.score -= best[self.lane]
+        self.path -= (self.best & ~POINTER_MASK)[self.lane]
+        self.best &= POINTER_MASK
         return pointers
 
+    def _advance(self, byte: np.ndarray) -> None:
+        model = self.model
+        lane = np.concatenate([self.lane, np.arange(len(byte))])
+        node = np.concatenate([self.node, np.full(len(byte), ROOT)])
+        for half in (byte >> 4, byte & 15):
+            node = model.trie.take(node * 16 + half.take(lane))
+        still_open = np.flatnonzero(node != 0)
+        self.lane, self.node = lane.take(still_open), node.take(still_open)
+        self.path = np.concatenate([self.path, self.best]).take(still_open)
+        arcs = model.arcs.take(self.node)
+        ending = np.flatnonzero(arcs != NO_ARC)
+        if model.merges:
+            neighbours = self.path.take(ending) & ID_MASK, arcs.take(ending) & ID_MASK
+            ending = ending.compress(model.merges.stable(*neighbours))
+        self.best = (self.best & ~POINTER_MASK) + model.fallbacks.take(byte)
+        extended = (self.path.take(ending) & ~POINTER_MASK) + arcs.take(ending)
+        np.maximum.at(self.best, self.lane.take(ending), extended)
+
     def converged(self, pointers: np.ndarray) -> np.ndarray:
         """Which of the latest backpointers lie on all surviving paths.
 
@@ -177,7 +216,7 @@ class _Window:
         """Go on with only the marked lanes."""
         kept = lanes[self.lane]
         self.lane = (np.cumsum(lanes) - 1)[self.lane[kept]]
-        self.node, self.score = self.node[kept], self.score[kept]
+        self.node, self.path, self.best = self.node[kept], self.path[kept], self.best[lanes]
 
 
 def _search(model: PieceModel, data: np.ndarray) -> np.ndarray:
@@ -186,7 +225,7 @@ def _search(model: PieceModel, data: np.ndarray) -> np.ndarray:
     first = breaks[run_starts(breaks // LANE_BYTES)]
     end = np.append(first[1:], len(data))
     chosen = np.full(len(data), -1, dtype=np.int32)
-    window, pending = _Window(model), np.empty((0, len(first)), dtype=np.int32)
+    window, pending = _Window(model, len(first)), np.empty((0, len(first)), dtype=np.int32)
     while len(first):
         # Paths that stay apart are looked at ever less often, which keeps the time linear.
         ahead = range(len(pending), 2 * len(pending) + 1, BYTES_PER_COMMIT)
@@ -195,7 +234,7 @@ def _search(model: PieceModel, data: np.ndarray) -> np.ndarray:
         pending = np.vstack([pending, *blocks])
         rows = np.arange(len(pending))[:, None]
         final = window.converged(pending) & (first + rows < end)
-        chosen[(first + rows)[final]] = pending[final] & ((1 << ID_BITS) - 1)
+        chosen[(first + rows)[final]] = pending[final] & ID_MASK
         committed = np.max(final * (rows + 1), axis=0)
         unfinished = first + committed < end
         dropped = committed[unfinished].min(initial=len(pending))
@@ -206,10 +245,11 @@ def _search(model: PieceModel, data: np.ndarray) -> np.ndarray:
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``ids`` of each text's most likely pieces, and whether they decode to it exactly.
+    """Add the ``ids`` of each text's pieces, and whether they decode to it exactly.
 
     A null text gets null ids and an empty one none; both are ``lossless``. A character without a
-    piece, the space mark included, becomes byte pieces. Of equally likely paths the one with the
+    piece becomes byte pieces. So does a literal space mark, which the library would turn into a
+    space, and user-defined symbols get no precedence. Of equally likely paths the one with the
     shorter last piece wins. Rows are encoded one by one and whole, so repeated rows stay. Columns
     named like the results are replaced.
     """
@@ -219,8 +259,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
         lossless = pc.equal(model.decode(ids), texts.cast(pa.binary())).fill_null(True)
         return pa.StructArray.from_arrays([ids, lossless], ["ids", "lossless"])
 
-    text = F.col("text").cast("string")
-    return with_fields(docs, map_texts(text, "ids array<int>, lossless boolean", encoded))
+    text, fields = F.col("text").cast("string"), "ids array<int>, lossless boolean"
+    return with_fields(docs, map_texts(text, fields, encoded, WORD_STEP_BYTES))
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
