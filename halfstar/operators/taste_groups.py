@@ -1,39 +1,53 @@
 """Groups of users with similar genre affinities, by k-means.
 
-A catalog can spell genres in any number of ways, so no user is made a dense vector over all of
-them. MLlib clusters on the genres that vary most, which normally are all of them. Exact k-means
-steps over the full, sparse affinities then finish the job and give the distances.
+A catalog can spell genres in any number of ways, so users are sparse vectors over all of them.
+MLlib searches from several starts. Exact k-means steps then finish the best search, refill any
+group that it left empty, and give the distances.
 """
 
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.ranking import number_rows
 from halfstar.operators.split import SEED
 from halfstar.session import concurrently
-from halfstar.storage.scratch import materialize, materialize_with_totals
+from halfstar.storage.scratch import RollingTable, materialize, scratch_path, scratch_scope
 
 GROUPS = 8
-DENSE_GENRES = 64
-RESTARTS = 3
+RESTARTS = 4
 # The search ends when no more than this share of the users would still change groups.
 UNSETTLED_SHARE = 0.02
+TOLERANCE = 1e-12
+
+
+def _user_vectors(affinities: DataFrame, axes: Lookup) -> DataFrame:
+    """Each user's sparse ``features``. They are written field by field and read back as vectors."""
+    cells = F.sort_array(F.collect_list(F.struct(F.col("axis").cast("int"), "affinity")))
+    cells = cells.cast("array<struct<axis int, affinity double>>").alias("cells")
+    fields = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(axes.rows).alias("size"),
+        F.col("cells.axis").alias("indices"),
+        F.col("cells.affinity").alias("values"),
+    )
+    users = attach(affinities, axes).groupBy("user_id").agg(cells)
+    spark, schema = users.sparkSession, users.select("user_id").schema.add("features", VectorUDT())
+    path = scratch_path(spark)
+    users.select("user_id", fields.alias("features")).write.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _first_groups(affinities: DataFrame, groups: int, seed: int) -> DataFrame:
-    energy = affinities.groupBy("genre").agg(F.expr("sum(affinity * affinity) AS energy"))
-    leading = energy.orderBy(F.desc("energy"), "genre").limit(DENSE_GENRES).collect()
-    if not leading:
+    genres = affinities.select("genre").distinct()
+    axes = Lookup.measure(number_rows(genres, ["genre"], "axis", start=0), "genre")
+    if not axes.rows:
         return affinities.select("user_id", F.lit(0).alias("taste_group"))
-    axis = F.array_position(F.lit(sorted(row.genre for row in leading)), F.col("genre"))
-    coordinates = ", ".join(f"sum(if(axis = {k + 1}, affinity, 0))" for k in range(len(leading)))
-    dense = affinities.withColumn("axis", axis).groupBy("user_id")
-    vectors = materialize(dense.agg(F.expr(f"array({coordinates})").alias("features")))
-    vectors = vectors.withColumn("features", array_to_vector("features"))
+    vectors = _user_vectors(affinities, axes)
     searches = (
         KMeans(k=groups, seed=seed + restart, predictionCol="taste_group")
         for restart in range(RESTARTS)
@@ -71,16 +85,27 @@ def taste_groups(affinities: DataFrame, groups: int = GROUPS, seed: int = SEED)
     """Each user's ``taste_group`` and Euclidean ``distance`` to that group's mean affinities."""
     by_user = affinities.select("user_id", "genre", "affinity").hint("rebalance", "user_id")
     affinities = materialize(by_user)
-    assignment = _first_groups(affinities, groups, seed)
+    return settle_groups(affinities, _first_groups(affinities, groups, seed), groups)
+
+
+def settle_groups(affinities: DataFrame, assignment: DataFrame, groups: int) -> DataFrame:
+    """Take k-means steps from an assignment. An empty group starts anew from the farthest user."""
     own, nearest = F.get("gaps", F.col("taste_group")), F.array_min("gaps")
+    states = RollingTable(affinities.sparkSession)
     while True:
-        users, totals = materialize_with_totals(
-            _squared_distances(affinities, assignment, groups),
-            n=F.count("*"),
-            unsettled=F.count_if(nearest < own - 1e-12),
-        )
-        if totals["unsettled"] <= UNSETTLED_SHARE * totals["n"]:
+        with scratch_scope(affinities.sparkSession):
+            users, totals = states.store_with_totals(
+                _squared_distances(affinities, assignment, groups),
+                n=F.count("*"),
+                unsettled=F.count_if(nearest < own - TOLERANCE),
+                filled=F.concat_ws(" ", F.collect_set("taste_group")),
+                farthest=F.max(F.when(own > TOLERANCE, F.struct(own, "user_id")))["user_id"],
+            )
+        group = (F.array_position("gaps", nearest) - 1).cast("int")
+        empty = set(range(groups)) - set(map(int, totals["filled"].split()))
+        if empty and totals["farthest"] is not None:
+            group = F.when(F.col("user_id") == totals["farthest"], min(empty)).otherwise(group)
+        elif totals["unsettled"] <= UNSETTLED_SHARE * totals["n"]:
             distance = F.sqrt(F.greatest(own, F.lit(0.0)))
             return users.select("user_id", "taste_group", distance.alias("distance"))
-        nearest_group = (F.array_position("gaps", nearest) - 1).cast("int")
-        assignment = users.select("user_id", nearest_group.alias("taste_group"))
+        assignment = users.select("user_id", group.alias("taste_group"))

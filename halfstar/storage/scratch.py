@@ -101,13 +101,18 @@ def materialize_with_totals(table: DataFrame, **totals: Column) -> tuple[DataFra
 
 
 class RollingTable:
-    """The state of an iteration: storing the next one removes the one before."""
+    """The state of an iteration: storing the next one removes the one before.
 
-    def __init__(self) -> None:
+    Given a session, the states belong to the scope that is current now and outlast inner ones.
+    """
+
+    def __init__(self, spark: SparkSession | None = None) -> None:
+        self._home = spark and _current_folder(spark)
         self._folder: TransientFolder | None = None
 
     def store(self, table: DataFrame) -> DataFrame:
-        folder = _new_folder(table.sparkSession)
+        spark = table.sparkSession
+        folder = TransientFolder(spark.sparkContext, (self._home or _current_folder(spark)).path)
         stored = _write_and_read(table, f"{folder.path}/state")
         if self._folder is not None:
             self._folder.remove()
