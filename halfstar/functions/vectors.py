@@ -1,12 +1,14 @@
 """NumPy over columns of short, equally long ``array<double>`` values, one Arrow batch at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_FETCHED_FACTORS = 256
+
 
 def _as_matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
@@ -39,6 +41,28 @@ def gram_matrix(table: DataFrame, column: str, width: int) -> np.ndarray:
     return cells.sort_by("cell")["value"].to_numpy().reshape(width, width)
 
 
+def triangular_factor(table: DataFrame, column: str, width: int) -> np.ndarray:
+    """The square ``R`` of ``M = QR``: the tall matrix's columns, in an orthonormal frame.
+
+    Lengths and angles can be read off ``R`` to full precision, where ``M'M`` loses half the digits.
+    Each task reduces its rows to one factor, and many are reduced again (Demmel and others, 2012).
+    """
+
+    def factor(blocks: Iterable[pa.Array]) -> np.ndarray:
+        triangle = np.zeros((width, width))
+        for block in filter(len, blocks):
+            triangle = np.linalg.qr(np.vstack([triangle, _as_matrix(block)]), mode="r")
+        return triangle
+
+    def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"row": factor(batch.column(0) for batch in batches).tolist()})
+
+    factors = table.select(column).mapInArrow(reduced, "row array<double>")
+    if table.rdd.getNumPartitions() > MAX_FETCHED_FACTORS:
+        factors = factors.repartition(MAX_FETCHED_FACTORS).mapInArrow(reduced, factors.schema)
+    return factor(factors.toArrow()["row"].chunks)
+
+
 def noise(key: str, *seed: int) -> Column:
     """A number from -1 to 1 that looks random but depends only on the key and the seed."""
     return F.xxhash64(F.col(key), *map(F.lit, seed)) / float(2**63)

@@ -1,8 +1,11 @@
 """The iterative solvers, against dense linear algebra and held-out accuracy."""
 
+import itertools
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.operators import decomposition, joint
 from halfstar.operators.matrix import SparseMatrix
@@ -80,14 +83,30 @@ def test_there_are_no_more_components_than_the_centred_rank(spark, dense, rank):
 
 
 @pytest.mark.parametrize("dominant", [np.s_[0], np.s_[:, 0]], ids=["user", "movie"])
-def test_one_dominant_id_does_not_hide_the_next_components(spark, dominant):
+@pytest.mark.parametrize("factor", [20_000, 200_000, 10**8])
+def test_one_dominant_id_does_not_hide_the_next_components(spark, dominant, factor):
     dense = np.random.default_rng(0).normal(size=(70, 90))
-    dense[dominant] *= 20_000
+    dense[dominant] *= factor
     found = decomposition.principal_components(sparse(spark, dense)).toPandas()
     expected = np.linalg.eigvalsh(np.cov(dense, rowvar=False))[:-4:-1]
     np.testing.assert_allclose(side(found, "item", "variance")[0], expected, rtol=1e-3)
 
 
+def test_fresh_images_end_a_stall(spark, monkeypatch):
+    """The first images are deliberately corrupted, and would be carried along for good."""
+    with_images, passes = decomposition._with_images, itertools.count()
+
+    def corrupted(matrix, known, block, width):
+        if not next(passes):
+            block = block.withColumn("row", F.transform("row", lambda v: v + 0.1 * v * v))
+        return with_images(matrix, known, block, width)
+
+    monkeypatch.setattr(decomposition, "_with_images", corrupted)
+    dense = np.random.default_rng(0).normal(size=(30, 12))
+    found = decomposition.singular_vectors(sparse(spark, dense), tolerance=1e-9).first()
+    assert found.sigma == pytest.approx(np.linalg.norm(dense, 2), rel=1e-9)
+
+
 def unexplained(ratings, effects, lam):
     """How far each effect is from its best value given all others."""
     item, user = effects["item"], effects["user"]
