@@ -1,6 +1,6 @@
 """The bias model: a rating is the overall mean plus a movie's and a user's shrunk effect."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -31,6 +31,10 @@ class BiasModel:
         biases = self.items.select("item_bias"), self.users.select("user_bias")
         return self.add_up(attach(rows, *biases, reused=True))
 
+    def for_training_rows(self) -> Self:
+        """The same model, knowing from its counts which keys are hot in the rows it was fitted on."""
+        return replace(self, items=self.items.for_counted_rows(), users=self.users.for_counted_rows())
+
     def add_up(self, biased: DataFrame) -> DataFrame:
         """Add the ``baseline`` to rows that already carry both biases."""
         baseline = double(self.mu) + F.col("item_bias") + F.col("user_bias")
@@ -95,7 +99,7 @@ def biases_from_sums(
 ) -> BiasModel:
     """Fit the model to ratings whose mean and per-movie sums are known already."""
     items = item_biases(item_sums, mu, lam)
-    users = user_biases(attach(ratings, items.select("item_bias")), mu, lam)
+    users = user_biases(attach(ratings, items.for_counted_rows().select("item_bias")), mu, lam)
     return BiasModel(mu, lam, items, Lookup.build(users, "user_id"))
 
 
@@ -110,7 +114,8 @@ def fit_and_apply(
 ) -> tuple[BiasModel, DataFrame]:
     """The model and its ``apply`` to the same ratings, which are joined to the movies only once."""
     items = item_biases(by_item.groups, by_item.mu, lam)
-    rated = attach(ratings, items.select("item_bias"), reused=True)
+    rated = attach(ratings, items.for_counted_rows().select("item_bias"), reused=True)
     users = Lookup.build(user_biases(rated, by_item.mu, lam), "user_id")
     model = BiasModel(by_item.mu, lam, items, users)
-    return model, model.add_up(attach(rated, users.select("user_bias"), reused=True))
+    biased = attach(rated, users.for_counted_rows().select("user_bias"), reused=True)
+    return model, model.add_up(biased)

@@ -75,7 +75,7 @@ def fit_joint_biases(
     """
     items = items or summarize(ratings, "item_id")
     deviation = (F.col("rating") - double(items.mu)).alias("value")
-    matrix = SparseMatrix.build(ratings.select("user_id", "item_id", deviation))
+    matrix = SparseMatrix.build(ratings.select("user_id", "item_id", deviation), items.n_ratings)
     start = _first_state(matrix, item_biases(items.groups, items.mu, lam).table, lam)
     movies = Lookup(_solve(matrix, start, lam, tolerance), "item_id", matrix.items.n)
     users, totals = Lookup.build_with_totals(

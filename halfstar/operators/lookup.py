@@ -87,6 +87,12 @@ class Lookup:
         table = self.table.select(self.key, *columns)
         return replace(self, table=table, text_bytes=self.text_bytes if _text_columns(table) else 0)
 
+    def for_counted_rows(self) -> Self:
+        """Ready the lookup for the very rows that its column ``n`` counts: they need no search."""
+        if self.hot is not None or self.fits_broadcast:
+            return self
+        return replace(self, hot=skew.hot_among(self.table, self.key))
+
     @property
     def fits_broadcast(self) -> bool:
         spark = self.table.sparkSession

@@ -58,7 +58,8 @@ class RatingModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``PREDICTION_COLUMNS``, with each movie's popularity as it was in training.
 
-        No row affects another. The prediction is null for an unknown user or movie.
+        No row affects another. The prediction is null for an unknown user or movie. Rows need no
+        rating, and one without a time is predicted for the last week of training.
         """
         items = self.biases.items.select("item_bias", popularity_rate(self.max_year))
         return self._predict(rows, items)
@@ -76,11 +77,13 @@ class RatingModel:
     def residuals(self, ratings: DataFrame) -> DataFrame:
         """The training ratings with their ``residual``: rating minus prediction."""
         residual = F.col("rating") - F.col("prediction")
-        return self.predict(ratings).select(*RATING_COLUMNS, residual.alias("residual"))
+        model = replace(self, biases=self.biases.for_training_rows())
+        return model.predict(ratings).select(*RATING_COLUMNS, residual.alias("residual"))
 
     def _predict(self, rows: DataFrame, items: Lookup, reused: bool = False) -> DataFrame:
         biased = attach(rows, items, self.biases.users.select("user_bias"), reused=reused)
-        terms = self.curve.apply(with_week(self.biases.add_up(biased)))
+        week = F.coalesce(nearest_week(F.col("ts")), F.lit(self.curve.last_week))
+        terms = self.curve.apply(self.biases.add_up(biased).withColumn("week", week))
         correction = F.coalesce(self.correction.at(F.col("popularity_rate")), F.lit(0.0))
         prediction = clamp(F.col("baseline") + F.col("time_effect") - correction)
         predicted = terms.withColumns({"correction": correction, "prediction": prediction})

@@ -86,12 +86,14 @@ def with_group_stats(ratings: DataFrame, items: Summary, users: Summary) -> Data
 
     def stats(summary: Summary, side: str) -> Lookup:
         names = (f"{side}_n", f"{side}_avg", f"{side}_se")
-        return summary.groups.select(*(c.alias(name) for c, name in zip(profile_columns(), names)))
+        columns = (column.alias(name) for column, name in zip(profile_columns(), names))
+        return summary.groups.for_counted_rows().select(*columns)
 
     return attach(ratings, stats(items, "item"), stats(users, "user"))
 
 
-def _with_interval(profile: DataFrame) -> DataFrame:
+def with_interval(profile: DataFrame) -> DataFrame:
+    """Add ``lo`` and ``hi``, two standard errors to each side of the mean rating."""
     mean, margin = F.col("avg_rating"), F.col("se") * INTERVAL_WIDTH
     return profile.withColumns({"lo": mean - margin, "hi": mean + margin})
 
@@ -101,7 +103,7 @@ def effect_intervals(summary: Summary, *details: str) -> DataFrame:
 
     An interval that misses the overall mean is evidence of a real movie or user effect.
     """
-    profile = _with_interval(summary.table.select(summary.key, *details, *profile_columns()))
+    profile = with_interval(summary.table.select(summary.key, *details, *profile_columns()))
     tested = profile.withColumn("included", double(summary.mu).between(F.col("lo"), F.col("hi")))
     return number_rows(tested, ["avg_rating", summary.key])
 
@@ -109,7 +111,7 @@ def effect_intervals(summary: Summary, *details: str) -> DataFrame:
 def effect_directions(summary: Summary) -> DataFrame:
     """One row: how many ids lie below and above the overall mean, and how many clearly so."""
     mu = double(summary.mu)
-    return _with_interval(summary.table.select(*profile_columns())).agg(
+    return with_interval(summary.table.select(*profile_columns())).agg(
         F.count("*").alias("n_ids"),
         F.count_if(F.col("avg_rating") < mu).alias("n_below"),
         F.count_if(F.col("avg_rating") > mu).alias("n_above"),
@@ -126,7 +128,7 @@ def genre_moments(items: Summary) -> DataFrame:
 
 def genre_profile(items: Summary, frequent_from: int = FREQUENT_GENRE) -> DataFrame:
     """Genre combinations ranked by mean rating, with intervals and a ``frequent`` flag."""
-    profile = _with_interval(genre_moments(items).select("genres", *profile_columns()))
+    profile = with_interval(genre_moments(items).select("genres", *profile_columns()))
     flagged = profile.withColumn("frequent", F.col("n") >= frequent_from)
     return number_rows(flagged, ["avg_rating", F.asc_nulls_last("genres")])
 

@@ -3,26 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.session import shuffle_partitions
+
 SAMPLE_SHARE = 0.02
 # Slices are hashed to partitions, so they are cut small enough that a few may meet in one.
 SLICES_PER_PARTITION = 16
 SLICE = "_slice"
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that would fill over half a shuffle partition, and the ``_slices`` each needs.
+def hot_among(counts: DataFrame, key: str) -> DataFrame:
+    """The keys whose ``n`` rows fill over half a shuffle partition, and the ``_slices`` each needs.
 
     With ``p`` shuffle partitions there are fewer than ``2p`` such keys, so the result is always
-    small enough to broadcast. Shares are estimated from a sample; they only steer where rows go.
+    small enough to broadcast.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(key).sample(SAMPLE_SHARE, seed=0).groupBy(key).count().persist()
+    spark = counts.sparkSession
+    filled = F.col("n") * (shuffle_partitions(spark) / (counts.agg(F.sum("n")).first()[0] or 1))
+    slices = F.ceil(filled * SLICES_PER_PARTITION).cast("int").alias("_slices")
+    return spark.createDataFrame(counts.where(filled > 0.5).select(key, slices).toArrow())
+
+
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """``hot_among`` the counts in a sample of the rows; the keys only steer where rows go."""
+    sample = rows.select(key).sample(SAMPLE_SHARE, seed=0)
+    counts = sample.groupBy(key).agg(F.count("*").alias("n")).persist()
     try:
-        sampled = counts.agg(F.sum("count")).first()[0] or 1
-        filled = F.col("count") * (partitions / sampled)
-        slices = F.ceil(filled * SLICES_PER_PARTITION).cast("int").alias("_slices")
-        return spark.createDataFrame(counts.where(filled > 0.5).select(key, slices).toArrow())
+        return hot_among(counts, key)
     finally:
         counts.unpersist()
 

@@ -1,8 +1,7 @@
 """Local linear smoothing with tricube weights (LOESS of degree 1; Cleveland, 1979).
 
-Curves run over calendar weeks or years. Spark first reduces the ratings to one point per position,
-so a series grows with the time covered and not with the data: all ten-digit epoch seconds together
-make 16,536 weeks. The series goes to the tasks, which each evaluate a share of the positions.
+Spark first reduces the observations to one point per position. Each task then evaluates a block
+of positions, and is given only the blocks of points that its windows can reach.
 """
 
 import math
@@ -10,19 +9,24 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.stats import double, exact_fraction, student_interval
 from halfstar.functions.vectors import map_rows
-from halfstar.storage.scratch import materialize, materialize_with_totals
+from halfstar.operators.ranking import number_rows
+from halfstar.storage.scratch import materialize_with_totals
 
 TREND_SPAN = 0.2
-MAX_SERIES_LENGTH = 1_000_000
 POSITIONS_PER_TASK = 1024
 CELLS_PER_STEP = 1 << 16
 
 
+def _neighbours(span: float, observations: int) -> int:
+    return max(1, math.floor(exact_fraction(span) * observations))
+
+
 @dataclass(frozen=True)
 class Series:
     """Ascending distinct positions ``x``, each with ``count`` observations of mean ``y``."""
@@ -32,14 +36,10 @@ class Series:
     count: np.ndarray
 
     @classmethod
-    def of(cls, points: DataFrame, x: str, y: str, count: Column | None = None) -> Self:
-        """Fetch a table that has one row per position."""
-        columns = (F.col(x), F.col(y), F.lit(1) if count is None else count)
-        numbers = points.select(*(column.cast("double") for column in columns)).toDF("x", "y", "n")
-        table = numbers.limit(MAX_SERIES_LENGTH + 1).toArrow()
-        if table.num_rows > MAX_SERIES_LENGTH:
-            raise ValueError(f"{x} has over {MAX_SERIES_LENGTH} distinct values; bin it first")
-        return cls(*(column.to_numpy() for column in table.sort_by("x").columns))
+    def of_weeks(cls, weeks: DataFrame, y: str) -> Self:
+        """Fetch one value per ``week``. All ten-digit epoch seconds together make 16,536 weeks."""
+        table = weeks.select(F.col("week").cast("double"), y).toArrow().sort_by("week")
+        return cls(*(column.to_numpy() for column in table.columns), np.ones(len(table)))
 
     def smooth(self, positions: np.ndarray, span: float) -> np.ndarray:
         """One row per position: the fit, its summed squared coefficients, and its leverage.
@@ -47,25 +47,35 @@ class Series:
         Each fit uses the nearest ``span`` of the observations. Beyond the series' ends the curve
         stays level.
         """
-        neighbours = max(1, math.floor(exact_fraction(span) * int(self.count.sum())))
+        return self.smooth_over(positions, _neighbours(span, int(self.count.sum())))
+
+    def smooth_over(self, positions: np.ndarray, neighbours: int) -> np.ndarray:
+        """Like ``smooth``, with each fit using so many observations."""
         inside = np.clip(positions, self.x[0], self.x[-1])
+        windows = np.column_stack([inside, self._bandwidths(inside, neighbours)])
         steps = min(len(inside), math.ceil(len(inside) * len(self.x) / CELLS_PER_STEP))
-        return np.vstack([self._smooth(part, neighbours) for part in np.array_split(inside, steps)])
-
-    def _smooth(self, positions: np.ndarray, neighbours: int) -> np.ndarray:
-        offset = self.x - positions[:, None]
-        coefficients = self._coefficients(offset, self._bandwidth(offset, neighbours))
-        fit = coefficients @ (self.count * self.y)
+        return np.vstack([self._smooth(*part.T) for part in np.array_split(windows, steps)])
+
+    def _smooth(self, positions: np.ndarray, bandwidths: np.ndarray) -> np.ndarray:
+        first = self.x.searchsorted(np.min(positions - bandwidths))
+        last = self.x.searchsorted(np.max(positions + bandwidths))
+        reached = slice(max(first - 1, 0), last + 1)
+        near = Series(self.x[reached], self.y[reached], self.count[reached])
+        offset = near.x - positions[:, None]
+        coefficients = near._coefficients(offset, bandwidths[:, None])
+        fit = coefficients @ (near.count * near.y)
         leverage = np.sum(coefficients, axis=1, where=offset == 0)
-        return np.column_stack([fit, coefficients**2 @ self.count, leverage])
+        return np.column_stack([fit, coefficients**2 @ near.count, leverage])
 
-    def _bandwidth(self, offset: np.ndarray, neighbours: int) -> np.ndarray:
-        """The nearest observations are consecutive: take the tightest run that holds enough."""
+    def _bandwidths(self, positions: np.ndarray, neighbours: int) -> np.ndarray:
+        """The nearest observations are consecutive: take the best centred run that holds enough."""
         seen = np.cumsum(self.count)
         run_ends = np.searchsorted(seen, seen - self.count + neighbours)
-        run_ends = run_ends[run_ends < len(seen)]
-        reach = np.maximum(-offset[:, : len(run_ends)], offset[:, run_ends])
-        return reach.min(axis=1, keepdims=True)
+        ends = self.x[run_ends[run_ends < len(seen)]]
+        starts = self.x[: len(ends)]
+        after = np.searchsorted(starts + ends, 2 * positions)
+        best = np.clip([after - 1, after], 0, len(ends) - 1)
+        return np.maximum(positions - starts[best], ends[best] - positions).min(axis=0)
 
     def _coefficients(self, offset: np.ndarray, bandwidth: np.ndarray) -> np.ndarray:
         """What one observation at each ``x`` (column) counts for in each fit (row)."""
@@ -99,6 +109,20 @@ def smoothed(series: Series, position: Column, span: float) -> Column:
     return map_rows(F.array(position.cast("double")), lambda at: series.smooth(at[:, 0], span))
 
 
+def _dealt_to_windows(points: DataFrame, x: str, n_points: int, neighbours: int) -> DataFrame:
+    """Each point with its ``_block``, once for every ``_task`` whose windows can reach that."""
+    if n_points <= POSITIONS_PER_TASK:
+        return points.withColumns(dict.fromkeys(("_block", "_task"), F.lit(0)))
+    block = F.floor(F.col("_block") / POSITIONS_PER_TASK).cast("int")
+    blocked = number_rows(points, [x], "_block", start=0).withColumn("_block", block)
+    counts = blocked.groupBy("_block").agg(F.sum("_n")).toArrow().sort_by("_block")[1].to_numpy()
+    seen = np.cumsum(counts)
+    first = np.searchsorted(seen, seen - counts - neighbours)
+    last = np.searchsorted(seen, seen + neighbours).clip(max=len(seen) - 1)
+    tasks = F.sequence(*(F.lit(ends)[F.col("_block")] for ends in (first, last)))
+    return blocked.withColumn("_task", F.explode(tasks))
+
+
 def with_smooth_trend(
     points: DataFrame,
     x: str,
@@ -115,12 +139,23 @@ def with_smooth_trend(
     """
     n = F.col(count) if count else F.lit(1)
     scatter = F.col(variance) if variance else F.lit(0.0)
-    points = materialize(points)
-    series = Series.of(points, x, y, n)
+    points, sizes = materialize_with_totals(
+        points.withColumn("_n", n), points=F.count("*"), observations=F.sum("_n")
+    )
+    neighbours = _neighbours(span, sizes["observations"] or 0)
+
+    def evaluate(reached: pa.Table) -> pa.Table:
+        reached = reached.sort_by(x)
+        series = Series(*(reached[name].to_numpy().astype(float) for name in (x, y, "_n")))
+        is_own = reached["_block"].to_numpy() == reached["_task"].to_numpy()
+        values = series.smooth_over(series.x[is_own], neighbours)
+        own = reached.filter(is_own).drop_columns(["_n", "_block", "_task"])
+        return own.append_column("_curve", pa.array(values.tolist()))
+
     fit, squared_coefficients, leverage = (F.col("_curve")[index] for index in range(3))
-    shared_out = points.repartition(tasks_for(len(series.x)), x)
+    tasks = _dealt_to_windows(points, x, sizes["points"], neighbours).groupBy("_task")
     curve, totals = materialize_with_totals(
-        shared_out.withColumn("_curve", smoothed(series, F.col(x), span)),
+        tasks.applyInArrow(evaluate, f"{points.drop('_n').schema.toDDL()}, _curve array<double>"),
         df=F.sum(n * (1 - leverage)),
         misfit=F.sum(n * (scatter + (F.col(y) - fit) ** 2)),
     )

@@ -32,7 +32,7 @@ def weekly_residuals(biased: DataFrame) -> DataFrame:
 
 def weekly_series(biased: DataFrame) -> Series:
     """The weekly residuals as the points of a curve; every week weighs the same."""
-    return Series.of(weekly_residuals(biased), "week", "residual")
+    return Series.of_weeks(weekly_residuals(biased), "residual")
 
 
 @dataclass(frozen=True)
@@ -60,10 +60,13 @@ class TimeCurve:
         )
         return cls(span, first, n_weeks, table)
 
+    @property
+    def last_week(self) -> int | None:
+        return self.first_week + (self.n_weeks - 1) * WEEK if self.n_weeks else None
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the ``time_effect`` of each row's ``week``; beyond its ends the curve stays level."""
-        last_week = self.first_week + (self.n_weeks - 1) * WEEK
-        within = F.least(F.greatest("week", F.lit(self.first_week)), F.lit(last_week))
+        within = F.least(F.greatest("week", F.lit(self.first_week)), F.lit(self.last_week))
         effects = self.table.select(F.col("week").alias("_week"), "time_effect")
         return rows.join(F.broadcast(effects), within == F.col("_week"), "left").drop("_week")
 

@@ -3,7 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from halfstar.operators import placement, skew
+from halfstar.operators.matrix import SparseMatrix
 from halfstar.operators.model import RatingModel
 from halfstar.queries import exploration, inputs, preparation, tastes
 from tests.support import plan_of
@@ -46,3 +49,24 @@ def test_a_small_stored_model_scores_without_python_or_a_shuffle(spark, odd, tmp
     model = RatingModel.load(inputs.stored_model(spark, odd, str(tmp_path)))
     plan = plan_of(model.predict(inputs.held_back(spark, odd)))
     assert "Python" not in plan and "hashpartitioning" not in plan
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_products_leave_the_matrix_in_place_and_its_hot_user_split(spark, monkeypatch):
+    monkeypatch.setattr(placement, "MIN_BUCKET_ROWS", 100)
+    ids = "if(id % 3 = 0, -1, id % 500) user_id", "id div 3 item_id"
+    matrix = SparseMatrix.build(spark.range(30_000).selectExpr(*ids, "2D value"))
+    users = matrix.per_user(spark.range(10_000).toDF("item_id"), F.sum("value").alias("total"))
+    items = matrix.per_item(users, F.sum("total").alias("total"))
+    scan_without_exchange = r"Sort \[.*\n(?:.* (?:Filter|Project) .*\n)*.*Bucketed: true"
+    assert len(re.findall(scan_without_exchange, plan_of(items))) == 2
+    assert items.agg(F.min("total"), F.max("total")).first() == (20_160, 20_160)
+    buckets = matrix.users.entries.groupBy(F.input_file_name()).count()
+    assert buckets.agg(F.max("count")).first()[0] < 6000
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_fit_takes_its_hot_keys_from_its_own_counts(spark, odd, monkeypatch):
+    monkeypatch.delattr(skew, "hot_keys")
+    model = inputs.default_model(spark, odd)
+    assert "SortMergeJoin" in plan_of(model.residuals(inputs.history(spark, odd)))
