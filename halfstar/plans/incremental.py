@@ -1,7 +1,5 @@
 """Folding newly received ratings into stored results. Applying a feed twice changes nothing."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,36 +26,34 @@ PAIR = ["user_id", "item_id"]
 def current_ratings(spark: SparkSession, location: str) -> KeyedTable:
     """The stored table of each user's current rating of each movie.
 
-    A row that a feed has changed names that ``merge_id`` and its ``outcome``, inserted or updated.
+    A row's ``outcome`` compares it with the table as it started: kept, updated or inserted.
     """
-    schema = f"{RATING_FIELDS}, merge_id string, outcome string"
-    return KeyedTable(spark, location, schema, tuple(PAIR))
+    return KeyedTable(spark, location, f"{RATING_FIELDS}, outcome string", tuple(PAIR))
 
 
 def start_current_ratings(table: KeyedTable, history: DataFrame) -> None:
     """Fill the table from the valid ratings of a history."""
-    unmerged = dict.fromkeys(("merge_id", "outcome"), F.lit(None).cast("string"))
-    table.replace(latest_per_pair(history).select(*RATING_COLUMNS).withColumns(unmerged))
+    table.replace(latest_per_pair(history).select(*RATING_COLUMNS, F.lit("kept").alias("outcome")))
 
 
 def merge_feed(table: KeyedTable, feed: DataFrame) -> DataFrame:
-    """Upsert a raw feed; return all current ratings with the ``outcome`` of this merge for each.
+    """Upsert a raw feed and return all current ratings. Only the changed rows are written.
 
     A pair's rating with the latest time wins, and within a second the highest, so a stale event
-    never replaces a newer rating. Only the changed rows are written; the others count as kept.
+    never replaces a newer rating, and a feed gives the same rows whole, in parts or twice.
     """
-    merge_id = uuid4().hex
     incoming = materialize(latest_per_pair(valid_ratings(feed)).select(*RATING_COLUMNS))
     touched = table.read().join(incoming, PAIR, "left_semi")
-    compared = incoming.join(touched.select(*PAIR, recency().alias("stored")), PAIR, "left")
+    before = touched.select(*PAIR, recency().alias("stored"), "outcome")
     stored = F.col("stored")
-    outcome = F.when(stored.isNull(), "inserted").when(recency() > stored, "updated")
-    marked = compared.withColumns({"merge_id": F.lit(merge_id), "outcome": outcome}).drop("stored")
-    changes, totals = materialize_with_totals(marked.dropna(), n=F.count("*"))
+    newer = incoming.join(before, PAIR, "left").where(stored.isNull() | (recency() > stored))
+    outcome = F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted")
+    changes, totals = materialize_with_totals(
+        newer.select(*RATING_COLUMNS, outcome.alias("outcome")), n=F.count("*")
+    )
     if totals["n"]:
         table.upsert(changes)
-    outcome = F.when(F.col("merge_id") == merge_id, F.col("outcome")).otherwise("kept")
-    return table.read().select(*RATING_COLUMNS, outcome.alias("outcome"))
+    return table.read()
 
 
 def store_biases(history: DataFrame, location: str, lam: float = DEFAULT_PENALTY) -> None:

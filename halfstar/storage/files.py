@@ -19,6 +19,11 @@ def names_descending(context: SparkContext, pattern: str) -> Iterator[str]:
     return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
 
 
+def exists(context: SparkContext, path: str) -> bool:
+    system, location = _locate(context, path)
+    return system.exists(location)
+
+
 def read_text(context: SparkContext, path: str) -> str | None:
     """The content of a small file, or ``None`` if there is no such file."""
     system, location = _locate(context, path)
@@ -31,17 +36,26 @@ def read_text(context: SparkContext, path: str) -> str | None:
         stream.close()
 
 
-def create_text(context: SparkContext, path: str, text: str) -> None:
-    """Create a small file that appears with all of its content or not at all."""
+def write_text(context: SparkContext, path: str, text: str, overwrite: bool) -> None:
+    """Write a small file in place; a stop can leave it incomplete."""
     system, location = _locate(context, path)
-    draft = location.suffix(".draft")
-    stream = system.create(draft, False)
+    stream = system.create(location, overwrite)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+
+
+def create_text(context: SparkContext, path: str, text: str) -> None:
+    """Create a small file that appears with all of its content or not at all."""
+    write_text(context, f"{path}.draft", text, overwrite=False)
+    rename(context, f"{path}.draft", path)
+
+
+def rename(context: SparkContext, old: str, new: str) -> None:
+    system, location = _locate(context, old)
+    if not system.rename(location, _locate(context, new)[1]):
+        raise OSError(f"could not create {new}")
 
 
 class TransientFolder:

@@ -3,17 +3,20 @@
 Each run writes plain Parquet tables into the next numbered folder under the output location and
 commits them with one small manifest::
 
-    <location>/v00000001/train/...
-    <location>/v00000001/holdout/...
+    <location>/v00000001/ratings/...
+    <location>/v00000001/catalog/...
     <location>/v00000001/_manifest.json
 
 Readers take the last folder that has a manifest. So they never see half of a run, a failed rerun
 leaves the earlier result in place, and a job can read the tables that it is about to replace.
 Nothing is ever deleted. A location has one writer at a time.
+
+The file ``_recent`` names a recent version, from which the last is found without listing them all.
+It is only a hint: if it is old, cut short or missing, the search just takes longer.
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -25,6 +28,7 @@ from halfstar.session import concurrently
 from halfstar.storage import files
 
 MANIFEST = "_manifest.json"
+HINT = "_recent"
 DIGITS = 8
 
 
@@ -42,6 +46,10 @@ class Version:
     def path(self) -> str:
         return f"{self.location}/{self.name}"
 
+    @property
+    def number(self) -> int:
+        return int(self.name[1:])
+
     def read(self, table: str) -> DataFrame:
         """One of the version's tables."""
         return self.spark.read.schema(self.schemas[table]).parquet(f"{self.path}/{table}")
@@ -49,6 +57,20 @@ class Version:
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add a table to the version and return it as read back."""
         rows.write.parquet(f"{self.path}/{table}", partitionBy=partition_by)
+        return self._register(table, rows)
+
+    def write_apart(self, rows: DataFrame, by: str, tables: Sequence[str]) -> None:
+        """Add several tables in one pass over rows whose column ``by`` names their table."""
+        context, folder = self.spark.sparkContext, f"{self.path}/_{by}"
+        rows.write.parquet(folder, partitionBy=by)
+        for table in tables:
+            if files.exists(context, f"{folder}/{by}={table}"):
+                files.rename(context, f"{folder}/{by}={table}", f"{self.path}/{table}")
+                self._register(table, rows.drop(by))
+            else:
+                self.write(table, rows.drop(by).limit(0))
+
+    def _register(self, table: str, rows: DataFrame) -> DataFrame:
         columns = (f"`{column}` {kind}" for column, kind in rows.dtypes)
         self.schemas[table] = ", ".join(columns)
         return self.read(table)
@@ -62,13 +84,25 @@ class Version:
         concurrently(self.spark, [partial(build_and_write, table) for table in builders])
 
 
-def _folder_names(spark: SparkSession, location: str) -> Iterator[str]:
-    return files.names_descending(spark.sparkContext, f"{location}/v{'[0-9]' * DIGITS}")
+def version_name(number: int) -> str:
+    return f"v{number:0{DIGITS}d}"
+
+
+def _last_number(spark: SparkSession, location: str) -> int:
+    """The number of the last folder, finished or not, or 0."""
+    context = spark.sparkContext
+    name = files.read_text(context, f"{location}/{HINT}") or ""
+    if len(name) != 1 + DIGITS or not files.exists(context, f"{location}/{name}"):
+        name = next(files.names_descending(context, f"{location}/v{'[0-9]' * DIGITS}"), "v0")
+    number = int(name[1:])
+    while files.exists(context, f"{location}/{version_name(number + 1)}"):
+        number += 1
+    return number
 
 
 def committed_versions(spark: SparkSession, location: str) -> Iterator[Version]:
     """The finished versions at a location, newest first."""
-    for name in _folder_names(spark, location):
+    for name in map(version_name, range(_last_number(spark, location), 0, -1)):
         manifest = files.read_text(spark.sparkContext, f"{location}/{name}/{MANIFEST}")
         if manifest is not None:
             yield Version(spark, location, name, **json.loads(manifest))
@@ -90,8 +124,8 @@ def current_version(spark: SparkSession, location: str) -> Version:
 @contextmanager
 def new_version(spark: SparkSession, location: str, **notes: Any) -> Iterator[Version]:
     """Open the next version at a location; it is committed if the block ends without an error."""
-    last = next(_folder_names(spark, location), "v0")
-    version = Version(spark, location, f"v{int(last[1:]) + 1:0{DIGITS}d}", notes)
+    version = Version(spark, location, version_name(_last_number(spark, location) + 1), notes)
     yield version
     manifest = json.dumps({"notes": version.notes, "schemas": version.schemas}, indent=2)
     files.create_text(spark.sparkContext, f"{version.path}/{MANIFEST}", manifest)
+    files.write_text(spark.sparkContext, f"{location}/{HINT}", version.name, overwrite=True)

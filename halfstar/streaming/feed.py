@@ -20,8 +20,8 @@ from halfstar.operators.evaluation import prediction_error
 from halfstar.operators.model import RatingModel
 from halfstar.sources.tables import RATING_FIELDS
 from halfstar.storage.upserts import KeyedTable
-from halfstar.storage.versions import Version, committed_versions, latest_version
-from halfstar.streaming.runner import Sink, once_per_batch, start
+from halfstar.storage.versions import Version, latest_version
+from halfstar.streaming.runner import Sink, all_batches, once_per_batch, start
 
 PROFILE_FIELDS = "n bigint, avg_rating double, se double"
 DAILY_FIELDS = (
@@ -96,9 +96,8 @@ def start_scoring(
 
 def scored_events(spark: SparkSession, location: str) -> DataFrame:
     """All predictions that ``start_scoring`` has stored."""
-    batches = (f"{batch.path}/predictions" for batch in committed_versions(spark, location))
     schema = f"event_id bigint, {RATING_FIELDS}, prediction double"
-    return spark.read.schema(schema).parquet(*batches)
+    return all_batches(spark, location, "predictions", schema)
 
 
 def start_error_monitor(

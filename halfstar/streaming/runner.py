@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.session import defaults, is_local
-from halfstar.storage.versions import Version, latest_version, new_version
+from halfstar.storage.versions import Version, latest_version, new_version, version_name
 
 Sink = Callable[[DataFrame, int], None]
 
@@ -55,8 +55,22 @@ def once_per_batch(
         batch.persist()
         try:
             with new_version(batch.sparkSession, location, batch_id=batch_id) as out:
+                earlier = previous.notes["abandoned"] if previous else []
+                since = range(previous.number + 1 if previous else 1, out.number)
+                out.notes["abandoned"] = [*earlier, *since]
                 write(batch, previous, out)
         finally:
             batch.unpersist()
 
     return sink
+
+
+def all_batches(spark: SparkSession, location: str, table: str, schema: str) -> DataFrame:
+    """One table of all batches that ``once_per_batch`` has committed, as a single scan.
+
+    The last manifest lists the folders of failed attempts, so it is the only one that is read.
+    """
+    last = latest_version(spark, location)
+    numbers = set(range(1, last.number + 1)) - set(last.notes["abandoned"]) if last else ()
+    paths = (f"{location}/{version_name(number)}/{table}" for number in numbers)
+    return spark.read.schema(schema).parquet(*paths)

@@ -1,6 +1,7 @@
 """Streams and incremental jobs under reordering, restarts and repeated delivery."""
 
 import random
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from halfstar.plans import incremental
 from halfstar.queries import live, live_sql
-from halfstar.storage import files
+from halfstar.storage import files, versions
 from halfstar.storage.versions import current_version
+from halfstar.streaming import runner
 from tests import datasets
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 class Deliveries:
@@ -76,12 +78,36 @@ def test_merging_in_parts_and_again_gives_the_same_ratings(spark, odd, tmp_path)
     feed = Deliveries(tmp_path, "rating_feed")
     for part in range(3):
         feed.deliver(part)
-        live.merge_rating_feed(spark, feed.data_dir, feed.out_dir)
+        in_parts = live.merge_rating_feed(spark, feed.data_dir, feed.out_dir)
     again = live.merge_rating_feed(spark, feed.data_dir, feed.out_dir)
-    assert again.where("outcome <> 'kept'").isEmpty()
-    expected = run_sql(odd, live_sql.MERGE_RATING_FEED).drop_columns("outcome")
     stored = incremental.current_ratings(spark, feed.out_dir).read()
-    assert_same_rows(stored.select(expected.column_names), expected)
+    for rows in (in_parts, again, stored):
+        assert_same_rows(rows, run_sql(odd, live_sql.MERGE_RATING_FEED))
+
+
+def test_file_operations_per_batch_do_not_grow_with_the_batches(spark, tmp_path, monkeypatch):
+    calls, counts = Mock(wraps=files), []
+    monkeypatch.setattr(versions, "files", calls)
+    sink = runner.once_per_batch(str(tmp_path), lambda rows, _, out: out.write("rows", rows))
+    for batch_id in range(5):
+        calls.reset_mock()
+        sink(spark.range(1), batch_id)
+        assert runner.all_batches(spark, str(tmp_path), "rows", "id long").count() == batch_id + 1
+        counts.append((len(calls.mock_calls), calls.names_descending.call_count))
+    assert set(counts[1:]) == {(counts[1][0], 0)}
+
+
+def test_rows_of_a_batch_that_failed_before_its_commit_are_not_read(spark, tmp_path):
+    def write(rows, _, out):
+        out.write("rows", rows)
+
+    for batch_id in range(2):
+        batch = spark.range(batch_id, batch_id + 1)
+        with pytest.raises(InterruptedError):
+            runner.once_per_batch(str(tmp_path), fail_after(write))(batch, batch_id)
+        assert runner.all_batches(spark, str(tmp_path), "rows", "id long").count() == batch_id
+        runner.once_per_batch(str(tmp_path), write)(batch, batch_id)
+    assert rows_of(runner.all_batches(spark, str(tmp_path), "rows", "id long")) == [(0,), (1,)]
 
 
 def test_refreshing_in_parts_and_again_equals_a_fresh_fit(spark, odd, tmp_path):

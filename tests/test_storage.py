@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from halfstar.plans.stages import fingerprint, publish_once
 from halfstar.session import concurrently
-from halfstar.storage import scratch
+from halfstar.storage import files, scratch
 from halfstar.storage.upserts import KeyedTable
-from halfstar.storage.versions import current_version, latest_version, new_version
+from halfstar.storage.versions import HINT, current_version, latest_version, new_version
 from tests.support import rows_of, settings
 
 
@@ -40,10 +40,24 @@ def test_a_rolling_table_keeps_only_the_last_state(spark):
     assert (exists(first), rows_of(second)) == (False, [(1,), (2,)])
 
 
-def test_a_cluster_gets_no_local_scratch_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_the_warehouse_stands_in_only_where_all_executors_can_reach_it():
+    def folder(master, warehouse):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        conf = {"spark.sql.warehouse.dir": warehouse}
+        return scratch.shared_folder(SimpleNamespace(sparkContext=context, conf=conf))
+
+    assert (folder("local[2]", "file:/w"), folder("yarn", "hdfs:/w")) == ("file:/w", "hdfs:/w")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        folder("yarn", "file:/w")
+
+
+@pytest.mark.parametrize("hint", ["v00000001", "v000", "", "v00000077"])
+def test_an_old_or_broken_hint_still_leads_to_the_last_version(spark, tmp_path, hint):
+    for run in range(3):
+        with new_version(spark, str(tmp_path), run=run):
+            pass
+    files.write_text(spark.sparkContext, f"{tmp_path}/{HINT}", hint, overwrite=True)
+    assert current_version(spark, str(tmp_path)).notes == {"run": 2}
 
 
 def test_a_failed_run_leaves_the_earlier_version_current(spark, tmp_path):
