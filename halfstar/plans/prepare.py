@@ -13,6 +13,7 @@ from halfstar.storage.scratch import materialize
 from halfstar.storage.versions import Version
 
 LINE_ORDER = ("archive_id", "member", "line_no")
+SPLITS = ("train", "holdout")
 
 
 def prepare(
@@ -26,27 +27,21 @@ def prepare(
     blocks = materialize(zips.text_blocks(archives))
     rating_lines = zips.member_lines(blocks.where(zips.is_member(zips.RATINGS_MEMBER)))
     movie_lines = zips.member_lines(blocks.where(zips.is_member(zips.MOVIES_MEMBER)))
-    movies = text.parse_movie_lines(movie_lines, LINE_ORDER)
-    rejects = text.reject_rating_lines(rating_lines).union(text.reject_movie_lines(movie_lines))
+    movies = parse_release_year(text.parse_movie_lines(movie_lines, LINE_ORDER))
+    ratings, rejects = text.sort_rating_lines(rating_lines)
     rows, catalog, *_ = concurrently(
         out.spark,
         [
-            lambda: holdout_split(text.parse_rating_lines(rating_lines), share, seed),
-            lambda: out.write("catalog", parse_release_year(movies)),
-            lambda: out.write("rejected_lines", rejects),
+            lambda: holdout_split(ratings, share, seed),
+            lambda: out.write("catalog", movies),
+            lambda: out.write("rejected_lines", rejects.union(text.reject_movie_lines(movie_lines))),
             lambda: out.write("unreadable_archives", zips.unreadable_archives(archives, blocks)),
         ],
     )
-
-    def side(split: str) -> DataFrame:
-        return with_details(rows.where(F.col("split") == split).select(*RATING_COLUMNS), catalog)
-
-    out.write_all(train=lambda: side("train"), holdout=lambda: side("holdout"))
+    out.write_apart(with_details(rows.select(*RATING_COLUMNS, "split"), catalog), "split", SPLITS)
 
 
 def both_splits(prepared: Version) -> DataFrame:
     """The stored train and holdout rows in one table, told apart by ``split``."""
-    train, holdout = (
-        prepared.read(split).withColumn("split", F.lit(split)) for split in ("train", "holdout")
-    )
+    train, holdout = (prepared.read(split).withColumn("split", F.lit(split)) for split in SPLITS)
     return train.unionByName(holdout)

@@ -10,7 +10,9 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +22,13 @@ from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ranking import number_rows
 from halfstar.sources.lines import is_rating_line
 from halfstar.sources.tables import SCHEMAS
+from halfstar.sources.uris import listed_files, open_uri
 
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
+# A task holds an archive, or the text in it, in memory only up to this size.
+MAX_HELD_BYTES = 1 << 26
 BLOCK_CHARACTERS = 1 << 18
 BATCH_CHARACTERS = 1 << 22
 BLOCK_SCHEMA = pa.schema(
@@ -46,29 +51,30 @@ DAMAGE = (
 
 def _zip_files(spark: SparkSession, path: str) -> DataFrame:
     found = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip")
-    # The listing spells a path without a host as file:///a, where the rows have file:/a.
-    names = [name.replace(":///", ":/", 1) for name in found.inputFiles()]
-    if not names:
+    listed = listed_files(found)
+    if listed.isEmpty():
         raise FileNotFoundError(f"no .zip file at {path}")
-    files = found.selectExpr(
-        "_metadata.file_path AS file_name", "modificationTime AS written", "content AS zip_bytes"
-    )
+    name, is_small = F.col("_metadata.file_path"), F.col("length") <= MAX_HELD_BYTES
+    origin = name.alias("file_name"), F.col("modificationTime").alias("written")
+    small = found.where(is_small).select(*origin, F.col("content").alias("zip_bytes"))
+    large = found.where(~is_small).select(*origin, name.alias("uri"))
+    files = small.unionByName(large, allowMissingColumns=True)
     # The reader gives no row for an empty file, but that is a failed download and must show.
-    listed = spark.createDataFrame(pa.table({"file_name": names}))
     return files.unionByName(listed.join(files, "file_name", "left_anti"), allowMissingColumns=True)
 
 
 def read_archives(spark: SparkSession, path: str, archive_format: str = "zip") -> DataFrame:
     """The zip files under a path, or with format ``parquet`` a table that holds such files.
 
-    Files are numbered in the order in which they were written. Each must be smaller than 2 GB.
+    Files are numbered in the order in which they were written. A large one has a ``uri`` in place
+    of its ``zip_bytes`` and is streamed from there, so there is no limit to its size.
     """
     if archive_format == "parquet":
         return spark.read.schema(SCHEMAS["rating_archives"]).parquet(path)
     files, order = _zip_files(spark, path), ["written", "file_name"]
     ids = number_rows(files.select(*order), order, "archive_id").drop("written")
     numbered = attach(files, Lookup.measure(ids, "file_name"))
-    return numbered.select("archive_id", "file_name", "zip_bytes")
+    return numbered.select("archive_id", "file_name", "zip_bytes", "uri")
 
 
 def _export_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
@@ -76,24 +82,7 @@ def _export_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     return [info for info in archive.infolist() if info.filename.rpartition("/")[2] in wanted]
 
 
-def _open_if_intact(content: bytes | None) -> zipfile.ZipFile | None:
-    """Damage only shows at a member's end, so members are read through before any line is used."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        for info in _export_members(archive):
-            with archive.open(info) as member:
-                while member.read(BATCH_CHARACTERS):
-                    pass
-    except DAMAGE:
-        return None
-    return archive
-
-
-def _blocks(content: bytes | None) -> Iterator[dict]:
-    archive = _open_if_intact(content)
-    if archive is None:
-        yield {}
-        return
+def _member_blocks(archive: zipfile.ZipFile) -> Iterator[dict]:
     for info in _export_members(archive):
         first_line = 1
         with io.TextIOWrapper(archive.open(info), "utf-8", errors="replace") as member:
@@ -105,11 +94,34 @@ def _blocks(content: bytes | None) -> Iterator[dict]:
             yield {"member": info.filename}
 
 
+def _blocks_if_intact(source: BinaryIO) -> Iterable[dict]:
+    """Damage only shows at a member's end, so no block is given out before all have been read.
+
+    They are held meanwhile, unless they are too many; then the archive is inflated a second time.
+    """
+    try:
+        archive = zipfile.ZipFile(source)
+        if sum(info.file_size for info in _export_members(archive)) <= MAX_HELD_BYTES:
+            return list(_member_blocks(archive))
+        deque(_member_blocks(archive), maxlen=0)
+    except DAMAGE as error:
+        # A store that fails to answer is no damage: the task must fail, and be tried again.
+        if isinstance(error, OSError) and not isinstance(source, io.BytesIO):
+            raise
+        return [{}]
+    return _member_blocks(archive)
+
+
+def _blocks(content: bytes | None, uri: str | None = None) -> Iterator[dict]:
+    with open_uri(uri) if uri else io.BytesIO(content or b"") as source:
+        yield from _blocks_if_intact(source)
+
+
 def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, size = [], 0
-        for archive_id, content in zip(*batch.columns):
-            for block in _blocks(content.as_py()):
+        for archive_id, *source in zip(*batch.columns):
+            for block in _blocks(*(value.as_py() for value in source)):
                 rows.append({"archive_id": archive_id.as_py(), **block})
                 size += len(block.get("text", ""))
                 if size >= BATCH_CHARACTERS:
@@ -124,7 +136,8 @@ def text_blocks(archives: DataFrame) -> DataFrame:
     An empty member gives one row without ``text``. An archive that is null, cut short, no zip
     file or damaged in such a member is unreadable and gives only one row without ``member``.
     """
-    blocks = archives.select("archive_id", "zip_bytes").mapInArrow(
+    source = (name for name in ("zip_bytes", "uri") if name in archives.columns)
+    blocks = archives.select("archive_id", *source).mapInArrow(
         _inflate, "archive_id bigint, member string, first_line bigint, text string"
     )
     return blocks.repartition("archive_id", "member", "first_line")

@@ -6,12 +6,17 @@ the other columns, which tell where the line came from.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ranking import number_rows
+from halfstar.sources.uris import listed_files, starts_with
+from halfstar.storage.scratch import materialize
 
 SEPARATOR = "::"
+BYTE_ORDER_MARK = "\ufeff"
 
 # What each field of a rating line may hold. The rating pattern spells out 0.5, 1, ..., 5, so that
 # a long decimal just off the scale cannot be rounded onto it.
@@ -34,33 +39,71 @@ def is_rating_line(line: Column) -> Column:
     return _consists_of(line, *RATING_FIELD_PATTERNS.values())
 
 
-def read_lines(spark: SparkSession, path: str, *more: Column) -> DataFrame:
-    """``file_name`` and ``line`` of all text files under a path."""
+def _marked_files(text: DataFrame) -> Lookup:
+    """The ``file_name`` of each of a table's files that starts with a byte-order mark."""
+
+    @F.arrow_udf("boolean")
+    def is_marked(uris: pa.Array) -> pa.Array:
+        return pa.array([starts_with(uri, BYTE_ORDER_MARK.encode()) for uri in uris.to_pylist()])
+
+    return Lookup.build(listed_files(text).where(is_marked("file_name")), "file_name")
+
+
+def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, line, place``, with the byte-order marks that Spark's reader drops put back.
+
+    So a line reads the same whether or not it is the first of its file.
+    """
     text = spark.read.text(path, recursiveFileLookup=True)
-    file_name = F.col("_metadata.file_path").alias("file_name")
-    return text.select(file_name, F.col("value").alias("line"), *more)
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("line"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+    )
+    marked = _marked_files(text)
+    if not marked.rows:
+        return lines
+    lines = materialize(lines)
+    firsts = lines.groupBy("file_name").agg(F.min("place").alias("first"))
+    firsts = Lookup.build(firsts.join(marked.table, "file_name"), "file_name")
+    mark = F.when(F.col("place") == F.col("first"), BYTE_ORDER_MARK).otherwise("")
+    return attach(lines, firsts).withColumn("line", F.concat(mark, "line")).drop("first")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` and ``line`` of all text files under a path."""
+    return _placed_lines(spark, path).drop("place")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_lines``, with a ``line_id`` that runs through the files in order of name."""
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-    lines = read_lines(spark, path, place)
-    return number_rows(lines, ["file_name", "place"], "line_id").drop("place")
-
+    return number_rows(_placed_lines(spark, path), ["file_name", "place"], "line_id").drop("place")
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """The well-formed lines, with ``line`` replaced by the four typed rating columns."""
 
+def _rating_fields() -> dict[str, Column]:
     def field(number: int) -> Column:
         return F.substring_index(F.substring_index("line", SEPARATOR, number), SEPARATOR, -1)
 
-    typed = {
+    return {
         "user_id": field(1).try_cast("bigint"),
         "item_id": field(2).try_cast("bigint"),
         "rating": field(3).try_cast("double"),
         "ts": field(4).try_cast("bigint"),
     }
-    return lines.where(is_rating_line(F.col("line"))).withColumns(typed).drop("line")
+
+
+def _first_fault(line: Column) -> Column:
+    fields = F.split(line, SEPARATOR)
+    reason = F.when(F.trim(line) == "", "blank")
+    reason = reason.when(F.size(fields) != len(RATING_FIELD_PATTERNS), "field_count")
+    for position, (name, pattern) in enumerate(RATING_FIELD_PATTERNS.items()):
+        reason = reason.when(~_consists_of(F.get(fields, position), pattern), name)
+    return reason
+
+
+def parse_rating_lines(lines: DataFrame) -> DataFrame:
+    """The well-formed lines, with ``line`` replaced by the four typed rating columns."""
+    return lines.where(is_rating_line(F.col("line"))).withColumns(_rating_fields()).drop("line")
 
 
 def reject_rating_lines(lines: DataFrame) -> DataFrame:
@@ -69,12 +112,16 @@ def reject_rating_lines(lines: DataFrame) -> DataFrame:
     The reason is ``blank``, ``field_count`` or the name of the first field that breaks its rule.
     """
     line = F.col("line")
-    fields = F.split(line, SEPARATOR)
-    reason = F.when(F.trim(line) == "", "blank")
-    reason = reason.when(F.size(fields) != len(RATING_FIELD_PATTERNS), "field_count")
-    for position, (name, pattern) in enumerate(RATING_FIELD_PATTERNS.items()):
-        reason = reason.when(~_consists_of(F.get(fields, position), pattern), name)
-    return lines.where(~is_rating_line(line)).withColumn("reason", reason)
+    return lines.where(~is_rating_line(line)).withColumn("reason", _first_fault(line))
+
+
+def sort_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The four rating columns of the good lines, and ``reject_rating_lines``, from a single pass."""
+    typed, whole = _rating_fields(), F.struct("*", _first_fault(F.col("line")).alias("reason"))
+    reject = F.when(~is_rating_line(F.col("line")), whole).alias("reject")
+    stored = materialize(lines.select(*(typed[name].alias(name) for name in typed), reject))
+    is_good = F.isnull("reject.reason")
+    return stored.where(is_good).drop("reject"), stored.where(~is_good).select("reject.*")
 
 
 def _is_movie_line(line: Column) -> Column:

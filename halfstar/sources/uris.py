@@ -1,0 +1,34 @@
+"""Files that tasks open for themselves, where Spark's readers hide or refuse what is needed."""
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
+
+
+def listed_files(table: DataFrame) -> DataFrame:
+    """The ``file_name`` of every file that Spark has listed for a table, empty ones included."""
+    # The listing spells a path without a host as file:///a, where the rows have file:/a.
+    names = pa.array((name.replace(":///", ":/", 1) for name in table.inputFiles()), pa.string())
+    return table.sparkSession.createDataFrame(pa.table({"file_name": names}))
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def open_uri(uri: str) -> pa.NativeFile:
+    """A seekable stream, from any store that Arrow can reach."""
+    system, path = _locate(uri)
+    return system.open_input_file(path)
+
+
+def starts_with(uri: str, prefix: bytes) -> bool:
+    """Whether a file, unpacked if need be, starts so; false in a store that Arrow cannot reach."""
+    try:
+        system, path = _locate(uri)
+    except (pa.ArrowException, OSError):
+        return False
+    if not system.get_file_info(path).size:
+        return False
+    with system.open_input_stream(path) as stream:
+        return stream.read(len(prefix)) == prefix

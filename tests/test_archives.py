@@ -77,3 +77,15 @@ def test_audit_tells_unreadable_from_incomplete(spark):
         ("incomplete", 0, 0, 0),
         *[("unreadable", 0, 0, 0)] * 3,
     ]
+
+
+def test_large_zip_files_are_streamed_by_path(spark, tmp_path, monkeypatch):
+    large = zipped({"ratings.dat": "1::2::3::4\n" * 300 + "last"}, zipfile.ZIP_STORED)
+    contents = [large, large.replace(b"last", b"lost"), zipped({"movies.dat": "2::Ferry::Saga"})]
+    for number, content in enumerate(contents):
+        (tmp_path / f"volume {number}.zip").write_bytes(content)
+    monkeypatch.setattr(archives, "MAX_HELD_BYTES", 1000)
+    table = archives.read_archives(spark, str(tmp_path))
+    assert table.where("zip_bytes IS NULL").count() == 2
+    audit = rows_of(archives.audit_archives(table), "file_name", "status", "n_rating_lines")
+    assert [row[1:] for row in audit] == [("incomplete", 301), ("unreadable", 0), ("incomplete", 0)]

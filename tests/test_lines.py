@@ -1,11 +1,12 @@
 """The malformed lines here are made up for the tests."""
 
+import gzip
 from functools import partial
 
 from halfstar.plans import ingest
 from halfstar.plans.stages import publish
 from halfstar.sources import lines
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
 
 
 def numbered(spark, *texts):
@@ -56,3 +57,14 @@ def test_a_text_export_is_stored_by_year_and_a_rerun_doubles_nothing(spark, tmp_
     assert (tmp_path / "out" / loaded.name / "ratings" / "rating_year=2020").is_dir()
     [(file_name, line)] = rows_of(loaded.read("rejected_lines"), "file_name", "line")
     assert (file_name.endswith("a.dat"), line) == (True, "bad")
+
+
+def test_a_byte_order_mark_counts_the_same_on_any_line(spark, tmp_path):
+    marked, plain = "\ufeff1::1::4::0", "2::1::3::0"
+    (tmp_path / "mark first.dat").write_text(f"{marked}\n{plain}\n{marked}", "utf-8")
+    (tmp_path / "second.dat").write_text(f"{plain}\n{marked}\n", "utf-8")
+    (tmp_path / "third.dat.gz").write_bytes(gzip.compress(marked.encode()))
+    (tmp_path / "empty.dat").touch()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
+        found = rows_of(lines.read_lines(spark, str(tmp_path)), "line")
+    assert found == [(plain,)] * 2 + [(marked,)] * 4
