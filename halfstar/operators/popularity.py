@@ -129,14 +129,20 @@ def count_outliers(items: Summary) -> DataFrame:
 
 
 def count_trend_by_year(items: Summary, span: float = TREND_SPAN) -> DataFrame:
-    """The smooth curve of the square root of ratings per movie over the release years."""
+    """The smooth curve of the square root of ratings per movie over the release years.
+
+    ``centre`` and its 95% band from ``lo`` to ``hi`` are on the count scale, and stop at zero.
+    """
     years = _dated(items).groupBy("release_year").agg(
         F.count("*").alias("n_items"),
         F.avg(F.sqrt("n")).alias("root"),
         F.var_pop(F.sqrt("n")).alias("scatter"),
     )
     curve = with_smooth_trend(years, "release_year", "root", span, "n_items", "scatter")
-    fit = F.col("fit")
-    return curve.select(
-        "release_year", "n_items", fit.alias("sqrt_fit"), "se_fit", (fit * fit).alias("fit")
+    fit, band = F.col("fit"), {"centre": "fit", "lo": "fit_lo", "hi": "fit_hi"}
+    limits = (
+        F.when(F.col(root) < 0, 0.0).otherwise(F.col(root) ** 2).alias(name)
+        for name, root in band.items()
     )
+    squared = (fit * fit).alias("fit")
+    return curve.select("release_year", "n_items", fit.alias("sqrt_fit"), "se_fit", squared, *limits)

@@ -6,16 +6,23 @@ are folded into bit masks of 64 places each, and the answer is the first ``k`` c
 """
 
 import math
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.scale import clamp
 from halfstar.operators.biases import BiasModel
 from halfstar.operators.lookup import Lookup, attach, stored_unless_broadcast
 from halfstar.operators.ranking import number_rows
+from halfstar.session import concurrently
+from halfstar.storage.scratch import materialize
 
 MASK_BITS = 64
+LIKED_FROM = 4.0
 
 
 def _rated_masks(ratings: DataFrame, ranking: Lookup, users: Lookup, k: int) -> DataFrame:
@@ -70,17 +77,66 @@ def _first_clear_bits(masks: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _first_unseen(
+    biases: BiasModel, ratings: DataFrame, order: Sequence[Column | str], k: int
+) -> DataFrame:
+    """Each user's first ``k`` unrated movies in an order, with their ``position`` and both biases."""
+    places = number_rows(biases.items.select("n", "item_bias").table, order, "place", start=0)
+    by_item = replace(biases.items, table=places.drop("n"), text_bytes=0)
+    masks = _rated_masks(ratings, by_item, biases.users.select("n", "user_bias"), k)
+    picks = _first_clear_bits(masks, k)
+    by_place = Lookup(by_item.table, "place", by_item.rows)
+    return attach(stored_unless_broadcast(picks, by_place), by_place, how="inner")
+
+
 def top_unseen(biases: BiasModel, ratings: DataFrame, k: int = 10) -> DataFrame:
     """``user_id, position, item_id, score`` for a model and the ratings that it was fitted on.
 
     Movies rank by bias, ties going to the lower id; the score is clamped only after ranking.
     """
-    order = [F.desc("item_bias"), "item_id"]
-    places = number_rows(biases.items.select("item_bias").table, order, "place", start=0)
-    users = biases.users.select("n", "user_bias")
-    masks = _rated_masks(ratings, Lookup(places, "item_id", biases.items.rows), users, k)
-    picks = _first_clear_bits(masks, k)
-    by_place = Lookup(places, "place", biases.items.rows)
-    movies = attach(stored_unless_broadcast(picks, by_place), by_place, how="inner")
+    movies = _first_unseen(biases.for_training_rows(), ratings, [F.desc("item_bias"), "item_id"], k)
     score = clamp(F.col("baseline")).alias("score")
     return biases.add_up(movies).select("user_id", "position", "item_id", score)
+
+
+def _liked(biases: BiasModel, ratings: DataFrame, held_back: DataFrame) -> DataFrame:
+    """The known users' and movies' pairs that are unrated in training and liked afterwards."""
+    pair = ["user_id", "item_id"]
+    liked = held_back.where(F.col("rating") >= LIKED_FROM).select(pair)
+    known = attach(liked, biases.items.select(), biases.users.select(), how="left_semi")
+    return materialize(known.distinct().join(ratings.select(pair).distinct(), pair, "left_anti"))
+
+
+def compare_rankers(
+    biases: BiasModel, ratings: DataFrame, held_back: DataFrame, k: int = 10
+) -> DataFrame:
+    """How well the ``model``'s lists, and those of the ``most_rated`` movies, hold liked movies.
+
+    Precision, recall and nDCG are means over the users who like an unrated movie in the held-back
+    ratings. Coverage is the share of the movies that are on anyone's list.
+    """
+    spark, liked = ratings.sparkSession, _liked(biases, ratings, held_back)
+    fans = Lookup.build(liked.groupBy("user_id").agg(F.count("*").alias("n_liked")), "user_id")
+    ideal = F.lit(list(accumulate(1 / math.log2(position + 2) for position in range(k))))
+    gain = 1 / F.log2(F.col("position") + 1) / ideal[F.least("n_liked", F.lit(k)) - 1]
+    trained = biases.for_training_rows()
+
+    def mean(total: Column) -> Column:
+        return F.try_divide(F.coalesce(total, F.lit(0.0)), F.lit(fans.rows))
+
+    def figures(ranker: str, measure: str) -> DataFrame:
+        lists = _first_unseen(trained, ratings, [F.desc(measure), "item_id"], k)
+        lists = materialize(lists.select("user_id", "item_id", "position"))
+        listed = lists.select("item_id").distinct().count()
+        return attach(lists.join(liked, liked.columns), fans.for_counted_rows()).agg(
+            F.lit(ranker).alias("ranker"),
+            F.lit(fans.rows).cast("bigint").alias("n_users"),
+            F.count("*").alias("n_hits"),
+            mean(F.count("*") / k).alias("precision"),
+            mean(F.sum(1 / F.col("n_liked"))).alias("recall"),
+            mean(F.sum(gain)).alias("ndcg"),
+            F.try_divide(F.lit(listed), F.lit(biases.items.rows)).alias("coverage"),
+        )
+
+    jobs = [partial(figures, "model", "item_bias"), partial(figures, "most_rated", "n")]
+    return DataFrame.unionByName(*concurrently(spark, jobs))

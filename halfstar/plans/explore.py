@@ -1,5 +1,6 @@
 """The analysis stage: the table behind each chart of the effects in a rating history."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,30 @@ def _effects(items: Summary, users: Summary, weeks: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _count_charts(items: Summary) -> dict[str, Callable[[], DataFrame]]:
+    def buckets() -> DataFrame:
+        return profiles.with_interval(popularity.count_bucket_trend(items))
+
+    return {
+        "count_trend_by_year": lambda: popularity.count_trend_by_year(items),
+        "rating_by_count_bucket": buckets,
+    }
+
+
+def store_count_charts(items: Summary, out: Version) -> None:
+    """Write only the two charts of rating counts, each with its interval."""
+    out.write_all(**_count_charts(items))
+
+
+def count_bands(stored: Version) -> DataFrame:
+    """``chart, x, n_items, centre, lo, hi`` of the two stored charts of rating counts."""
+    trend = stored.read("count_trend_by_year").selectExpr(
+        "'count_trend' AS chart", "bigint(release_year) AS x", "n_items", "centre", "lo", "hi"
+    )
+    buckets = stored.read("rating_by_count_bucket")
+    return trend.union(buckets.select(F.lit("count_bucket"), "bucket", "n", "avg_rating", "lo", "hi"))
+
+
 def explore(ratings: DataFrame, catalog: DataFrame, out: Version) -> None:
     """Write one table per chart, and ``effects``, which lists every effect's levels together.
 
@@ -51,12 +76,11 @@ def explore(ratings: DataFrame, catalog: DataFrame, out: Version) -> None:
     )
     out.write_all(
         weekly_rating=lambda: with_smooth_trend(weeks, "week", "avg_rating"),
-        count_trend_by_year=lambda: popularity.count_trend_by_year(items),
+        **_count_charts(items),
         item_profile=lambda: profiles.effect_intervals(items, "title", "genres", "release_year"),
         user_profile=lambda: profiles.effect_intervals(users),
         genre_profile=lambda: profiles.genre_profile(items),
         effects=lambda: _effects(items, users, weeks),
-        rating_by_count_bucket=lambda: popularity.count_bucket_trend(items),
         rating_by_popularity=lambda: popularity.rate_trend(items),
         count_spread_by_year=lambda: popularity.count_spread_by_year(items),
         genre_coverage=lambda: profiles.genre_coverage(items),

@@ -1,8 +1,10 @@
-"""The scoring stage: predict held-back ratings with a stored model."""
+"""The scoring stage: predict held-back ratings, or requested pairs, with a stored model."""
 
 from pyspark.sql import DataFrame
 
 from halfstar.functions.scale import RATING_COLUMNS
+from halfstar.functions.stats import double
+from halfstar.operators.cleaning import valid_ratings
 from halfstar.operators.evaluation import overall_rmse
 from halfstar.operators.model import RatingModel
 from halfstar.storage.versions import Version
@@ -13,3 +15,18 @@ def score(stored_model: Version, ratings: DataFrame, catalog: DataFrame, out: Ve
     model = RatingModel.load(stored_model)
     predictions = out.write("predictions", model.score(ratings.select(*RATING_COLUMNS), catalog))
     out.write("metrics", overall_rmse(predictions))
+
+
+def predict(stored_model: Version, requests: DataFrame, catalog: DataFrame, out: Version) -> None:
+    """Write ``predictions`` for every request with a user and a movie, and their ``metrics``.
+
+    A request's ``ts`` and ``rating`` may be null or absent. A rating changes no prediction; the
+    valid ones only enter the metrics.
+    """
+    model = RatingModel.load(stored_model)
+    optional = out.spark.createDataFrame([], "rating double, ts bigint")
+    complete = requests.unionByName(optional.limit(0), allowMissingColumns=True)
+    pairs = complete.select(*RATING_COLUMNS).dropna(subset=["user_id", "item_id"])
+    settings = {"lam": double(model.biases.lam), "span": double(model.curve.span)}
+    predictions = out.write("predictions", model.score(pairs, catalog).withColumns(settings))
+    out.write("metrics", overall_rmse(valid_ratings(predictions)))

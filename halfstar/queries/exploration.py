@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.operators import popularity, profiles, sketches
 from halfstar.operators.profiles import Summary
 from halfstar.operators.smoothing import with_smooth_trend
-from halfstar.plans.explore import explore
+from halfstar.plans.explore import count_bands, explore, store_count_charts
 from halfstar.plans.stages import publish
 from halfstar.queries.inputs import by_movie, by_user, catalog, history, output
 from halfstar.session import concurrently
@@ -107,7 +107,14 @@ def count_outlier_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth trend of ratings per movie over the release years."""
-    return popularity.count_trend_by_year(by_movie(spark, data_dir, "release_year"))
+    trend = popularity.count_trend_by_year(by_movie(spark, data_dir, "release_year"))
+    return trend.drop("centre", "lo", "hi")
+
+
+def count_chart_bands(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the count trend's 95% band and the count buckets' two-standard-error bars."""
+    stage = partial(store_count_charts, by_movie(spark, data_dir, "release_year"))
+    return count_bands(publish(spark, output(spark, out_dir), stage))
 
 
 def popularity_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,17 @@ from halfstar.functions.dates import utc_year
 from halfstar.functions.scale import RATING_COLUMNS
 from halfstar.functions.stats import double
 from halfstar.operators import evaluation, sketches
+from halfstar.operators.backtest import backtest
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.model import RatingModel, batch_rates, with_week
 from halfstar.plans.evaluate import evaluate
-from halfstar.plans.score import score
+from halfstar.plans.score import predict, score
 from halfstar.plans.stages import publish
 from halfstar.plans.workflow import Workflow
+from halfstar.queries.fitting import fit_rating_model
 from halfstar.queries.inputs import catalog, default_model, held_back, history, output, stored_model
-from halfstar.sources.tables import table_path
-from halfstar.storage.versions import Version, latest_version
+from halfstar.sources.tables import read_table, table_path
+from halfstar.storage.versions import Version, current_version, latest_version
 
 
 def _predictions(spark: SparkSession, data_dir: str, model: RatingModel) -> DataFrame:
@@ -49,6 +51,28 @@ def score_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return _store_predictions(spark, data_dir, output(spark, out_dir)).read("predictions")
 
 
+def predict_with_tuned_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the tuned model's prediction for every requested pair, whether rated yet or not.
+
+    It uses the model that ``fit_rating_model`` stored in ``out_dir``, or else has it made first.
+    """
+    out_dir = output(spark, out_dir)
+    if latest_version(spark, out_dir) is None:
+        fit_rating_model(spark, data_dir, out_dir)
+    requests = read_table(spark, data_dir, "probe_ratings")
+    stage = partial(predict, current_version(spark, out_dir), requests, catalog(spark, data_dir))
+    return publish(spark, f"{out_dir}/predict", stage).read("predictions").select(
+        "user_id", "item_id", "ts", "week", "popularity_rate", "lam", "span", "prediction"
+    )
+
+
+def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the model, refitted at each year's start, predicts that year's ratings."""
+    return backtest(history(spark, data_dir), catalog(spark, data_dir))
+
+
 def evaluate_predictions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

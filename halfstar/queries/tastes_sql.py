@@ -51,3 +51,50 @@ FROM (SELECT * FROM user_bias, exact_bias, overall) ANTI JOIN history USING (use
 WINDOW best_first AS (PARTITION BY user_id ORDER BY item_bias DESC, item_id)
 QUALIFY position <= 10
 """
+
+EVALUATE_RECOMMENDATIONS = f"""
+WITH {BIASES},
+unseen AS (
+    SELECT * FROM (SELECT user_id, item_id, item_bias.n FROM user_bias, item_bias)
+    ANTI JOIN history USING (user_id, item_id)
+), lists AS (
+    SELECT 'model' AS ranker, user_id, item_id, position FROM ({TOP_UNSEEN_MOVIES})
+    UNION ALL
+    SELECT 'most_rated', user_id, item_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY n DESC, item_id) AS position
+    FROM unseen QUALIFY position <= 10
+), liked AS (
+    SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id) AS nth
+    FROM unseen SEMI JOIN (FROM held_back WHERE rating >= 4) USING (user_id, item_id)
+), rankers (ranker) AS (VALUES ('model'), ('most_rated')),
+users AS (
+    SELECT ranker, count(position) AS hits, count(*) AS n_liked,
+           coalesce(sum(1 / log2(position + 1)), 0)
+           / sum(1 / log2(nth + 1)) FILTER (nth <= 10) AS ndcg
+    FROM (FROM rankers, liked) LEFT JOIN lists USING (ranker, user_id, item_id)
+    GROUP BY ranker, user_id
+)
+SELECT ranker, count(hits) AS n_users, coalesce(sum(hits), 0)::BIGINT AS n_hits,
+       avg(hits / 10) AS "precision", avg(hits / n_liked) AS recall, avg(ndcg) AS ndcg,
+       (SELECT count(DISTINCT item_id) FROM lists WHERE lists.ranker = rankers.ranker)
+       / (SELECT nullif(count(*), 0) FROM item_bias) AS coverage
+FROM rankers LEFT JOIN users USING (ranker) GROUP BY ranker
+"""
+
+SIMILAR_MOVIES = f"""
+WITH cells AS ({RESIDUAL_MATRIX}),
+columns AS (
+    SELECT *, sqrt(sum(residual * residual) OVER (PARTITION BY item_id)) AS length
+    FROM cells QUALIFY length >= 1e-9
+), pairs AS (
+    SELECT a.item_id, b.item_id AS similar_item_id, count(*) AS n_shared,
+           sum(a.residual * b.residual / a.length / b.length) AS similarity
+    FROM columns a JOIN columns b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+    GROUP BY 1, 2 HAVING n_shared >= 5 AND similarity > 1e-9
+)
+SELECT item_id, row_number() OVER best_first::INTEGER AS position,
+       similar_item_id, n_shared, similarity
+FROM pairs
+WINDOW best_first AS (PARTITION BY item_id ORDER BY round(similarity, 9) DESC, similar_item_id)
+QUALIFY position <= 10
+"""

@@ -1,6 +1,7 @@
 """Slow, literal NumPy and pandas versions of the numerical operators."""
 
 import math
+import time
 
 import numpy as np
 import pandas as pd
@@ -64,6 +65,30 @@ def baseline(rows: pd.DataFrame, fitted_on: pd.DataFrame, mu: float, lam: float)
     return mu + rows.item_id.map(item) + rows.user_id.map(user)
 
 
+def predictions(train: pd.DataFrame, rows: pd.DataFrame, lam: float, span: float) -> pd.DataFrame:
+    """The full model's terms for some rows; both tables carry their movies' ``release_year``."""
+    mu, max_year = train.rating.mean(), time.gmtime(train.ts.max()).tm_year
+
+    def week(table: pd.DataFrame) -> pd.Series:
+        return (table.ts.fillna(train.ts.max()) + 43_200) // 604_800 * 604_800 + 259_200
+
+    def rate(table: pd.DataFrame) -> pd.Series:
+        age = max_year - table.release_year.astype(float)
+        return (table.item_id.map(table.item_id.value_counts()) / age).round().where(age > 0)
+
+    def uncorrected(table: pd.DataFrame) -> pd.Series:
+        weeks, at = np.unique(week(table), return_inverse=True)
+        curve = smoother_matrix(weekly.index, weeks, span) @ weekly
+        return baseline(table, train, mu, lam) + curve[at]
+
+    weekly = (train.rating - baseline(train, train, mu, lam)).groupby(week(train)).mean()
+    errors = (uncorrected(train).clip(0.5, 5) - train.rating).groupby([rate(train), train.item_id])
+    points = errors.mean().groupby(level=0).mean()
+    line = np.polyfit(points.index, points, 1) if len(points) > 1 else [0, points.sum()]
+    terms = rows.assign(week=week(rows), popularity_rate=rate(rows), uncorrected=uncorrected(rows))
+    return terms.assign(total=terms.uncorrected - (line[0] * rate(rows) + line[1]).fillna(0))
+
+
 def rmse(errors: pd.Series | np.ndarray) -> float:
     return math.sqrt((errors**2).mean())
 

@@ -54,9 +54,15 @@ def _as_arrow(rows: Rows) -> pa.Table:
 
 
 def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
-    """The same columns and the same rows in any order, floats within a tolerance."""
+    """The same columns, types and rows in any order, floats within a tolerance.
+
+    pandas has no types of its own to compare: it widens integers, and makes floats of them for nulls.
+    """
+    is_typed = not isinstance(expected, pd.DataFrame)
     actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert actual.column_names == expected.column_names
+    for found, wanted in zip(actual.schema, expected.schema):
+        assert not is_typed or found.type == wanted.type, f"{found} is not {wanted}"
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]

@@ -5,12 +5,24 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.scale import RATING_COLUMNS
 from halfstar.operators import split
+from halfstar.operators.model import RatingModel
 from halfstar.plans import workflow
-from halfstar.queries import ingestion, ingestion_sql, preparation, scoring, scoring_sql, tastes
+from halfstar.plans.explore import count_bands
+from halfstar.queries import (
+    exploration,
+    exploration_sql,
+    ingestion,
+    ingestion_sql,
+    preparation,
+    scoring,
+    scoring_sql,
+    tastes,
+)
 from halfstar.sources import archives, lines
-from halfstar.storage.versions import committed_versions, current_version
-from tests import datasets
-from tests.support import assert_same_rows, rows_of, run_sql
+from halfstar.sources.tables import table_path
+from halfstar.storage.versions import committed_versions, current_version, new_version
+from tests import brute_force, datasets
+from tests.support import assert_same_rows, rows_of, run_sql, sql_frame
 
 STAGES = ("prepare", "explore", "fit", "score", "evaluate")
 
@@ -66,6 +78,48 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, odd, tmp_path, monkeypatch)
     assert result.mu == pytest.approx(train.rating.mean())
     assert result.rmse_mean_only == pytest.approx(((holdout.rating - result.mu) ** 2).mean() ** 0.5)
     assert result.rmse < result.rmse_mean_only
+    terms = brute_force.predictions(train, holdout, result.lam, result.span)
+    for loss, total in ((result.rmse, terms.total), (result.rmse_uncorrected, terms.uncorrected)):
+        assert loss == pytest.approx(brute_force.rmse(total.clip(0.5, 5) - holdout.rating))
+
+
+def test_holdout_ratings_never_influence_the_fit(spark, odd, tmp_path):
+    def fitted(out_dir):
+        run = workflow.Workflow(spark, table_path(odd, "rating_archives"), f"{tmp_path}/{out_dir}")
+        return run.prepared, RatingModel.load(run.fitted).parameters()
+
+    prepared, parameters = fitted("first")
+    with new_version(spark, f"{tmp_path}/second/prepare", **prepared.notes) as out:
+        out.write("train", prepared.read("train"))
+        out.write("catalog", prepared.read("catalog"))
+        out.write("holdout", prepared.read("holdout").withColumn("rating", F.lit(0.5)))
+    altered, same_parameters = fitted("second")
+    assert set(rows_of(altered.read("holdout"), "rating")) == {(0.5,)}
+    assert_same_rows(same_parameters, parameters)
+
+
+def test_exploring_stores_the_table_behind_every_chart(spark, odd, tmp_path):
+    exploration.explore_ratings(spark, odd, str(tmp_path))
+    stored = current_version(spark, str(tmp_path))
+    buckets = exploration.rating_by_count_bucket(spark, odd).where("width = 1000").drop("width")
+    charts = [
+        ("item_profile", run_sql(odd, exploration_sql.ITEM_PROFILE)),
+        ("item_profile", run_sql(odd, exploration_sql.ITEM_EFFECT_INTERVALS)),
+        ("user_profile", run_sql(odd, exploration_sql.USER_EFFECT_INTERVALS)),
+        ("genre_profile", run_sql(odd, exploration_sql.GENRE_PROFILE)),
+        ("genre_coverage", run_sql(odd, exploration_sql.GENRE_COVERAGE)),
+        ("count_spread_by_year", run_sql(odd, exploration_sql.COUNT_SPREAD_BY_YEAR)),
+        ("summary", run_sql(odd, exploration_sql.DATASET_SUMMARY)),
+        ("effects", run_sql(odd, exploration_sql.EXPLORE_RATINGS)),
+        ("weekly_rating", exploration.weekly_rating_trend(spark, odd).toArrow()),
+        ("count_trend_by_year", exploration.count_trend_by_year(spark, odd).toArrow()),
+        ("rating_by_popularity", exploration.rating_by_popularity(spark, odd).toArrow()),
+        ("rating_by_count_bucket", buckets.toArrow()),
+    ]
+    assert stored.schemas.keys() == dict(charts).keys()
+    for table, expected in charts:
+        assert_same_rows(stored.read(table).select(expected.column_names), expected)
+    assert_same_rows(count_bands(stored), exploration.count_chart_bands(spark, odd))
 
 
 def test_changed_archives_make_the_stages_run_again(spark, tmp_path):
@@ -86,6 +140,15 @@ def test_evaluation_starts_from_the_stored_predictions(spark, odd, tmp_path, mon
     stored = current_version(spark, f"{tmp_path}/evaluate")
     assert_same_rows(stored.read("errors"), run_sql(odd, scoring_sql.PREDICTION_ERRORS))
     assert_same_rows(stored.read("rare_genre_error"), run_sql(odd, scoring_sql.RARE_GENRE_ERROR))
+    assert_same_rows(stored.read("error_by_genre"), run_sql(odd, scoring_sql.ERROR_BY_GENRE))
+    years = run_sql(odd, scoring_sql.ERROR_BY_RELEASE_YEAR)
+    assert_same_rows(stored.read("error_by_release_year"), years)
+    weeks = sql_frame(odd, scoring_sql.ERROR_BY_WEEK_POINTS)
+    weeks = brute_force.smooth_trend(weeks, "week", "error").drop(columns="se_fit")
+    assert_same_rows(stored.read("error_by_week"), weeks)
+    rates = sql_frame(odd, scoring_sql.ERROR_BY_POPULARITY_POINTS)
+    rates = brute_force.linear_trend(rates, "popularity_rate", "error")
+    assert_same_rows(stored.read("error_by_popularity"), rates)
 
 
 def test_factorizing_resumes_from_the_stored_residuals(spark, odd, tmp_path, monkeypatch):

@@ -1,12 +1,12 @@
 import numpy as np
 import pytest
 
-from halfstar.operators import taste_groups
+from halfstar.operators import similarity, taste_groups
 from halfstar.operators.biases import fit_biases
 from halfstar.operators.recommend import top_unseen
 from halfstar.queries import tastes, tastes_sql
 from tests import brute_force
-from tests.support import frame, rows_of, sql_frame
+from tests.support import assert_same_rows, frame, rows_of, run_sql, sql_frame
 
 
 def check_groups(spark, data_dir):
@@ -27,10 +27,24 @@ def test_taste_groups_are_nearly_the_best_of_many_searches(spark, data_dir):
     assert check_groups(spark, data_dir) < 1.1
 
 
-@pytest.mark.usefixtures("no_broadcast")
-def test_genres_beyond_the_dense_ones_still_count(spark, small, monkeypatch):
-    monkeypatch.setattr(taste_groups, "DENSE_GENRES", 3)
-    assert check_groups(spark, small) < 1.1
+def test_groups_that_lie_in_the_faintest_of_many_genres_are_found(spark):
+    points = np.random.default_rng(0).normal(scale=0.01, size=(400, 100))
+    points[:, :92] += 1
+    points[range(400), 92 + np.arange(400) % 8] += 0.5
+    cells = [(user, f"g{genre}", float(value)) for (user, genre), value in np.ndenumerate(points)]
+    affinities = spark.createDataFrame(cells, ["user_id", "genre", "affinity"])
+    found = taste_groups.taste_groups(affinities).toPandas()
+    assert found.taste_group.nunique() == 8
+    assert (found.distance**2).sum() < 1.1 * brute_force.lowest_k_means_cost(points, 8, searches=10)
+
+
+def test_empty_groups_are_refilled(spark):
+    affinities = spark.createDataFrame(
+        [(user, "Saga", float(user % 3)) for user in range(30)], ["user_id", "genre", "affinity"]
+    )
+    everyone_in_one = affinities.selectExpr("user_id", "0 AS taste_group")
+    found = taste_groups.settle_groups(affinities, everyone_in_one, 3)
+    assert set(rows_of(found, "taste_group", "distance")) == {(0, 0), (1, 0), (2, 0)}
 
 
 def test_fewer_users_than_groups(spark):
@@ -60,3 +74,9 @@ def test_recommendations_for_users_who_have_seen_nearly_everything(spark, k):
         for user, items in unseen.items()
         for position, item in enumerate(items[:k], start=1)
     ]
+
+
+def test_similar_movies_do_not_depend_on_the_tiles(spark, small, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_TILE", 4000)
+    cells = spark.createDataFrame(run_sql(small, tastes_sql.RESIDUAL_MATRIX))
+    assert_same_rows(similarity.most_similar(cells), run_sql(small, tastes_sql.SIMILAR_MOVIES))

@@ -48,10 +48,29 @@ def test_a_curve_through_every_point_has_no_band(spark):
     assert rows_of(curve) == [(1, 2.0, 2.0, None, None, None), (2, 5.0, 5.0, None, None, None)]
 
 
-def test_a_series_that_is_not_short_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(smoothing, "MAX_SERIES_LENGTH", 3)
-    with pytest.raises(ValueError, match="distinct values"):
-        Series.of(spark.range(4), "id", "id")
+def test_a_long_series_is_smoothed_in_blocks_that_see_only_what_they_reach(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    x = np.unique(rng.integers(40, size=150) ** 3 + rng.integers(9, size=150))
+    series = pd.DataFrame({"x": x, "y": rng.normal(size=len(x)), "n": rng.integers(1, 5, len(x))})
+    expected = brute_force.smooth_trend(series.loc[series.index.repeat(series.n)], "x", "y")
+    monkeypatch.setattr(smoothing, "POSITIONS_PER_TASK", 7)
+    table = spark.createDataFrame(series)
+    found = with_smooth_trend(table, "x", "y", count="n")
+    assert_same_rows(found, expected.drop_duplicates("x"), tolerance=1e-7)
+    dealt = smoothing._dealt_to_windows(table.withColumnRenamed("n", "_n"), "x", len(x), 20)
+    assert dealt.toPandas()["_task"].value_counts().max() < len(x) / 3
+
+
+def test_count_bands_surround_the_trend_and_the_buckets(spark, data_dir):
+    movies = input_frame(data_dir, "rates").dropna(subset="release_year").eval("root = n ** 0.5")
+    years = brute_force.smooth_trend(movies, "release_year", "root").groupby("release_year")
+    trend = years[["fit", "fit_lo", "fit_hi"]].min().clip(lower=0) ** 2
+    buckets = sql_frame(data_dir, exploration_sql.RATING_BY_COUNT_BUCKET_POINTS)
+    rows = [("count_trend", year, years.size()[year], *band) for year, *band in trend.itertuples()]
+    for _, bucket, n, mean, se in buckets.query("width == 1000").itertuples(index=False):
+        rows.append(("count_bucket", bucket, n, mean, mean - 2 * se, mean + 2 * se))
+    expected = pd.DataFrame(rows, columns=["chart", "x", "n_items", "centre", "lo", "hi"])
+    assert_same_rows(exploration.count_chart_bands(spark, data_dir), expected, tolerance=1e-7)
 
 
 @pytest.mark.parametrize(
