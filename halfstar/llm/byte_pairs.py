@@ -5,14 +5,21 @@ import os
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from halfstar.llm.batches import encode_by_word, offsets_of, text_bytes
+
+Tokenize = Callable[[pa.Array], pa.ListArray]
+
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How the byte-level pre-tokenizer cuts a text, and the bytes that it spells as themselves.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# The bytes that start a white-space or control character in UTF-8.
+BLANK_BYTES = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def _is_plain_byte_bpe(spec: dict) -> bool:
@@ -23,6 +30,7 @@ def _is_plain_byte_bpe(spec: dict) -> bool:
         *(spec[name] for name in ("normalizer", "truncation", "padding")),
         *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
         *(token[name] for token in added for name in ("single_word", "lstrip", "rstrip")),
+        *(" " in token["content"] for token in added),
         splitter["add_prefix_space"],
         not splitter.get("use_regex", True),
     ]
@@ -30,7 +38,8 @@ def _is_plain_byte_bpe(spec: dict) -> bool:
     return not any(options) and merged == sorted(merged)
 
 
-def _as_ranks(spec: dict) -> tiktoken.Encoding:
+def _as_ranks(spec: dict) -> tuple[tiktoken.Encoding, np.ndarray, np.ndarray]:
+    """The encoding, the length of each id in bytes, and the bytes that make a space start a word."""
     hidden = [byte for byte in range(256) if byte not in VISIBLE_BYTES]
     unspell = {256 + index: byte for index, byte in enumerate(hidden)}
     added = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -39,34 +48,63 @@ def _as_ranks(spec: dict) -> tiktoken.Encoding:
         for token, token_id in spec["model"]["vocab"].items()
         if token not in added
     }
-    return tiktoken.Encoding(
+    tokens = ranks | {token.encode(): token_id for token, token_id in added.items()}
+    lengths = np.zeros(max(tokens.values()) + 1, dtype=np.int32)
+    lengths[list(tokens.values())] = list(map(len, tokens))
+    is_plain = ~np.isin(range(256), [*BLANK_BYTES, *(token.encode()[0] for token in added)])
+    encoding = tiktoken.Encoding(
         "halfstar", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added
     )
+    return encoding, lengths, is_plain
+
+
+def _by_ranks(
+    texts: pa.Array, encoding: tiktoken.Encoding, lengths: np.ndarray, is_plain: np.ndarray
+) -> pa.ListArray:
+    """No token spans a space before a plain character, so texts can be cut and rejoined there."""
+
+    def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        starts = data == ord(" ")
+        starts[:-1] &= is_plain[data[1:]]
+        starts[offsets[offsets > 0] - 1] = False
+        return starts
+
+    def encode(words: pa.Array) -> pa.ListArray:
+        data, offsets = text_bytes(words)
+        joins = word_starts(data, offsets)[offsets[:-1]]
+        runs = (run.tobytes().decode() for run in np.split(data, offsets[:-1][~joins]))
+        ids = np.concatenate([encoding.encode_to_numpy(run, allowed_special="all") for run in runs])
+        starts = offsets_of(lengths[ids]).searchsorted(offsets)
+        return pa.ListArray.from_arrays(starts.astype(np.int32), ids.view(np.int32))
+
+    data, offsets = text_bytes(texts)
+    return encode_by_word(data, offsets, word_starts(data, offsets), encode)
 
 
-def load_tokenizer(spark: SparkSession, path: str | None = None) -> Callable[[str], np.ndarray]:
-    """A function, for use in tasks, from a text to the ids that ``tokenizers`` gives it.
+def load_tokenizer(spark: SparkSession, path: str | None = None) -> Tokenize:
+    """A function, for use in tasks, from texts to the ids that ``tokenizers`` gives them.
 
     No special tokens are added. A byte-level vocabulary whose ids follow its merges is run by
-    tiktoken, which gives the same ids about six times as fast. The vocabulary is broadcast, so
-    only this process needs the file, and a worker sets it up once.
+    tiktoken, which gives the same ids several times as fast. The vocabulary is broadcast, so only
+    this process needs the file, and a worker sets it up once.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     tokenizer = Tokenizer.from_file(path)
     general, spec = spark.sparkContext.broadcast(tokenizer), json.loads(tokenizer.to_str())
 
-    def by_tokenizers(text: str) -> np.ndarray:
-        return np.uint32(general.value.encode(text, add_special_tokens=False).ids)
+    def by_tokenizers(texts: pa.Array) -> pa.ListArray:
+        found = (general.value.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return pa.array([np.int32(one.ids) for one in found], pa.list_(pa.int32()))
 
     if not _is_plain_byte_bpe(spec):
         return by_tokenizers
     ranks = spark.sparkContext.broadcast(_as_ranks(spec))
 
-    def by_ranks(text: str) -> np.ndarray:
+    def by_ranks(texts: pa.Array) -> pa.ListArray:
         try:
-            return ranks.value.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+            return _by_ranks(texts, *ranks.value)
         except ValueError:
             # Its pattern matcher gives up on a run of about a million characters of one kind.
-            return by_tokenizers(text)
+            return by_tokenizers(texts)
 
     return by_ranks

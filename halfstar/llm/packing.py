@@ -6,19 +6,29 @@ the full pieces are sequences already, and differencing spreads the others evenl
 windows as will hold them.
 """
 
-import heapq
 import math
-from collections.abc import Callable
 from functools import partial
+from heapq import heappop, heappush, heappushpop
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import Batches, offsets_of, spans, text_bytes, text_steps
+from halfstar.llm.batches import (
+    WORD_STEP_BYTES,
+    Batches,
+    binary_array,
+    offsets_of,
+    spans,
+    text_bytes,
+    text_steps,
+)
+from halfstar.llm.byte_pairs import Tokenize
 from halfstar.llm.columns import text_or_empty
 
+Items = tuple[int, ...]
+
 CAPACITY = 1024
 END_ID = 0
 MAX_PADDING = 0.01
@@ -29,35 +39,37 @@ FINEST_CUT = 8
 PIECE_FIELDS = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
-def differencing(lengths: list[int], count: int) -> list[tuple[int, list[int]]]:
+def differencing(lengths: list[int], count: int) -> list[tuple[int, Items]]:
     """Up to ``count`` windows of nearly equal load, each with the indexes of its items.
 
     Every item starts as a partial partition. The two with the largest spread between fullest and
     emptiest window are merged, the fullest of one with the emptiest of the other, until one is
     left. A partition is a heap of its non-empty windows, so a merge touches only those that meet.
     """
-    queue = [(-length, index, length, [(length, [index])]) for index, length in enumerate(lengths)]
-    heapq.heapify(queue)
-    while len(queue) > 1:
-        _, index, peak, windows = heapq.heappop(queue)
-        _, _, other_peak, others = heapq.heappop(queue)
-        if len(windows) < len(others):
-            windows, others = others, windows
-        meeting = range(len(windows) + len(others) - count)
-        rising = [heapq.heappop(windows) for _ in meeting]
-        falling = reversed([heapq.heappop(others) for _ in meeting])
-        peak = max(peak, other_peak)
-        for (load, items), (other_load, other_items) in zip(rising, falling):
-            others.append((load + other_load, items + other_items))
-            peak = max(peak, load + other_load)
+    n, peaks = len(lengths), list(lengths)
+    partitions = [[(length, (index,))] for index, length in enumerate(lengths)]
+    # A partition waits in the queue as one number, made of its negated spread and its index.
+    queue = sorted(index - length * n for index, length in enumerate(lengths))
+    first = heappop(queue) if queue else 0
+    while queue:
+        index, other = first % n, heappop(queue) % n
+        if len(partitions[index]) < len(partitions[other]):
+            index, other = other, index
+        windows, others = partitions[index], partitions[other]
+        if (meeting := len(windows) + len(others) - count) > 0:
+            others.sort()
+            for at in reversed(range(meeting)):
+                load, items = heappop(windows)
+                others[at] = (others[at][0] + load, others[at][1] + items)
         for window in others:
-            heapq.heappush(windows, window)
-        lowest = windows[0][0] if len(windows) == count else 0
-        heapq.heappush(queue, (lowest - peak, index, peak, windows))
-    return queue[0][3] if queue else []
+            heappush(windows, window)
+        peaks[index] = max(peaks[index], max(others)[0])
+        spread = peaks[index] - (windows[0][0] if meeting >= 0 else 0)
+        first = heappushpop(queue, index - spread * n)
+    return partitions[first % n] if n else []
 
 
-def fit_windows(lengths: list[int], capacity: int, most: float = math.inf) -> list[list[int]] | None:
+def fit_windows(lengths: list[int], capacity: int, most: float = math.inf) -> list[Items] | None:
     """The items of each window, or ``None`` if that takes more than ``most`` windows.
 
     The count starts at the least possible and rises, by the overflow, while any window is too full.
@@ -80,28 +92,30 @@ def _cut(pieces: pa.RecordBatch, longest: np.ndarray | int) -> pa.RecordBatch:
     row = np.arange(len(pieces)).repeat(counts)
     skipped = spans(0 * counts, counts) * longest[row]
     length = np.minimum(length[row] - skipped, longest[row])
-    buffers = (offsets_of(length * ID_BYTES).astype(np.int32), text_bytes(pieces["ids"])[0])
     parts = {
         "doc_id": pieces["doc_id"].take(row),
         "start": pieces["start"].to_numpy()[row] + skipped,
         "length": length,
         "doc_tokens": pieces["doc_tokens"].take(row),
-        "ids": pa.Array.from_buffers(pa.binary(), len(row), [None, *map(pa.py_buffer, buffers)]),
+        "ids": binary_array(text_bytes(pieces["ids"])[0], offsets_of(length * ID_BYTES)),
     }
     return pa.record_batch(parts)
 
 
-def _tokenize(
-    tokenizer: Callable[[str], np.ndarray], capacity: int, end_id: int, batches: Batches
-) -> Batches:
-    end = end_id.to_bytes(ID_BYTES, "little")
+def _tokenize(tokenizer: Tokenize, capacity: int, end_id: int, batches: Batches) -> Batches:
     for batch in batches:
-        for step in text_steps(batch["text"]):
-            docs = batch[step]
-            ids = [tokenizer(text).astype("<u4").tobytes() + end for text in docs["text"].to_pylist()]
-            length = np.fromiter(map(len, ids), np.int64) // ID_BYTES
-            sizes = {"start": 0 * length, "length": length, "doc_tokens": length}
-            yield _cut(pa.record_batch({"doc_id": docs["doc_id"], **sizes, "ids": ids}), capacity)
+        for step in text_steps(batch["text"], WORD_STEP_BYTES):
+            tokens = tokenizer(batch["text"][step])
+            length = tokens.value_lengths().to_numpy().astype(np.int64) + 1
+            ended = np.insert(tokens.flatten().to_numpy(), np.cumsum(length - 1), end_id)
+            whole = {
+                "doc_id": batch["doc_id"][step],
+                "start": 0 * length,
+                "length": length,
+                "doc_tokens": length,
+                "ids": binary_array(np.asarray(ended, "<i4"), offsets_of(length * ID_BYTES)),
+            }
+            yield _cut(pa.record_batch(whole), capacity)
 
 
 def _pack_group(group: int, pieces: pa.RecordBatch, capacity: int, max_padding: float) -> pa.Table:
@@ -115,7 +129,8 @@ def _pack_group(group: int, pieces: pa.RecordBatch, capacity: int, max_padding:
         short = np.flatnonzero(length < capacity)
         most = affordable if cuts < FINEST_CUT else math.inf
         windows, cuts = fit_windows(length[short].tolist(), capacity, most), 2 * cuts
-    order = np.concatenate([*(short[sorted(one)] for one in windows), np.flatnonzero(length == capacity)])
+    windowed = short[[item for items in windows for item in sorted(items)]]
+    order = np.concatenate([windowed, np.flatnonzero(length == capacity)])
     counts = np.array([*map(len, windows), *[1] * is_full.sum()])
     before = offsets_of(length[order])[:-1]
     sequence, offset = np.empty((2, len(order)), dtype=np.int64)
@@ -127,7 +142,7 @@ def _pack_group(group: int, pieces: pa.RecordBatch, capacity: int, max_padding:
 
 def pack_documents(
     docs: DataFrame,
-    tokenizer: Callable[[str], np.ndarray],
+    tokenizer: Tokenize,
     capacity: int = CAPACITY,
     end_id: int = END_ID,
     max_padding: float = MAX_PADDING,
