@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that the one before it kept, and is stored as Parquet before the next begins.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given. To run it::
+
+    spark-submit corpus_pipeline.py TABLES OUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +15,7 @@ from halfstar.llm import language, line_dedup, packing, quality, simhash
 from halfstar.llm.byte_pairs import load_tokenizer
 from halfstar.llm.queries import read_corpus_table
 from halfstar.plans.stages import fingerprint, publish_once
+from halfstar.session import build_session
 from halfstar.sources.tables import table_path
 from halfstar.storage.scratch import scratch_path
 
@@ -70,3 +75,12 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         )
         docs, source = stored.read("rows"), stored.path
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="where the stages are stored; finished ones are reused")
+    arguments = parser.parse_args()
+    packed = run(build_session(), arguments.tables, arguments.output)
+    packed.selectExpr("sum(length) AS tokens", "count_if(offset = 0) AS sequences").show()

@@ -28,7 +28,7 @@ def _is_plain_byte_bpe(spec: dict) -> bool:
         return False
     options = [
         *(spec[name] for name in ("normalizer", "truncation", "padding")),
-        *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
         *(token[name] for token in added for name in ("single_word", "lstrip", "rstrip")),
         *(" " in token["content"] for token in added),
         splitter["add_prefix_space"],
@@ -39,7 +39,7 @@ def _is_plain_byte_bpe(spec: dict) -> bool:
 
 
 def _as_ranks(spec: dict) -> tuple[tiktoken.Encoding, np.ndarray, np.ndarray]:
-    """The encoding, the length of each id in bytes, and the bytes that make a space start a word."""
+    """The encoding, each id's length in bytes, and the bytes that make a space start a word."""
     hidden = [byte for byte in range(256) if byte not in VISIBLE_BYTES]
     unspell = {256 + index: byte for index, byte in enumerate(hidden)}
     added = {token["content"]: token["id"] for token in spec["added_tokens"]}

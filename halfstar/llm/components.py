@@ -51,7 +51,7 @@ def _unite(limit: int, batches: Batches) -> Batches:
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Lookup:
-    """Each linked ``node`` with its ``component``: the lowest node that it reaches, itself included.
+    """Each linked ``node`` with its ``component``: the lowest node that it reaches, or itself.
 
     ``links`` has two integer columns. Repeated links change nothing, and one with a null is
     ignored. Links that are counted and found to be one task's share need only one union step.

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.vectors import gram_matrix
+from halfstar.functions.vectors import triangular_factor
 from halfstar.llm.batches import Batches, pick, scramble, spans, steps, whole_groups
 from halfstar.llm.components import POINTER_FIELDS, stars
 
@@ -40,7 +40,7 @@ def _ball_size(bits: int, radius: int) -> int:
 
 
 def part_count(n: int, max_distance: int) -> int:
-    """The cheapest number of parts for ``n`` evenly spread fingerprints; it falls as ``n`` grows."""
+    """The cheapest number of parts for ``n`` evenly spread fingerprints; it falls with ``n``."""
 
     def cost(parts: int) -> float:
         bits = math.ceil(BITS / parts)
@@ -63,7 +63,8 @@ def correlated_parts(correlation: np.ndarray, count: int) -> list[list[int]]:
 
 def _bit_correlation(prints: DataFrame, n: int) -> np.ndarray:
     bits = ", ".join(f"double(getbit(fingerprint, {bit}))" for bit in range(BITS))
-    moments = gram_matrix(prints.selectExpr(f"array({bits}) AS bits"), "bits", BITS) / n
+    factor = triangular_factor(prints.selectExpr(f"array({bits}) AS bits"), "bits", BITS)
+    moments = np.rint(factor.T @ factor) / n
     covariance = moments - np.outer(moments.diagonal(), moments.diagonal())
     spread = np.sqrt(np.maximum(covariance.diagonal(), 1e-12))
     return covariance / np.outer(spread, spread)

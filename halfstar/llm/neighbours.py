@@ -138,7 +138,7 @@ class _Search:
         return max(int(needed), MIN_REACH, 2 * self.k)
 
     def scan(self, reach: int) -> DataFrame:
-        """``digest, vec_id, score`` of the best candidates in each block of each query's windows."""
+        """``digest, vec_id, score`` of the best candidates in each block that a window meets."""
         rows = max(min(2 * reach, BLOCK_VALUES // self.dimensions), 1)
         is_query, position = F.col("is_query"), F.col("position")
         own_reach = F.when(is_query, reach).otherwise(0)
@@ -175,7 +175,8 @@ def _true_gaps(sample: pa.RecordBatch, dimensions: int, k: int, batches: Batches
             others = query_ids[:, None] != ids
             query, vector, score = _best(queries, _matrix(rows, dimensions), ids, others, k)
             gap = np.abs(_positions(sample)[query] - _positions(rows)[vector]).min(axis=1)
-            yield pa.record_batch({"query": query, "vec_id": ids[vector], "score": score, "gap": gap})
+            found = {"query": query, "vec_id": ids[vector], "score": score, "gap": gap}
+            yield pa.record_batch(found)
 
 
 def _scan_blocks(dimensions: int, k: int, reach: int, batches: Batches) -> Batches:
@@ -227,8 +228,8 @@ def nearest_neighbours(
     zeros. Repeated rows count once, and an empty table gives an empty result.
     """
     queries = _usable(queries)
-    sides = (queries.withColumn("is_query", F.lit(True)), _usable(candidates))
-    both = sides[0].unionByName(sides[1].withColumn("is_query", F.lit(False)))
+    candidates = _usable(candidates).withColumn("is_query", F.lit(False))
+    both = queries.withColumn("is_query", F.lit(True)).unionByName(candidates)
     # Equal queries share one search, and of equal candidates only the first k + 1 can ever win.
     copy = F.dense_rank().over(Window.partitionBy("is_query", "digest").orderBy("vec_id"))
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + F.pow(value, 2))

@@ -88,8 +88,8 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat, exactly or nearly, an earlier line."""
-    docs = read_corpus_table(spark, data_dir)
-    cleaned = drop_repeated_lines(docs.select("doc_id", "text", F.octet_length("text").alias("had")))
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    cleaned = drop_repeated_lines(docs.withColumn("had", F.octet_length("text")))
     removed = (F.col("had") - F.octet_length("text")).cast("bigint")
     return cleaned.select("doc_id", "text", removed.alias("bytes_removed"))
 
@@ -109,13 +109,9 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score")
 
 
-def piece_digests(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
-
-
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens, and list where each piece lies."""
-    docs = read_corpus_table(spark, data_dir)
-    return piece_digests(packing.pack_documents(docs, load_tokenizer(spark)))
+    pieces = packing.pack_documents(read_corpus_table(spark, data_dir), load_tokenizer(spark))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )

@@ -10,7 +10,8 @@ WITH texts AS (
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), windows AS (
-    SELECT doc_id, place, word || ' ' || lead(word, 1) OVER w || ' ' || lead(word, 2) OVER w AS three
+    SELECT doc_id, place,
+           word || ' ' || lead(word, 1) OVER w || ' ' || lead(word, 2) OVER w AS three
     FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)
 ), repeated AS (
     SELECT doc_id, place FROM windows WHERE three IS NOT NULL

@@ -80,12 +80,12 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str | None = None) -> Self:
-        """Read a lossless model file: one with byte fallback that only puts a space before a text."""
+        """Read a model file that has byte fallback, and changes a text only by a leading space."""
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
         source = sentencepiece.SentencePieceProcessor(model_file=path)
         byte_ids = [source.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         if not all(source.is_byte(byte_ids)) or source.normalize("A  ﬁ\n") != "▁A▁▁ﬁ\n":
-            raise ValueError(f"{path} lacks byte fallback or normalizes text, so it is not lossless")
+            raise ValueError(f"{path} lacks byte fallback or normalizes text, so it is lossy")
         kinds = (source.is_control, source.is_unknown, source.is_unused, source.is_byte)
         ids = [index for index in range(len(source)) if not any(kind(index) for kind in kinds)]
         scores = source.get_score(ids)
@@ -156,7 +156,8 @@ class PieceModel:
         spelled = self.surfaces.take(np.where((flat < 0) | (flat > invalid), invalid, flat))
         starts = offsets_of(ids.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
         texts = pc.binary_join(pa.ListArray.from_arrays(starts, spelled, mask=ids.is_null()), b"")
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        without_lead = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), without_lead, texts)
 
 
 class _Window:

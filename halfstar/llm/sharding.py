@@ -141,7 +141,8 @@ def _cuts(old: Shards, flow: np.ndarray) -> tuple[list[ShardFile], list[tuple]]:
         bounds = offsets_of(flow[shard, targets])
         for file in files:
             inside = bounds.clip(0, file.size).tolist()
-            parts = [(file.uri, *cut) for cut in zip(targets, inside, inside[1:]) if cut[1] < cut[2]]
+            ranges = zip(targets, inside, inside[1:])
+            parts = [(file.uri, target, start, end) for target, start, end in ranges if start < end]
             if len(parts) == 1:
                 whole.append(file._replace(shard=parts[0][1]))
             else:
@@ -193,4 +194,5 @@ def reshard(
     files, cuts = _cuts(old, min_cost_flow(sizes, capacities, costs))
     if cuts:
         files += _rewrite(old, cuts, MAX_BLOCK_SHARE * min(filter(None, capacities)), folder)
-    return Shards(old.spark, old.schema, len(capacities), sorted(files, key=lambda file: file.shard))
+    files.sort(key=lambda file: file.shard)
+    return Shards(old.spark, old.schema, len(capacities), files)

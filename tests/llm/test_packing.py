@@ -81,7 +81,8 @@ def test_odd_rows_are_packed_alike_in_any_order_and_assemble_again(spark, monkey
     docs = with_clashes(documents(spark, rows), "ids start length group offset")
     pieces = packing.pack_documents(docs, by_bytes, capacity=100, max_padding=0.05)
     with settings(spark, SCATTERED):
-        again = rows_of(packing.pack_documents(documents(spark, rows[::-1]), by_bytes, 100, 0, 0.05))
+        backwards = documents(spark, rows[::-1])
+        again = rows_of(packing.pack_documents(backwards, by_bytes, 100, 0, 0.05))
     found = pieces.toPandas()
     assert rows_of(pieces) == again and check_layout(found, 100) < 0.06
     assert found.length.sum() == sum(len((text or "").encode()) + 1 for _, text in rows)
@@ -89,5 +90,6 @@ def test_odd_rows_are_packed_alike_in_any_order_and_assemble_again(spark, monkey
     for piece in found.itertuples():
         sequence = sequences[piece.sequence_id]
         assert sequence.ids[4 * piece.offset :].startswith(piece.ids)
-        assert len(sequence.ids) == 4 * (sequence.length if sequence.length.bit_count() == 1 else 100)
+        is_power_of_two = sequence.length.bit_count() == 1
+        assert len(sequence.ids) == 4 * (sequence.length if is_power_of_two else 100)
     assert packing.pack_documents(docs.limit(0), by_bytes).count() == 0

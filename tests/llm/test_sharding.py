@@ -33,7 +33,7 @@ def test_only_the_excess_moves_and_uncut_files_are_not_rewritten(spark, tmp_path
     with settings(spark, SCATTERED):
         old = sharding.write_shards(docs, 3, f"{tmp_path}/old shards")
         new = sharding.reshard(old, 4, f"{tmp_path}/new")
-        before, after = (one.read().toPandas().set_index("doc_id").sort_index() for one in (old, new))
+        before, after = (one.read().orderBy("doc_id").toPandas() for one in (old, new))
     size, capacity = after.text.str.len() + 1, old.sizes().sum() / 4
     assert after.text.equals(before.text)
     assert new.sizes() == pytest.approx([capacity] * 4, rel=0.03)
@@ -44,7 +44,8 @@ def test_only_the_excess_moves_and_uncut_files_are_not_rewritten(spark, tmp_path
 
 
 def test_odd_rows_and_a_hot_text_end_in_even_shards_with_gapless_slots(spark, tmp_path):
-    texts = [*ODD_TEXTS, *(prose(k, 30) for k in range(1200)), *[prose(0, 30)] * 800, prose(1, 3000)]
+    texts = [*ODD_TEXTS, *(prose(k, 30) for k in range(1200)), prose(1, 3000)]
+    texts += [prose(0, 30)] * 800
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
     docs = with_clashes(documents(spark, rows), "shard slot size uri row index block _metadata")
     old = sharding.write_shards(docs, 12, str(tmp_path))
