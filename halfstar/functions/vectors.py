@@ -26,21 +26,6 @@ def map_rows(vectors: Column, function: Callable[[np.ndarray], np.ndarray]) -> C
     return mapped(vectors)
 
 
-def gram_matrix(table: DataFrame, column: str, width: int) -> np.ndarray:
-    """``M'M``, of shape ``width`` by ``width``, for the tall matrix ``M`` that a column holds."""
-
-    def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
-        for batch in batches:
-            block = _as_matrix(batch.column(0))
-            total += block.T @ block
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
-
-    partials = table.select(column).mapInArrow(partial_products, "cell bigint, value double")
-    cells = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    return cells.sort_by("cell")["value"].to_numpy().reshape(width, width)
-
-
 def triangular_factor(table: DataFrame, column: str, width: int) -> np.ndarray:
     """The square ``R`` of ``M = QR``: the tall matrix's columns, in an orthonormal frame.
 

@@ -32,8 +32,9 @@ class BiasModel:
         return self.add_up(attach(rows, *biases, reused=True))
 
     def for_training_rows(self) -> Self:
-        """The same model, knowing from its counts which keys are hot in the rows it was fitted on."""
-        return replace(self, items=self.items.for_counted_rows(), users=self.users.for_counted_rows())
+        """The same model, knowing from its counts which keys are hot in its training rows."""
+        items, users = self.items.for_counted_rows(), self.users.for_counted_rows()
+        return replace(self, items=items, users=users)
 
     def add_up(self, biased: DataFrame) -> DataFrame:
         """Add the ``baseline`` to rows that already carry both biases."""

@@ -144,5 +144,5 @@ def count_trend_by_year(items: Summary, span: float = TREND_SPAN) -> DataFrame:
         F.when(F.col(root) < 0, 0.0).otherwise(F.col(root) ** 2).alias(name)
         for name, root in band.items()
     )
-    squared = (fit * fit).alias("fit")
-    return curve.select("release_year", "n_items", fit.alias("sqrt_fit"), "se_fit", squared, *limits)
+    fits = fit.alias("sqrt_fit"), "se_fit", (fit * fit).alias("fit")
+    return curve.select("release_year", "n_items", *fits, *limits)

@@ -80,7 +80,7 @@ def _first_clear_bits(masks: DataFrame, k: int) -> DataFrame:
 def _first_unseen(
     biases: BiasModel, ratings: DataFrame, order: Sequence[Column | str], k: int
 ) -> DataFrame:
-    """Each user's first ``k`` unrated movies in an order, with their ``position`` and both biases."""
+    """Each user's first ``k`` unrated movies in an order, with ``position`` and both biases."""
     places = number_rows(biases.items.select("n", "item_bias").table, order, "place", start=0)
     by_item = replace(biases.items, table=places.drop("n"), text_bytes=0)
     masks = _rated_masks(ratings, by_item, biases.users.select("n", "user_bias"), k)

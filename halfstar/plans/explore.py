@@ -57,8 +57,10 @@ def count_bands(stored: Version) -> DataFrame:
     trend = stored.read("count_trend_by_year").selectExpr(
         "'count_trend' AS chart", "bigint(release_year) AS x", "n_items", "centre", "lo", "hi"
     )
-    buckets = stored.read("rating_by_count_bucket")
-    return trend.union(buckets.select(F.lit("count_bucket"), "bucket", "n", "avg_rating", "lo", "hi"))
+    buckets = stored.read("rating_by_count_bucket").select(
+        F.lit("count_bucket"), "bucket", "n", "avg_rating", "lo", "hi"
+    )
+    return trend.union(buckets)
 
 
 def explore(ratings: DataFrame, catalog: DataFrame, out: Version) -> None:

@@ -29,12 +29,13 @@ def prepare(
     movie_lines = zips.member_lines(blocks.where(zips.is_member(zips.MOVIES_MEMBER)))
     movies = parse_release_year(text.parse_movie_lines(movie_lines, LINE_ORDER))
     ratings, rejects = text.sort_rating_lines(rating_lines)
+    rejects = rejects.union(text.reject_movie_lines(movie_lines))
     rows, catalog, *_ = concurrently(
         out.spark,
         [
             lambda: holdout_split(ratings, share, seed),
             lambda: out.write("catalog", movies),
-            lambda: out.write("rejected_lines", rejects.union(text.reject_movie_lines(movie_lines))),
+            lambda: out.write("rejected_lines", rejects),
             lambda: out.write("unreadable_archives", zips.unreadable_archives(archives, blocks)),
         ],
     )

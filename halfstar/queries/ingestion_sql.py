@@ -43,7 +43,7 @@ PARSE_RELEASE_YEAR = catalog_of("movies")
 
 ENRICH_RATINGS = f"""
 WITH {INPUTS}
-SELECT user_id, item_id, rating, ts, make_timestamp(ts * 1000000) AS rated_at,
+SELECT user_id, item_id, rating, ts, to_timestamp(ts) AS rated_at,
        title, genres, release_year
 FROM detailed
 """

@@ -116,7 +116,7 @@ def reject_rating_lines(lines: DataFrame) -> DataFrame:
 
 
 def sort_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The four rating columns of the good lines, and ``reject_rating_lines``, from a single pass."""
+    """The four rating columns of the good lines, and ``reject_rating_lines``, from one pass."""
     typed, whole = _rating_fields(), F.struct("*", _first_fault(F.col("line")).alias("reason"))
     reject = F.when(~is_rating_line(F.col("line")), whole).alias("reject")
     stored = materialize(lines.select(*(typed[name].alias(name) for name in typed), reject))

@@ -22,6 +22,7 @@ NO_BROADCAST = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold":
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
     return pa.table(connection.sql(sql))
@@ -56,7 +57,7 @@ def _as_arrow(rows: Rows) -> pa.Table:
 def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """The same columns, types and rows in any order, floats within a tolerance.
 
-    pandas has no types of its own to compare: it widens integers, and makes floats of them for nulls.
+    A pandas frame has no types to compare: it widens integers, and makes floats of them for nulls.
     """
     is_typed = not isinstance(expected, pd.DataFrame)
     actual, expected = _as_arrow(actual), _as_arrow(expected)

@@ -44,7 +44,8 @@ def test_requests_are_predicted_from_the_stored_tuned_model(spark, odd, tmp_path
     assert metrics.rmse == pytest.approx(brute_force.rmse(valid.prediction - valid.rating))
 
     unrated = read_table(spark, odd, "probe_ratings").drop("rating")
-    stage = partial(predict, current_version(spark, str(tmp_path)), unrated, inputs.catalog(spark, odd))
+    stored = current_version(spark, str(tmp_path))
+    stage = partial(predict, stored, unrated, inputs.catalog(spark, odd))
     again = publish(spark, f"{tmp_path}/predict", stage).read("predictions")
     assert_same_rows(again.select(found.columns), found)
 
