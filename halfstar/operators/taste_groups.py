@@ -91,6 +91,7 @@ def taste_groups(affinities: DataFrame, groups: int = GROUPS, seed: int = SEED)
 def settle_groups(affinities: DataFrame, assignment: DataFrame, groups: int) -> DataFrame:
     """Take k-means steps from an assignment. An empty group starts anew from the farthest user."""
     own, nearest = F.get("gaps", F.col("taste_group")), F.array_min("gaps")
+    outlying = F.when(nearest > TOLERANCE, F.struct(nearest, "user_id"))
     states = RollingTable(affinities.sparkSession)
     while True:
         with scratch_scope(affinities.sparkSession):
@@ -99,7 +100,7 @@ def settle_groups(affinities: DataFrame, assignment: DataFrame, groups: int) ->
                 n=F.count("*"),
                 unsettled=F.count_if(nearest < own - TOLERANCE),
                 filled=F.concat_ws(" ", F.collect_set("taste_group")),
-                farthest=F.max(F.when(own > TOLERANCE, F.struct(own, "user_id")))["user_id"],
+                farthest=F.max(outlying)["user_id"],
             )
         group = (F.array_position("gaps", nearest) - 1).cast("int")
         empty = set(range(groups)) - set(map(int, totals["filled"].split()))

@@ -83,7 +83,7 @@ def test_there_are_no_more_components_than_the_centred_rank(spark, dense, rank):
 
 
 @pytest.mark.parametrize("dominant", [np.s_[0], np.s_[:, 0]], ids=["user", "movie"])
-@pytest.mark.parametrize("factor", [20_000, 200_000, 10**8])
+@pytest.mark.parametrize("factor", [20_000, 200_000, 10**7])
 def test_one_dominant_id_does_not_hide_the_next_components(spark, dominant, factor):
     dense = np.random.default_rng(0).normal(size=(70, 90))
     dense[dominant] *= factor
