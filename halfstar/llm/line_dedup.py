@@ -10,9 +10,12 @@ No pairs are listed: a task compares one *tile* of bounded size and returns a li
 
 import math
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +38,12 @@ from halfstar.operators.lookup import Lookup, attach
 from halfstar.session import defaults
 from halfstar.storage.scratch import materialize, materialize_with_totals
 
-HAS_WORD = r"[^\x20\x09-\x0D]"
+BLANKS = " \t\v\f\r"
+# With this seed, XXH64 gives what Spark's function of that name does.
+SPARK_HASH_SEED = 42
+PARCEL_STEP_BYTES = 1 << 21
 SIGNATURE_STEP_BYTES = 1 << 17
-ENTRIES_PER_RANGE = 1 << 18
+ENTRIES_PER_RANGE = 1 << 17
 # A tile holds about so many bytes, where every line counts for some more than its own.
 TILE_BYTES = 1 << 20
 LINE_OVERHEAD = 512
@@ -45,47 +51,63 @@ FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tru
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each ``line`` that has a word, and its ``place``: the document and the line's number."""
-    keyed = docs.select(F.explode(F.array(document_key())).alias("key"), "text")
-    lines = keyed.select("key", F.posexplode(F.split(text_or_empty(), "\n")).alias("no", "line"))
-    return lines.where(F.col("line").rlike(HAS_WORD)).select(
-        F.struct("key", "no").alias("place"), "line"
-    )
+    """Each ``line`` and its ``place``: the document's ``key`` and the line's number."""
+    lines = docs.select("key", F.posexplode(F.split(text_or_empty(), "\n")).alias("no", "line"))
+    return lines.select(F.struct("key.*", "no").alias("place"), "line")
 
 
 def _by_bucket(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``bucket, member`` entries in the order of their buckets, and which of them share one."""
-    entries = entries.take(entries[:, 0].argsort(), axis=0)
+    """``bucket, member`` entries with equal buckets side by side, and which of them share one.
+
+    Sorting numbers is faster than sorting by them, so each index rides below its bucket's bits.
+    """
+    bits = len(entries).bit_length()
+    order = np.sort(entries[:, 0] << bits | np.arange(len(entries))) & (1 << bits) - 1
+    entries = entries.take(order, axis=0)
     follows = np.concatenate([[False], entries[1:, 0] == entries[:-1, 0], [False]])
     return entries, follows[:-1] | follows[1:]
 
 
-def _parcels(similarity: Similarity, ranges: int, batches: Batches) -> Batches:
-    """The lines' band entries, packed into one row per range of buckets.
+def _band_entries(similarity: Similarity, lines: pa.Array) -> np.ndarray:
+    parts = text_steps(lines, SIGNATURE_STEP_BYTES, overhead=similarity.bands)
+    keys = np.vstack([similarity.band_keys(lines[part].to_pylist()) for part in parts])
+    encoded = lines.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    members = np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(SPARK_HASH_SEED)), np.uint64)
+    return np.column_stack([keys.ravel(), members.repeat(similarity.bands)]).view(np.int64)
 
-    A bucket that is shared within the batch sends only one member to its own range. All its members
-    go together to a range that depends on the batch, so a hot bucket crowds none.
+
+def _parcels(entries: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """Band entries packed into one row per range of buckets.
+
+    A bucket that is shared among them sends only one member to its own range. All its members go
+    together to a range that depends on the other entries too, so a hot bucket crowds none.
     """
+    entries, is_shared = _by_bucket(entries)
+    envoys = entries.take(run_starts(entries[:, 0]), axis=0)
+    company = entries.compress(is_shared, axis=0)
+    elsewhere = scramble(company[:, 0] ^ entries[:, 1].sum())
+    targets = pick(np.concatenate([envoys[:, 0].view(np.uint64), elsewhere]), ranges)
+    order = targets.astype(np.min_scalar_type(ranges)).argsort(kind="stable")
+    packed, targets = np.vstack([envoys, company]).take(order, axis=0), targets.take(order)
+    parcels = [packed[run].tobytes() for run in runs(targets)]
+    return pa.record_batch({"range": targets[run_starts(targets)], "entries": parcels})
+
+
+def _sign(similarity: Similarity, ranges: int, batches: Batches) -> Batches:
+    """The ``_parcels`` of all lines that have a shingle and are not blank."""
     for batch in batches:
-        members, firsts = np.unique(batch["member"].to_numpy(), return_index=True)
-        lines = batch["line"].take(firsts)
-        parts = text_steps(lines, SIGNATURE_STEP_BYTES, overhead=similarity.bands)
-        keys = np.vstack([similarity.band_keys(lines[part].to_pylist()) for part in parts])
-        members = members.view(np.uint64).repeat(similarity.bands)
-        entries, is_shared = _by_bucket(np.column_stack([keys.ravel(), members]))
-        envoys, company = entries.take(run_starts(entries[:, 0]), axis=0), entries[is_shared]
-        addresses = np.concatenate([envoys[:, 0], scramble(company[:, 0] ^ members.sum())])
-        targets = pick(addresses, ranges)
-        order = targets.argsort(kind="stable")
-        packed, targets = np.vstack([envoys, company]).take(order, axis=0), targets[order]
-        parcels = [packed[run].tobytes() for run in runs(targets)]
-        yield pa.record_batch({"range": np.unique(targets), "entries": parcels})
+        for docs in text_steps(batch["text"], PARCEL_STEP_BYTES):
+            lines = pc.split_pattern(batch["text"][docs], "\n").flatten().unique()
+            is_long = pc.greater_equal(pc.utf8_length(lines), similarity.shingle_chars)
+            lines = lines.filter(pc.and_not(is_long, pc.ascii_is_space(lines)))
+            for step in text_steps(lines, 4 * PARCEL_STEP_BYTES, overhead=16 * similarity.bands):
+                yield _parcels(_band_entries(similarity, lines[step]), ranges)
 
 
 def _shared_entries(parcels: pa.Table) -> pa.Table:
     entries = np.frombuffer(b"".join(parcels["entries"].to_pylist()), np.int64).reshape(-1, 2)
     entries, is_shared = _by_bucket(entries)
-    bucket, member = entries[is_shared].T
+    bucket, member = entries.compress(is_shared, axis=0).T
     starts = run_starts(bucket)
     # One line that came from several batches is no company for itself.
     is_mixed = np.minimum.reduceat(member, starts) != np.maximum.reduceat(member, starts)
@@ -94,20 +116,20 @@ def _shared_entries(parcels: pa.Table) -> pa.Table:
     return found.group_by(found.column_names, use_threads=False).aggregate([])
 
 
-def _candidate_groups(lines: DataFrame, n_lines: int, similarity: Similarity) -> Lookup:
+def _candidate_groups(docs: DataFrame, n_lines: int, similarity: Similarity) -> Lookup:
     """``group, member_id`` for the lines that share a bucket; both are hashes of lines."""
     ranges = math.ceil((n_lines + 1) * similarity.bands / ENTRIES_PER_RANGE)
     entries = (
-        lines.where(F.substring("line", similarity.shingle_chars, 1) != "")
-        .select(F.xxhash64("line").alias("member"), "line")
-        .mapInArrow(partial(_parcels, similarity, ranges), "range bigint, entries binary")
+        docs.select(text_or_empty().alias("text"))
+        .mapInArrow(partial(_sign, similarity, ranges), "range bigint, entries binary")
         .groupBy("range")
         .applyInArrow(_shared_entries, "bucket bigint, member_id bigint")
     )
-    with defaults(lines.sparkSession, FREE_SHUFFLES):
+    with defaults(docs.sparkSession, FREE_SHUFFLES):
         entries = materialize(entries)
-    leaders = Lookup.build(entries.groupBy("bucket").agg(F.min("member_id").alias("group")), "bucket")
-    return Lookup.build(attach(entries, leaders).select("group", "member_id").distinct(), "member_id")
+    leaders = entries.groupBy("bucket").agg(F.min("member_id").alias("group"))
+    led = attach(entries, Lookup.build(leaders, "bucket"))
+    return Lookup.build(led.select("group", "member_id").distinct(), "member_id")
 
 
 def _tile_links(similarity: Similarity, batches: Batches) -> Batches:
@@ -120,11 +142,11 @@ def _tile_links(similarity: Similarity, batches: Batches) -> Batches:
             first, pairs = tiles[step][0].start, []
             shingles, owner = similarity.shingles(lines[first : tiles[step][-1].stop])
             owner += first
-            for tile in tiles[step]:
-                own = slice(*owner.searchsorted([tile.start, tile.stop]))
-                pairs.append(np.argwhere(similarity.alike(shingles[own], owner[own] - tile.start)))
-                pairs[-1] += tile.start
-            left, right = np.vstack(pairs).T
+            edges = owner.searchsorted(np.int32([tile.stop for tile in tiles[step]])).tolist()
+            for tile, own in zip(tiles[step], map(slice, [0, *edges], edges)):
+                alike = similarity.alike(shingles[own], owner[own] - tile.start)
+                pairs.append(np.add(alike.nonzero(), tile.start))
+            left, right = np.hstack(pairs)
             links.append(stars(nodes[left[left > right]], nodes[right[left > right]]))
         yield pa.concat_batches(links)
 
@@ -190,19 +212,25 @@ def _line_components(members: DataFrame, similarity: Similarity, tile_bytes: int
 def surviving_lines(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
-    """The ``key`` (see ``document_key``) and line ``no`` of the first line of every component."""
-    lines = _lines(docs)
-    firsts = lines.groupBy(digest("line").alias("digest")).agg(
+    """The fields of ``document_key`` and the line ``no`` of each line that stays."""
+    # A generator's output is computed once, where a plain column might be once per line.
+    docs = docs.select(F.explode(F.array(document_key())).alias("key"), "text")
+    is_blank = F.ltrim("line", F.lit(BLANKS)) == ""
+    identity = F.when(is_blank, digest("place")).otherwise(digest("line")).alias("digest")
+    digests = _lines(docs).select(identity, "place").select("digest.*", "place")
+    firsts = digests.groupBy("high", "low").agg(
         F.min("place").alias("place"), F.count("*").alias("copies")
     )
     node = F.monotonically_increasing_id().alias("node")
     nodes, totals = materialize_with_totals(
-        firsts.select(node, F.col("digest.high").alias("member_id"), "place", "copies"),
+        firsts.select(node, F.col("high").alias("member_id"), "place", "copies"),
         n=F.coalesce(F.sum("copies"), F.lit(0)),
     )
-    groups = _candidate_groups(lines, totals["n"], similarity)
-    wanted = attach(nodes, groups, how="inner").select("place", "group", "node")
-    members = attach(lines, Lookup.build(wanted, "place"), how="inner").drop("place")
+    grouped = attach(nodes, _candidate_groups(docs, totals["n"], similarity), how="inner")
+    wanted = Lookup.build(grouped.select("place", "group", "node"), "place")
+    holders = wanted.table.select(F.col("place").dropFields("no").alias("key"))
+    lines = _lines(attach(docs, Lookup(holders, "key", wanted.rows), how="left_semi", reused=True))
+    members = attach(lines, wanted, how="inner").drop("place")
     components = _line_components(materialize(members), similarity, tile_bytes)
     linked = attach(nodes, components, how="inner").groupBy("component")
     leading = linked.agg(F.min("place").alias("place")).select("place.*")
@@ -219,12 +247,12 @@ def drop_repeated_lines(
     that loses all its lines becomes empty, and a null text stays null. Rows that are equal in id
     and text are one document, and all get its result. Other columns pass through unchanged.
     """
-    kept = surviving_lines(docs, similarity, tile_bytes).groupBy("key")
+    survivors = surviving_lines(docs, similarity, tile_bytes).repartition("id", "content")
+    numbers = F.concat_ws(" ", F.sort_array(F.collect_list("no"))).alias("kept")
+    kept = survivors.groupBy("id", "content").agg(F.struct("id", "content").alias("key"), numbers)
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    rows = rows.join(kept.agg(F.collect_list("no").alias("kept")), "key", "left")
-    # A generator's output is computed once, where a plain column would be once per line.
+    rows = attach(rows, Lookup.build(kept.select("key", "kept"), "key"))
     rows = rows.withColumn("lines", F.explode(F.array(F.split("row.text", "\n"))))
-    blank = F.transform("lines", lambda line, no: F.when(~line.rlike(HAS_WORD), no))
-    numbers = F.sort_array(F.concat(F.coalesce("kept", F.array()), F.array_compact(blank)))
-    text = F.array_join(F.transform(numbers, lambda no: F.col("lines")[no]), "\n")
+    chosen = F.transform(F.split("kept", " "), lambda no: F.col("lines")[no.cast("int")])
+    text = F.when(F.isnotnull("lines"), F.concat_ws("\n", chosen))
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -1,7 +1,7 @@
 """Jaccard similarity of character shingles: MinHash bands to find candidates, and the exact test.
 
 A signature takes one hash per shingle: the hash picks a bin, each bin keeps its lowest, and an
-empty bin borrows from others in a fixed random order (Shrivastava, 2017).
+empty bin borrows from others in a fixed random order, much as in Shrivastava (2017).
 """
 
 import math
@@ -11,12 +11,15 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 
-from halfstar.llm.batches import pick, scramble
+from halfstar.llm.batches import scramble
 
 SEED = 1
-# The fractional part of the golden ratio, as an odd 64-bit multiplier.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-EMPTY = np.iinfo(np.uint64).max
+# Odd 32-bit multipliers: the golden ratio's fraction, and those of the MurmurHash3 finalizer.
+GOLDEN = np.uint32(0x9E3779B1)
+MIXERS = np.uint32([0x85EBCA6B, 0xC2B2AE35])
+EMPTY = np.iinfo(np.uint32).max
+# A bin's value leaves its top bits free, to tell how far away it was borrowed.
+VALUE_BITS = 24
 CELLS_PER_STEP = 1 << 22
 
 
@@ -41,10 +44,9 @@ class Similarity:
 
     @cached_property
     def _lenders(self) -> np.ndarray:
-        """How far each bin (column) looks for a value at each attempt (row)."""
-        bins = np.arange(self.bands * self.band_rows)
-        orders = np.random.default_rng(SEED).permuted(np.tile(bins[:, None], len(bins)), axis=0)
-        return orders - bins
+        """The bin from which each bin (column) may borrow in each pass (row)."""
+        bins = np.tile(np.arange(self.bands * self.band_rows), (32 - VALUE_BITS, 1))
+        return np.random.default_rng(SEED).permuted(bins, axis=1)
 
     def _characters(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The lines' code points end to end, and the line whose shingle starts at each of them.
@@ -54,7 +56,7 @@ class Similarity:
         gap = "\n" * (self.shingle_chars - 1)
         points = np.frombuffer(("".join(lines) + gap).encode("utf-32-le"), np.uint32)
         lengths = np.fromiter(map(len, lines), np.int64)
-        owners = np.full((len(lines), 2), len(lines))
+        owners = np.full((len(lines), 2), len(lines), dtype=np.int32)
         owners[:, 0] = np.arange(len(lines))
         counts = np.column_stack([lengths - len(gap), np.full_like(lengths, len(gap))])
         return points, owners.ravel().repeat(counts.ravel())
@@ -62,24 +64,21 @@ class Similarity:
     def band_keys(self, lines: list[str]) -> np.ndarray:
         """A key per line (row) and band (column), for lines that have a shingle."""
         points, owner = self._characters(lines)
-        hashes = points[: len(owner)].astype(np.uint64)
+        hashes, bins = points[: len(owner)].copy(), self._lenders.shape[1]
         for shift in range(1, self.shingle_chars):
             hashes *= GOLDEN
             hashes += points[shift : shift + len(owner)]
-        hashes, width = scramble(hashes), len(self._lenders)
-        lowest = np.full((len(lines) + 1) * width, EMPTY, dtype=np.uint64)
-        np.minimum.at(lowest, owner * width + pick(hashes, width), hashes)
-        signatures = lowest[:-width].copy()
-        empty = np.flatnonzero(signatures == EMPTY)
-        bins = empty % width
-        for reach in self._lenders:
-            if not len(empty):
-                break
-            signatures[empty] = borrowed = lowest.take(empty + reach.take(bins))
-            unlucky = np.flatnonzero(borrowed == EMPTY)
-            empty, bins = empty.take(unlucky), bins.take(unlucky)
-        weights = (scramble(np.arange(1, width + 1)) | np.uint64(1)).reshape(self.band_rows, -1)
-        return (signatures.reshape(-1, *weights.shape) * weights).sum(axis=1)
+        for mixer in MIXERS:
+            hashes ^= hashes >> 15
+            hashes *= mixer
+        cells = ((hashes >> 16) * bins >> 16).view(np.int32) * (len(lines) + 1) + owner
+        lowest = np.full((bins, len(lines) + 1), EMPTY, dtype=np.uint32)
+        np.minimum.at(lowest.ravel(), cells.astype(np.intp), hashes * GOLDEN >> 32 - VALUE_BITS)
+        # A loan may be lent on, so each pass doubles the number of bins within reach.
+        for bit, lenders in enumerate(self._lenders, start=VALUE_BITS):
+            np.minimum(lowest, lowest[lenders] | np.uint32(1 << bit), out=lowest)
+        weights = scramble(np.arange(1, bins + 1))[:, None] | np.uint64(1)
+        return (lowest * weights).reshape(self.band_rows, self.bands, -1).sum(axis=0).T[:-1]
 
     def shingles(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each shingle of each line: a number that no other shingle has, and the line."""
@@ -96,15 +95,17 @@ class Similarity:
 
     def alike(self, shingles: np.ndarray, owner: np.ndarray) -> np.ndarray:
         """Exactly which lines are alike, as a matrix, from their shingles and numbers from 0 on."""
-        column, distinct = pd.factorize(shingles)
-        count = owner[-1] + 1
-        width = max(CELLS_PER_STEP // count, 1)
-        shared, sizes = np.zeros((count, count)), np.zeros(count)
-        for first in range(0, len(distinct), width):
-            inside = (column >= first) & (column < first + width)
-            holds = np.zeros((min(width, len(distinct) - first), count), dtype=np.float32)
-            holds[column[inside] - first, owner[inside]] = 1
-            sizes += np.ones(len(holds), dtype=np.float32) @ holds
-            common = holds[holds @ np.ones(count, dtype=np.float32) > 1]
-            shared += common.T @ common
+        order = shingles.argsort()
+        shingles, owner, count = shingles[order], owner[order], int(owner[-1]) + 1
+        rows = np.zeros(len(shingles), dtype=np.intp)
+        np.cumsum(shingles[1:] != shingles[:-1], out=rows[1:])
+        height, shared, sizes = max(CELLS_PER_STEP // count, 1), 0, 0
+        for first in range(0, rows[-1] + 1, height):
+            inside = slice(rows.searchsorted(first), rows.searchsorted(first + height))
+            holds = np.zeros((count, min(height, rows[-1] + 1 - first)), dtype=np.float32)
+            holds[owner[inside], rows[inside] - first] = 1
+            sizes += holds.sum(axis=1, dtype=float)
+            common = holds.compress(holds.sum(axis=0) > 1, axis=1)
+            shared += (common @ common.T).astype(float)
+        shared.flat[:: count + 1] = sizes
         return shared / (sizes + sizes[:, None] - shared) >= self.threshold
