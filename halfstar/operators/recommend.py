@@ -116,9 +116,9 @@ def compare_rankers(
     ratings. Coverage is the share of the movies that are on anyone's list.
     """
     spark, liked = ratings.sparkSession, _liked(biases, ratings, held_back)
-    fans = Lookup.build(liked.groupBy("user_id").agg(F.count("*").alias("n_liked")), "user_id")
+    fans = Lookup.build(liked.groupBy("user_id").agg(F.count("*").alias("n")), "user_id")
     ideal = F.lit(list(accumulate(1 / math.log2(position + 2) for position in range(k))))
-    gain = 1 / F.log2(F.col("position") + 1) / ideal[F.least("n_liked", F.lit(k)) - 1]
+    gain = 1 / F.log2(F.col("position") + 1) / ideal[F.least("n", F.lit(k)) - 1]
     trained = biases.for_training_rows()
 
     def mean(total: Column) -> Column:
@@ -133,7 +133,7 @@ def compare_rankers(
             F.lit(fans.rows).cast("bigint").alias("n_users"),
             F.count("*").alias("n_hits"),
             mean(F.count("*") / k).alias("precision"),
-            mean(F.sum(1 / F.col("n_liked"))).alias("recall"),
+            mean(F.sum(1 / F.col("n"))).alias("recall"),
             mean(F.sum(gain)).alias("ndcg"),
             F.try_divide(F.lit(listed), F.lit(biases.items.rows)).alias("coverage"),
         )
