@@ -2,41 +2,49 @@
 
 Each language has a reference histogram over character classes and one over its common words. A
 document that is far from either, in Jensen-Shannon distance, is a menu, a table, shouting or symbol
-noise rather than prose. Everything is built from Spark's own functions, and judging a document
-needs no shuffle and no join.
+noise rather than prose.
+
+Everything is built from Spark's own functions. ``measure_texts`` reads each text once, without a
+shuffle; references are fitted on those measures, and documents judged by them.
 """
 
 import json
 import math
+import string
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from operator import sub
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.columns import text_or_empty
+from halfstar.llm.columns import digest, text_or_empty
+from halfstar.operators.lookup import Lookup, attach
 from halfstar.storage.scratch import materialize
 
-BLANK = r"\x20\x09-\x0D"
+OTHER_BLANKS = "\t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 # Small or uncased letters, spaces, capitals, prose punctuation, digits, and marks of emphasis.
 # All other characters form a last class.
 CHARACTER_CLASSES = (
-    r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}",
-    BLANK + r"\p{Z}",
+    r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
+    r"\p{Z}",
     r"\p{Lu}\p{Lt}",
     r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}、。，""",
     r"\p{N}",
     "!?¡¿！？",
 )
-PLAIN_WORD = r"\A[\p{Ll}\p{Lo}\p{Lm}\p{M}']{1,40}\z"
+PLAIN_WORD = r"\A[\p{Ll}\p{Lo}\p{Lm}\p{M}']+\z"
 
 MIN_WORDS = 50
-MAX_REPEAT_PERCENT = 50
+MAX_REPEAT_SHARE = 0.5
 WINDOW_WORDS = 3
 COMMON_WORDS = 24
+# Common words stand for grammar rather than topic, and such words are short.
+COMMON_WORD_CHARS = 5
 MAX_LANGUAGES = 200
+BANDS_PER_DOUBLING = 1.5
 MIN_REFERENCE_DOCUMENTS = 3
 
 
@@ -61,7 +69,7 @@ REFERENCE_TYPE = (
 
 @dataclass(frozen=True)
 class Limit:
-    """The ``distance`` allowed to a histogram, which is only judged from ``min_count`` counts on."""
+    """The ``distance`` allowed to a histogram, which is judged from ``min_count`` counts on."""
 
     distance: float
     min_count: int
@@ -95,37 +103,77 @@ class _Steps:
         return F.col(self.names[-1])
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{BLANK}]"), "")
-
-
-def _class_counts(steps: _Steps, text: Column) -> tuple[Column, Column]:
+def _class_counts(steps: _Steps, spaced: Column, n_spaces: Column) -> tuple[list[Column], Column]:
     """The number of characters in each class, and the characters of the last one."""
-    lengths = [F.length(text)]
+    # Long runs of plain letters and spaces go first, which leaves the slow classes little.
+    rests = [steps.once(F.regexp_replace(spaced, f"[ {string.ascii_lowercase}]+", ""))]
+    n_plain = steps.once(F.octet_length(spaced) - F.octet_length(rests[0]))
     for members in CHARACTER_CLASSES:
-        text = steps.once(F.regexp_replace(text, f"[{members}]+", ""))
-        lengths.append(F.length(text))
-    removed = (before - after for before, after in zip(lengths, lengths[1:]))
-    return steps.once(F.array(*removed, lengths[-1])), text
+        rests.append(steps.once(F.regexp_replace(rests[-1], f"[{members}]+", "")))
+    lengths = list(map(F.length, rests))
+    letters, spaces, *others = map(sub, lengths, [*lengths[1:], 0])
+    return [letters + n_plain - n_spaces, spaces + n_spaces, *others], rests[-1]
 
 
 def _repeated_words(steps: _Steps, words: Column) -> Column:
-    """The number of words in windows that occur twice. Sorting puts equal windows side by side."""
-    count = F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0))
-    names = [f"word{index}" for index in range(WINDOW_WORDS)]
-    shifted = [F.slice(words, index + 1, count).alias(name) for index, name in enumerate(names)]
-    starts = F.slice(F.sequence(F.lit(0), count), 1, count).alias("start")
-    windows = steps.once(F.sort_array(F.arrays_zip(*shifted, starts)))
+    """The number of words in windows that occur twice. Sorting their 64-bit hashes shows which."""
+
+    def window(word: Column, start: Column) -> Column:
+        return F.xxhash64(word, *(F.get(words, start + ahead) for ahead in range(1, WINDOW_WORDS)))
+
+    # The last windows are cut short, and so equal no other.
+    hashes = steps.once(F.transform(words, window))
+    starts = F.sequence(F.lit(0), F.size(hashes)).alias("start")
+    any_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
+    zipped = F.arrays_zip(hashes.alias("hash"), starts)
+    windows = steps.once(F.when(any_repeat, F.sort_array(zipped)))
+    ordered = steps.once(windows["hash"])
+
+    def is_repeated(_: Column, at: Column) -> Column:
+        return (ordered[at] == F.get(ordered, at - 1)) | (ordered[at] == F.get(ordered, at + 1))
 
-    def same(window: Column, index: Column) -> Column:
-        equal = F.lit(True)
-        for name in names:
-            equal = (window[name] == F.get(windows, index)[name]) & equal
-        return equal
+    repeated = F.filter(windows["start"], is_repeated)
+    covered = F.transform(repeated, lambda start: F.sequence(start, start + WINDOW_WORDS - 1))
+    return F.coalesce(F.array_size(F.array_distinct(F.flatten(covered))), F.lit(0))
 
-    repeated = F.filter(windows, lambda one, index: same(one, index - 1) | same(one, index + 1))
-    covered = F.transform(repeated["start"], lambda at: F.sequence(at, at + WINDOW_WORDS - 1))
-    return F.size(F.array_distinct(F.flatten(covered)))
+
+def measure_texts(docs: DataFrame) -> DataFrame:
+    """Put each whole text's measures in its place. Words are parted by ASCII white space.
+
+    The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word
+    that repeat an earlier one) and ``n_repeat_words`` (words in a three-word window that occurs
+    twice). ``base_failed`` means under 50 words, or over half of them repeated. The histograms are
+    later taken from ``class_counts`` and ``short_words``.
+
+    A null text is empty, and fails. Rows are measured one by one, so repeated rows and null ids
+    stay. Columns named like the results are replaced, and all others pass through.
+    """
+    steps = _Steps(docs)
+    text, blanks = steps.once(text_or_empty()), F.lit(f" {OTHER_BLANKS}")
+    lines = steps.once(F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, blanks) != ""))
+    n_dup_lines = steps.once(F.size(lines) - F.size(F.array_distinct(lines)))
+    spaced = steps.once(F.regexp_replace(text, r"[\x09-\x0D]", " "))
+    fields = steps.once(F.split(spaced, " "))
+    counts, unclassed = _class_counts(steps, spaced, F.size(fields) - 1)
+    class_counts = steps.once(F.array(*counts))
+    word_chars = steps.once(sum(counts) - (F.size(fields) - 1))
+    words = steps.once(F.array_remove(fields, ""))
+    short = F.filter(words, lambda word: F.length(word) <= COMMON_WORD_CHARS)
+    short_words, n_words = steps.once(F.concat_ws(" ", short)), steps.once(F.size(words))
+    n_repeat_words = steps.once(_repeated_words(steps, words))
+    sizes = {
+        "n_words": n_words,
+        "word_chars": word_chars,
+        "n_symbols": F.regexp_count(unclassed, F.lit(f"[{SYMBOLS}]")),
+        "n_dup_lines": n_dup_lines,
+        "n_repeat_words": n_repeat_words,
+    }
+    measures = {name: size.cast("bigint") for name, size in sizes.items()} | {
+        "base_failed": (n_words < MIN_WORDS) | (n_repeat_words > MAX_REPEAT_SHARE * n_words),
+        "class_counts": class_counts,
+        "short_words": short_words,
+    }
+    return steps.rows.withColumns(measures).drop("text", *steps.names)
 
 
 def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
@@ -144,149 +192,122 @@ def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
 
 
 def fit_references(
-    docs: DataFrame, common_words: int = COMMON_WORDS, max_languages: int = MAX_LANGUAGES
+    measured: DataFrame, common_words: int = COMMON_WORDS, max_languages: int = MAX_LANGUAGES
 ) -> list[Reference]:
     """The references of the ``max_languages`` most frequent values of ``lang``, null included.
 
-    They are taken from all documents that are long enough to judge and do not merely repeat a few
-    words. Each weighs the same, and class shares are medians, so a minority of junk moves little.
+    They are taken from all measured texts that pass the base rules. Class shares are medians, so a
+    minority of junk moves little. Texts of like length form a *band*, which weighs the logarithm of
+    their number. A flood of copies or near copies falls in one band, and so cannot make itself the
+    standard. The measures are read several times, and should be stored.
     """
-    steps = _Steps(docs.select(F.col("lang").cast("string"), text_or_empty().alias("text")))
-    words = steps.once(_words(F.col("text")))
-    n_words = steps.once(F.size(words))
-    varied = F.size(F.array_distinct(words)) >= 3 * F.sqrt(n_words)
-    steps.rows = steps.rows.where((n_words >= MIN_WORDS) & varied)
-    counts, _ = _class_counts(steps, F.col("text"))
-    # A class's rounded share is counted like a word, one that holds a space: so one pass does both.
-    length = steps.once(F.length("text"))
-    shares = F.transform(counts, lambda n, kind: F.concat_ws(" ", kind, F.round(n / length, 3)))
-    terms = steps.rows.select("lang", n_words, F.explode(F.concat(words, shares)).alias("term"))
-    is_share = F.col("term").contains(" ")
-    totals = materialize(
-        terms.groupBy("lang", "term")
-        .agg(F.count("*").alias("n"), F.sum(1 / n_words).alias("weight"))
-        .where(is_share | (F.col("n") > 1) & F.col("term").rlike(PLAIN_WORD))
-    )
-    kind, share = (F.split("term", " ")[index].cast("double") for index in range(2))
-    medians = totals.where(is_share).groupBy("lang", kind.alias("kind"))
+    band = F.xxhash64("lang", F.floor(BANDS_PER_DOUBLING * F.log2("n_words")))
+    texts = measured.where(~F.col("base_failed")).withColumn("band", band)
+    bands = texts.groupBy("band", F.col("lang").cast("string").alias("lang")).count()
+    bands = Lookup.build(bands.selectExpr("band", "lang", "log1p(count) / count AS weight"), "band")
+    classes = texts.select("band", _n_chars().alias("n_chars"), F.posexplode("class_counts"))
+    shares = classes.groupBy("band", "pos", F.round(F.col("col") / F.col("n_chars"), 3).alias("at"))
+    mass = F.col("count") * F.col("weight")
+    median = F.percentile("at", 0.5, F.ceil(mass * 10**6)).alias("median")
     languages = (
-        medians.agg(F.percentile(share, 0.5, F.col("n")).alias("share"), F.sum("n").alias("n"))
+        attach(shares.count(), bands)
+        .groupBy("lang", "pos")
+        .agg(median, F.sum("count").alias("n"), F.sum(mass).alias("mass"))
         .groupBy("lang", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("kind", "share")))["share"].alias("shares"))
+        .agg(F.max("mass"), F.sort_array(F.collect_list(F.struct("pos", "median")))["median"])
         .where(F.col("n") >= MIN_REFERENCE_DOCUMENTS)
         .orderBy(F.desc("n"), "lang")
         .take(max_languages)
     )
-    by_weight = Window.partitionBy("lang").orderBy(F.round("weight", 6).desc(), "term")
+    words = texts.select("band", "n_words", F.explode(F.split("short_words", " ")).alias("word"))
+    by_share = Window.partitionBy("lang").orderBy(F.round("share", 9).desc(), "word")
     is_wanted = F.isnull("lang") | F.col("lang").isin([one.lang for one in languages])
+    share = F.when(F.col("word").rlike(PLAIN_WORD), F.sum(1 / F.col("n_words"))).alias("share")
     common = (
-        totals.where(~is_share & is_wanted)
-        .withColumn("rank", F.row_number().over(by_weight))
+        attach(words.groupBy("band", "word").agg(share).dropna(), bands)
+        .where(is_wanted)
+        .groupBy("lang", "word")
+        .agg(F.sum(F.col("share") * F.col("weight")).alias("share"))
+        .withColumn("rank", F.row_number().over(by_share))
         .where(F.col("rank") <= common_words)
         .collect()
     )
     references = []
-    for lang, n, shares in languages:
-        own = dict(sorted((row.term, row.weight / n) for row in common if row.lang == lang))
-        class_shares = [share / (sum(shares) or 1) for share in shares]
-        word_shares = [*own.values(), 1 - sum(own.values())]
+    for lang, _, total, medians in languages:
+        own = dict(sorted((row.word, row.share / total) for row in common if row.lang == lang))
+        class_shares = [median / (sum(medians) or 1) for median in medians]
+        word_shares = [round(share, 9) for share in (*own.values(), 1 - sum(own.values()))]
         references.append(Reference(lang, class_shares, list(own), word_shares))
     return references
 
 
-def _distances(
-    steps: _Steps, words: Column, class_counts: Column, references: Sequence[Reference]
-) -> Column:
-    """``chars`` and ``words``: the distances to the own language, or else the nearest by words."""
-    known = F.from_json(F.lit(json.dumps(list(map(asdict, references)))), f"array<{REFERENCE_TYPE}>")
-    lang = F.col("lang").cast("string")
+def _n_chars() -> Column:
+    return sum(F.col("class_counts")[kind] for kind in range(len(CHARACTER_CLASSES) + 1))
+
+
+def _distances(steps: _Steps, references: Sequence[Reference]) -> Column:
+    """The distances in words and in characters to the own language, or else to the nearest."""
+    spelled = json.dumps(list(map(asdict, references)))
+    known = F.from_json(F.lit(spelled), f"array<{REFERENCE_TYPE}>")
+    lang, space = F.col("lang").cast("string"), F.lit(" ")
     is_known = F.coalesce(lang.isin([one.lang for one in references]), F.lit(False))
-    vocabulary = sorted({word for one in references for word in one.words})
-    hits = steps.once(F.filter(words, lambda word: word.isin(vocabulary)))
-    n_words = F.greatest(F.size(words), F.lit(1))
-    n_chars = steps.once(F.greatest(F.length(text_or_empty()), F.lit(1)))
+    n_words, n_chars = F.greatest("n_words", F.lit(1)), F.greatest(_n_chars(), F.lit(1))
+    # With spaces of its own on both sides, a word is counted by how much its removal takes away.
+    padded = steps.once(F.concat(space, F.replace("short_words", space, F.lit("  ")), space))
 
-    def with_places(reference: Column) -> Column:
-        places = F.transform(hits, lambda word: F.array_position(reference["words"], word))
-        return reference.withField("places", F.array_remove(places, 0))
+    def count(word: Column) -> Column:
+        without = F.replace(padded, F.concat(space, word, space))
+        return (F.octet_length(padded) - F.octet_length(without)) / (F.octet_length(word) + 2)
+
+    def with_counts(reference: Column) -> Column:
+        return reference.withField("counts", F.transform(reference["words"], count))
 
     def distances(reference: Column) -> Column:
-        places, found = reference["places"], F.size(reference["places"])
-        counts = F.transform(
-            reference["words"], lambda _, index: found - F.size(F.array_remove(places, index + 1))
-        )
-        counts = F.array_append(counts, n_words - found)
-        return F.struct(
-            jensen_shannon(counts, n_words, reference["word_shares"]).alias("words"),
-            jensen_shannon(class_counts, n_chars, reference["class_shares"]).alias("chars"),
+        others = F.aggregate(reference["counts"], n_words.cast("double"), lambda left, n: left - n)
+        counts = F.array_append(reference["counts"], others)
+        return F.array(
+            jensen_shannon(counts, n_words, reference["word_shares"]),
+            jensen_shannon(F.col("class_counts"), n_chars, reference["class_shares"]),
         )
 
     candidates = F.filter(known, lambda reference: ~is_known | (reference["lang"] == lang))
-    return steps.once(F.array_min(F.transform(F.transform(candidates, with_places), distances)))
-
-
-def _findings(
-    steps: _Steps, references: Sequence[Reference], char_limit: Limit, word_limit: Limit
-) -> dict[str, Column]:
-    text = text_or_empty()
-    words = steps.once(_words(text))
-    lines = steps.once(F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANK}]")))
-    n_dup_lines = steps.once(F.size(lines) - F.size(F.array_distinct(lines)))
-    class_counts, unclassed = _class_counts(steps, text)
-    distances = _distances(steps, words, class_counts, references)
-    n_words, n_chars = steps.once(F.size(words).cast("bigint")), steps.once(F.length(text))
-    word_chars = steps.once(F.length(F.concat_ws("", words)))
-    n_repeat_words = steps.once(_repeated_words(steps, words)).cast("bigint")
-    base_failed = (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
-    char_distance = F.when(n_chars >= char_limit.min_count, distances["chars"])
-    word_distance = F.when(n_words >= word_limit.min_count, distances["words"])
-    word_bins = max((len(one.words) for one in references), default=0)
-    by_chars = char_limit.share_used(char_distance, n_chars, len(CHARACTER_CLASSES))
-    by_words = word_limit.share_used(word_distance, n_words, word_bins)
-    return {
-        "n_words": n_words,
-        "word_chars": word_chars.cast("bigint"),
-        "n_symbols": F.length(F.regexp_replace(unclassed, f"[^{SYMBOLS}]+", "")).cast("bigint"),
-        "n_dup_lines": n_dup_lines.cast("bigint"),
-        "n_repeat_words": n_repeat_words,
-        "base_failed": base_failed,
-        "kept": ~base_failed & (by_chars + by_words <= 1),
-        "char_distance": char_distance,
-        "word_distance": word_distance,
-    }
+    return steps.once(F.array_min(F.transform(F.transform(candidates, with_counts), distances)))
 
 
 def judge_quality(
-    docs: DataFrame,
+    measured: DataFrame,
     references: Sequence[Reference],
     char_limit: Limit = CHARACTER_LIMIT,
     word_limit: Limit = WORD_LIMIT,
 ) -> DataFrame:
-    """Add each whole text's counts, its two distances and the verdicts on them.
-
-    Words are parted by ASCII white space. The counts are ``n_words``, ``word_chars``,
-    ``n_symbols``, ``n_dup_lines`` (lines with a word that repeat an earlier one) and
-    ``n_repeat_words`` (words in a three-word window that occurs twice). ``base_failed`` means under
-    50 words, or over half of them repeated. A text is ``kept`` if it passes that, and the shares
-    that it uses of the two limits add up to no more than one.
-
-    ``char_distance`` and ``word_distance`` are null, and reject nothing, for a text below the
-    limit's minimum or without any reference. A null or unknown ``lang`` is judged by the nearest
-    reference, a tie going to the one nearer in characters. A null text is empty, and fails. Rows
-    are judged one by one, so repeated rows stay. Columns named like the results are replaced.
+    """Add ``kept``, ``char_distance`` and ``word_distance`` to measured texts, or replace them.
+
+    A text is kept if it passes the base rules, and the shares that it uses of the two limits add up
+    to no more than one. A distance is null, and rejects nothing, for a text below the limit's
+    minimum or without any reference. A null or unknown ``lang`` is judged by the reference that is
+    nearest in words, a tie going to the one nearer in characters.
     """
-    steps = _Steps(docs)
-    findings = _findings(steps, references, char_limit, word_limit)
-    return steps.rows.withColumns(findings).drop(*steps.names)
+    steps, n_words, n_chars = _Steps(measured), F.col("n_words"), _n_chars()
+    distances = _distances(steps, references)
+    word_distance = F.when(n_words >= word_limit.min_count, distances[0])
+    char_distance = F.when(n_chars >= char_limit.min_count, distances[1])
+    word_bins = max((len(one.words) for one in references), default=0)
+    by_chars = char_limit.share_used(char_distance, n_chars, len(CHARACTER_CLASSES))
+    by_words = word_limit.share_used(word_distance, n_words, word_bins)
+    kept = ~F.col("base_failed") & (by_chars + by_words <= 1)
+    verdict = {"kept": kept, "char_distance": char_distance, "word_distance": word_distance}
+    return steps.rows.withColumns(verdict).drop("class_counts", "short_words", *steps.names)
 
 
-def keep_good_quality(
-    docs: DataFrame,
-    references: Sequence[Reference],
-    char_limit: Limit = CHARACTER_LIMIT,
-    word_limit: Limit = WORD_LIMIT,
-) -> DataFrame:
-    """The unchanged rows that ``judge_quality`` keeps."""
-    steps = _Steps(docs)
-    kept = _findings(steps, references, char_limit, word_limit)["kept"]
-    return steps.rows.where(kept).drop(*steps.names)
+def judge_corpus(docs: DataFrame) -> DataFrame:
+    """Measure all documents, and judge them by the references that they themselves give."""
+    measured = materialize(measure_texts(docs))
+    return judge_quality(measured, fit_references(measured))
+
+
+def keep_good_quality(docs: DataFrame) -> DataFrame:
+    """The rows that ``judge_corpus`` keeps, unchanged and with their repeats."""
+    key = digest(F.struct("text", "lang")).alias("key")
+    rejected = judge_corpus(docs.select(key, "text", "lang")).where("NOT kept").select("key")
+    rows = docs.select(key, F.struct("*").alias("row"))
+    return attach(rows, Lookup.build(rejected.distinct(), "key"), how="left_anti").select("row.*")

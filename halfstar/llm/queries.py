@@ -2,7 +2,7 @@
 
 Each takes ``(spark, data_dir)`` and reads whole tables: ``documents`` (``doc_id, text, lang``),
 ``labels`` (``doc_id, toxic``), ``pages`` (``page_id, url, html``) or ``embeddings`` (``vec_id,
-embedding``).
+embedding``). Only ``balanced_shards`` starts from stored shards instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +65,7 @@ def balanced_shards(old: sharding.Shards, folder: str, count: int = SHARDS) -> D
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its length, its repetition and its distance from its language."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text", "lang")
-    return quality.judge_quality(docs, quality.fit_references(docs)).drop("text", "lang")
+    return quality.judge_corpus(docs).drop("lang")
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:

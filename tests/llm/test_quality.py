@@ -4,6 +4,7 @@ import pytest
 
 from halfstar.llm import quality, queries, queries_sql
 from halfstar.sources.tables import table_path
+from halfstar.storage.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, run_sql, with_clashes
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -12,7 +13,12 @@ from tests.support import assert_same_rows, plan_of, rows_of
 def references(spark):
     rows = [(k, prose(k, 300, lang), lang) for lang in ("aa", "cc") for k in range(30)]
     spam = [(99, "buy " * 5000, "aa"), (None, None, None)]
-    return quality.fit_references(with_clashes(documents(spark, rows + spam), "term n weight"))
+    docs = with_clashes(documents(spark, rows + spam), "band word count n_words")
+    return quality.fit_references(materialize(quality.measure_texts(docs)))
+
+
+def judge(docs, references):
+    return quality.judge_quality(quality.measure_texts(docs), references)
 
 
 def distance(counts, shares):
@@ -26,7 +32,8 @@ def test_counts_match_sql_on_odd_and_long_texts(spark, references, tmp_path):
     docs = documents(spark, list(enumerate([*ODD_TEXTS, *repeats, prose(1, 60_000), prose(2, 50)])))
     pq.write_table(docs.toArrow(), table_path(tmp_path, "documents"))
     expected = run_sql(tmp_path, "documents", queries_sql.TEXT_COUNTS)
-    assert_same_rows(quality.judge_quality(docs, references).select(expected.column_names), expected)
+    judged = judge(docs, references)
+    assert_same_rows(judged.select(expected.column_names), expected)
 
 
 def test_the_sample_matches_sql_and_its_quality_labels_without_python_or_a_shuffle(spark, medium):
@@ -41,7 +48,7 @@ def test_the_sample_matches_sql_and_its_quality_labels_without_python_or_a_shuff
 
 def test_distances_equal_those_worked_out_directly(spark, references):
     text, reference = prose(7) + " 42 # wow!", references[0]
-    found = quality.judge_quality(documents(spark, [(1, text, "aa")]), references).first()
+    found = judge(documents(spark, [(1, text, "aa")]), references).first()
     common = [text.split().count(word) for word in reference.words]
     classes = [sum(map(test, text)) for test in (str.islower, str.isspace, str.isupper)]
     classes += [text.count("."), 2, 1, 1]
@@ -51,21 +58,30 @@ def test_distances_equal_those_worked_out_directly(spark, references):
     assert found.word_distance == pytest.approx(distance(histogram, reference.word_shares))
 
 
-def test_prose_stays_under_any_label_and_junk_goes(spark, references):
+def test_prose_stays_under_any_label_and_junk_goes(spark):
     words = prose(3, 300).split()
     junk = [" | ".join(words), "### ".join(words), "!! ".join(words).upper(), prose(4, 49), None]
     good = [(1, prose(5, 60), "aa"), (2, prose(6, 900, "cc"), None), (None, prose(7), "new")] * 2
-    docs = documents(spark, [*good, *((9, text, "aa") for text in junk)])
+    usual = [(100 + k, prose(k, 300, lang), lang) for lang in ("aa", "cc") for k in range(30)]
+    docs = documents(spark, [*good, *usual, *((9, text, "aa") for text in junk)])
     docs = with_clashes(docs, "kept n_words words")
-    kept = quality.keep_good_quality(docs, references)
+    kept = quality.keep_good_quality(docs).where("doc_id IS NULL OR doc_id < 100")
     assert kept.schema == docs.schema
     assert rows_of(kept, "doc_id", "kept") == [(k, "extra") for k in (None, None, 1, 1, 2, 2)]
 
 
+def test_a_flood_of_copies_does_not_become_the_standard(spark):
+    good = [(k, prose(k, 60 + 15 * k), "aa") for k in range(60)]
+    flood = [(100 + k, " | ".join(prose(0, 80, "bb").split()), "aa") for k in range(300)]
+    docs = documents(spark, good + flood)
+    kept = quality.keep_good_quality(docs)
+    assert rows_of(kept, "doc_id") == [(k,) for k in range(60)]
+
+
 def test_short_texts_and_missing_references_give_no_distances(spark, references):
     docs = documents(spark, [(1, "Too short."), (2, prose(1))])
-    assert quality.fit_references(docs.limit(0)) == []
+    assert quality.fit_references(quality.measure_texts(docs.limit(0))) == []
     columns = "doc_id", "kept", "char_distance", "word_distance"
     expected = [(1, False, None, None), (2, True, None, None)]
-    assert rows_of(quality.judge_quality(docs, []), *columns) == expected
-    assert rows_of(quality.judge_quality(docs, references), *columns)[0] == expected[0]
+    assert rows_of(judge(docs, []), *columns) == expected
+    assert rows_of(judge(docs, references), *columns)[0] == expected[0]
