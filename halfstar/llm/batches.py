@@ -5,14 +5,22 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
 
 STEP_BYTES = 1 << 20
-# The longer a step, the more often its words repeat.
-WORD_STEP_BYTES = 1 << 24
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Give the session Arrow batches of 8 MB from now on, unless it has chosen a size.
+
+    A batch is held several times over outside the heap, and texts would fill Spark's own 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "8m")
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

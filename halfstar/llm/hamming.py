@@ -4,7 +4,7 @@ Cut the bits into parts and give each a threshold, where -1 leaves it out. If th
 one each add up to the distance plus one, any two close fingerprints are within its threshold in
 some part (Qin and others, 2018). Every fingerprint is filed under each part's value, and chooses
 for its own probes the thresholds that promise the fewest candidates. With correlated bits in one
-part, a crowd shows in few parts, and the thresholds can steer round those.
+part, a crowd shows in few parts, and the thresholds can steer clear of those.
 
 In a crowd that fills all parts, a fingerprint probes for its possible neighbours one by one
 instead. That bounds its work whatever the crowd's size, and loses no link either.

@@ -29,6 +29,7 @@ from halfstar.llm.batches import (
     scramble,
     steps,
     text_steps,
+    use_small_batches,
     whole_groups,
 )
 from halfstar.llm.columns import digest, document_key, text_or_empty
@@ -44,6 +45,7 @@ SPARK_HASH_SEED = 42
 PARCEL_STEP_BYTES = 1 << 21
 SIGNATURE_STEP_BYTES = 1 << 17
 ENTRIES_PER_RANGE = 1 << 17
+ROWS_PER_FILE = 1 << 18
 # A tile holds about so many bytes, where every line counts for some more than its own.
 TILE_BYTES = 1 << 20
 LINE_OVERHEAD = 512
@@ -116,6 +118,12 @@ def _shared_entries(parcels: pa.Table) -> pa.Table:
     return found.group_by(found.column_names, use_threads=False).aggregate([])
 
 
+def _compact_lookup(totals: DataFrame, key: str, n_rows: int) -> Lookup:
+    """Store an aggregate of ``n_rows`` rows in no more files than they, or the cluster, call for."""
+    cores = totals.sparkSession.sparkContext.defaultParallelism
+    return Lookup.build(totals.coalesce(max(cores, n_rows // ROWS_PER_FILE)), key)
+
+
 def _candidate_groups(docs: DataFrame, n_lines: int, similarity: Similarity) -> Lookup:
     """``group, member_id`` for the lines that share a bucket; both are hashes of lines."""
     ranges = math.ceil((n_lines + 1) * similarity.bands / ENTRIES_PER_RANGE)
@@ -126,10 +134,10 @@ def _candidate_groups(docs: DataFrame, n_lines: int, similarity: Similarity) ->
         .applyInArrow(_shared_entries, "bucket bigint, member_id bigint")
     )
     with defaults(docs.sparkSession, FREE_SHUFFLES):
-        entries = materialize(entries)
+        entries, found = materialize_with_totals(entries, n=F.count("*"))
     leaders = entries.groupBy("bucket").agg(F.min("member_id").alias("group"))
-    led = attach(entries, Lookup.build(leaders, "bucket"))
-    return Lookup.build(led.select("group", "member_id").distinct(), "member_id")
+    led = attach(entries, _compact_lookup(leaders, "bucket", found["n"]))
+    return _compact_lookup(led.select("group", "member_id").distinct(), "member_id", found["n"])
 
 
 def _tile_links(similarity: Similarity, batches: Batches) -> Batches:
@@ -213,6 +221,7 @@ def surviving_lines(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
     """The fields of ``document_key`` and the line ``no`` of each line that stays."""
+    use_small_batches(docs.sparkSession)
     # A generator's output is computed once, where a plain column might be once per line.
     docs = docs.select(F.explode(F.array(document_key())).alias("key"), "text")
     is_blank = F.ltrim("line", F.lit(BLANKS)) == ""

@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import (
-    WORD_STEP_BYTES,
     Batches,
     binary_array,
     offsets_of,
     spans,
     text_bytes,
     text_steps,
+    use_small_batches,
 )
 from halfstar.llm.byte_pairs import Tokenize
 from halfstar.llm.columns import text_or_empty
@@ -33,6 +33,7 @@ CAPACITY = 1024
 END_ID = 0
 MAX_PADDING = 0.01
 GROUP_TOKENS = 1 << 23
+WORD_STEP_BYTES = 1 << 22
 ID_BYTES = 4
 # Each attempt at less padding halves the longest piece, down to this share of the capacity.
 FINEST_CUT = 8
@@ -158,6 +159,7 @@ def pack_documents(
     settled by id and content, so row order and partitioning make no difference. Sequence ids are
     unique but have gaps.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     # A text has no more tokens than bytes, which bounds the pieces without tokenizing it.
     most_pieces = texts.agg(F.sum(F.floor(F.octet_length("text") / capacity) + 1)).first()[0] or 1
