@@ -84,6 +84,7 @@ def drop_near_duplicates(
     key = document_key().alias("key")
     prints = docs.select(key, fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
     _, firsts = _firsts(prints, "key", max_distance)
-    rows = docs.select(key, F.struct("*").alias("row"))
-    kept = rows.join(firsts.select(F.col("first").alias("key")), "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("row.*")
+    rows = docs.select(key, F.struct("*").alias("row")).select("key.*", "row")
+    # Joined on plain columns, the rows lie by key already: dropping repeats moves no text again.
+    kept = rows.join(firsts.select("first.*"), ["id", "content"])
+    return kept.dropDuplicates(["id", "content"]).select("row.*")

@@ -8,7 +8,7 @@ import xxhash
 
 from halfstar.llm import hamming, queries, simhash
 from tests.llm.corpus import ODD_TEXTS, SCATTERED, documents, lowest_reachable, prose, with_clashes
-from tests.support import rows_of, settings
+from tests.support import plan_of, rows_of, settings
 
 
 def slow_fingerprint(text):
@@ -73,6 +73,7 @@ def test_odd_repeated_and_long_texts(spark):
     docs = with_clashes(documents(spark, rows), "fingerprint component key row first")
     with settings(spark, SCATTERED):
         groups, kept = simhash.simhash_groups(docs).collect(), simhash.drop_near_duplicates(docs)
+        assert plan_of(kept).index("Join") < plan_of(kept).index("Exchange")
         survivors = [row[0] for row in rows_of(kept, "doc_id")]
     lowest = {0: 0, slow_fingerprint(long): 20, slow_fingerprint("a"): 3}
     prints = [(doc_id, slow_fingerprint(text)) for doc_id, text in rows]
