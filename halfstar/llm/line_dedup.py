@@ -119,7 +119,7 @@ def _shared_entries(parcels: pa.Table) -> pa.Table:
 
 
 def _compact_lookup(totals: DataFrame, key: str, n_rows: int) -> Lookup:
-    """Store an aggregate of ``n_rows`` rows in no more files than they, or the cluster, call for."""
+    """Store an aggregate of ``n_rows`` rows in no more files than they or the cluster call for."""
     cores = totals.sparkSession.sparkContext.defaultParallelism
     return Lookup.build(totals.coalesce(max(cores, n_rows // ROWS_PER_FILE)), key)
 
