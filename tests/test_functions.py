@@ -58,8 +58,9 @@ def test_student_interval_matches_the_tables(df, published):
     assert stats.student_interval(df) == pytest.approx(published, rel=1e-7)
 
 
-def test_gram_matrix_adds_up_all_partitions_including_empty_ones(spark):
+def test_the_triangular_factor_covers_all_partitions_including_empty_ones(spark):
     matrix = np.arange(12.0).reshape(4, 3)
     table = spark.createDataFrame([(row,) for row in matrix.tolist()], "v array<double>")
-    found = vectors.gram_matrix(table.repartition(7), "v", 3)
-    np.testing.assert_array_equal(found, matrix.T @ matrix)
+    found = vectors.triangular_factor(table.repartition(7), "v", 3)
+    np.testing.assert_array_equal(found, np.triu(found))
+    np.testing.assert_allclose(found.T @ found, matrix.T @ matrix, rtol=1e-13)
