@@ -1,11 +1,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.operators import penalty, profiles, split, time_curve
 from halfstar.operators.biases import fit_biases
 from halfstar.operators.catalog import parse_release_year
-from halfstar.operators.evaluation import overall_rmse
+from halfstar.operators.evaluation import correction_significance, overall_rmse, prediction_error
 from halfstar.operators.model import RatingModel, fit_model
 from halfstar.queries import fitting, fitting_sql, inputs, scoring_sql
 from halfstar.storage.versions import current_version
@@ -126,6 +127,23 @@ def test_the_correction_can_be_switched_off(spark, odd):
     assert found == pytest.approx(variants.rmse["no_correction"], rel=1e-9)
 
 
+def test_the_gain_of_the_correction_worked_by_hand(spark, by_hand):
+    model = fit_model(by_hand, parse_release_year(frame(spark, "movies", [])))
+    # Uncorrected, the rows are predicted as 3.5, 3.5, 5 (clamped) and 3.5. So the users save
+    # 0.75 + 0.25, -0.25 and 0 in squared error: 0.625, -0.4375 and -0.1875 beyond their share.
+    scored = spark.createDataFrame(
+        [(1, 0.0, 4.0, 4.5), (1, 0.0, 3.0, 3.0), (2, 2.0, 4.5, 5.0), (3, 0.0, 3.5, 1.0)],
+        "user_id bigint, item_bias double, prediction double, rating double",
+    )
+    terms = {"user_bias": F.lit(0.0), "time_effect": F.lit(0.0), "error": prediction_error()}
+    errors = scored.withColumns(terms)
+    se = np.sqrt(3 / 2 * (0.625**2 + 0.4375**2 + 0.1875**2)) / 4
+    found = correction_significance(errors, model)
+    assert rows_of(found) == [(4, 3, 0.1875, pytest.approx(se), False)]
+    alone = correction_significance(errors.where("user_id = 1"), model)
+    assert rows_of(alone) == [(2, 1, 0.5, None, None)]
+
+
 def test_times_in_milliseconds_are_refused(spark):
     ratings = frame(spark, "ratings", [(1, 1, 3.0, 1_500_000_000), (1, 1, 3.0, 1_500_000_000_000)])
     with pytest.raises(ValueError, match="epoch seconds"):
