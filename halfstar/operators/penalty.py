@@ -124,7 +124,7 @@ def _movie_sums(rows: DataFrame, folds: int) -> tuple[Lookup, dict]:
         (F.col(f"total_{fold}") - F.col(count) * double(totals["mu"])).alias(f"movie_sum_{fold}")
         for fold, count in enumerate(counts)
     )
-    return movies.select(*counts, *deviations), totals
+    return movies.for_counted_rows().select(*counts, *deviations), totals
 
 
 def fold_losses(rows: DataFrame, folds: int, penalties: Sequence[float] = PENALTIES) -> DataFrame:

@@ -1,11 +1,12 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators import placement, skew
+from halfstar.operators import penalty, placement, skew
 from halfstar.operators.matrix import SparseMatrix
 from halfstar.operators.model import RatingModel
 from halfstar.queries import exploration, inputs, preparation, tastes
@@ -70,3 +71,11 @@ def test_a_fit_takes_its_hot_keys_from_its_own_counts(spark, odd, monkeypatch):
     monkeypatch.delattr(skew, "hot_keys")
     model = inputs.default_model(spark, odd)
     assert "SortMergeJoin" in plan_of(model.residuals(inputs.history(spark, odd)))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_sweep_searches_for_hot_movies_only_once(spark, odd, monkeypatch):
+    search = Mock(wraps=skew.hot_keys)
+    monkeypatch.setattr(skew, "hot_keys", search)
+    penalty.kfold_penalty_sweep(inputs.history(spark, odd))
+    assert [call.args[1] for call in search.call_args_list].count("item_id") == 1
