@@ -148,7 +148,7 @@ class LanguageModel:
         if self.automata and len(judged):
             costs, rows = self.costs(judged), np.flatnonzero(texts.is_valid())
             plain = 8.0 * pc.binary_length(judged).to_numpy()
-            rival = np.sort(costs, axis=1)[:, 1] if len(self.automata) > 1 else plain
+            rival = np.column_stack([np.sort(costs, axis=1)[:, 1:2], plain]).min(axis=1)
             names[rows] = np.array(list(self.automata), dtype=object)[costs.argmin(axis=1)]
             scores[rows] = np.maximum(1 - costs.min(axis=1) / rival, 0.0)
         return pa.StructArray.from_arrays([pa.array(names), scores], ["lang_pred", "score"])
@@ -192,8 +192,9 @@ def fit_languages(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score``: the share of bits that it saves over the runner-up.
 
-    A model's only language is compared with plain bytes. A text that is null or has no letter is
-    ``und`` with score 0, as is any text if no language was learned. A tie goes to the first
+    Plain bytes count as a runner-up too. So a text that no language shortens, such as one in an
+    unseen script, scores 0 however the references differ in length. A text that is null or has no
+    letter is ``und`` with score 0, as is any text if nothing was learned. A tie goes to the first
     language in alphabetical order, with score 0. Only ``text`` is read, whole and row by row, so
     repeated rows stay. Columns named like the results are replaced.
     """
