@@ -1,50 +1,39 @@
 """Toxicity as expected severity, by cumulative-link ordinal regression (McCullagh, 1980).
 
-A text's ``evidence`` is the summed weight of the distinct terms in it, and all grades share it::
+A text's ``evidence`` is the summed weight of its distinct words and of their character n-grams,
+through which a rare word learns from its other forms. All grades share the evidence::
 
     P(grade > k) = logistic(evidence - threshold[k]),  threshold[0] <= threshold[1] <= ...
 
 Weights are never negative, so no amount of harmless text can hide an insult, and a penalty on their
-sum leaves few terms. Spark picks and looks up the terms; the fit sees a bounded sample.
+sum leaves few terms. The fit sees every term of every example, however rare.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.batches import use_small_batches
 from halfstar.llm.columns import text_or_empty
-from halfstar.storage.scratch import materialize_with_totals
+from halfstar.llm.ordinal import Design, Fit, weigh_words
+from halfstar.storage.scratch import materialize
 
 MAX_EXAMPLES = 50_000
-MAX_CELLS = 4_000_000
-MAX_TERMS = 5000
-MIN_TERM_EXAMPLES = 3
-MIN_Z_SCORE = 3.0
-
 PENALTY = 0.5
-ITERATIONS = 400
-STEP_SIZE = 1.0
-
-
-def _terms() -> Column:
-    return F.split(F.lower(text_or_empty()), r"[^a-z\p{L}\p{M}\p{N}]+")
+HELD_OUT_SPACING = 4
 
 
-def _with_features(rows: DataFrame, terms: list[str]) -> DataFrame:
-    """Turn ``terms`` into ``features``: the positions in the vocabulary of those that occur."""
-    if not terms:
-        return rows.withColumn("features", F.array().cast("array<int>"))
-    finder = CountVectorizerModel.from_vocabulary(terms, "terms", "found", binary=True)
-    return finder.transform(rows).withColumn("features", F.unwrap_udt("found")["indices"])
+def _words() -> Column:
+    words = F.split(F.lower(text_or_empty()), r"[^a-z\p{L}\p{M}\p{N}]+")
+    return F.array_remove(F.array_distinct(words), "")
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The weight of each term, and one ascending threshold per grade above 0."""
+    """The weight of each word or marked n-gram, and one ascending threshold per grade above 0."""
 
     weights: dict[str, float]
     thresholds: list[float]
@@ -67,60 +56,32 @@ def labelled_sample(
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").drop("doc_id")
 
 
-def _telling_terms(examples: DataFrame, totals: dict[str, float], max_terms: int) -> list[str]:
-    """The terms whose examples have a higher mean grade than chance explains, clearest first."""
-    n = F.col("n")
-    spread = F.sqrt(n * (1 - n / totals["n"]) * totals["variance"])
-    terms = (
-        examples.select("grade", F.explode(F.array_distinct(_terms())).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("n"), F.sum("grade").alias("grades"))
-        .withColumn("z", F.try_divide(F.col("grades") - n * totals["mean"], spread))
-        .where((n >= MIN_TERM_EXAMPLES) & (F.col("z") >= MIN_Z_SCORE) & (F.col("term") != ""))
-        .orderBy(F.desc("z"), "term")
+def _design(examples: DataFrame, keys: pa.Table) -> Design:
+    """The words of all examples, which are numbered in the order of their ``keys``."""
+    numbered = keys.append_column("number", pa.array(np.arange(len(keys), dtype=np.int32)))
+    numbers = F.broadcast(examples.sparkSession.createDataFrame(numbered))
+    words = (
+        examples.join(numbers, keys.column_names)
+        .select("number", F.explode(_words()).alias("word"))
+        .groupBy("word")
+        .agg(F.collect_set("number").alias("examples"))
+        .toArrow()
+        .sort_by("word")
     )
-    return [row.term for row in terms.take(max_terms)]
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)
-
-
-class _Design:
-    """The sample's sparse 0/1 matrix, with an example per row and a term per column."""
-
-    def __init__(self, features: pa.ListArray, width: int) -> None:
-        self.height, self.width = len(features), width
-        self.rows = features.value_parent_indices().to_numpy()
-        self.columns = features.flatten().to_numpy().astype(np.intp)
-
-    def evidence(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, weights[self.columns], self.height)
-
-    def fit(self, grades: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-        """Weights and thresholds of the greatest penalised likelihood, by projected Adam steps.
-
-        The parameters are the weights, the first threshold and the logarithms of the gaps between
-        thresholds, which keeps those in order.
-        """
-        top = grades.max()
-        values, drift, energy = np.zeros((3, self.width + top))
-        weights, first, log_gaps = np.split(values, [self.width, self.width + 1])
-        for number in range(1, ITERATIONS + 1):
-            gaps, evidence = np.exp(log_gaps), self.evidence(weights)
-            limits = np.concatenate([[-np.inf], np.cumsum([*first, *gaps]), [np.inf]])
-            above = _logistic(evidence - limits[grades + 1])
-            below = _logistic(limits[grades] - evidence)
-            by_limit = np.bincount(grades, below)[1:] - np.bincount(grades, above)[:-1]
-            onward = np.cumsum(by_limit[::-1])[::-1]
-            room = np.bincount(grades)[1:-1] * np.exp(-gaps) / -np.expm1(-gaps)
-            by_weight = np.bincount(self.columns, (above - below)[self.rows], self.width) + penalty
-            slope = np.concatenate([by_weight, onward[:1], gaps * (onward[1:] - room)])
-            drift += 0.1 * (slope - drift)
-            energy += 0.05 * (slope**2 - energy)
-            values -= STEP_SIZE * (1 - number / ITERATIONS) * drift / np.sqrt(energy + 1e-8)
-            np.maximum(weights, 0.0, out=weights)
-        return weights, np.cumsum([*first, *np.exp(log_gaps)])
+    return Design(words["word"].combine_chunks(), words["examples"].combine_chunks(), len(keys))
+
+
+def _validated_penalty(design: Design, grades: np.ndarray, penalty: float) -> float:
+    """Double the penalty for as long as that predicts a held-out part of each grade better."""
+    held_out = np.zeros(len(grades), bool)
+    for grade in np.unique(grades):
+        held_out[np.flatnonzero(grades == grade)[HELD_OUT_SPACING - 1 :: HELD_OUT_SPACING]] = True
+    fit = Fit(design, grades, ~held_out)
+    best = fit.solve(penalty).losses()[held_out].sum()
+    # A gain of less than 1 in log-likelihood may well be chance.
+    while (loss := fit.solve(2 * penalty).losses()[held_out].sum()) < best - 1:
+        best, penalty = loss, 2 * penalty
+    return penalty
 
 
 def _graded_flags(flags: np.ndarray, evidence: np.ndarray, levels: int) -> np.ndarray:
@@ -130,46 +91,43 @@ def _graded_flags(flags: np.ndarray, evidence: np.ndarray, levels: int) -> np.nd
 
 
 def fit_severity(
-    examples: DataFrame,
-    flag_levels: int = 1,
-    penalty: float = PENALTY,
-    max_terms: int = MAX_TERMS,
-    max_cells: int = MAX_CELLS,
+    examples: DataFrame, flag_levels: int = 1, penalty: float = PENALTY
 ) -> SeverityModel:
     """Fit a model to examples with a ``text`` and a ``grade`` of 0 (harmless) or more.
 
     If the grades are only 0/1 flags, ``flag_levels`` above 1 refines them: a first fit ranks the
-    flagged examples, and the model is fitted to that many grades of them. The fit sees at most
-    ``max_terms`` terms, and a sample of examples that with their terms make about ``max_cells``
-    numbers. Rows without a grade are ignored; without a grade above 0, nothing is ever toxic.
+    flagged examples, and the model is fitted to that many grades of them. ``penalty`` is raised if
+    held-out examples show that rare terms fit noise. One process holds a number for each distinct
+    word of each example. Rows without a grade are ignored, and repeated ones count once; without a
+    grade above 0, nothing is ever toxic.
     """
-    examples, totals = materialize_with_totals(
-        examples.select("text", F.col("grade").cast("int")).where(F.col("grade") >= 0),
-        n=F.count("*"),
-        mean=F.avg("grade"),
-        variance=F.var_pop("grade"),
-    )
-    if not totals["mean"]:
-        return SeverityModel({}, [])
-    terms = _telling_terms(examples, totals, max_terms)
-    ticket = (F.xxhash64("text") / 2.0**64 + 0.5).alias("ticket")
-    found = _with_features(examples.select(ticket, "grade", _terms().alias("terms")), terms)
-    found, totals = materialize_with_totals(
-        found.select("ticket", "grade", "features").dropDuplicates(["ticket", "grade"]),
-        cells=F.sum(F.size("features") + 1),
-    )
-    sample = found.where(F.col("ticket") * totals["cells"] <= max_cells).toArrow()
-    sample = sample.sort_by([("ticket", "ascending"), ("grade", "ascending")])
-    design = _Design(sample["features"].combine_chunks(), len(terms))
-    grades = sample["grade"].to_numpy()
+    examples = examples.select("text", F.col("grade").cast("int")).where(F.col("grade") >= 0)
+    examples = materialize(examples.withColumn("ticket", F.xxhash64("text")))
+    keys = examples.select("ticket", "grade").distinct().toArrow()
+    keys = keys.sort_by([("ticket", "ascending"), ("grade", "ascending")])
+    grades, everyone = keys["grade"].to_numpy(), np.ones(len(keys), bool)
     if not grades.any():
         return SeverityModel({}, [])
-    weights, thresholds = design.fit(grades, penalty)
-    if len(thresholds) == 1 < flag_levels:
-        grades = _graded_flags(grades, design.evidence(weights), flag_levels)
-        weights, thresholds = design.fit(grades, penalty)
-    used = {term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0}
-    return SeverityModel(used, thresholds.tolist())
+    design = _design(examples, keys)
+    penalty = _validated_penalty(design, grades, penalty)
+    fit = Fit(design, grades, everyone).solve(penalty)
+    if grades.max() == 1 < flag_levels:
+        fit = Fit(design, _graded_flags(grades, fit.evidence, flag_levels), everyone).solve(penalty)
+    return SeverityModel(fit.named_weights, fit.thresholds)
+
+
+def _evidence(weights: dict[str, float]) -> Column:
+    """Each text's evidence. A word is weighed once for a whole batch of texts."""
+
+    @F.arrow_udf("double")
+    def weigh(texts: pa.Array) -> pa.Array:
+        words = texts.flatten().dictionary_encode()
+        by_word = weigh_words(words.dictionary, weights)
+        rows = np.arange(len(texts)).repeat(texts.value_lengths().to_numpy())
+        sums = np.bincount(rows, by_word[words.indices.to_numpy()], len(texts))
+        return pa.array(sums, pa.float64())
+
+    return weigh(_words())
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -179,15 +137,13 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     evidence just on a threshold gets the lower grade. A null or empty text has no evidence. Texts
     are read whole and row by row, so repeated rows and null ids stay. Other columns are ignored.
     """
-    found = _with_features(docs.select("doc_id", _terms().alias("terms")), list(model.weights))
-    weights = F.lit(np.array(list(model.weights.values()), dtype=float))
-    evidence = F.aggregate("features", F.lit(0.0), lambda total, term: total + weights[term])
+    use_small_batches(docs.sparkSession)
     thresholds = F.lit(np.array(model.thresholds, dtype=float))
     odds = F.transform(thresholds, lambda limit: F.exp(limit - F.col("evidence")))
     above = F.transform(odds, lambda against: 1 / (1 + against))
     p_toxic = F.coalesce(F.get("above", 0), F.lit(0.0))
     return (
-        found.withColumn("evidence", evidence)
+        docs.select("doc_id", _evidence(model.weights).alias("evidence"))
         .withColumn("above", above)
         .select(
             "doc_id",
