@@ -103,8 +103,9 @@ def propagate(
 
     Every seed starts with one unit. In each pass a host keeps ``1 - damping`` of what it has just
     received and shares the rest among its neighbours, if it has any. That ends when no more than
-    ``tolerance`` of the units are still under way. Divided by its total, each column is the
-    personalised PageRank. The links are placed once; only per-host amounts move afterwards.
+    ``tolerance`` of one unit is still under way, so no score lacks more than that, however many
+    seeds there are. Divided by its total, each column is the personalised PageRank. The links are
+    placed once; only per-host amounts move afterwards.
     """
     along = F.struct(F.col("source").alias("site"), F.col("target").alias("peer"), F.lit(True))
     against = F.struct(F.col("target").alias("site"), F.col("source").alias("peer"), F.lit(False))
@@ -128,7 +129,8 @@ def _spread(arcs: PlacedRows, start: DataFrame, damping: float, tolerance: float
     moving = {name: F.sum(f"new_{name}") for name in ("trust", "distrust")}
     states = RollingTable()
     state, units = states.store_with_totals(start, **moving)
-    for number in range(1, math.ceil(math.log(tolerance, damping)) + 1):
+    passes = math.ceil(math.log(tolerance / max(1, *units.values()), damping))
+    for number in range(1, passes + 1):
         shares = state.where("new_trust > 0 OR new_distrust > 0").select(
             "site",
             F.try_divide(damping * F.col("new_trust"), "n_out").alias("trust"),
@@ -142,7 +144,7 @@ def _spread(arcs: PlacedRows, start: DataFrame, damping: float, tolerance: float
         sums = {name: F.col(name) + F.col(f"new_{name}") for name in moving}
         state, left = states.store_with_totals(joined.withColumns(sums), **moving)
         log.info("pass %d: %s of %s units are still under way", number, left, units)
-        if all(left[name] <= tolerance * units[name] for name in moving):
+        if all(left[name] <= tolerance for name in moving):
             break
     return state
 
@@ -158,7 +160,8 @@ def judge_urls(
 
     The longest fitting rule decides, and on a tie the one that blocks. Without one, a page is
     blocked if its host's distrust exceeds both its trust and ``min_distrust``, by default a tenth
-    of what a seed keeps. ``seeds`` lists ``site, verdict`` and defaults to ``seed_hosts``.
+    of what a seed keeps. ``seeds`` lists ``site, verdict`` and defaults to ``seed_hosts``. Scores
+    are right to within ``tolerance`` times ``min_distrust``, or times its default if it is 0.
 
     A URL that is null or lacks ``://`` has an empty host and path, and is allowed. Null HTML has no
     links; all other HTML is read whole. Repeated rows and null ids stay, a repeated link counts
@@ -166,7 +169,8 @@ def judge_urls(
     """
     ruled = apply_rules(pages, rules)
     seeds = seed_hosts(ruled) if seeds is None else seeds
-    scores = Lookup.build(propagate(host_links(pages), seeds, tolerance=tolerance), "site")
+    max_error = tolerance * (min_distrust if min_distrust > 0 else MIN_DISTRUST)
+    scores = Lookup.build(propagate(host_links(pages), seeds, tolerance=max_error), "site")
     scored = attach(ruled.withColumn("site", _site(F.col("host"))), scores).drop("site")
     is_distrusted = F.col("distrust") > F.greatest("trust", F.lit(min_distrust))
     verdict = F.coalesce("verdict", F.when(is_distrusted, BLOCK).otherwise(ALLOW))

@@ -74,3 +74,13 @@ def test_linking_to_a_blocked_host_blocks_unless_trust_outweighs_it(spark):
         found = rows_of(urls.judge_urls(table, queries.URL_RULES), "page_id", "verdict")
     assert found == [(k, "block" if k in (3, 4) else "allow") for k in (None, None, 1, 2, 3, 4, 5)]
     assert urls.judge_urls(table.limit(0)).count() == 0
+
+
+def test_unrelated_seeds_do_not_change_a_verdict(spark):
+    chain = ["casino.test", "a.test", "b.test", "c.test"]
+    rows = [(k, f"http://{chain[k]}/", f'<a href="//{chain[k - 1]}">') for k in (1, 2, 3)]
+    rows += [(0, "http://casino.test/", None)]
+    rows += [(10 + k, f"http://poker.{k}.test/", None) for k in range(1000)]
+    judged = urls.judge_urls(pages(spark, rows)).where("page_id < 10")
+    expected = [(k, "block", pytest.approx(0.15 * 0.85**k)) for k in range(4)]
+    assert rows_of(judged, "page_id", "verdict", "distrust") == expected
