@@ -11,6 +11,7 @@ shuffle; references are fitted on those measures, and documents judged by them.
 import json
 import math
 import string
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from operator import sub
@@ -43,7 +44,6 @@ WINDOW_WORDS = 3
 COMMON_WORDS = 24
 # Common words stand for grammar rather than topic, and such words are short.
 COMMON_WORD_CHARS = 5
-MAX_LANGUAGES = 200
 BANDS_PER_DOUBLING = 1.5
 MIN_REFERENCE_DOCUMENTS = 3
 
@@ -191,10 +191,8 @@ def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
 
 
-def fit_references(
-    measured: DataFrame, common_words: int = COMMON_WORDS, max_languages: int = MAX_LANGUAGES
-) -> list[Reference]:
-    """The references of the ``max_languages`` most frequent values of ``lang``, null included.
+def fit_references(measured: DataFrame, common_words: int = COMMON_WORDS) -> list[Reference]:
+    """The references of all values of ``lang`` that have three texts or more, null included.
 
     They are taken from all measured texts that pass the base rules. Class shares are medians, so a
     minority of junk moves little. Texts of like length form a *band*, which weighs the logarithm of
@@ -217,7 +215,7 @@ def fit_references(
         .agg(F.max("mass"), F.sort_array(F.collect_list(F.struct("pos", "median")))["median"])
         .where(F.col("n") >= MIN_REFERENCE_DOCUMENTS)
         .orderBy(F.desc("n"), "lang")
-        .take(max_languages)
+        .collect()
     )
     words = texts.select("band", "n_words", F.explode(F.split("short_words", " ")).alias("word"))
     by_share = Window.partitionBy("lang").orderBy(F.round("share", 9).desc(), "word")
@@ -232,9 +230,11 @@ def fit_references(
         .where(F.col("rank") <= common_words)
         .collect()
     )
-    references = []
+    references, by_language = [], defaultdict(list)
+    for row in common:
+        by_language[row.lang].append(row)
     for lang, _, total, medians in languages:
-        own = dict(sorted((row.word, row.share / total) for row in common if row.lang == lang))
+        own = dict(sorted((row.word, row.share / total) for row in by_language[lang]))
         class_shares = [median / (sum(medians) or 1) for median in medians]
         word_shares = [round(share, 9) for share in (*own.values(), 1 - sum(own.values()))]
         references.append(Reference(lang, class_shares, list(own), word_shares))
@@ -245,12 +245,13 @@ def _n_chars() -> Column:
     return sum(F.col("class_counts")[kind] for kind in range(len(CHARACTER_CLASSES) + 1))
 
 
-def _distances(steps: _Steps, references: Sequence[Reference]) -> Column:
+def _distances(steps: _Steps, references: Sequence[Reference]) -> tuple[Column, Column]:
     """The distances in words and in characters to the own language, or else to the nearest."""
     spelled = json.dumps(list(map(asdict, references)))
     known = F.from_json(F.lit(spelled), f"array<{REFERENCE_TYPE}>")
     lang, space = F.col("lang").cast("string"), F.lit(" ")
     is_known = F.coalesce(lang.isin([one.lang for one in references]), F.lit(False))
+    by_words = steps.once(is_known | lang.isNull())
     n_words, n_chars = F.greatest("n_words", F.lit(1)), F.greatest(_n_chars(), F.lit(1))
     # With spaces of its own on both sides, a word is counted by how much its removal takes away.
     padded = steps.once(F.concat(space, F.replace("short_words", space, F.lit("  ")), space))
@@ -260,7 +261,8 @@ def _distances(steps: _Steps, references: Sequence[Reference]) -> Column:
         return (F.octet_length(padded) - F.octet_length(without)) / (F.octet_length(word) + 2)
 
     def with_counts(reference: Column) -> Column:
-        return reference.withField("counts", F.transform(reference["words"], count))
+        counts = F.when(by_words, F.transform(reference["words"], count))
+        return reference.withField("counts", counts)
 
     def distances(reference: Column) -> Column:
         others = F.aggregate(reference["counts"], n_words.cast("double"), lambda left, n: left - n)
@@ -271,7 +273,8 @@ def _distances(steps: _Steps, references: Sequence[Reference]) -> Column:
         )
 
     candidates = F.filter(known, lambda reference: ~is_known | (reference["lang"] == lang))
-    return steps.once(F.array_min(F.transform(F.transform(candidates, with_counts), distances)))
+    nearest = steps.once(F.array_min(F.transform(F.transform(candidates, with_counts), distances)))
+    return F.when(by_words, nearest[0]), nearest[1]
 
 
 def judge_quality(
@@ -284,13 +287,14 @@ def judge_quality(
 
     A text is kept if it passes the base rules, and the shares that it uses of the two limits add up
     to no more than one. A distance is null, and rejects nothing, for a text below the limit's
-    minimum or without any reference. A null or unknown ``lang`` is judged by the reference that is
-    nearest in words, a tie going to the one nearer in characters.
+    minimum or without any reference. A null ``lang`` without a reference of its own is judged by
+    the one that is nearest in words, a tie going to the one nearer in characters. A named language
+    without one has no word distance, and is judged by the reference that is nearest in characters.
     """
     steps, n_words, n_chars = _Steps(measured), F.col("n_words"), _n_chars()
-    distances = _distances(steps, references)
-    word_distance = F.when(n_words >= word_limit.min_count, distances[0])
-    char_distance = F.when(n_chars >= char_limit.min_count, distances[1])
+    in_words, in_chars = _distances(steps, references)
+    word_distance = F.when(n_words >= word_limit.min_count, in_words)
+    char_distance = F.when(n_chars >= char_limit.min_count, in_chars)
     word_bins = max((len(one.words) for one in references), default=0)
     by_chars = char_limit.share_used(char_distance, n_chars, len(CHARACTER_CLASSES))
     by_words = word_limit.share_used(word_distance, n_words, word_bins)

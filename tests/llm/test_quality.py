@@ -85,3 +85,18 @@ def test_short_texts_and_missing_references_give_no_distances(spark, references)
     expected = [(1, False, None, None), (2, True, None, None)]
     assert rows_of(judge(docs, []), *columns) == expected
     assert rows_of(judge(docs, references), *columns)[0] == expected[0]
+
+
+def test_the_rarest_of_many_languages_has_its_own_reference(spark):
+    rows = [(None, prose(k), f"lang{n}") for n in range(205) for k in range(4)]
+    rows += [(k, prose(k, 300, "cc"), "cc") for k in range(3)]
+    found = quality.judge_corpus(documents(spark, rows)).where("lang = 'cc'").collect()
+    assert [row.kept and row.word_distance < 0.2 for row in found] == [True] * 3
+
+
+def test_a_language_without_a_reference_is_judged_by_its_characters_only(spark, references):
+    text = prose(1, 300, "bb")
+    # The second text is junk made up for the test.
+    docs = documents(spark, [(1, text, "bb"), (2, "### ".join(text.split()), "bb")])
+    found = rows_of(judge(docs, references), "doc_id", "kept", "word_distance")
+    assert found == [(1, True, None), (2, False, None)]
