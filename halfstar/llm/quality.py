@@ -42,8 +42,9 @@ MIN_WORDS = 50
 MAX_REPEAT_SHARE = 0.5
 WINDOW_WORDS = 3
 COMMON_WORDS = 24
-# Common words stand for grammar rather than topic, and such words are short.
-COMMON_WORD_CHARS = 5
+# Longer words are many and seldom common, so they are first counted in pools. This only saves time.
+SHORT_WORD_CHARS = 5
+WORD_POOLS = 1024
 BANDS_PER_DOUBLING = 1.5
 MIN_REFERENCE_DOCUMENTS = 3
 
@@ -143,7 +144,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word
     that repeat an earlier one) and ``n_repeat_words`` (words in a three-word window that occurs
     twice). ``base_failed`` means under 50 words, or over half of them repeated. The histograms are
-    later taken from ``class_counts`` and ``short_words``.
+    later taken from ``class_counts`` and ``spaced_words``.
 
     A null text is empty, and fails. Rows are measured one by one, so repeated rows and null ids
     stay. Columns named like the results are replaced, and all others pass through.
@@ -158,8 +159,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     class_counts = steps.once(F.array(*counts))
     word_chars = steps.once(sum(counts) - (F.size(fields) - 1))
     words = steps.once(F.array_remove(fields, ""))
-    short = F.filter(words, lambda word: F.length(word) <= COMMON_WORD_CHARS)
-    short_words, n_words = steps.once(F.concat_ws(" ", short)), steps.once(F.size(words))
+    spaced_words, n_words = steps.once(F.concat_ws(" ", words)), steps.once(F.size(words))
     n_repeat_words = steps.once(_repeated_words(steps, words))
     sizes = {
         "n_words": n_words,
@@ -171,7 +171,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     measures = {name: size.cast("bigint") for name, size in sizes.items()} | {
         "base_failed": (n_words < MIN_WORDS) | (n_repeat_words > MAX_REPEAT_SHARE * n_words),
         "class_counts": class_counts,
-        "short_words": short_words,
+        "spaced_words": spaced_words,
     }
     return steps.rows.withColumns(measures).drop("text", *steps.names)
 
@@ -191,6 +191,36 @@ def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
 
 
+def _leaders(words: DataFrame, bands: Lookup, count: int) -> DataFrame:
+    """Each language's ``count`` plain words of the highest share, and the pools that rival them."""
+    is_plain = F.isnull("word") | F.col("word").rlike(PLAIN_WORD)
+    share = F.when(is_plain, F.sum(1 / F.col("n_words"))).alias("share")
+    by_share = Window.partitionBy("lang").orderBy(F.round("share", 9).desc(), "word")
+    before = by_share.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        attach(words.groupBy("band", "pool", "word").agg(share).dropna(subset="share"), bands)
+        .groupBy("lang", "pool", "word")
+        .agg(F.sum(F.col("share") * F.col("weight")).alias("share"))
+        .withColumn("ahead", F.count("word").over(before))
+        .where(F.col("ahead") < count)
+    )
+
+
+def _common_words(texts: DataFrame, bands: Lookup, count: int) -> DataFrame:
+    """``lang, word, share`` of each language's ``count`` most common plain words, of any length.
+
+    No word has a higher share than its pool, so only pools among the leaders need a closer count.
+    """
+    pool = F.when(F.length("word") > SHORT_WORD_CHARS, F.pmod(F.hash("word"), F.lit(WORD_POOLS)))
+    words = texts.select("band", "n_words", F.explode(F.split("spaced_words", " ")).alias("word"))
+    words = words.withColumn("pool", pool)
+    pooled = words.withColumn("word", F.when(F.isnull("pool"), F.col("word")))
+    leaders = materialize(_leaders(pooled, bands, count))
+    if rivals := leaders.agg(F.collect_set("pool")).first()[0]:
+        leaders = _leaders(words.where(F.isnull("pool") | F.col("pool").isin(rivals)), bands, count)
+    return leaders.select("lang", "word", "share")
+
+
 def fit_references(measured: DataFrame, common_words: int = COMMON_WORDS) -> list[Reference]:
     """The references of all values of ``lang`` that have three texts or more, null included.
 
@@ -217,21 +247,8 @@ def fit_references(measured: DataFrame, common_words: int = COMMON_WORDS) -> lis
         .orderBy(F.desc("n"), "lang")
         .collect()
     )
-    words = texts.select("band", "n_words", F.explode(F.split("short_words", " ")).alias("word"))
-    by_share = Window.partitionBy("lang").orderBy(F.round("share", 9).desc(), "word")
-    is_wanted = F.isnull("lang") | F.col("lang").isin([one.lang for one in languages])
-    share = F.when(F.col("word").rlike(PLAIN_WORD), F.sum(1 / F.col("n_words"))).alias("share")
-    common = (
-        attach(words.groupBy("band", "word").agg(share).dropna(), bands)
-        .where(is_wanted)
-        .groupBy("lang", "word")
-        .agg(F.sum(F.col("share") * F.col("weight")).alias("share"))
-        .withColumn("rank", F.row_number().over(by_share))
-        .where(F.col("rank") <= common_words)
-        .collect()
-    )
     references, by_language = [], defaultdict(list)
-    for row in common:
+    for row in _common_words(texts, bands, common_words).collect():
         by_language[row.lang].append(row)
     for lang, _, total, medians in languages:
         own = dict(sorted((row.word, row.share / total) for row in by_language[lang]))
@@ -254,7 +271,7 @@ def _distances(steps: _Steps, references: Sequence[Reference]) -> tuple[Column,
     by_words = steps.once(is_known | lang.isNull())
     n_words, n_chars = F.greatest("n_words", F.lit(1)), F.greatest(_n_chars(), F.lit(1))
     # With spaces of its own on both sides, a word is counted by how much its removal takes away.
-    padded = steps.once(F.concat(space, F.replace("short_words", space, F.lit("  ")), space))
+    padded = steps.once(F.concat(space, F.replace("spaced_words", space, F.lit("  ")), space))
 
     def count(word: Column) -> Column:
         without = F.replace(padded, F.concat(space, word, space))
@@ -300,7 +317,7 @@ def judge_quality(
     by_words = word_limit.share_used(word_distance, n_words, word_bins)
     kept = ~F.col("base_failed") & (by_chars + by_words <= 1)
     verdict = {"kept": kept, "char_distance": char_distance, "word_distance": word_distance}
-    return steps.rows.withColumns(verdict).drop("class_counts", "short_words", *steps.names)
+    return steps.rows.withColumns(verdict).drop("class_counts", "spaced_words", *steps.names)
 
 
 def judge_corpus(docs: DataFrame) -> DataFrame:

@@ -100,3 +100,13 @@ def test_a_language_without_a_reference_is_judged_by_its_characters_only(spark,
     docs = documents(spark, [(1, text, "bb"), (2, "### ".join(text.split()), "bb")])
     found = rows_of(judge(docs, references), "doc_id", "kept", "word_distance")
     assert found == [(1, True, None), (2, False, None)]
+
+
+def test_common_words_may_have_any_length(spark):
+    words = [word * 20 if word.startswith(("k", "l")) else word for word in prose(1, 600).split()]
+    docs = documents(spark, [(k, " ".join(words), "aa") for k in range(3)])
+    (reference,) = quality.fit_references(materialize(quality.measure_texts(docs)))
+    plain = {word for word in words if word.isalpha() and word.islower()}
+    expected = sorted(plain, key=lambda word: (-words.count(word), word))[: quality.COMMON_WORDS]
+    assert reference.words == sorted(expected) and "ka" * 20 in expected
+    assert judge(docs, [reference]).first().word_distance == pytest.approx(0, abs=1e-3)
