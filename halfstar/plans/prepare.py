@@ -9,7 +9,6 @@ from halfstar.operators.split import HOLDOUT_SHARE, SEED, holdout_split
 from halfstar.session import concurrently
 from halfstar.sources import archives as zips
 from halfstar.sources import lines as text
-from halfstar.storage.scratch import materialize
 from halfstar.storage.versions import Version
 
 LINE_ORDER = ("archive_id", "member", "line_no")
@@ -24,7 +23,7 @@ def prepare(
     Every holdout user and movie occurs in train. Bad input doesn't stop the stage: it goes to
     ``rejected_lines`` and ``unreadable_archives``.
     """
-    blocks = materialize(zips.text_blocks(archives))
+    blocks = zips.text_blocks(archives)
     rating_lines = zips.member_lines(blocks.where(zips.is_member(zips.RATINGS_MEMBER)))
     movie_lines = zips.member_lines(blocks.where(zips.is_member(zips.MOVIES_MEMBER)))
     movies = parse_release_year(text.parse_movie_lines(movie_lines, LINE_ORDER))

@@ -1,17 +1,21 @@
 """Zip volumes of the text export, given as ``archive_id``, ``file_name`` and ``zip_bytes``.
 
-A zip file can only be inflated from front to back, so that step is one task's work. It is kept to
+A member can only be inflated from front to back, so that step is one task's work. It is kept to
 the bare minimum: Python cuts the text into blocks of whole lines, and the blocks are spread over
 the cluster before they are split and parsed. One huge volume thus doesn't hold up the job.
+
+No task holds a large zip file. Spark reads it in ranges; its directory tells which of them the
+wanted members need, and those stream through the same decoder as a small file's bytes.
 """
 
 import io
 import lzma
+import math
 import struct
 import zipfile
 import zlib
-from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -21,21 +25,35 @@ from pyspark.sql import functions as F
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ranking import number_rows
 from halfstar.sources.lines import is_rating_line
+from halfstar.sources.ranges import (
+    Batches,
+    FileWindow,
+    OutsideWindow,
+    byte_ranges,
+    listed_uris,
+    map_windows,
+)
 from halfstar.sources.tables import SCHEMAS
-from halfstar.sources.uris import listed_files, open_uri
+from halfstar.storage.scratch import materialize_with_totals
 
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
-# A task holds an archive, or the text in it, in memory only up to this size.
+# A task holds a zip file in memory only up to this size.
 MAX_HELD_BYTES = 1 << 26
+# A large file's directory is first sought in so many of its last bytes, and a task inflates the
+# members that start within one part of it.
+TAIL_BYTES = 1 << 20
+PART_BYTES = 1 << 25
 BLOCK_CHARACTERS = 1 << 18
 BATCH_CHARACTERS = 1 << 22
+BLOCK_FIELDS = "archive_id bigint, member string, first_line bigint, text string"
 BLOCK_SCHEMA = pa.schema(
     {"archive_id": pa.int64(), "member": pa.string(), "first_line": pa.int64(), "text": pa.string()}
 )
 
-# What the standard library raises for cut, damaged, encrypted or foreign files.
+# What the standard library raises for cut, damaged, encrypted or foreign files. It never touches a
+# store: one that fails to answer fails Spark's own read, which is then tried again.
 DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -51,13 +69,14 @@ DAMAGE = (
 
 def _zip_files(spark: SparkSession, path: str) -> DataFrame:
     found = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip")
-    listed = listed_files(found)
-    if listed.isEmpty():
+    uris = listed_uris(found)
+    if not uris:
         raise FileNotFoundError(f"no .zip file at {path}")
+    listed = spark.createDataFrame(pa.table({"file_name": uris}))
     name, is_small = F.col("_metadata.file_path"), F.col("length") <= MAX_HELD_BYTES
     origin = name.alias("file_name"), F.col("modificationTime").alias("written")
     small = found.where(is_small).select(*origin, F.col("content").alias("zip_bytes"))
-    large = found.where(~is_small).select(*origin, name.alias("uri"))
+    large = found.where(~is_small).select(*origin, name.alias("uri"), "length")
     files = small.unionByName(large, allowMissingColumns=True)
     # The reader gives no row for an empty file, but that is a failed download and must show.
     return files.unionByName(listed.join(files, "file_name", "left_anti"), allowMissingColumns=True)
@@ -66,68 +85,120 @@ def _zip_files(spark: SparkSession, path: str) -> DataFrame:
 def read_archives(spark: SparkSession, path: str, archive_format: str = "zip") -> DataFrame:
     """The zip files under a path, or with format ``parquet`` a table that holds such files.
 
-    Files are numbered in the order in which they were written. A large one has a ``uri`` in place
-    of its ``zip_bytes`` and is streamed from there, so there is no limit to its size.
+    Files are numbered in the order in which they were written. A large one has a ``uri`` and a
+    ``length`` in place of its ``zip_bytes`` and is read in ranges, so its size has no limit.
     """
     if archive_format == "parquet":
         return spark.read.schema(SCHEMAS["rating_archives"]).parquet(path)
     files, order = _zip_files(spark, path), ["written", "file_name"]
     ids = number_rows(files.select(*order), order, "archive_id").drop("written")
     numbered = attach(files, Lookup.measure(ids, "file_name"))
-    return numbered.select("archive_id", "file_name", "zip_bytes", "uri")
+    return numbered.select("archive_id", "file_name", "zip_bytes", "uri", "length")
 
 
 def _export_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    """The rating and catalog members, in the order in which they lie in the file."""
     wanted = (RATINGS_MEMBER, MOVIES_MEMBER)
-    return [info for info in archive.infolist() if info.filename.rpartition("/")[2] in wanted]
+    members = [info for info in archive.infolist() if info.filename.rpartition("/")[2] in wanted]
+    places = {info.header_offset for info in members if 0 <= info.header_offset < archive.start_dir}
+    if len(places) < len(members):
+        raise zipfile.BadZipFile("members lie on top of each other or outside the file")
+    return sorted(members, key=lambda info: info.header_offset)
+
+
+def _member_blocks(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[dict]:
+    first_line = 1
+    with io.TextIOWrapper(archive.open(info), "utf-8", errors="replace") as member:
+        while text := member.read(BLOCK_CHARACTERS) + member.readline():
+            text = text.removesuffix("\n")
+            yield {"member": info.filename, "first_line": first_line, "text": text}
+            first_line += text.count("\n") + 1
+    if first_line == 1:
+        yield {"member": info.filename}
+
+
+def _blocks(
+    archive_id: int, source: BinaryIO, first: int = 0, last: float = math.inf
+) -> Iterator[dict]:
+    """The blocks of the members that start in a span of bytes; at any damage, one last bare row."""
+    try:
+        archive = zipfile.ZipFile(source)
+        for info in _export_members(archive):
+            if first <= info.header_offset <= last:
+                for block in _member_blocks(archive, info):
+                    yield {"archive_id": archive_id, **block}
+    except DAMAGE:
+        yield {"archive_id": archive_id}
+
+
+def _in_batches(blocks: Iterable[dict]) -> Batches:
+    rows, size = [], 0
+    for block in blocks:
+        rows.append(block)
+        size += len(block.get("text", ""))
+        if size >= BATCH_CHARACTERS:
+            yield pa.RecordBatch.from_pylist(rows, BLOCK_SCHEMA)
+            rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, BLOCK_SCHEMA)
+
+
+def _inflate_held(batches: Batches) -> Batches:
+    return _in_batches(
+        block
+        for batch in batches
+        for archive_id, content in zip(*batch.columns)
+        for block in _blocks(archive_id.as_py(), io.BytesIO(content.as_py() or b""))
+    )
 
 
-def _member_blocks(archive: zipfile.ZipFile) -> Iterator[dict]:
-    for info in _export_members(archive):
-        first_line = 1
-        with io.TextIOWrapper(archive.open(info), "utf-8", errors="replace") as member:
-            while text := member.read(BLOCK_CHARACTERS) + member.readline():
-                text = text.removesuffix("\n")
-                yield {"member": info.filename, "first_line": first_line, "text": text}
-                first_line += text.count("\n") + 1
-        if first_line == 1:
-            yield {"member": info.filename}
+def _inflate_part(part: dict, source: FileWindow) -> Batches:
+    return _in_batches(_blocks(part["archive_id"], source, part["start"], part["last"]))
 
 
-def _blocks_if_intact(source: BinaryIO) -> Iterable[dict]:
-    """Damage only shows at a member's end, so no block is given out before all have been read.
+def _parts(window: dict, source: FileWindow) -> Batches:
+    """A window per part of a zip file, or one with a longer ``tail`` if the directory needs that.
 
-    They are held meanwhile, unless they are too many; then the archive is inflated a second time.
+    A part's stretch reaches from its first member's ``start`` past its ``last`` one. A file whose
+    directory is damaged gets an empty part, in which that shows again.
     """
     try:
         archive = zipfile.ZipFile(source)
-        if sum(info.file_size for info in _export_members(archive)) <= MAX_HELD_BYTES:
-            return list(_member_blocks(archive))
-        deque(_member_blocks(archive), maxlen=0)
-    except DAMAGE as error:
-        # A store that fails to answer is no damage: the task must fail, and be tried again.
-        if isinstance(error, OSError) and not isinstance(source, io.BytesIO):
-            raise
-        return [{}]
-    return _member_blocks(archive)
-
-
-def _blocks(content: bytes | None, uri: str | None = None) -> Iterator[dict]:
-    with open_uri(uri) if uri else io.BytesIO(content or b"") as source:
-        yield from _blocks_if_intact(source)
-
-
-def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, size = [], 0
-        for archive_id, *source in zip(*batch.columns):
-            for block in _blocks(*(value.as_py() for value in source)):
-                rows.append({"archive_id": archive_id.as_py(), **block})
-                size += len(block.get("text", ""))
-                if size >= BATCH_CHARACTERS:
-                    yield pa.RecordBatch.from_pylist(rows, BLOCK_SCHEMA)
-                    rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, BLOCK_SCHEMA)
+        members, parts = _export_members(archive), []
+    except OutsideWindow as missing:
+        members, parts = [], [window | {"tail": missing.args[0]}]
+    except DAMAGE:
+        members, parts = [], [window | {"last": 0}]
+    for _, own in groupby(members, key=lambda info: info.header_offset // PART_BYTES):
+        own = list(own)
+        # A member's header is 30 bytes and two fields of up to 64 KB each.
+        end = max(info.header_offset + info.compress_size for info in own) + 30 + (1 << 17)
+        span = {"start": own[0].header_offset, "last": own[-1].header_offset}
+        parts.append(window | span | {"end": min(end, window["length"])})
+    if parts:
+        yield pa.RecordBatch.from_pylist(parts)
+
+
+def _inflate_large(files: pa.Table, spark: SparkSession) -> DataFrame:
+    """The blocks of the zip files that are given by ``archive_id``, ``uri`` and ``length``."""
+    ranges = byte_ranges(spark, dict(zip(files["uri"].to_pylist(), files["length"].to_pylist())))
+    windows = spark.createDataFrame(files).withColumn("tail", F.col("length") - TAIL_BYTES)
+    unplanned = [*windows.columns, "0L AS start", "-1L AS last", "0L AS end"]
+    while True:
+        windows = windows.selectExpr(unplanned).distinct()
+        windows, found = materialize_with_totals(
+            map_windows(ranges, windows, _parts, windows.schema.simpleString()),
+            cut_off=F.count_if(F.col("last") < 0),
+        )
+        if not found["cut_off"]:
+            return map_windows(ranges, windows, _inflate_part, BLOCK_FIELDS)
+
+
+def _inflate(archives: DataFrame) -> DataFrame:
+    if "uri" not in archives.columns:
+        return archives.select("archive_id", "zip_bytes").mapInArrow(_inflate_held, BLOCK_FIELDS)
+    held = _inflate(archives.where(F.isnull("uri")).drop("uri"))
+    large = archives.where(F.isnotnull("uri")).select("archive_id", "uri", "length").toArrow()
+    return held.union(_inflate_large(large, archives.sparkSession)) if len(large) else held
 
 
 def text_blocks(archives: DataFrame) -> DataFrame:
@@ -135,12 +206,18 @@ def text_blocks(archives: DataFrame) -> DataFrame:
 
     An empty member gives one row without ``text``. An archive that is null, cut short, no zip
     file or damaged in such a member is unreadable and gives only one row without ``member``.
+    Damage may only show at a member's end, so the blocks are stored, and withdrawn if it does.
     """
-    source = (name for name in ("zip_bytes", "uri") if name in archives.columns)
-    blocks = archives.select("archive_id", *source).mapInArrow(
-        _inflate, "archive_id bigint, member string, first_line bigint, text string"
+    blocks, found = materialize_with_totals(
+        _inflate(archives).repartition("archive_id", "member", "first_line"),
+        failures=F.count_if(F.isnull("member")),
     )
-    return blocks.repartition("archive_id", "member", "first_line")
+    if not found["failures"]:
+        return blocks
+    failed = blocks.where(F.isnull("member"))
+    ids = Lookup(failed.select("archive_id"), "archive_id", found["failures"])
+    intact = attach(blocks.where(F.isnotnull("member")), ids, how="left_anti")
+    return intact.union(failed.distinct())
 
 
 def is_member(name: str) -> Column:

@@ -6,17 +6,15 @@ the other columns, which tell where the line came from.
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ranking import number_rows
-from halfstar.sources.uris import listed_files, starts_with
+from halfstar.sources.ranges import BYTE_ORDER_MARK, files_starting_with, listed_uris, literal_paths
 from halfstar.storage.scratch import materialize
 
 SEPARATOR = "::"
-BYTE_ORDER_MARK = "\ufeff"
 
 # What each field of a rating line may hold. The rating pattern spells out 0.5, 1, ..., 5, so that
 # a long decimal just off the scale cannot be rounded onto it.
@@ -39,35 +37,39 @@ def is_rating_line(line: Column) -> Column:
     return _consists_of(line, *RATING_FIELD_PATTERNS.values())
 
 
-def _marked_files(text: DataFrame) -> Lookup:
-    """The ``file_name`` of each of a table's files that starts with a byte-order mark."""
+def _placed(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("line"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+    )
 
-    @F.arrow_udf("boolean")
-    def is_marked(uris: pa.Array) -> pa.Array:
-        return pa.array([starts_with(uri, BYTE_ORDER_MARK.encode()) for uri in uris.to_pylist()])
 
-    return Lookup.build(listed_files(text).where(is_marked("file_name")), "file_name")
+def _with_leading_marks(lines: DataFrame) -> DataFrame:
+    """Put a byte-order mark before the first line of each file; storing them fixes their places."""
+    lines = materialize(lines)
+    firsts = lines.groupBy("file_name").agg(F.min("place").alias("first"))
+    mark = F.when(F.col("place") == F.col("first"), BYTE_ORDER_MARK).otherwise("")
+    marked = attach(lines, Lookup.build(firsts, "file_name"))
+    return marked.withColumn("line", F.concat(mark, "line")).drop("first")
 
 
 def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, line, place``, with the byte-order marks that Spark's reader drops put back.
 
-    So a line reads the same whether or not it is the first of its file.
+    So a line reads the same whether or not it is the first of its file, in any store. Only the
+    files that start with a mark are copied; all others are read in place.
     """
     text = spark.read.text(path, recursiveFileLookup=True)
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("line"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+    marked = files_starting_with(spark, path, BYTE_ORDER_MARK.encode())
+    if not marked:
+        return _placed(text)
+    listed = set(listed_uris(text))
+    plain, stripped = (
+        _placed(spark.read.text(literal_paths(uris), recursiveFileLookup=True))
+        for uris in (listed.difference(marked), listed.intersection(marked))
     )
-    marked = _marked_files(text)
-    if not marked.rows:
-        return lines
-    lines = materialize(lines)
-    firsts = lines.groupBy("file_name").agg(F.min("place").alias("first"))
-    firsts = Lookup.build(firsts.join(marked.table, "file_name"), "file_name")
-    mark = F.when(F.col("place") == F.col("first"), BYTE_ORDER_MARK).otherwise("")
-    return attach(lines, firsts).withColumn("line", F.concat(mark, "line")).drop("first")
+    return plain.union(_with_leading_marks(stripped))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,7 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
@@ -60,3 +62,12 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     with settings(spark, NO_BROADCAST):
         yield
+
+
+@pytest.fixture
+def remote(spark: SparkSession, tmp_path: Path) -> str:
+    """An address of ``tmp_path`` in a store that only Spark's own file systems can open."""
+    store = f"store{uuid4().hex}"
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set(f"fs.viewfs.mounttable.{store}.link./data", tmp_path.as_uri())
+    return f"viewfs://{store}/data"

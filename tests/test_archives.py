@@ -1,16 +1,18 @@
 """All archives here, the damaged ones too, are made up for the tests."""
 
 import io
+import random
 import re
 import zipfile
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 
 from halfstar.queries import ingestion
-from halfstar.sources import archives
+from halfstar.sources import archives, ranges
 from halfstar.sources.tables import table_path
 from tests.datasets import zipped
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
 
 
 def downloads(spark, *contents):
@@ -89,3 +91,69 @@ def test_large_zip_files_are_streamed_by_path(spark, tmp_path, monkeypatch):
     assert table.where("zip_bytes IS NULL").count() == 2
     audit = rows_of(archives.audit_archives(table), "file_name", "status", "n_rating_lines")
     assert [row[1:] for row in audit] == [("incomplete", 301), ("unreadable", 0), ("incomplete", 0)]
+
+
+def flipped(content, place):
+    return content[:place] + bytes([content[place] ^ 0x55]) + content[place + 1 :]
+
+
+def test_held_and_ranged_files_give_the_same_lines_and_status(spark, tmp_path, remote, monkeypatch):
+    rng = random.Random(0)
+    text = "\r\n".join(f"{rng.getrandbits(40)}::2::3::{k}" for k in range(6000))
+    members = {"a/ratings.dat": text, "cover.jpg": rng.randbytes(400_000), "movies.dat": ""}
+    members |= {f"{k}/ratings.dat": text[k : 90 * k] for k in range(40)}
+    packed, squeezed = zipped(members), zipped(members, zipfile.ZIP_BZIP2)
+    crowded = zipped({f"folder {k}/notes.txt": "" for k in range(2500)} | {"movies.dat": "1"})
+    expected = {
+        "packed [1], {a}.zip": (packed, "ok"),
+        "stored 100%.zip": (zipped(members, zipfile.ZIP_STORED) + b"\n", "ok"),
+        "bzip2.zip": (squeezed, "ok"),
+        "prefixed.zip": ("\ufeff".encode() + packed, "ok"),
+        "long directory.zip": (crowded, "incomplete"),
+        "other members.zip": (zipped({"tags.dat": text}), "incomplete"),
+        "damaged elsewhere.zip": (flipped(packed, 300_000), "ok"),
+        "damaged bzip2.zip": (flipped(squeezed, 2000), "unreadable"),
+        "damaged late.zip": (flipped(packed, packed.index(b"39/ratings.dat") + 99), "unreadable"),
+        "cut short.zip": (packed[:-30], "unreadable"),
+        "half written.zip": (packed[:100_000] + bytes(200_000), "unreadable"),
+    }
+    for name, (content, _) in expected.items():
+        (tmp_path / name).write_bytes(content)
+
+    def findings():
+        table = archives.read_archives(spark, remote)
+        lines = archives.member_lines(archives.text_blocks(table))
+        return rows_of(archives.audit_archives(table)), rows_of(lines)
+
+    held = findings()
+    for name, size in {"MAX_HELD_BYTES": 100, "TAIL_BYTES": 70_000, "PART_BYTES": 8000}.items():
+        monkeypatch.setattr(archives, name, size)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200000"}):
+        assert findings() == held
+    assert {unquote(row[1]).rpartition("/")[2]: row[2] for row in held[0]} == {
+        name: status for name, (_, status) in expected.items()
+    }
+
+
+def test_a_zip_file_over_the_real_limit_is_read_from_any_store(spark, tmp_path, remote):
+    filler = random.Random(0).randbytes(archives.MAX_HELD_BYTES)
+    members = {"ratings.dat": "1::2::3::4\n" * 9999, "film.mp4": filler, "movies.dat": "2::Ferry"}
+    (tmp_path / "large.zip").write_bytes(zipped(members, zipfile.ZIP_STORED))
+    audit = archives.audit_archives(archives.read_archives(spark, remote))
+    assert [row[2:] for row in rows_of(audit)] == [("ok", 9999, 1, 9999)]
+
+
+def test_ranges_restore_files_in_which_separators_are_rare(spark, tmp_path, remote, monkeypatch):
+    monkeypatch.setattr(ranges, "MAX_RUN_BYTES", 20_000)
+    noise = random.Random(0).randbytes(100_000)
+    files = [noise, "\ufeff".encode() + noise + b"\n", b"line\r" * 9000, noise + bytes(70_000)]
+    files += [b"x" * 90_000, b"\n" * (ranges.RANGE_BYTES - 1) + b"x"]
+    for number, content in enumerate(files):
+        (tmp_path / str(number)).write_bytes(content)
+    lengths = {f"{remote}/{number}": len(content) for number, content in enumerate(files)}
+    restored = dict.fromkeys(lengths, b"")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "60000"}):
+        for uri, offset, content in rows_of(ranges.byte_ranges(spark, lengths)):
+            assert offset == len(restored[uri])
+            restored[uri] += content
+    assert list(restored.values()) == files

@@ -3,6 +3,8 @@
 import gzip
 from functools import partial
 
+import pytest
+
 from halfstar.plans import ingest
 from halfstar.plans.stages import publish
 from halfstar.sources import lines
@@ -59,12 +61,23 @@ def test_a_text_export_is_stored_by_year_and_a_rerun_doubles_nothing(spark, tmp_
     assert (file_name.endswith("a.dat"), line) == (True, "bad")
 
 
-def test_a_byte_order_mark_counts_the_same_on_any_line(spark, tmp_path):
+@pytest.mark.parametrize("is_remote", [False, True])
+def test_a_byte_order_mark_counts_the_same_on_any_line(spark, tmp_path, remote, is_remote):
     marked, plain = "\ufeff1::1::4::0", "2::1::3::0"
-    (tmp_path / "mark first.dat").write_text(f"{marked}\n{plain}\n{marked}", "utf-8")
+    (tmp_path / "mark first [a,b].dat").write_text(f"{marked}\n{plain}\n{marked}", "utf-8")
     (tmp_path / "second.dat").write_text(f"{plain}\n{marked}\n", "utf-8")
     (tmp_path / "third.dat.gz").write_bytes(gzip.compress(marked.encode()))
+    (tmp_path / "_ignored.dat").write_text(marked, "utf-8")
     (tmp_path / "empty.dat").touch()
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
-        found = rows_of(lines.read_lines(spark, str(tmp_path)), "line")
+        found = rows_of(lines.read_lines(spark, remote if is_remote else str(tmp_path)), "line")
     assert found == [(plain,)] * 2 + [(marked,)] * 4
+
+
+def test_only_the_files_with_a_mark_are_copied(spark, tmp_path, remote):
+    (tmp_path / "a.dat").write_text("\ufefffirst\n" + "more\n" * 300_000, "utf-8")
+    (tmp_path / "b.dat").write_text("plain\n" * 300_000, "utf-8")
+    in_place = [uri for uri in lines.read_lines(spark, remote).inputFiles() if uri.endswith(".dat")]
+    assert in_place == [f"{remote}/b.dat"]
+    numbered_lines = lines.read_numbered_lines(spark, f"{remote}/a.*").where("line != 'more'")
+    assert rows_of(numbered_lines, "line_id", "line") == [(1, "\ufefffirst")]
