@@ -12,6 +12,7 @@ Batches = Iterator[pa.RecordBatch]
 
 STEP_BYTES = 1 << 20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCHES = {BATCH_BYTES_SETTING: "8m"}
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -20,7 +21,7 @@ def use_small_batches(spark: SparkSession) -> None:
     A batch is held several times over outside the heap, and texts would fill Spark's own 64 MB.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, "8m")
+        spark.conf.set(BATCH_BYTES_SETTING, SMALL_BATCHES[BATCH_BYTES_SETTING])
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -41,6 +42,13 @@ def runs(values: np.ndarray) -> list[slice]:
     return list(map(slice, starts, [*starts[1:], len(values)]))
 
 
+def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and how often each occurs."""
+    keys = np.sort(keys)
+    starts = run_starts(keys)
+    return keys.take(starts), np.diff(starts, append=len(keys))
+
+
 def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The ranges of ``sizes`` numbers from ``starts`` on, end to end."""
     offsets = offsets_of(sizes)

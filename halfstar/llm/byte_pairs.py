@@ -18,6 +18,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How the byte-level pre-tokenizer cuts a text, and the bytes that it spells as themselves.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+UNSPELL = dict(enumerate((byte for byte in range(256) if byte not in VISIBLE_BYTES), start=256))
 # The bytes that start a white-space or control character in UTF-8.
 BLANK_BYTES = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -38,13 +39,16 @@ def _is_plain_byte_bpe(spec: dict) -> bool:
     return not any(options) and merged == sorted(merged)
 
 
+def entry_bytes(entry: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return entry.translate(UNSPELL).encode("latin-1")
+
+
 def _as_ranks(spec: dict) -> tuple[tiktoken.Encoding, np.ndarray, np.ndarray]:
     """The encoding, each id's length in bytes, and the bytes that make a space start a word."""
-    hidden = [byte for byte in range(256) if byte not in VISIBLE_BYTES]
-    unspell = {256 + index: byte for index, byte in enumerate(hidden)}
     added = {token["content"]: token["id"] for token in spec["added_tokens"]}
     ranks = {
-        token.translate(unspell).encode("latin-1"): token_id
+        entry_bytes(token): token_id
         for token, token_id in spec["model"]["vocab"].items()
         if token not in added
     }
@@ -89,7 +93,11 @@ def load_tokenizer(spark: SparkSession, path: str | None = None) -> Tokenize:
     this process needs the file, and a worker sets it up once.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    tokenizer = Tokenizer.from_file(path)
+    return share_tokenizer(spark, Tokenizer.from_file(path))
+
+
+def share_tokenizer(spark: SparkSession, tokenizer: Tokenizer) -> Tokenize:
+    """Like ``load_tokenizer``, for one that this process has loaded."""
     general, spec = spark.sparkContext.broadcast(tokenizer), json.loads(tokenizer.to_str())
 
     def by_tokenizers(texts: pa.Array) -> pa.ListArray:

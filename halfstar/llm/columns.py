@@ -1,5 +1,8 @@
 """Column expressions that several corpus operators share."""
 
+from collections.abc import Callable
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +29,14 @@ def with_fields(rows: DataFrame, values: Column) -> DataFrame:
     """Add a struct's fields as columns, in place of any columns of the same names."""
     names = rows.select(values).schema[0].dataType.names
     return rows.withColumns({name: values[name] for name in names})
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used, in loops too."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def with_fields_once(rows: DataFrame, values: Column) -> DataFrame:
+    """Like ``with_fields`` for a costly struct: a generator's output is never computed twice."""
+    name = f"_{uuid4().hex}"
+    return with_fields(rows.withColumn(name, F.explode(F.array(values))), F.col(name)).drop(name)

@@ -2,13 +2,16 @@
 
 Each takes ``(spark, data_dir)`` and reads whole tables: ``documents`` (``doc_id, text, lang``),
 ``labels`` (``doc_id, toxic``), ``pages`` (``page_id, url, html``) or ``embeddings`` (``vec_id,
-embedding``). Only ``balanced_shards`` starts from stored shards instead.
+embedding``). Only ``balanced_shards`` starts from stored shards instead, and ``chat_digests`` from
+JSON records.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm import (
+    alignment,
+    chat_template,
     language,
     neighbours,
     packing,
@@ -18,6 +21,8 @@ from halfstar.llm import (
     simhash,
     toxicity,
     urls,
+    vocabularies,
+    whitening,
 )
 from halfstar.llm.byte_pairs import load_tokenizer
 from halfstar.llm.line_dedup import drop_repeated_lines
@@ -35,6 +40,10 @@ URL_RULES = (
 QUERY_SPACING = 20
 NEIGHBOURS = 20
 FOLDS = 5
+WHITENED_COMPONENTS = 16
+# Embeddings are whitened on a grid of whole numbers, on which sums over any corpus are exact.
+GRID_STEPS = 64
+GRID_ORIGIN = 1_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -115,3 +124,80 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Format ``conv_id, record`` rows, and digest the turns and the loss read back from the result.
+
+    A record that is malformed or fits no layout gives nulls.
+    """
+    template, formatted = chat_template.Template(), F.col("formatted")
+    learned = F.array_join(template.texts_under(F.col("loss_spans"), formatted), "")
+    read_back = F.struct(template.parse(formatted).alias("turns"), learned.alias("learned"))
+    lines = F.transform("turns", lambda one: F.concat_ws("\n", one["role"], one["text"], F.lit("")))
+    return (
+        chat_template.format_records(records.select("conv_id", "record"), template=template)
+        .select("conv_id", formatted, F.inline(F.array(read_back)))
+        .select(
+            "conv_id",
+            F.array_size("turns").cast("bigint").alias("n_turns"),
+            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+            F.length("learned").cast("bigint").alias("loss_chars"),
+            F.sha2("learned", 256).alias("loss_sha256"),
+            F.length(formatted).cast("bigint").alias("formatted_chars"),
+        )
+    )
+
+
+def _deviation(fit_list: whitening.FitList) -> Column:
+    """The squared length of ``n * x - S``, where ``S`` sums the fit list; null past 64 bits."""
+    entries = fit_list.table.select(F.posexplode("vector"))
+    sums = sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())
+    totals = F.lit([total for _, total in sums]).cast("array<bigint>")
+    scaled = F.transform("x", lambda entry: F.try_multiply(entry, F.lit(fit_list.n)))
+    gaps = F.zip_with(scaled, totals, lambda own, total: F.try_subtract(own, total))
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(gaps, zero, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's coordinate on the 16 leading components of the distinct grid points.
+
+    Rows take no part if their vector is unusable, has another length than most, or lies so far out
+    that a double cannot hold its grid point. Components without variance give no rows.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        scaled = GRID_STEPS * entry.cast("double")
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled) + GRID_ORIGIN)
+
+    rows = read_corpus_table(spark, data_dir, "embeddings")
+    points = rows.select("vec_id", F.explode(F.array(F.transform("embedding", on_grid))).alias("x"))
+    fit_list = whitening.FitList.of(points, "x")
+    model = whitening.fit_whitening(fit_list, WHITENED_COMPONENTS)
+    return (
+        whitening.whiten(points.withColumn("deviation", _deviation(fit_list)), model, "x")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("index") + 1).alias("component"),
+            F.lit(fit_list.n).cast("bigint").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(F.lit(model.explained).cast("array<double>"), "index").alias("explained"),
+            F.lit(whitening.identity_error(model, fit_list)).alias("identity_error"),
+        )
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align every document's byte-level tokens with its SentencePiece ones, and score the links."""
+    a, b = vocabularies.byte_level_vocabulary(spark), vocabularies.sentence_piece_vocabulary(spark)
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    counts = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
+    return alignment.score_links(alignment.align_texts(docs, a, b).drop("text")).select(
+        "doc_id",
+        *(F.array_size(column).cast("bigint").alias(name) for name, column in counts.items()),
+        *alignment.LINK_TOTALS,
+        alignment.groups_digest(spark, max(len(side.surfaces.value) for side in (a, b))),
+    )
