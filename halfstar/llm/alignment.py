@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.batches import (
     SMALL_BATCHES,
     Batches,
+    binary_array,
     map_texts,
     offsets_of,
     run_starts,
@@ -39,10 +40,11 @@ from halfstar.operators.lookup import Lookup, attach
 from halfstar.session import defaults
 from halfstar.storage.scratch import materialize
 
-ALIGNMENT_COLUMNS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
+TOKEN_COLUMNS = ("a_tokens", "b_tokens")
 LINK_TOTALS = ("n_links", "n_best", "count_sum")
 ID_BITS = 20
 ID_MASK = (1 << ID_BITS) - 1
+ENDS_GROUP = np.int32(-(1 << 31))
 
 WORD_STEP_BYTES = 1 << 23
 ALIGN_STEP_BYTES = 1 << 17
@@ -53,40 +55,47 @@ PAIRS_PER_MERGE = 1 << 21
 BROADCAST_PAIRS = 1 << 21
 
 
-def _lengths(lists: pa.Array) -> np.ndarray:
-    return lists.value_lengths().to_numpy()
+def _lengths(packed: pa.Array) -> np.ndarray:
+    return pc.binary_length(packed).to_numpy() // 4
 
 
-def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), values.astype(np.int32, copy=False))
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all rows end to end, and how many of them each group has."""
+    tokens = text_bytes(packed)[0].view("<i4")
+    return tokens & ID_MASK, np.diff(np.flatnonzero(tokens < 0), prepend=-1)
 
 
 def _spelled(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.ListArray:
+    offsets = ids.offsets.to_numpy()
     tokens = vocabulary.surfaces.value.take(ids.flatten())
-    return pa.ListArray.from_arrays(offsets_of(_lengths(ids)).astype(np.int32), tokens)
+    return pa.ListArray.from_arrays(offsets - offsets[0], tokens)
 
 
 def _grouped(texts: pa.Array, ids: list[pa.ListArray], sides: list[Vocabulary]) -> pa.StructArray:
-    """The ``ALIGNMENT_COLUMNS``. The texts lie end to end, so one table serves all of them."""
+    """The results of ``align_texts``. The texts lie end to end, so one table serves all of them."""
     tokens = list(map(_spelled, ids, sides))
     is_exact = pc.and_(*(pc.equal(pc.binary_join(own, b""), texts) for own in tokens))
     if is_exact.false_count:
         ids = [pc.if_else(is_exact, own, pa.scalar([], own.type)) for own in ids]
         tokens = list(map(_spelled, ids, sides))
     a_ends, b_ends = (pc.binary_length(own.values).to_numpy().cumsum() for own in tokens)
-    in_b = pc.index_in(a_ends, value_set=pa.array(b_ends)).fill_null(-1).to_numpy()
-    a_lasts = np.flatnonzero(in_b >= 0)
-    groups = a_lasts.searchsorted(tokens[0].offsets)
-    sizes = (_lists(np.diff(lasts, prepend=-1), groups) for lasts in (a_lasts, in_b.take(a_lasts)))
-    return pa.StructArray.from_arrays([*ids, *sizes], ALIGNMENT_COLUMNS)
+    in_b = pd.Index(b_ends).get_indexer(a_ends)
+    a_lasts, packed = np.flatnonzero(in_b >= 0), []
+    for own, spelled, lasts in zip(ids, tokens, (a_lasts, in_b.take(a_lasts))):
+        marked = own.flatten().to_numpy().astype("<i4")
+        marked[lasts] |= ENDS_GROUP
+        packed.append(binary_array(marked, 4 * spelled.offsets.to_numpy()))
+    n_groups = np.diff(a_lasts.searchsorted(tokens[0].offsets))
+    return pa.StructArray.from_arrays([*packed, n_groups], [*TOKEN_COLUMNS, "n_groups"])
 
 
 def align_texts(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
-    """Add the ``a_ids`` and ``b_ids`` of a space plus each text, and each group's number of both.
+    """Add the ``a_tokens`` and ``b_tokens`` of a space plus each text, and their ``n_groups``.
 
-    Those numbers are ``a_sizes`` and ``b_sizes``. All four lists are empty for a text that is null
-    or empty, or that one side's tokens do not spell exactly. Texts are aligned whole and one by
-    one, so repeated rows and null ids stay. Columns named like the results are replaced.
+    A token is four little-endian bytes: its id, with the top bit set if it ends a group. There are
+    none for a text that is null or empty, or that one side's tokens do not spell exactly. Texts are
+    aligned whole and one by one, so repeated rows and null ids stay. Columns named like the results
+    are replaced.
     """
     if max(len(side.surfaces.value) for side in (a, b)) > ID_MASK:
         raise ValueError(f"a vocabulary has over {ID_MASK} ids")
@@ -98,17 +107,31 @@ def align_texts(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
         return pa.concat_arrays(list(grouped))
 
     text = F.when(F.col("text") != "", F.concat(F.lit(" "), text_or_empty())).otherwise("")
-    fields = ", ".join(f"{name} array<int>" for name in ALIGNMENT_COLUMNS)
+    fields = "a_tokens binary, b_tokens binary, n_groups bigint"
     return with_fields(docs, map_texts(text, fields, aligned, WORD_STEP_BYTES))
 
 
+def with_groups(aligned: DataFrame) -> DataFrame:
+    """Add ``groups`` to rows from ``align_texts``: in order, each one's ``a_ids`` and ``b_ids``."""
+
+    @F.arrow_udf("array<array<int>>")
+    def sliced(packed: pa.Array) -> pa.Array:
+        ids, sizes = _unpacked(packed)
+        cuts = np.int32(offsets_of(sizes))
+        firsts = np.int32(cuts.searchsorted(offsets_of(_lengths(packed))))
+        return pa.ListArray.from_arrays(firsts, pa.ListArray.from_arrays(cuts, ids))
+
+    sides = (sliced(f"{side}_tokens").alias(f"{side}_ids") for side in "ab")
+    return aligned.withColumn("groups", F.arrays_zip(*sides))
+
+
 def _expand(columns: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The links of some rows as ``row, a_id, b_id`` packed in a number, and how many each is.
 
     A group's equal ids are merged first, so a long run on which the tokenizers never agree stays
     cheap. All links of one row's A id come in the same part.
     """
-    a_ids, b_ids, a_sizes, b_sizes = (column.flatten().to_numpy() for column in columns)
+    (a_ids, a_sizes), (b_ids, b_sizes) = map(_unpacked, columns)
     groups, bits = np.arange(len(a_sizes)), len(a_sizes).bit_length()
     rows = np.arange(len(columns[0])).repeat(_lengths(columns[0]))
     left, left_times = tally((rows << ID_BITS | a_ids) << bits | groups.repeat(a_sizes))
@@ -157,7 +180,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
 
     The best pairs of an A id are all those with its highest count. The table is stored.
     """
-    counted = aligned.select(*ALIGNMENT_COLUMNS).mapInArrow(_count_pairs, "pair long, count long")
+    counted = aligned.select(*TOKEN_COLUMNS).mapInArrow(_count_pairs, "pair long, count long")
     pairs = counted.groupBy("pair").agg(F.sum("count").alias("count"))
     ids = f"int(pair >> {ID_BITS}) AS a_id", f"int(pair & {ID_MASK}) AS b_id"
     with defaults(aligned.sparkSession, SMALL_BATCHES):
@@ -201,7 +224,7 @@ def score_links(aligned: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS) -> D
     spark, row_id = aligned.sparkSession, F.monotonically_increasing_id().alias("row_id")
     with defaults(spark, SMALL_BATCHES):
         rows = materialize(aligned.select(F.struct("*").alias("row"), row_id))
-    columns = [F.col("row")[name].alias(name) for name in ALIGNMENT_COLUMNS]
+    columns = [F.col("row")[name].alias(name) for name in TOKEN_COLUMNS]
     pair = f"bigint(a_id) << {ID_BITS} | b_id AS pair"
     pairs = pair_counts(rows.select(columns)).selectExpr(pair, "count", "is_best")
     n_pairs, limit = pairs.count(), max(broadcast_pairs, 1)
@@ -229,7 +252,7 @@ def score_links(aligned: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS) -> D
 
 
 def _listing_digests(columns: list[pa.Array], numerals: pa.Array) -> list[str]:
-    a_ids, b_ids, a_sizes, b_sizes = (column.flatten().to_numpy() for column in columns)
+    (a_ids, a_sizes), (b_ids, b_sizes) = map(_unpacked, columns)
     a_before, b_before = offsets_of(a_sizes), offsets_of(b_sizes)
     codes = np.empty(len(a_ids) + len(b_ids), dtype=np.int32)
     codes[np.arange(len(a_ids)) + b_before[:-1].repeat(a_sizes)] = 3 * a_ids
@@ -237,8 +260,7 @@ def _listing_digests(columns: list[pa.Array], numerals: pa.Array) -> list[str]:
     codes[a_before[1:] + b_before[:-1] - 1] += 1
     codes[a_before[1:] + b_before[1:] - 1] += 2
     data, offsets = text_bytes(numerals.take(codes))
-    groups = offsets_of(columns[2].value_lengths().to_numpy())
-    listings = np.split(data, offsets[a_before[groups] + b_before[groups]])[1:-1]
+    listings = np.split(data, offsets[offsets_of(sum(map(_lengths, columns)))])[1:-1]
     return [hashlib.sha256(one[:-1]).hexdigest() if len(one) else "" for one in listings]
 
 
@@ -249,8 +271,8 @@ def groups_digest(spark: SparkSession, n_ids: int) -> Column:
 
     @F.arrow_udf("string")
     def digests(*columns: pa.Array) -> pa.Array:
-        parts = steps(columns[0].value_lengths().to_numpy() + 1, TOKENS_PER_STEP)
+        parts = steps(_lengths(columns[0]) + 1, TOKENS_PER_STEP)
         found = (_listing_digests([one[part] for one in columns], numerals.value) for part in parts)
         return pa.array([digest for some in found for digest in some], pa.string())
 
-    return digests(*ALIGNMENT_COLUMNS).alias("groups_sha256")
+    return digests(*TOKEN_COLUMNS).alias("groups_sha256")

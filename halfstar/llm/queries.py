@@ -24,9 +24,12 @@ from halfstar.llm import (
     vocabularies,
     whitening,
 )
+from halfstar.llm.batches import SMALL_BATCHES
 from halfstar.llm.byte_pairs import load_tokenizer
 from halfstar.llm.line_dedup import drop_repeated_lines
+from halfstar.session import defaults
 from halfstar.sources.tables import table_path
+from halfstar.storage.scratch import materialize
 
 SHARDS = 8
 SEVERITY_LEVELS = 3
@@ -194,10 +197,12 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align every document's byte-level tokens with its SentencePiece ones, and score the links."""
     a, b = vocabularies.byte_level_vocabulary(spark), vocabularies.sentence_piece_vocabulary(spark)
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
-    counts = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
-    return alignment.score_links(alignment.align_texts(docs, a, b).drop("text")).select(
+    summary = alignment.score_links(alignment.align_texts(docs, a, b).drop("text")).select(
         "doc_id",
-        *(F.array_size(column).cast("bigint").alias(name) for name, column in counts.items()),
+        *(F.expr(f"length({side}_tokens) div 4 AS n_{side}") for side in "ab"),
+        "n_groups",
         *alignment.LINK_TOTALS,
         alignment.groups_digest(spark, max(len(side.surfaces.value) for side in (a, b))),
     )
+    with defaults(spark, SMALL_BATCHES):
+        return materialize(summary)

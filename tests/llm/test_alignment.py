@@ -1,5 +1,6 @@
 import hashlib
 import os
+import struct
 from collections import Counter
 from itertools import accumulate, pairwise
 
@@ -84,22 +85,27 @@ def test_pairs_beyond_the_broadcast_are_joined_to_the_same_totals(spark, slow_gr
     a, b = vocabularies.byte_level_vocabulary(spark), vocabularies.sentence_piece_vocabulary(spark)
     texts = [None, None, *(prose(k % 70, 30, ["aa", "bb"][k % 2]) for k in range(100))]
     docs = documents(spark, [(None if k < 2 else k, text) for k, text in enumerate(texts)])
-    docs = with_clashes(docs, "a_ids n_best row row_id totals")
+    docs = with_clashes(docs, "a_tokens n_best row row_id totals")
     with settings(spark, SCATTERED):
         scored = alignment.score_links(alignment.align_texts(docs, a, b), broadcast_pairs=25)
         found = rows_of(scored, "doc_id", *alignment.LINK_TOTALS, "row_id")
     expected = slow_totals(list(map(slow_groups, texts)))
     assert [row[1:] for row in found] == [(*totals, "extra") for totals in expected]
+    listed = rows_of(alignment.with_groups(scored), "doc_id", "groups")
+    assert [list(map(tuple, groups)) for _, groups in listed] == list(map(slow_groups, texts))
     for none in (docs.limit(0), docs.where("text IS NULL")):
         scored = alignment.score_links(alignment.align_texts(none, a, b))
         assert rows_of(scored, *alignment.LINK_TOTALS) == [(0, 0, 0)] * none.count()
 
 
 def test_a_giant_group_and_tied_pairs(spark):
+    def packed(*groups):
+        tokens = [token for *ids, last in groups for token in (*ids, last + 2**31)]
+        return struct.pack(f"<{len(tokens)}I", *tokens)
+
     n = 200_000
-    rows = [([1] * n + [2], [7] * n + [8], [n + 1], [n + 1]), ([1, 3], [7, 7, 9], [1, 1], [1, 2])]
-    fields = ", ".join(f"{name} array<int>" for name in alignment.ALIGNMENT_COLUMNS)
-    aligned = spark.createDataFrame(rows, fields)
+    rows = [(packed([1] * n + [2]), packed([7] * n + [8])), (packed([1], [3]), packed([7], [7, 9]))]
+    aligned = spark.createDataFrame(rows, "a_tokens binary, b_tokens binary")
     assert rows_of(alignment.pair_counts(aligned)) == [
         (1, 7, 2, True),
         (1, 8, 1, False),
