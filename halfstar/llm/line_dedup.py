@@ -5,7 +5,7 @@
 3. Only the grouped lines' texts are fetched, and compared exactly within their groups.
 4. Union-find joins the verified links, and the first line of each component stays.
 
-No pairs are listed: a task compares one *tile* of bounded size and returns a link per line.
+No pairs are listed, and in a large group only lines that share a rare shingle are compared.
 """
 
 import math
@@ -20,20 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import (
-    STEP_BYTES,
+    SMALL_BATCHES,
     Batches,
-    offsets_of,
     pick,
     run_starts,
     runs,
     scramble,
-    steps,
     text_steps,
-    use_small_batches,
-    whole_groups,
 )
 from halfstar.llm.columns import digest, document_key, text_or_empty
-from halfstar.llm.components import POINTER_FIELDS, connected_components, stars
+from halfstar.llm.line_groups import TILE_BYTES, line_components
 from halfstar.llm.minhash import Similarity
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.session import defaults
@@ -46,9 +42,6 @@ PARCEL_STEP_BYTES = 1 << 21
 SIGNATURE_STEP_BYTES = 1 << 17
 ENTRIES_PER_RANGE = 1 << 17
 ROWS_PER_FILE = 1 << 18
-# A tile holds about so many bytes, where every line counts for some more than its own.
-TILE_BYTES = 1 << 20
-LINE_OVERHEAD = 512
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -133,95 +126,17 @@ def _candidate_groups(docs: DataFrame, n_lines: int, similarity: Similarity) ->
         .groupBy("range")
         .applyInArrow(_shared_entries, "bucket bigint, member_id bigint")
     )
-    with defaults(docs.sparkSession, FREE_SHUFFLES):
+    with defaults(docs.sparkSession, FREE_SHUFFLES | SMALL_BATCHES):
         entries, found = materialize_with_totals(entries, n=F.count("*"))
     leaders = entries.groupBy("bucket").agg(F.min("member_id").alias("group"))
     led = attach(entries, _compact_lookup(leaders, "bucket", found["n"]))
     return _compact_lookup(led.select("group", "member_id").distinct(), "member_id", found["n"])
 
 
-def _tile_links(similarity: Similarity, batches: Batches) -> Batches:
-    for batch in whole_groups(batches, "tile"):
-        tiles, nodes = runs(batch["tile"].to_numpy()), batch["node"].to_numpy()
-        lines, links = batch["line"].to_pylist(), []
-        before = offsets_of(np.fromiter(map(len, lines), np.int64))
-        sizes = np.array([before[tile.stop] - before[tile.start] for tile in tiles])
-        for step in steps(sizes, STEP_BYTES // 4):
-            first, pairs = tiles[step][0].start, []
-            shingles, owner = similarity.shingles(lines[first : tiles[step][-1].stop])
-            owner += first
-            edges = owner.searchsorted(np.int32([tile.stop for tile in tiles[step]])).tolist()
-            for tile, own in zip(tiles[step], map(slice, [0, *edges], edges)):
-                alike = similarity.alike(shingles[own], owner[own] - tile.start)
-                pairs.append(np.add(alike.nonzero(), tile.start))
-            left, right = np.hstack(pairs)
-            links.append(stars(nodes[left[left > right]], nodes[right[left > right]]))
-        yield pa.concat_batches(links)
-
-
-def _verified(members: DataFrame, similarity: Similarity, *tile: Column | str) -> DataFrame:
-    """Links between the alike lines in each tile of each group."""
-    return (
-        members.select(F.xxhash64("group", *tile).alias("tile"), "node", "line")
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(partial(_tile_links, similarity), POINTER_FIELDS)
-    )
-
-
-def _weight() -> Column:
-    return F.sum(F.octet_length("line") + LINE_OVERHEAD)
-
-
-def _own_tile(tiles: Column | str) -> Column:
-    return F.pmod(F.xxhash64("node"), tiles)
-
-
-def _links_across_tiles(
-    crowd: DataFrame, known: Lookup, similarity: Similarity, tile_bytes: int
-) -> DataFrame:
-    """The links that cutting large groups into tiles has missed.
-
-    Lines in a group's main component need no more links among themselves. So only the *strays*
-    outside it, which are few in a crowd of near copies, are compared with all of the group.
-    """
-    component = F.coalesce("component", "node")
-    labelled = attach(crowd, known, reused=True).withColumn("component", component)
-    weights = labelled.groupBy("group", "component").agg(_weight().alias("weight"))
-    plans = weights.groupBy("group").agg(
-        F.max(F.struct("weight", "component"))["component"].alias("main"),
-        F.ceil((F.sum("weight") - F.max("weight")) / tile_bytes).alias("rows"),
-        F.ceil(F.sum("weight") / tile_bytes).alias("columns"),
-    )
-    planned = attach(labelled, Lookup.build(plans.where("rows > 0"), "group"), how="inner")
-
-    def dealt(lines: DataFrame, one_of: str, all_of: str) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), F.col(all_of) - 1)).alias(all_of)
-        return lines.select("group", "node", "line", _own_tile(one_of).alias(one_of), every)
-
-    strays = planned.where(F.col("component") != F.col("main"))
-    grid = dealt(strays, "rows", "columns").unionByName(dealt(planned, "columns", "rows"))
-    return _verified(grid, similarity, "rows", "columns")
-
-
-def _line_components(members: DataFrame, similarity: Similarity, tile_bytes: int) -> Lookup:
-    """The components that comparing every two lines of every group would give."""
-    tiles = members.groupBy("group").agg(F.ceil(_weight() / tile_bytes).alias("tiles"))
-    crowded = Lookup.build(tiles.where(F.col("tiles") > 1), "group")
-    tile = _own_tile(F.coalesce("tiles", F.lit(1)))
-    known = connected_components(_verified(attach(members, crowded), similarity, tile))
-    if not crowded.rows:
-        return known
-    crowd = attach(members, crowded, how="left_semi")
-    missed = _links_across_tiles(crowd, known, similarity, tile_bytes)
-    return connected_components(known.table.unionByName(missed))
-
-
 def surviving_lines(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
     """The fields of ``document_key`` and the line ``no`` of each line that stays."""
-    use_small_batches(docs.sparkSession)
     # A generator's output is computed once, where a plain column might be once per line.
     docs = docs.select(F.explode(F.array(document_key())).alias("key"), "text")
     is_blank = F.ltrim("line", F.lit(BLANKS)) == ""
@@ -240,7 +155,8 @@ def surviving_lines(
     holders = wanted.table.select(F.col("place").dropFields("no").alias("key"))
     lines = _lines(attach(docs, Lookup(holders, "key", wanted.rows), how="left_semi", reused=True))
     members = attach(lines, wanted, how="inner").drop("place")
-    components = _line_components(materialize(members), similarity, tile_bytes)
+    with defaults(docs.sparkSession, SMALL_BATCHES):
+        components = line_components(materialize(members), similarity, tile_bytes)
     linked = attach(nodes, components, how="inner").groupBy("component")
     leading = linked.agg(F.min("place").alias("place")).select("place.*")
     return attach(nodes, components, how="left_anti").select("place.*").union(leading)

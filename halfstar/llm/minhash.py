@@ -1,4 +1,4 @@
-"""Jaccard similarity of character shingles: MinHash bands to find candidates, and the exact test.
+"""Jaccard similarity of character shingles: MinHash bands to find candidates, and the shingles.
 
 A signature takes one hash per shingle: the hash picks a bin, each bin keeps its lowest, and an
 empty bin borrows from others in a fixed random order, much as in Shrivastava (2017).
@@ -20,7 +20,6 @@ MIXERS = np.uint32([0x85EBCA6B, 0xC2B2AE35])
 EMPTY = np.iinfo(np.uint32).max
 # A bin's value leaves its top bits free, to tell how far away it was borrowed.
 VALUE_BITS = 24
-CELLS_PER_STEP = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -93,19 +92,11 @@ class Similarity:
         is_shingle = owner < len(lines)
         return numbers[is_shingle], owner[is_shingle]
 
-    def alike(self, shingles: np.ndarray, owner: np.ndarray) -> np.ndarray:
-        """Exactly which lines are alike, as a matrix, from their shingles and numbers from 0 on."""
-        order = shingles.argsort()
-        shingles, owner, count = shingles[order], owner[order], int(owner[-1]) + 1
-        rows = np.zeros(len(shingles), dtype=np.intp)
-        np.cumsum(shingles[1:] != shingles[:-1], out=rows[1:])
-        height, shared, sizes = max(CELLS_PER_STEP // count, 1), 0, 0
-        for first in range(0, rows[-1] + 1, height):
-            inside = slice(rows.searchsorted(first), rows.searchsorted(first + height))
-            holds = np.zeros((count, min(height, rows[-1] + 1 - first)), dtype=np.float32)
-            holds[owner[inside], rows[inside] - first] = 1
-            sizes += holds.sum(axis=1, dtype=float)
-            common = holds.compress(holds.sum(axis=0) > 1, axis=1)
-            shared += (common @ common.T).astype(float)
-        shared.flat[:: count + 1] = sizes
-        return shared / (sizes + sizes[:, None] - shared) >= self.threshold
+    def shingle_hashes(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``shingles``, with 64-bit hashes that are the same whatever the other lines are."""
+        points, owner = self._characters(lines)
+        hashes = np.zeros(len(owner), dtype=np.uint64)
+        for shift in range(self.shingle_chars):
+            hashes = scramble(hashes + points[shift : shift + len(owner)])
+        is_shingle = owner < len(lines)
+        return hashes.view(np.int64)[is_shingle], owner[is_shingle]
