@@ -2,12 +2,17 @@
 
 A text is cut greedily into the longest phrases that occur in a language's reference text, which a
 suffix automaton finds in one step per byte. A phrase costs the logarithm of the reference's length,
-so the normalised number of phrases estimates cross-entropy, and the lowest wins. Texts are parsed
-whole, in segments that advance side by side; a phrase ends with its segment.
+so the normalised number of phrases estimates cross-entropy, and the lowest wins.
+
+For speed, segments of the texts advance side by side, each as if a phrase began with it. Each is
+then parsed again from the true state at its start, until that parse falls in with the first, which
+mostly takes a few phrases. So the counts are those of one greedy parse of the whole text.
 """
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 from typing import Self
 
 import numpy as np
@@ -16,20 +21,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import map_texts, offsets_of, spans, text_bytes
+from halfstar.llm.batches import map_texts, text_bytes
 from halfstar.llm.columns import text_or_empty, with_fields
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
-MIN_SCORE = 0.02
+MIN_SAVING = 0.25
 
 REFERENCE_BYTES = 1 << 16
 MODEL_BYTES = 1 << 22
 SAMPLE_DOCUMENTS = 1000
 PASSAGE = r"(?s).{1,200}"
+MIN_REFERENCE_BYTES = 256
 
 SEGMENT_BYTES = 256
 STEP_BYTES = 1 << 21
+# A task keeps so many bytes of dense transition tables; any others are made anew for each step.
+KEPT_TABLE_BYTES = 1 << 27
 SPACE = ord(" ")
 # Digits, punctuation and white space say little about a language, so they all become a space.
 FOLDED = np.array([b if b > 127 or chr(b).isalpha() else SPACE for b in range(256)], dtype=np.uint8)
@@ -97,23 +105,40 @@ class Automaton:
         bits = max(math.log2(len(data) + 1), 8.0)
         return cls(symbols, (len(edges), width), np.int32(cells), np.int32(targets), bits)
 
-    def phrases(self, segments: np.ndarray, filled: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of bytes; a byte never seen counts as two.
+    def table(self) -> np.ndarray:
+        """The step for each state and symbol; its lowest two bits hold the phrases that it starts.
 
-        The table's lowest two bits hold the phrases that a step starts. Where a match cannot go
-        on, the step is that of the first state; an unseen byte leads to a state without edges.
+        Where a match cannot go on, the step is that of the first state. A byte never seen counts as
+        two phrases, and leads to a state without edges.
         """
         states, width = self.shape
         restart = np.full(width, states * width << 2 | 2, dtype=np.int32)
         restart[self.cells[: width - 1]] = self.targets[: width - 1] << 2 | 1
         table = np.tile(restart, states + 1)
         table[self.cells] = self.targets << 2
-        step = np.full(segments.shape[1], restart[0])
-        started = np.empty(segments.shape, dtype=np.uint8)
-        for row, byte in enumerate(segments):
-            step = table.take((step >> 2) + self.symbols.take(byte))
-            started[row] = step & 3
-        return (started * filled).sum(axis=0, dtype=np.int32)
+        return table
+
+
+def _parse(table: np.ndarray, symbols: np.ndarray, segments: np.ndarray) -> np.ndarray:
+    """The step taken at each byte of one stream, whose consecutive segments are the columns."""
+    taken, step = np.empty(segments.shape, dtype=np.int32), table[0]
+    for row, byte in enumerate(segments):
+        taken[row] = step = table.take((step >> 2) + symbols.take(byte))
+    entered, lanes, step = np.append(table[0], step[:-1]), np.arange(1, len(step)), step[:-1]
+    for row, byte in enumerate(segments):
+        step = table.take((step >> 2) + symbols.take(byte.take(lanes)))
+        is_apart = step != taken[row].take(lanes)
+        lanes, step = lanes[is_apart], step[is_apart]
+        taken[row, lanes] = step
+    # A segment that never fell in ends in another state, and that may carry on through many more.
+    moves = memoryview(table)
+    for lane in (lanes + 1).tolist():
+        while lane < len(entered) and entered[lane] != taken[-1, lane - 1]:
+            entered[lane] = taken[-1, lane - 1]
+            inputs = [int(entered[lane]), *symbols.take(segments[:, lane]).tolist()]
+            taken[:, lane] = list(accumulate(inputs, lambda at, one: moves[(at >> 2) + one]))[1:]
+            lane += 1
+    return taken
 
 
 @dataclass(frozen=True)
@@ -123,51 +148,61 @@ class LanguageModel:
     automata: dict[str, Automaton]
 
     def predict(self, text: Column) -> Column:
-        """A struct of ``lang_pred`` and ``score``; see ``identify_language``."""
-        judged = F.when(text.rlike(LETTER), text)
-        return map_texts(judged, "lang_pred string, score double", self._predict, STEP_BYTES)
-
-    def costs(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each text (row) takes as phrases of each language (column)."""
+        """A struct of ``lang_pred``, ``score`` and ``saving``; see ``identify_language``."""
+        fields = "lang_pred string, score double, saving double"
+        return map_texts(F.when(text.rlike(LETTER), text), fields, self._predict, STEP_BYTES)
+
+    @cached_property
+    def _kept_tables(self) -> dict[str, np.ndarray]:
+        totals = accumulate(4 * math.prod(one.shape) for one in self.automata.values())
+        fitting = (name for name, total in zip(self.automata, totals) if total <= KEPT_TABLE_BYTES)
+        return {name: self.automata[name].table() for name in fitting}
+
+    def costs(self, texts: pa.Array, segment_bytes: int = SEGMENT_BYTES) -> np.ndarray:
+        """The bits of each text (row) as phrases of each language, and last as plain bytes."""
         data, offsets = _normalized(texts)
-        counts = np.diff(offsets) // SEGMENT_BYTES + 1
-        left = np.repeat(np.diff(offsets), counts) - spans(0 * counts, counts) * SEGMENT_BYTES
-        filled = np.arange(SEGMENT_BYTES) < left[:, None]
-        segments = np.zeros(filled.shape, dtype=np.uint8)
-        segments[filled] = data
-        segments, filled, firsts = segments.T.copy(), filled.T.copy(), offsets_of(counts)[:-1]
-        costs = np.empty((len(texts), len(self.automata)))
-        for column, automaton in enumerate(self.automata.values()):
-            phrases = np.add.reduceat(automaton.phrases(segments, filled), firsts)
-            costs[:, column] = phrases * automaton.phrase_bits
-        return costs
+        # No reference has a zero byte, so one before each text ends any phrase and counts as two.
+        stream, firsts = np.insert(data, offsets[:-1], 0), offsets[:-1] + np.arange(len(texts))
+        padded = np.pad(stream, (0, -len(stream) % segment_bytes))
+        segments, costs = padded.reshape(-1, segment_bytes).T.copy(), []
+        for name, automaton in self.automata.items():
+            table = self._kept_tables[name] if name in self._kept_tables else automaton.table()
+            started = _parse(table, automaton.symbols, segments).astype(np.uint8) & 3
+            phrases = np.add.reduceat(started.T.ravel()[: len(stream)], firsts, dtype=np.uint32)
+            costs.append((phrases - 2) * automaton.phrase_bits)
+        return np.column_stack([*costs, 8.0 * np.diff(offsets)])
 
     def _predict(self, texts: pa.Array) -> pa.Array:
         names = np.full(len(texts), UNDETERMINED, dtype=object)
-        scores, judged = np.zeros(len(texts)), texts.drop_null()
+        shares, judged = np.zeros((2, len(texts))), texts.drop_null()
         if self.automata and len(judged):
             costs, rows = self.costs(judged), np.flatnonzero(texts.is_valid())
-            plain = 8.0 * pc.binary_length(judged).to_numpy()
+            costs, plain = costs[:, :-1], costs[:, -1]
             rival = np.column_stack([np.sort(costs, axis=1)[:, 1:2], plain]).min(axis=1)
             names[rows] = np.array(list(self.automata), dtype=object)[costs.argmin(axis=1)]
-            scores[rows] = np.maximum(1 - costs.min(axis=1) / rival, 0.0)
-        return pa.StructArray.from_arrays([pa.array(names), scores], ["lang_pred", "score"])
+            shares[:, rows] = np.maximum(1 - costs.min(axis=1) / np.stack([rival, plain]), 0.0)
+        fields = ["lang_pred", "score", "saving"]
+        return pa.StructArray.from_arrays([pa.array(names), *shares], fields)
 
 
 def fit_languages(
-    docs: DataFrame, reference_bytes: int = REFERENCE_BYTES, model_bytes: int = MODEL_BYTES
+    docs: DataFrame,
+    reference_bytes: int = REFERENCE_BYTES,
+    model_bytes: int = MODEL_BYTES,
+    sample_documents: int = SAMPLE_DOCUMENTS,
 ) -> LanguageModel:
     """Learn every non-null ``lang`` that has a ``text`` with a letter.
 
-    A language's reference is a sample of at most ``reference_bytes`` of distinct passages, and less
-    if all languages together would exceed ``model_bytes``, give or take a passage each. Hashes of
-    the text draw the sample, so ids, copies, row order and partitioning make no difference.
+    A language's reference is at most ``reference_bytes`` of distinct passages, drawn from about
+    ``sample_documents`` of its texts. It is less if all languages together would exceed
+    ``model_bytes``, give or take a passage each. Hashes of the text draw the sample, so ids,
+    copies, row order and partitioning make no difference.
     """
     labelled = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(LETTER))
     ticket = F.xxhash64("text") / 2.0**64 + 0.5
-    share = F.greatest(SAMPLE_DOCUMENTS / F.approx_count_distinct("text"), F.min(ticket))
-    most = model_bytes // SEGMENT_BYTES
+    share = F.greatest(sample_documents / F.approx_count_distinct("text"), F.min(ticket))
+    most = model_bytes // MIN_REFERENCE_BYTES
     shares = labelled.groupBy("lang").agg(share.alias("share")).limit(most + 1).toArrow()
     if len(shares) > most:
         raise ValueError(f"over {most} languages do not fit a model of {model_bytes} bytes")
@@ -190,22 +225,26 @@ def fit_languages(
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its ``score``: the share of bits that it saves over the runner-up.
+    """Add ``lang_pred``, its ``saving`` in bits over plain bytes, and its ``score``.
 
-    Plain bytes count as a runner-up too. So a text that no language shortens, such as one in an
-    unseen script, scores 0 however the references differ in length. A text that is null or has no
-    letter is ``und`` with score 0, as is any text if nothing was learned. A tie goes to the first
+    The score is the share saved over the runner-up, which plain bytes can be too. So a text that no
+    language shortens, such as one in an unseen script, gets 0 for both. A text that is null or has
+    no letter is ``und`` with zeros, as is any text if nothing was learned. A tie goes to the first
     language in alphabetical order, with score 0. Only ``text`` is read, whole and row by row, so
-    repeated rows stay. Columns named like the results are replaced.
+    repeated rows stay and an empty table stays empty. Columns named like the results are replaced.
     """
     return with_fields(docs, model.predict(text_or_empty()))
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+    docs: DataFrame, model: LanguageModel, min_saving: float = MIN_SAVING
 ) -> DataFrame:
-    """The unchanged rows whose text has a letter and, if any were learned, one clear language."""
+    """The unchanged rows whose text has a letter and fits some language, if any was learned.
+
+    The best language must save ``min_saving`` of the bits. How near the next one comes is of no
+    account, so close languages, or two labels for one, cost no document.
+    """
     lettered = docs.where(text_or_empty().rlike(LETTER))
     if not model.automata:
         return lettered
-    return lettered.where(model.predict(text_or_empty())["score"] >= min_score)
+    return lettered.where(model.predict(text_or_empty())["saving"] >= min_saving)

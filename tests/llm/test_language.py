@@ -2,6 +2,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from halfstar.llm import language, queries
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashes
@@ -17,23 +18,41 @@ def model(spark):
 
 
 def slow_phrases(text, reference):
+    """One greedy parse of the whole text."""
     count = 0
-    for at in range(0, len(text), language.SEGMENT_BYTES):
-        rest = text[at : at + language.SEGMENT_BYTES]
-        while rest:
-            length = max(n for n in range(len(rest) + 1) if rest[:n] in reference)
-            count, rest = count + (1 if length else 2), rest[length or 1 :]
+    while text:
+        length = max(n for n in range(len(reference) + 1) if text[:n] in reference)
+        count, text = count + (1 if length else 2), text[length or 1 :]
     return count
 
 
-@settings(deadline=None, derandomize=True, max_examples=60)
-@given(st.text("abc", min_size=1, max_size=80), st.text("abcd", max_size=60), st.integers(1, 12))
-def test_the_automaton_finds_the_longest_matches(reference, text, times):
+@settings(deadline=None, derandomize=True, max_examples=150)
+@given(
+    st.text("abc", min_size=1, max_size=80),
+    st.text("abcd", max_size=60),
+    st.integers(1, 12),
+    st.sampled_from([1, 2, 7, 256, 5000]),
+)
+def test_the_longest_matches_are_found_at_any_segment_size(reference, text, times, segment_bytes):
     automaton, texts = language.Automaton.of(reference), [text * times, reference, "", text]
-    costs = language.LanguageModel({"aa": automaton}).costs(pa.array(texts))[:, 0]
+    costs = language.LanguageModel({"aa": automaton}).costs(pa.array(texts), segment_bytes)[:, 0]
     assert list(costs / automaton.phrase_bits) == [slow_phrases(one, reference) for one in texts]
 
 
+def test_phrases_that_never_fall_in_with_a_segment_or_span_many():
+    model = language.LanguageModel({"aa": language.Automaton.of("a" * 7 + "b" * 1000)})
+    costs = model.costs(pa.array(["a" * 700_001, "b" * 3500]))[:, 0]
+    assert list(costs / model.automata["aa"].phrase_bits) == pytest.approx([100_001, 4], abs=1e-6)
+
+
+def test_two_labels_for_one_language_drop_no_more_documents(spark, medium):
+    docs = queries.read_corpus_table(spark, medium)
+    twice = docs.withColumn("lang", F.expr("if(lang = 'en' AND doc_id % 2 = 0, 'en-US', lang)"))
+    kept = [language.keep_identified(one, language.fit_languages(one)) for one in (docs, twice)]
+    assert rows_of(kept[0], "doc_id") == rows_of(kept[1], "doc_id")
+    assert kept[0].count() > 0.99 * docs.count()
+
+
 def test_held_out_accuracy_on_the_sample(spark, medium):
     truth = queries.read_corpus_table(spark, medium).select("doc_id", "lang")
     found = queries.language_id(spark, medium).join(truth, "doc_id").toPandas()
@@ -52,6 +71,7 @@ def test_odd_repeated_and_long_texts(spark, model):
     assert [row[2] for row in found[2:5]] == [0, 0, 0]
     kept = rows_of(language.keep_identified(docs, model), "doc_id", "score")
     assert kept == [(k, "extra") for k in (None, None, 3, 4)]
+    assert language.identify_language(docs.where("doc_id < 0"), model).collect() == []
 
 
 def test_references_are_bounded_and_ignore_ids_order_and_copies(spark):
