@@ -1,225 +1,259 @@
-"""Ordinal regression with non-negative, penalised weights on words and their character n-grams.
+"""Ordinal regression with non-negative, penalised weights, fitted from per-partition sums.
 
-Every term may get a weight, but few do. Coordinate descent therefore works on a small set of them,
-which grows until the slopes of all terms show that no other would improve the fit.
+The examples stay on the executors, in cached blocks. Every term may get a weight, but few do. So
+Newton's method works on a small set of terms, whose gradient and curvature the partitions add up.
+The set grows until the slopes of all terms, summed in a shuffle, show that no other would improve
+the fit. Only those sums for the set, and a few new terms at a time, leave the cluster.
 """
 
-import re
-from array import array
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import count, islice, pairwise
+import logging
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
 
-from halfstar.llm.batches import spans
-
-GRAM_SIZES = (4, 5)
-GRAM_MARK = "#"
-# A fit ends when no slope is further from its optimum than this share of the penalty.
-TOLERANCE = 0.05
-TERMS_PER_STEP = 200
-SWEEPS_PER_STEP = 40
-LISTS_PER_BLOCK = 4096
-GRAMS_PER_PATTERN = 500
-
-
-def grams(word: str) -> list[str]:
-    """The n-grams of ``<word>``, marked to differ from words. Numbers and codes stay whole."""
-    if not word.isalpha() and any(map(str.isnumeric, word)):
-        return []
-    word = f"<{word}>"
-    return [GRAM_MARK + word[at : at + n] for n in GRAM_SIZES for at in range(len(word) - n + 1)]
-
-
-def weigh_words(words: pa.Array, weights: dict[str, float]) -> np.ndarray:
-    """Each word's weight plus those of its n-grams. A search first finds the words with any."""
-    parts = [re.escape(term[1:]) for term in weights if term.startswith(GRAM_MARK)]
-    enclosed = pc.binary_join_element_wise("<", words.cast(pa.string()), ">", "")
-    has_any = pc.is_in(words, pa.array(list(weights), words.type))
-    for at in range(0, len(parts), GRAMS_PER_PATTERN):
-        pattern = "|".join(parts[at : at + GRAMS_PER_PATTERN])
-        has_any = pc.or_(has_any, pc.match_substring_regex(enclosed, pattern))
-    terms = ([word, *grams(word)] for word in words.filter(has_any).to_pylist())
-    sums = np.zeros(len(words))
-    sums[np.asarray(has_any)] = [sum(filter(None, map(weights.get, own))) for own in terms]
-    return sums
-
-
-class _Lists:
-    """Lists of positions, laid end to end. Blocks keep the temporary arrays small."""
-
-    def __init__(self, starts: np.ndarray, items: np.ndarray) -> None:
-        self.starts, self.items = starts, items
-        self.blocks = list(pairwise([*range(0, len(starts) - 1, LISTS_PER_BLOCK), len(starts) - 1]))
-
-    def cells(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each block, the numbers of the lists beside their items."""
-        for low, high in self.blocks:
-            starts = self.starts[low : high + 1]
-            yield np.arange(low, high).repeat(np.diff(starts)), self.items[starts[0] : starts[-1]]
-
-    def joined(self, numbers: np.ndarray) -> np.ndarray:
-        starts = self.starts[numbers]
-        return self.items[spans(starts, self.starts[numbers + 1] - starts)]
-
-
-class Design:
-    """How often each term is in each example, held as each word's examples and its n-grams."""
-
-    def __init__(self, words: pa.Array, examples: pa.ListArray, height: int) -> None:
-        numbers, starts, items = defaultdict(count().__next__), array("q", [0]), array("i")
-        for word in words:
-            items.extend(map(numbers.__getitem__, grams(word.as_py())))
-            starts.append(len(items))
-        self.words, self.grams = words, list(numbers)
-        self.examples = _Lists(examples.offsets.to_numpy(), examples.values.to_numpy())
-        self.parts = _Lists(np.asarray(starts), np.asarray(items))
-        self.counts = self.sums(np.ones(height))
-
-    def name(self, term: int) -> str:
-        gram = term - len(self.words)
-        return self.words[term].as_py() if gram < 0 else self.grams[gram]
-
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        """For all terms, words first, the sum of the examples' values over their occurrences."""
-        by_word, by_gram = np.zeros(len(self.words)), np.zeros(len(self.grams))
-        for words, examples in self.examples.cells():
-            np.add.at(by_word, words, values.take(examples))
-        for words, parts in self.parts.cells():
-            np.add.at(by_gram, parts, by_word.take(words))
-        return np.concatenate([by_word, by_gram])
-
-    def columns(self, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each of the terms, with the examples that have it and how often they do."""
-        is_wanted = np.zeros(len(self.counts), bool)
-        is_wanted[terms] = True
-        found = [np.stack([terms, terms])[:, terms < len(self.words)]]
-        for words, parts in self.parts.cells():
-            hits = is_wanted[len(self.words) :].take(parts)
-            found.append(np.stack([parts[hits] + len(self.words), words[hits]]))
-        found = np.concatenate(found, axis=1)
-        owners, words = found[:, np.argsort(found[0])]
-        for term in terms.tolist():
-            own = words[slice(*np.searchsorted(owners, [term, term + 1]))]
-            yield term, *np.unique(self.examples.joined(own), return_counts=True)
+from halfstar.llm.batches import offsets_of, pick, scramble, spans, steps, text_bytes
+from halfstar.llm.terms import GRAM_MARK, TermCounts
+
+log = logging.getLogger(__name__)
+
+BLOCK_BYTES = 1 << 23
+CELLS_PER_STEP = 1 << 20
+TERMS_PER_ROUND = 300
+MAX_NEWTON_STEPS = 60
+# Damping keeps a lone weight from moving much further than this in one step.
+MAX_MOVE = 6.0
+QUADRATIC_STEPS = 200
+
+
+class Block(NamedTuple):
+    """Some examples: their grades, which of them are held out, a hash of each, and their terms."""
+
+    grades: np.ndarray
+    held_out: np.ndarray
+    tickets: np.ndarray
+    counts: TermCounts
+
+
+class NarrowBlock(NamedTuple):
+    """A block's grades and held-out marks, and the cells of its matrix of the terms in use."""
+
+    grades: np.ndarray
+    held_out: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    counts: np.ndarray
+
+
+def _blocks(rows: Iterable[tuple]) -> Iterator[Block]:
+    def block(examples: list[tuple]) -> Block:
+        *columns, texts = zip(*examples)
+        return Block(*map(np.array, columns), TermCounts.of(pa.array(texts, pa.string())))
+
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[-1]) + 1
+        if size >= BLOCK_BYTES:
+            yield block(held)
+            held, size = [], 0
+    if held:
+        yield block(held)
+
+
+def cached_blocks(examples: DataFrame) -> RDD[Block]:
+    """Blocks of ``grade, held_out, ticket, words`` rows; a lost one is made again from them."""
+    rows = examples.select("grade", "held_out", "ticket", "words").rdd
+    return rows.mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _narrowed(terms: list[str], block: Block) -> NarrowBlock:
+    return NarrowBlock(block.grades, block.held_out, *block.counts.cells(terms))
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-class Fit:
-    """The weights and thresholds for the ``used`` examples, which must have all of the grades."""
+@dataclass(frozen=True)
+class Parameters:
+    """The terms' ``weights``, and ``limits`` around the ``grades`` that occur, the outer infinite.
+
+    While ``validating``, the held-out examples are measured but not fitted.
+    """
 
-    def __init__(self, design: Design, grades: np.ndarray, used: np.ndarray) -> None:
-        self.design, self.used = design, used.astype(float)
-        self.present, self.ranks = np.unique(grades, return_inverse=True)
-        self.sizes = np.bincount(self.ranks, self.used)
-        below = self.sizes.cumsum()[:-1]
-        self.limits = np.array([-np.inf, *np.log(below / (used.sum() - below)), np.inf])
-        self.evidence, self.weights, self.columns = np.zeros(len(grades)), np.zeros(0), []
+    terms: list[str]
+    weights: np.ndarray
+    grades: np.ndarray
+    limits: np.ndarray
+    validating: bool = False
 
     @property
     def thresholds(self) -> list[float]:
-        return self.limits[np.searchsorted(self.present, range(self.present[-1]), "right")].tolist()
+        return self.limits[np.searchsorted(self.grades, range(self.grades[-1]), "right")].tolist()
 
     @property
     def named_weights(self) -> dict[str, float]:
-        pairs = zip(self.columns, self.weights.tolist())
-        return {self.design.name(column[0]): weight for column, weight in pairs if weight > 0}
-
-    def losses(self) -> np.ndarray:
-        """The negative log-likelihood of every example, used or not."""
-        room = np.log(-np.expm1(-np.diff(self.limits)))[self.ranks]
-        above = np.logaddexp(0, self.evidence - self.limits[self.ranks + 1])
-        return above + np.logaddexp(0, self.limits[self.ranks] - self.evidence) - room
-
-    def solve(self, penalty: float) -> "Fit":
-        """Move on to the greatest penalised likelihood."""
-        slack, misfit = TOLERANCE * (penalty or TOLERANCE), np.inf
-        while self._admit_terms(penalty, slack) or misfit > slack:
-            before, run = (self.weights.copy(), self.limits.copy()), 0
-            for _ in range(SWEEPS_PER_STEP):
-                misfit = max(self._move_weights(penalty), self._move_limits())
-                if misfit <= slack:
-                    break
-                now = self.weights.copy(), self.limits.copy()
-                run = run + 1 if self._coast(*before, (run + 3) / (run + 4), penalty) else 0
-                before = now
-        return self
-
-    def _tails(self, rows: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
-        """The probabilities of a grade above and below the true one; 0 for unused examples."""
-        evidence, ranks, used = self.evidence[rows], self.ranks[rows], self.used[rows]
-        above = _logistic(evidence - self.limits[ranks + 1])
-        return used * above, used * _logistic(self.limits[ranks] - evidence)
-
-    def _admit_terms(self, penalty: float, slack: float) -> bool:
-        """Swap the terms without weight for the most promising ones, and say if there were any."""
-        above, below = self._tails()
-        gains = self.design.sums(below - above) - penalty
-        wanted = np.flatnonzero(gains > slack)
-        if not len(wanted):
-            return False
-        self.columns = [column for column, weight in zip(self.columns, self.weights) if weight > 0]
-        promise = np.round(gains[wanted] / np.sqrt(self.design.counts[wanted]), 9)
-        wanted = wanted[np.argsort(-promise, kind="stable")]
-        # The labels cannot tell apart terms with the same occurrences; a whole word goes first.
-        distinct = {(one[1].tobytes(), one[2].tobytes()): one for one in self.columns}
-        for one in self.design.columns(wanted[: TERMS_PER_STEP + len(distinct)]):
-            distinct.setdefault((one[1].tobytes(), one[2].tobytes()), one)
-        added = list(islice(distinct.values(), len(self.columns), None))
-        self.columns += added
-        self.weights = np.concatenate([self.weights[self.weights > 0], np.zeros(len(added))])
-        return True
-
-    def _move_weights(self, penalty: float) -> float:
-        """A Newton step for each weight. It cannot overshoot if no evidence moves by over 1."""
-        misfit = 0.0
-        for at, (_, rows, counts) in enumerate(self.columns):
-            above, below = self._tails(rows)
-            slope = counts @ (above - below) + penalty
-            if slope < 0 or self.weights[at] > 0:
-                bend = counts**2 @ (above * (1 - above) + below * (1 - below))
-                step = max(-slope / max(bend, abs(slope) * counts.max(), 1e-12), -self.weights[at])
-                self.weights[at] += step
-                self.evidence[rows] += step * counts
-                misfit = max(misfit, abs(slope))
-        return misfit
-
-    def _move_limits(self) -> float:
-        """A Newton step for each threshold, short enough to keep them in order."""
-        misfit = 0.0
-        for at in range(1, len(self.present)):
-            above = self._tails(np.flatnonzero(self.ranks == at - 1))[0]
-            below = self._tails(np.flatnonzero(self.ranks == at))[1]
-            gaps, sizes = np.diff(self.limits[at - 1 : at + 2]), self.sizes[at - 1 : at + 1]
-            push = np.exp(-gaps) / -np.expm1(-gaps)
-            slope = below.sum() - above.sum() + np.diff(sizes * push)[0]
-            bend = (above - above**2).sum() + (below - below**2).sum() + sizes @ (push + push**2)
-            self.limits[at] -= slope / max(bend, abs(slope) / min(1, gaps.min() / 4), 1e-12)
-            misfit = max(misfit, abs(slope))
-        return misfit
-
-    def _coast(self, weights: np.ndarray, limits: np.ndarray, share: float, penalty: float) -> bool:
-        """Repeat a share of the move from the given values, if that improves the fit."""
-        ahead = self.limits.copy()
-        ahead[1:-1] += share * (ahead[1:-1] - limits[1:-1])
-        if (np.diff(ahead) <= 0).any():
-            return False
-        cost, state = self._cost(penalty), (self.weights, self.limits, self.evidence)
-        self.weights = np.maximum(self.weights + share * (self.weights - weights), 0)
-        self.limits, self.evidence = ahead, np.zeros(len(self.ranks))
-        for at in np.flatnonzero(self.weights):
-            _, rows, counts = self.columns[at]
-            self.evidence[rows] += self.weights[at] * counts
-        if self._cost(penalty) < cost:
-            return True
-        self.weights, self.limits, self.evidence = state
-        return False
-
-    def _cost(self, penalty: float) -> float:
-        return (self.used * self.losses()).sum() + penalty * self.weights.sum()
+        return {term: weight for term, weight in zip(self.terms, self.weights.tolist()) if weight}
+
+    def margins(self, block: NarrowBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each example is fitted, and how far it lies above and below its grade's span."""
+        products = self.weights[block.columns] * block.counts
+        evidence = np.bincount(block.rows, products, len(block.grades))
+        ranks, used = self.grades.searchsorted(block.grades), ~(block.held_out & self.validating)
+        return used, evidence - self.limits[ranks + 1], self.limits[ranks] - evidence
+
+
+class Sums(NamedTuple):
+    """Negative log-likelihoods, and the derivatives by the weights and then the limits."""
+
+    loss: float
+    held_out_loss: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+
+def _added(one: Sums, other: Sums) -> Sums:
+    return Sums(*map(np.add, one, other))
+
+
+def _sums(point: Parameters, block: NarrowBlock) -> Sums:
+    used, over, under = point.margins(block)
+    ranks, (rows, columns, counts) = point.grades.searchsorted(block.grades), block[2:]
+    gaps, size = np.diff(point.limits)[ranks], len(point.terms) + len(point.limits)
+    losses = np.logaddexp(0, over) + np.logaddexp(0, under) - np.log(-np.expm1(-gaps))
+    above, below = used * _logistic(over), used * _logistic(under)
+    push, lower = used * np.exp(-gaps) / -np.expm1(-gaps), len(point.terms) + ranks
+    gradient, curvature = np.zeros(size), np.zeros((size, size))
+    np.add.at(gradient, columns, (above - below)[rows] * counts)
+    for limit, other, tail, sign in ((lower + 1, lower, above, -1), (lower, lower + 1, below, 1)):
+        np.add.at(gradient, limit, sign * (tail + push))
+        np.add.at(curvature, (limit, limit), tail - tail**2 + push + push**2)
+        np.add.at(curvature, (limit, other), -push - push**2)
+        for cell in ((limit[rows], columns), (columns, limit[rows])):
+            np.add.at(curvature, cell, (tail**2 - tail)[rows] * counts)
+    bends, widths = (above - above**2 + below - below**2)[rows] * counts, np.bincount(rows)
+    starts, widths = offsets_of(widths)[rows], widths[rows]
+    for step in steps(widths, CELLS_PER_STEP):
+        others, times = spans(starts[step], widths[step]), widths[step]
+        cells = (columns[step].astype(np.intp) * size).repeat(times) + columns[others]
+        np.add.at(curvature.ravel(), cells, bends[step].repeat(times) * counts[others])
+    return Sums(losses[used].sum(), losses[~used].sum(), gradient, curvature)
+
+
+def _term_slopes(point: Parameters, ranges: int, block: Block) -> Iterator[tuple[int, pa.Table]]:
+    """Every term's ``gain`` and ``bend``, and a ``mark`` of where it occurs, by range of terms."""
+    used, over, under = point.margins(_narrowed(point.terms, block))
+    above, below = used * _logistic(over), used * _logistic(under)
+    bend, mark = above - above**2 + below - below**2, used * (block.tickets >> 36)
+    table = pa.table(
+        {
+            "term": block.counts.terms,
+            "gain": block.counts.sums(below - above).astype(np.float32),
+            "bend": block.counts.sums(bend).astype(np.float32),
+            "mark": block.counts.sums(mark).astype(np.int64),
+        }
+    )
+    data, offsets = text_bytes(block.counts.terms)
+    targets = pick(scramble(np.diff(offsets_of(data)[offsets])), ranges)
+    return ((target, table.filter(targets == target)) for target in range(ranges))
+
+
+def _most_promising(tables: Iterable[pa.Table]) -> pa.Table:
+    """The labels cannot tell apart terms with the same occurrences; a whole word goes first."""
+    order = [("promise", "descending"), ("is_gram", "ascending"), ("term", "ascending")]
+    ranked = pa.concat_tables(tables).sort_by(order)
+    firsts = np.unique(ranked["mark"], return_index=True)[1]
+    return ranked.take(np.sort(firsts)[:TERMS_PER_ROUND])
+
+
+def _wanted_terms(least: float, tables: Iterable[pa.Table]) -> pa.Table:
+    by_term = pa.concat_tables(tables).group_by("term", use_threads=False)
+    totals = by_term.aggregate([(name, "sum") for name in ("gain", "bend", "mark")])
+    term, gain, bend, mark = totals.filter(pc.greater(totals["gain_sum"], least)).columns
+    promise = (gain.to_numpy() - least) / np.sqrt(bend.to_numpy() + 1)
+    found = {"term": term, "promise": promise.round(5), "mark": mark}
+    return _most_promising([pa.table(found | {"is_gram": pc.starts_with(term, GRAM_MARK)})])
+
+
+def _newton_move(slopes: np.ndarray, curvature: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """The move, no lower than ``least``, that minimises the damped quadratic model.
+
+    It is found by accelerated projected gradient steps, each scaled by a bound on the curvature.
+    """
+    damped = curvature + np.diag(np.abs(slopes) / MAX_MOVE + 1e-9)
+    scale = np.sqrt(np.diag(damped))
+    bounds, run = scale * (np.abs(damped) @ (1 / scale)), 0
+    move = ahead = np.zeros(len(slopes))
+    for _ in range(QUADRATIC_STEPS):
+        moved = np.maximum(ahead - (slopes + damped @ ahead) / bounds, least)
+        run = run + 1 if (bounds * (ahead - moved)) @ (moved - move) <= 0 else 0
+        move, ahead = moved, moved + run / (run + 3) * (moved - move)
+    return move
+
+
+def _descend(
+    narrow: RDD[NarrowBlock], point: Parameters, penalty: float, slack: float
+) -> tuple[Parameters, Sums]:
+    """Newton's method on the point's terms, one pass over the narrow blocks per trial."""
+
+    def measured(trial: Parameters) -> tuple[float, Sums]:
+        sums = narrow.map(partial(_sums, trial)).reduce(_added)
+        return sums.loss + penalty * trial.weights.sum(), sums
+
+    n_terms, (cost, sums) = len(point.terms), measured(point)
+    free = np.flatnonzero(np.isfinite(np.append(point.weights, point.limits)))
+    share = 1.0
+    for _ in range(MAX_NEWTON_STEPS):
+        values = np.append(point.weights, point.limits)
+        slopes = sums.gradient[free] + penalty * (free < n_terms)
+        least = np.where(free < n_terms, -values[free], -np.inf)
+        if np.abs(slopes[(least < 0) | (slopes < 0)]).max(initial=0) <= slack:
+            break
+        values[free] += share * _newton_move(slopes, sums.curvature[np.ix_(free, free)], least)
+        trial = replace(point, weights=values[:n_terms], limits=values[n_terms:])
+        if (np.diff(trial.limits) > 0).all() and (outcome := measured(trial))[0] < cost:
+            point, (cost, sums), share = trial, outcome, 1.0
+        else:
+            share /= 3
+    return point, sums
+
+
+def solve(
+    blocks: RDD[Block], start: Parameters, penalty: float, tolerance: float
+) -> tuple[Parameters, float]:
+    """The parameters of greatest penalised likelihood, and their loss on the held-out examples.
+
+    No slope ends further from its optimum than ``tolerance`` times the penalty. A fit that only
+    validates the penalty stops sooner, once one round has had room for all the terms it wanted.
+    """
+    point, slack, ranges, sums = start, tolerance * penalty, blocks.getNumPartitions(), None
+    while True:
+        slopes = blocks.flatMap(partial(_term_slopes, point, ranges)).partitionBy(ranges, int)
+        by_range = slopes.values().glom().filter(len).map(partial(_wanted_terms, penalty + slack))
+        weights, wanted = point.named_weights, _most_promising(by_range.collect())["term"]
+        slopes.cleanShuffleDependencies()
+        added = dict.fromkeys(sorted(set(wanted.to_pylist()) - weights.keys()), 0.0)
+        log.info("penalty %g: %d terms, %d more are wanted", penalty, len(weights), len(added))
+        if sums and not added:
+            return point, sums.held_out_loss
+        weights |= added
+        widened = replace(point, terms=list(weights), weights=np.array([*weights.values()]))
+        narrow = blocks.map(partial(_narrowed, widened.terms)).persist(StorageLevel.MEMORY_AND_DISK)
+        point, sums = _descend(narrow, widened, penalty, slack)
+        narrow.unpersist()
+        if point is widened or (point.validating and len(wanted) < TERMS_PER_ROUND):
+            return point, sums.held_out_loss
+
+
+def without_terms(grades: Sequence[int], sizes: Sequence[int]) -> Parameters:
+    """The best parameters without any term, for so many examples of each ascending grade."""
+    below = np.cumsum(sizes)[:-1]
+    limits = np.array([-np.inf, *np.log(below / (sum(sizes) - below)), np.inf])
+    return Parameters([], np.zeros(0), np.array(grades), limits)

@@ -1,34 +1,40 @@
 """Toxicity as expected severity, by cumulative-link ordinal regression (McCullagh, 1980).
 
-A text's ``evidence`` is the summed weight of its distinct words and of their character n-grams,
-through which a rare word learns from its other forms. All grades share the evidence::
+A *passage* is any run of a hundred words. Its evidence is the summed weight of its distinct words
+and of their character n-grams, through which a rare word learns from its other forms. A text has
+the ``evidence`` of its worst passage, which all grades share::
 
     P(grade > k) = logistic(evidence - threshold[k]),  threshold[0] <= threshold[1] <= ...
 
-Weights are never negative, so no amount of harmless text can hide an insult, and a penalty on their
-sum leaves few terms. The fit sees every term of every example, however rare.
+So small weights cannot pile up in a long text, and since no weight is negative, no amount of
+harmless text can hide an insult. A penalty on the weights' sum leaves few terms, but the fit sees
+every term, however rare.
 """
 
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import use_small_batches
-from halfstar.llm.columns import text_or_empty
-from halfstar.llm.ordinal import Design, Fit, weigh_words
+from halfstar.llm import ordinal
+from halfstar.llm.batches import map_texts
+from halfstar.llm.columns import text_or_empty, with_fields
+from halfstar.llm.terms import worded, worst_passages
 from halfstar.storage.scratch import materialize
 
 MAX_EXAMPLES = 50_000
+PASSAGE_WORDS = 100
+PHRASE_WORDS = 10
 PENALTY = 0.5
+TOLERANCE = 0.05
 HELD_OUT_SPACING = 4
-
-
-def _words() -> Column:
-    words = F.split(F.lower(text_or_empty()), r"[^a-z\p{L}\p{M}\p{N}]+")
-    return F.array_remove(F.array_distinct(words), "")
+# The penalty is not lowered any further once a model has so many terms.
+ENOUGH_TERMS = 1000
 
 
 @dataclass(frozen=True)
@@ -37,6 +43,7 @@ class SeverityModel:
 
     weights: dict[str, float]
     thresholds: list[float]
+    passage_words: int = PASSAGE_WORDS
 
 
 def labelled_sample(
@@ -56,94 +63,115 @@ def labelled_sample(
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").drop("doc_id")
 
 
-def _design(examples: DataFrame, keys: pa.Table) -> Design:
-    """The words of all examples, which are numbered in the order of their ``keys``."""
-    numbered = keys.append_column("number", pa.array(np.arange(len(keys), dtype=np.int32)))
-    numbers = F.broadcast(examples.sparkSession.createDataFrame(numbered))
-    words = (
-        examples.join(numbers, keys.column_names)
-        .select("number", F.explode(_words()).alias("word"))
-        .groupBy("word")
-        .agg(F.collect_set("number").alias("examples"))
-        .toArrow()
-        .sort_by("word")
-    )
-    return Design(words["word"].combine_chunks(), words["examples"].combine_chunks(), len(keys))
+def _worst_passage(words: Column, weights: Mapping[str, float], width: int) -> Column:
+    return map_texts(words, "evidence double, start int", partial(worst_passages, weights, width))
+
+
+def _blocks(examples: DataFrame) -> RDD[ordinal.Block]:
+    size = examples.agg(F.sum("size")).first()[0] or 1
+    return ordinal.cached_blocks(examples.coalesce(math.ceil(size / ordinal.BLOCK_BYTES / 2)))
+
+
+def _grade_sizes(examples: DataFrame) -> list[tuple[int, ...]]:
+    """The ascending grades, how many examples each has, and how many of those are held out."""
+    sizes = examples.groupBy("grade").agg(F.count("*"), F.count_if("held_out"))
+    return list(zip(*sorted(sizes.collect()))) or [(0,), (0,), (0,)]
 
 
-def _validated_penalty(design: Design, grades: np.ndarray, penalty: float) -> float:
-    """Double the penalty for as long as that predicts a held-out part of each grade better."""
-    held_out = np.zeros(len(grades), bool)
-    for grade in np.unique(grades):
-        held_out[np.flatnonzero(grades == grade)[HELD_OUT_SPACING - 1 :: HELD_OUT_SPACING]] = True
-    fit = Fit(design, grades, ~held_out)
-    best = fit.solve(penalty).losses()[held_out].sum()
-    # A gain of less than 1 in log-likelihood may well be chance.
-    while (loss := fit.solve(2 * penalty).losses()[held_out].sum()) < best - 1:
-        best, penalty = loss, 2 * penalty
-    return penalty
+def _validated(
+    blocks: RDD, start: ordinal.Parameters, penalties: list[float]
+) -> tuple[ordinal.Parameters, float]:
+    """Go down the penalties until the held-out examples are predicted clearly worse."""
+    point, chosen, best = replace(start, validating=True), penalties[0], math.inf
+    for penalty in penalties:
+        trial, loss = ordinal.solve(blocks, point, penalty, 4 * TOLERANCE)
+        # A difference of less than 1 in log-likelihood may well be chance.
+        if loss > best + 1:
+            break
+        point, chosen, best = trial, penalty, min(best, loss)
+        if len(point.named_weights) >= ENOUGH_TERMS:
+            break
+    return replace(point, validating=False), chosen
 
 
-def _graded_flags(flags: np.ndarray, evidence: np.ndarray, levels: int) -> np.ndarray:
-    """Cut the flagged examples into ``levels`` grades of about equal size, by their evidence."""
-    cuts = np.quantile(evidence[flags > 0], np.arange(1, levels) / levels)
-    return flags * (1 + np.searchsorted(np.unique(cuts), evidence))
+def _graded_flags(phrases: DataFrame, levels: int) -> tuple[DataFrame, list[float]]:
+    """Cut flagged examples into grades of about equal size by their evidence; also the cuts."""
+    shares = F.lit([level / levels for level in range(1, levels + 1)])
+    *cuts, most = phrases.agg(F.percentile("evidence", shares)).first()[0]
+    cuts = sorted(set(cuts) - {most})
+    grade = sum(((F.col("evidence") > cut).cast("int") for cut in cuts), F.lit(1))
+    return phrases.withColumn("grade", grade), cuts
 
 
 def fit_severity(
-    examples: DataFrame, flag_levels: int = 1, penalty: float = PENALTY
+    examples: DataFrame,
+    flag_levels: int = 1,
+    penalty: float = PENALTY,
+    phrase_words: int = PHRASE_WORDS,
+    tolerance: float = TOLERANCE,
 ) -> SeverityModel:
     """Fit a model to examples with a ``text`` and a ``grade`` of 0 (harmless) or more.
 
-    If the grades are only 0/1 flags, ``flag_levels`` above 1 refines them: a first fit ranks the
-    flagged examples, and the model is fitted to that many grades of them. ``penalty`` is raised if
-    held-out examples show that rare terms fit noise. One process holds a number for each distinct
-    word of each example. Rows without a grade are ignored, and repeated ones count once; without a
-    grade above 0, nothing is ever toxic.
+    A first fit, to whole texts, finds the worst ``phrase_words`` in a row of each toxic one. The
+    model is then fitted to those phrases against whole harmless texts. So an insult must weigh
+    enough by itself, and a harmless word finds it hard to gain any weight. If the grades are only
+    0/1 flags, ``flag_levels`` above 1 ranks the phrases into that many grades. ``penalty``, which
+    must be positive, is raised if held-out examples show that rare terms fit noise.
+
+    Rows without a grade are ignored, repeated ones count once, and a null text is empty. Without a
+    grade above 0, nothing is ever toxic. Other columns are ignored.
     """
-    examples = examples.select("text", F.col("grade").cast("int")).where(F.col("grade") >= 0)
-    examples = materialize(examples.withColumn("ticket", F.xxhash64("text")))
-    keys = examples.select("ticket", "grade").distinct().toArrow()
-    keys = keys.sort_by([("ticket", "ascending"), ("grade", "ascending")])
-    grades, everyone = keys["grade"].to_numpy(), np.ones(len(keys), bool)
-    if not grades.any():
+    words = worded(text_or_empty()).alias("words")
+    examples = materialize(
+        examples.select(F.col("grade").cast("int"), F.xxhash64("text").alias("ticket"), words)
+        .where("grade >= 0")
+        .distinct()
+        .selectExpr("*", f"ticket % {HELD_OUT_SPACING} = 0 held_out", "octet_length(words) size")
+    )
+    grades, sizes, held_out = _grade_sizes(examples)
+    if not grades[-1]:
         return SeverityModel({}, [])
-    design = _design(examples, keys)
-    penalty = _validated_penalty(design, grades, penalty)
-    fit = Fit(design, grades, everyone).solve(penalty)
-    if grades.max() == 1 < flag_levels:
-        fit = Fit(design, _graded_flags(grades, fit.evidence, flag_levels), everyone).solve(penalty)
-    return SeverityModel(fit.named_weights, fit.thresholds)
-
-
-def _evidence(weights: dict[str, float]) -> Column:
-    """Each text's evidence. A word is weighed once for a whole batch of texts."""
-
-    @F.arrow_udf("double")
-    def weigh(texts: pa.Array) -> pa.Array:
-        words = texts.flatten().dictionary_encode()
-        by_word = weigh_words(words.dictionary, weights)
-        rows = np.arange(len(texts)).repeat(texts.value_lengths().to_numpy())
-        sums = np.bincount(rows, by_word[words.indices.to_numpy()], len(texts))
-        return pa.array(sums, pa.float64())
-
-    return weigh(_words())
+    toxic = examples.where("grade > 0")
+    harmless, whole = _blocks(examples.where("grade = 0")), _blocks(toxic)
+    point = ordinal.without_terms(grades, sizes)
+    # What a term gains by chance grows with the root of the number of toxic examples.
+    doublings = math.floor(math.log2(math.sqrt(sum(sizes[1:]) + 1) / 4 / penalty))
+    if doublings > 0 and all(np.less(held_out, sizes)):
+        penalties = [penalty * 2**power for power in range(doublings, -1, -1)]
+        point, penalty = _validated(harmless + whole, point, penalties)
+    point, _ = ordinal.solve(harmless + whole, point, penalty, 4 * tolerance)
+    whole.unpersist()
+    toxic = with_fields(toxic, _worst_passage(F.col("words"), point.named_weights, phrase_words))
+    phrase = F.array_join(F.slice(F.split("words", " "), F.col("start") + 1, phrase_words), " ")
+    toxic = materialize(toxic.withColumns({"words": phrase, "size": F.octet_length(phrase)}))
+    if grades == (0, 1) and flag_levels > 1:
+        toxic, cuts = _graded_flags(toxic, flag_levels)
+        grades = np.array([0, *_grade_sizes(toxic)[0]])
+        upper = np.take([*cuts, np.inf], grades[1:] - 1)
+        limits = np.array([-np.inf, min(point.limits[1], upper[0] - 1), *upper])
+        point = replace(point, grades=grades, limits=limits)
+    phrases = _blocks(toxic)
+    point, _ = ordinal.solve(harmless + phrases, point, penalty, tolerance)
+    harmless.unpersist()
+    phrases.unpersist()
+    return SeverityModel(point.named_weights, point.thresholds)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Each row's ``doc_id``, expected ``severity``, ``p_toxic``, median ``grade`` and ``toxic``.
 
     ``p_toxic`` is the probability of a grade above 0, and ``toxic`` says that it exceeds one half;
-    evidence just on a threshold gets the lower grade. A null or empty text has no evidence. Texts
-    are read whole and row by row, so repeated rows and null ids stay. Other columns are ignored.
+    evidence just on a threshold gets the lower grade. A null or empty text has no evidence. Every
+    passage of a long text is weighed, and texts are read row by row, so repeated rows and null ids
+    stay. Other columns are ignored.
     """
-    use_small_batches(docs.sparkSession)
+    worst = _worst_passage(worded(text_or_empty()), model.weights, model.passage_words)
     thresholds = F.lit(np.array(model.thresholds, dtype=float))
     odds = F.transform(thresholds, lambda limit: F.exp(limit - F.col("evidence")))
     above = F.transform(odds, lambda against: 1 / (1 + against))
     p_toxic = F.coalesce(F.get("above", 0), F.lit(0.0))
     return (
-        docs.select("doc_id", _evidence(model.weights).alias("evidence"))
+        docs.select("doc_id", worst["evidence"].alias("evidence"))
         .withColumn("above", above)
         .select(
             "doc_id",
