@@ -31,8 +31,7 @@ SELECT doc_id,
 FROM texts LEFT JOIN covered USING (doc_id)
 """
 
-# Where no page links to another host, every seed keeps just its own share.
-URL_VERDICTS_WITHOUT_LINKS = r"""
+URL_RULINGS = r"""
 WITH urls AS (
     SELECT page_id,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
@@ -42,21 +41,8 @@ WITH urls AS (
 ), rules (says, domain, prefix) AS (
     VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'),
            ('block', 'example.org', '/en/1'), ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
-), ruled AS (
-    SELECT page_id, host, path, domain || prefix AS rule, says,
-           regexp_replace(string_split(host, '@')[-1], '\.?(:[0-9]*)?$', '') AS site
-    FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
-    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
-), seeds AS (
-    SELECT site, CASE
-        WHEN avg((says IS NOT DISTINCT FROM 'block')::INT) > 0.5 OR list_has_any(
-            regexp_extract_all(site, '[a-z]+'),
-            ['ads', 'adult', 'bets', 'casino', 'pills', 'poker', 'porn', 'spam', 'xxx']
-        ) THEN 'block'
-        WHEN avg((says IS NOT DISTINCT FROM 'allow')::INT) > 0.5 THEN 'allow' END AS seed
-    FROM ruled GROUP BY site
 )
-SELECT page_id, host, path, rule, coalesce(says, seed, 'allow') AS verdict,
-       if(seed = 'allow', 0.15, 0)::DOUBLE AS trust, if(seed = 'block', 0.15, 0)::DOUBLE AS distrust
-FROM ruled JOIN seeds USING (site)
+SELECT page_id, host, path, domain || prefix AS rule, says AS verdict
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """

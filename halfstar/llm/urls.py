@@ -3,11 +3,12 @@
 Trust is personalised PageRank from trusted hosts along their links (Gyöngyi and others, 2004).
 Distrust starts at blocked hosts and runs against the links, to the hosts that point at them
 (Krishnan and Raj, 2006). So nobody gains trust by linking, or loses it by being linked to.
+
+A host and its parent domain also count as linking to each other, since one answers for the other.
+That carries a verdict to the hosts of the same owner even where no page links to them. A domain
+shares all that it passes on among its subdomains, so in a large one a single host weighs little.
 """
 
-import logging
-import math
-import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,11 +17,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.page_rank import ARCS_PER_PART, personalised_ranks
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.operators.placement import PlacedRows
-from halfstar.storage.scratch import RollingTable, materialize_with_totals
-
-log = logging.getLogger(__name__)
+from halfstar.storage.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = "://([^/?#]*)([^?#]*)"
@@ -29,8 +28,8 @@ LINK = (
     r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)"
     r"""|a\s(?:[^<>]*?\s)??href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+))"""
 )
-# Words that, as a whole part of a host's name, mark gambling, adult, pill and advertising sites.
-BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
+# A name of at most 253 characters that has a parent of two labels or more, and is no IP address.
+SUBDOMAIN = r"\A(?=.{1,253}\z)(?:[^.]++\.){2,}+[^.0-9][^.]*+\z"
 
 DAMPING = 0.85
 TOLERANCE = 1e-3
@@ -84,69 +83,59 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def seed_hosts(ruled: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
-    """``site, verdict`` for hosts with a blocked word, or where rules decide most pages alike."""
-    words = "|".join(map(re.escape, blocked_words)) or "(?!)"
-    is_named = F.col("site").rlike(rf"(?<![a-z])(?:{words})(?![a-z])")
-    blocked, allowed = (
-        2 * F.count_if(F.col("verdict") == verdict) > F.count("*") for verdict in (BLOCK, ALLOW)
+def domain_links(hosts: DataFrame) -> DataFrame:
+    """``source, target`` both ways between each ``site`` and its parent, and so on upward.
+
+    That ends below the top-level domain. An IP address has no parent.
+    """
+    depth = F.explode(F.sequence(F.lit(2), F.size(F.split("site", r"\.")) - 1)).alias("depth")
+    pairs = (
+        hosts.where(F.col("site").rlike(SUBDOMAIN))
+        .select("site", depth)
+        .selectExpr("substring_index(site, '.', -depth - 1)", "substring_index(site, '.', -depth)")
+        .toDF("child", "parent")
+        .distinct()
     )
-    verdict = F.when(is_named | blocked, BLOCK).when(allowed, ALLOW)
-    sites = ruled.withColumn("site", _site(F.col("host"))).where(F.col("site") != "")
-    return sites.groupBy("site").agg(verdict.alias("verdict")).dropna()
+    return pairs.selectExpr("stack(2, child, parent, parent, child) AS (source, target)")
+
+
+def rule_shares(ruled: DataFrame) -> DataFrame:
+    """For every ``site``, the shares of its pages that rules ``allow`` and ``block``."""
+    shares = (F.avg(F.col("verdict").eqNullSafe(v).cast("int")).alias(v) for v in (ALLOW, BLOCK))
+    return ruled.groupBy(_site(F.col("host")).alias("site")).agg(*shares).where("site != ''")
 
 
 def propagate(
-    links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float = DAMPING,
+    tolerance: float = TOLERANCE,
+    arcs_per_part: int = ARCS_PER_PART,
 ) -> DataFrame:
-    """``site, trust, distrust`` of all linked or seeded hosts.
+    """``site, trust, distrust`` of the hosts that either reaches, each to within ``tolerance``.
 
-    Every seed starts with one unit. In each pass a host keeps ``1 - damping`` of what it has just
-    received and shares the rest among its neighbours, if it has any. That ends when no more than
-    ``tolerance`` of one unit is still under way, so no score lacks more than that, however many
-    seeds there are. Divided by its total, each column is the personalised PageRank. The links are
-    placed once; only per-host amounts move afterwards.
+    Every ``site, verdict`` seed starts with its highest ``weight``, or else with one unit. Divided
+    by its total, each column is the personalised PageRank. Both spread in the same passes, through
+    one graph in which each host has a node for each.
     """
-    along = F.struct(F.col("source").alias("site"), F.col("target").alias("peer"), F.lit(True))
-    against = F.struct(F.col("target").alias("site"), F.col("source").alias("peer"), F.lit(False))
-    arcs = links.select(F.inline(F.array(along, against))).toDF("site", "peer_id", "along")
-    arcs, counted = materialize_with_totals(arcs, n=F.count("*"))
-    hosts = arcs.unionByName(seeds.select("site", "verdict"), allowMissingColumns=True)
-    start = hosts.groupBy("site").agg(
-        F.count_if(F.col("along")).alias("n_out"),
-        F.count_if(~F.col("along")).alias("n_in"),
-        F.sign(F.count_if(F.col("verdict") == ALLOW)).alias("new_trust"),
-        F.sign(F.count_if(F.col("verdict") == BLOCK)).alias("new_distrust"),
-    )
-    state = start.selectExpr("*", "new_trust AS trust", "new_distrust AS distrust")
-    if counted["n"]:
-        state = _spread(PlacedRows.build(arcs, "site", counted["n"]), state, damping, tolerance)
-    kept = ((F.col(name) * (1 - damping)).alias(name) for name in ("trust", "distrust"))
-    return state.select("site", *kept)
-
-
-def _spread(arcs: PlacedRows, start: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    moving = {name: F.sum(f"new_{name}") for name in ("trust", "distrust")}
-    states = RollingTable()
-    state, units = states.store_with_totals(start, **moving)
-    passes = math.ceil(math.log(tolerance / max(1, *units.values()), damping))
-    for number in range(1, passes + 1):
-        shares = state.where("new_trust > 0 OR new_distrust > 0").select(
-            "site",
-            F.try_divide(damping * F.col("new_trust"), "n_out").alias("trust"),
-            F.try_divide(damping * F.col("new_distrust"), "n_in").alias("distrust"),
-        )
-        received = arcs.join(shares).groupBy(F.col("peer_id").alias("site")).agg(
-            F.sum(F.when(F.col("along"), F.col("trust"))).alias("new_trust"),
-            F.sum(F.when(~F.col("along"), F.col("distrust"))).alias("new_distrust"),
-        )
-        joined = state.drop("new_trust", "new_distrust").join(received, "site", "left").fillna(0.0)
-        sums = {name: F.col(name) + F.col(f"new_{name}") for name in moving}
-        state, left = states.store_with_totals(joined.withColumns(sums), **moving)
-        log.info("pass %d: %s of %s units are still under way", number, left, units)
-        if all(left[name] <= tolerance for name in moving):
-            break
-    return state
+
+    def node(verdict: Column, site: str) -> Column:
+        return F.concat(verdict, F.lit("."), site)
+
+    def domain(name: Column) -> Column:
+        return F.concat(F.substring_index(name, ".", 1), F.substring_index(name, ".", -2))
+
+    along = (node(F.lit(ALLOW), site) for site in ("source", "target"))
+    against = (node(F.lit(BLOCK), site) for site in ("target", "source"))
+    arcs = links.select(F.stack(F.lit(2), *along, *against).alias("node", "peer")).dropna()
+    weight = F.coalesce("weight", F.lit(1.0)) if "weight" in seeds.columns else F.lit(1.0)
+    units = seeds.groupBy(node(F.col("verdict"), "site").alias("node"))
+    units = units.agg(F.max(weight).alias("amount")).where("amount > 0").dropna()
+    ranks = personalised_ranks(arcs, units, domain, damping, tolerance, arcs_per_part)
+    verdict, site = (F.split("node", r"\.", 2)[half] for half in (0, 1))
+    trust, distrust = (F.sum(F.when(verdict == v, F.col("rank"))) for v in (ALLOW, BLOCK))
+    scores = ranks.groupBy(site.alias("site")).agg(trust.alias("trust"), distrust.alias("distrust"))
+    return scores.fillna(0.0)
 
 
 def judge_urls(
@@ -159,19 +148,22 @@ def judge_urls(
     """``page_id, host, path, rule, verdict, trust, distrust`` for pages with ``url`` and ``html``.
 
     The longest fitting rule decides, and on a tie the one that blocks. Without one, a page is
-    blocked if its host's distrust exceeds both its trust and ``min_distrust``, by default a tenth
-    of what a seed keeps. ``seeds`` lists ``site, verdict`` and defaults to ``seed_hosts``. Scores
-    are right to within ``tolerance`` times ``min_distrust``, or times its default if it is 0.
+    blocked if its host's distrust exceeds its trust by more than ``min_distrust``, by default a
+    tenth of what a whole seed keeps. Every host is seeded with its ``rule_shares``, and ``seeds``
+    may add a block or allow list as ``site, verdict`` rows. Scores are right to within
+    ``tolerance`` times ``min_distrust``, or times its default if it is 0.
 
     A URL that is null or lacks ``://`` has an empty host and path, and is allowed. Null HTML has no
     links; all other HTML is read whole. Repeated rows and null ids stay, a repeated link counts
     once, and other columns are ignored.
     """
     ruled = apply_rules(pages, rules)
-    seeds = seed_hosts(ruled) if seeds is None else seeds
+    shares = materialize(rule_shares(ruled)).unpivot("site", [ALLOW, BLOCK], "verdict", "weight")
+    seeds = shares if seeds is None else shares.unionByName(seeds, allowMissingColumns=True)
+    links = host_links(pages).union(domain_links(seeds)).distinct()
     max_error = tolerance * (min_distrust if min_distrust > 0 else MIN_DISTRUST)
-    scores = Lookup.build(propagate(host_links(pages), seeds, tolerance=max_error), "site")
+    scores = Lookup.build(propagate(links, seeds, tolerance=max_error), "site")
     scored = attach(ruled.withColumn("site", _site(F.col("host"))), scores).drop("site")
-    is_distrusted = F.col("distrust") > F.greatest("trust", F.lit(min_distrust))
+    is_distrusted = F.col("distrust") - F.col("trust") > min_distrust
     verdict = F.coalesce("verdict", F.when(is_distrusted, BLOCK).otherwise(ALLOW))
     return scored.fillna(0.0, ["trust", "distrust"]).withColumn("verdict", verdict)

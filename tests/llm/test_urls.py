@@ -12,9 +12,43 @@ def pages(spark, rows):
     return spark.createDataFrame(rows, "page_id long, url string, html string")
 
 
-def test_the_sample_matches_sql(spark, medium):
-    expected = run_sql(medium, "pages", queries_sql.URL_VERDICTS_WITHOUT_LINKS)
-    assert_same_rows(queries.url_verdicts(spark, medium), expected)
+def blocking(spark, *sites):
+    return spark.createDataFrame([(site, "block") for site in sites], "site string, verdict string")
+
+
+def solved(arcs, start, damping):
+    moves = arcs / np.maximum(arcs.sum(axis=1, keepdims=True), 1)
+    return np.linalg.solve(np.eye(len(arcs)) - damping * moves.T, (1 - damping) * start)
+
+
+def test_the_sample_matches_sql_for_the_rules_and_a_linear_solve_for_the_rest(spark, medium):
+    expected = run_sql(medium, "pages", queries_sql.URL_RULINGS).to_pandas()
+    sites = sorted({h.split(".", k)[-1] for h in expected.host for k in range(h.count("."))})
+    is_child = np.array([[one.partition(".")[2] == other for other in sites] for one in sites])
+    for name, verdict in (("trust", "allow"), ("distrust", "block")):
+        shares = (expected.verdict == verdict).groupby(expected.host).mean()
+        scores = solved(is_child | is_child.T, shares.reindex(sites, fill_value=0), urls.DAMPING)
+        expected[name] = expected.host.map(dict(zip(sites, scores)))
+    is_distrusted = expected.distrust - expected.trust > urls.MIN_DISTRUST
+    expected["verdict"] = expected.verdict.fillna(is_distrusted.map(["allow", "block"].__getitem__))
+    assert set(expected.verdict[expected.rule.isna()]) == {"allow", "block"}
+    assert_same_rows(queries.url_verdicts(spark, medium), expected, tolerance=2e-5)
+
+
+def test_domains_link_up_to_but_not_through_the_top_level(spark):
+    sites = ["a.b.c.test", "c.test", "test", "10.0.0.1", "a..test", "x." * 5000 + "test", None]
+    upward = [("a.b.c.test", "b.c.test"), ("b.c.test", "c.test")]
+    found = rows_of(urls.domain_links(blocking(spark, *sites)))
+    assert found == sorted(upward + [pair[::-1] for pair in upward])
+
+
+def test_a_name_blocks_nothing_but_a_blocked_sibling_in_a_small_domain_does(spark):
+    hosts = ["adult-education.college.test", "casino.test", "new.farm.test"]
+    hosts += [f"user{k}.blogs.test" for k in range(100)]
+    table = pages(spark, [(k, f"http://{host}/", None) for k, host in enumerate(hosts)])
+    judged = urls.judge_urls(table, seeds=blocking(spark, "old.farm.test", "user0.blogs.test"))
+    blocked = rows_of(judged.where("verdict = 'block'"), "host")
+    assert blocked == [("new.farm.test",), ("user0.blogs.test",)]
 
 
 def test_hosts_paths_and_the_longest_rule(spark):
@@ -44,17 +78,17 @@ def test_only_anchors_to_other_hosts_are_links(spark):
     assert rows_of(found) == [("a.test", host) for host in ("b.test", "c.test", "last.test")]
 
 
-def test_scores_equal_the_solution_of_the_linear_system(spark):
+def test_scores_over_several_parts_and_a_split_hub_solve_the_linear_system(spark):
     linked = np.random.default_rng(0).random((25, 25)) < 0.08
     linked[:20, 3], linked[np.diag_indices(25)] = True, False
     links = spark.createDataFrame(np.argwhere(linked).astype(str).tolist(), ["source", "target"])
     seeds = [("0", "allow"), ("0", "allow"), ("1", "allow"), ("3", "block")]
     seeds = spark.createDataFrame(seeds, ["site", "verdict"])
-    found = urls.propagate(links, seeds, damping=0.4).toPandas().astype({"site": int})
+    found = urls.propagate(links, seeds, damping=0.4, arcs_per_part=30).toPandas()
+    found = found.astype({"site": int}).set_index("site").reindex(range(25), fill_value=0)
     for name, arcs, start in (("trust", linked, [0, 1]), ("distrust", linked.T, [3])):
-        moves = arcs / np.maximum(arcs.sum(axis=1, keepdims=True), 1)
-        exact = np.linalg.solve(np.eye(25) - 0.4 * moves.T, 0.6 * np.isin(range(25), start))
-        assert found[name].tolist() == pytest.approx(exact[found.site], abs=1e-3)
+        exact = solved(arcs, np.isin(range(25), start), 0.4)
+        assert found[name].tolist() == pytest.approx(exact, abs=1e-3)
 
 
 def test_linking_to_a_blocked_host_blocks_unless_trust_outweighs_it(spark):
@@ -71,7 +105,8 @@ def test_linking_to_a_blocked_host_blocks_unless_trust_outweighs_it(spark):
     ]
     table = with_clashes(pages(spark, rows), "host site verdict trust")
     with settings(spark, SCATTERED):
-        found = rows_of(urls.judge_urls(table, queries.URL_RULES), "page_id", "verdict")
+        judged = urls.judge_urls(table, queries.URL_RULES, blocking(spark, "casino.test"))
+        found = rows_of(judged, "page_id", "verdict")
     assert found == [(k, "block" if k in (3, 4) else "allow") for k in (None, None, 1, 2, 3, 4, 5)]
     assert urls.judge_urls(table.limit(0)).count() == 0
 
@@ -81,6 +116,7 @@ def test_unrelated_seeds_do_not_change_a_verdict(spark):
     rows = [(k, f"http://{chain[k]}/", f'<a href="//{chain[k - 1]}">') for k in (1, 2, 3)]
     rows += [(0, "http://casino.test/", None)]
     rows += [(10 + k, f"http://poker.{k}.test/", None) for k in range(1000)]
-    judged = urls.judge_urls(pages(spark, rows)).where("page_id < 10")
+    seeds = blocking(spark, "casino.test", *(f"poker.{k}.test" for k in range(1000)))
+    judged = urls.judge_urls(pages(spark, rows), seeds=seeds).where("page_id < 10")
     expected = [(k, "block", pytest.approx(0.15 * 0.85**k)) for k in range(4)]
     assert rows_of(judged, "page_id", "verdict", "distrust") == expected
