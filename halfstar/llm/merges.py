@@ -88,3 +88,21 @@ class Merges:
             left = np.where(left_is_later, self.halves[1, left], left)
             right = np.where(left_is_later, right, self.halves[0, right])
         return stable
+
+    @cached_property
+    def _as_lists(self) -> tuple[list[int], list[list[int]], dict[int, int]]:
+        ranks = dict(zip(self.pairs.tolist(), self.pair_ranks.tolist()))
+        return self.made.tolist(), self.halves.tolist(), ranks
+
+    def is_stable(self, left: int, right: int) -> bool:
+        """``stable`` for one pair."""
+        made, (first_halves, second_halves), ranks = self._as_lists
+        next_rank = len(made)
+        while ranks.get(left << 32 | right, next_rank) >= next_rank:
+            if made[left] == made[right] == UNMERGED:
+                return True
+            if made[left] > made[right]:
+                next_rank, left = made[left], second_halves[left]
+            else:
+                next_rank, right = made[right] + 1, first_halves[right]
+        return False

@@ -4,7 +4,8 @@ The search reads a text byte by byte. Its *window* holds the prefixes of pieces
 at most one per byte of the longest piece. Only paths to their starts can be continued; where all
 those paths pass through one boundary, the ids before it are final and their backpointers are
 dropped. Cutting at places that no piece can span changes no result. So a batch's distinct words
-form one stream, and that is cut into *lanes*, all of which one array operation advances.
+form one stream, and that is cut into *lanes*, all of which one array operation advances. The few
+lanes that would run on long after the rest, such as a gene sequence, are searched one at a time.
 
 A unigram model scores a path by its pieces' log-probabilities. A BPE model has none; there, a step
 is barred unless merging would leave the two pieces as they are, and the path that survives is the
@@ -12,7 +13,9 @@ one that merging gives. Either way the ids are those of the SentencePiece librar
 """
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Self
 
 import numpy as np
@@ -45,6 +48,9 @@ WORD_STEP_BYTES = 1 << 24
 IDS_PER_STEP = 1 << 18
 LANE_BYTES = 240
 BYTES_PER_COMMIT = 32
+# Arrays pay off from so many lanes on. A single lane remembers so many of its window's moves.
+MIN_LANES = 48
+REMEMBERED_MOVES = 1 << 14
 MAX_PIECE_BYTES = 63
 
 # An arc is one integer: a fixed-point score, then the piece's length counted down, then its id.
@@ -221,12 +227,56 @@ class _Window:
         self.node, self.path, self.best = self.node[kept], self.path[kept], self.best[lanes]
 
 
+def _search_alone(model: PieceModel, lanes: list[bytes]) -> Iterator[np.ndarray]:
+    """``_search`` in one lane after another, with plain numbers in place of a ``_Window``."""
+    trie, depths, arcs, fallbacks = map(
+        memoryview, (model.trie, model.depths, model.arcs, model.fallbacks)
+    )
+    is_stable = model.merges.is_stable if model.merges else lambda left, right: True
+
+    @lru_cache(REMEMBERED_MOVES)
+    def advance(window: tuple, last: int, byte: int) -> tuple[tuple, int]:
+        best, still_open = fallbacks[byte], []
+        for node, path in (*window, (ROOT, last)):
+            if node := trie[trie[node * 16 + (byte >> 4)] * 16 + (byte & 15)]:
+                still_open.append((node, path))
+                extended = (path & ~POINTER_MASK) + arcs[node]
+                if extended > best and is_stable(path & ID_MASK, extended & ID_MASK):
+                    best = extended
+        score = best & ~POINTER_MASK
+        return tuple([(node, path - score) for node, path in still_open]), best - score
+
+    for data in lanes:
+        chosen, pending, first = np.full(len(data), -1, dtype=np.int32), [], 0
+        window, last = (), fallbacks[SEPARATOR[0]] & POINTER_MASK
+        while first < len(data):
+            end = first + 2 * len(pending) + LANE_BYTES
+            for byte in data[first + len(pending) : end]:
+                window, last = advance(window, last, byte)
+                pending.append(last)
+            reached = 1 + sum(1 << depths[node] for node, _ in window if end < len(data))
+            committed = 0
+            for row in reversed(range(len(pending))):
+                if reached == 1:
+                    chosen[first + row], committed = pending[row] & ID_MASK, committed or row + 1
+                length = MAX_PIECE_BYTES - (pending[row] >> ID_BITS)
+                reached = (reached | (reached & 1) << length) >> 1
+            first, pending = first + committed, pending[committed:]
+        yield chosen
+
+
 def _search(model: PieceModel, data: np.ndarray) -> np.ndarray:
     """For each byte, the id of the best path's piece that ends with it, or else -1."""
     breaks = np.flatnonzero(np.append(True, ~model.joined[data[:-1], data[1:]]))
     first = breaks[run_starts(breaks // LANE_BYTES)]
     end = np.append(first[1:], len(data))
     chosen = np.full(len(data), -1, dtype=np.int32)
+    usual = np.sort(np.pad(end - first, (MIN_LANES, 0)))[-MIN_LANES]
+    is_long = end - first > max(usual, 2 * LANE_BYTES)
+    alone = list(map(slice, first[is_long], end[is_long]))
+    for lane, ids in zip(alone, _search_alone(model, [data[lane].tobytes() for lane in alone])):
+        chosen[lane] = ids
+    first, end = first[~is_long], end[~is_long]
     window, pending = _Window(model, len(first)), np.empty((0, len(first)), dtype=np.int32)
     while len(first):
         # Paths that stay apart are looked at ever less often, which keeps the time linear.

@@ -1,5 +1,6 @@
 import os
 import random
+import time
 
 import pyarrow as pa
 import pytest
@@ -91,3 +92,18 @@ def test_any_run_of_pieces_and_spaces_gets_the_ids_of_the_library(model, library
     rng.shuffle(pieces)
     texts = ["".join(pieces[at : at + 100]).replace("▁", " ") for at in range(0, len(pieces), 100)]
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+@pytest.mark.parametrize("letters", ["acgt", "="])
+def test_an_unbroken_megabyte_gets_the_ids_of_the_library_within_seconds(model, library, letters):
+    texts = ["".join(random.Random(0).choices(letters, k=1 << 20)), "some prose beside it"]
+    started = time.process_time()
+    found = model.encode(pa.array(texts))
+    assert time.process_time() - started < 30
+    assert found.to_pylist() == library.encode(texts)
+
+
+def test_long_runs_get_the_same_ids_side_by_side_as_alone(model, library):
+    rng, syllables = random.Random(0), "the and of tion ing er re st on at é".split()
+    texts = ["".join(rng.choices(syllables, k=300 + 5 * k)) for k in range(100)]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
