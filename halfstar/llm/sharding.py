@@ -29,7 +29,7 @@ from halfstar.storage.versions import Version
 LANES_PER_PARTITION = 4
 MIN_SPLIT_COPIES = 256
 BLOCKS_PER_SIZE = 64
-# A block with more than this share of the smallest new shard is dealt out row by row.
+# More rows than this may be parted if they hold more than this share of a shard.
 MAX_BLOCK_SHARE = 0.005
 MIN_SPLIT_ROWS = 32
 GOLDEN_FRACTION = (math.sqrt(5) - 1) / 2
@@ -55,14 +55,23 @@ def _scan(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> Data
     return docs.select(F.struct("*").alias("row"), *place)
 
 
+def _measured(rows: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` and the ``size`` of each key's documents."""
+    size = F.sum(document_size("row.text"))
+    return rows.groupBy(key).agg(F.count("*").alias("rows"), size.alias("size"))
+
+
+def _is_large(max_size: float) -> Column:
+    return (F.col("size") > max_size) & (F.col("rows") > MIN_SPLIT_ROWS)
+
+
 def _write(rows: DataFrame, folder: str, *order: Column | str) -> list[ShardFile]:
     """Write each ``row`` under its ``shard``, in a new subfolder, and measure the files."""
     path, schema = f"{folder}/{uuid4().hex}", rows.schema["row"].dataType
     docs = rows.sortWithinPartitions("shard", *order).select("row.*", "shard")
     docs.write.parquet(path, partitionBy="shard", compression="zstd")
     shard = F.regexp_extract("uri", r"shard=([0-9]+)/[^/]+\z", 1).cast("int")
-    files = _scan(rows.sparkSession, schema, [path]).groupBy("uri")
-    sizes = files.agg(F.count("*").alias("rows"), F.sum(document_size("row.text")).alias("size"))
+    sizes = _measured(_scan(rows.sparkSession, schema, [path]), "uri")
     return sorted(ShardFile(*file) for file in sizes.select(shard, "*").collect())
 
 
@@ -115,15 +124,20 @@ def write_shards(docs: DataFrame, count: int, folder: str) -> Shards:
     """Lay documents out for the first time, by the hash of their text.
 
     Equal texts share a shard, so sizes can be uneven until ``reshard`` evens them out. They also
-    share a file, unless they are too many for one task. Null texts count as empty; null ids and
-    repeated rows are stored like any other. Columns named ``shard`` or ``slot`` are left out.
+    share a file, unless they are too many for one task and too large for even shards. Null texts
+    count as empty; null ids and repeated rows are stored like any other. Columns named ``shard`` or
+    ``slot`` are left out.
     """
     spark, docs = docs.sparkSession, docs.drop("shard", "slot")
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("content"))
     lanes = LANES_PER_PARTITION * shuffle_partitions(spark)
-    most = max(MIN_SPLIT_COPIES, docs.count() // lanes)
-    copies = rows.groupBy("content").agg(F.ceil(F.count("*") / most).alias("parts"))
-    counted = attach(rows, Lookup.build(copies.where(F.col("parts") > 1), "content"))
+    copies, totals = materialize_with_totals(
+        _measured(rows, "content"), rows=F.sum("rows"), size=F.sum("size")
+    )
+    most = max(MIN_SPLIT_COPIES, (totals["rows"] or 0) // lanes)
+    large = copies.where(_is_large(MAX_BLOCK_SHARE * (totals["size"] or 0) / count))
+    parts = large.select("content", F.ceil(F.col("rows") / most).alias("parts"))
+    counted = attach(rows, Lookup.build(parts, "content"))
     part = F.pmod(F.xxhash64("row.doc_id", F.spark_partition_id()), F.coalesce("parts", F.lit(1)))
     lane = F.pmod(F.xxhash64("content", part), F.lit(math.ceil(lanes / count)))
     dealt = counted.withColumn("shard", F.pmod("content", F.lit(count))).repartition("shard", lane)
@@ -155,17 +169,24 @@ def _rewrite(old: Shards, cuts: list[tuple], max_block: float, folder: str) -> l
     """Send each block of the cut files to the shard whose byte range holds its middle.
 
     A block is the documents of a file with a like size and hash, so equal texts share one. The
-    longest documents come first: what moves is short, and so meets the cuts closely.
+    longest documents come first: what moves is short, and so meets the cuts closely. A block that
+    is too large for that is dealt out text by text. Only the copies of a text that are too large by
+    themselves are dealt out row by row, in a block of their own.
     """
-    size = document_size("row.text")
-    kind = -F.floor(F.log2(size)), F.pmod(F.hash("row.text"), F.lit(BLOCKS_PER_SIZE))
-    block = F.struct(F.xxhash64("uri").alias("file"), *kind)
-    rows = old.scan(sorted({cut[0] for cut in cuts})).withColumn("block", block)
+    rows = old.scan(sorted({cut[0] for cut in cuts})).withColumn("copies", F.xxhash64("row.text"))
+    floods = _measured(rows, "copies").where(_is_large(max_block)).selectExpr("copies", "1 flood")
+    is_flood, size = F.isnotnull("flood"), document_size("row.text")
+    kind = F.when(is_flood, F.col("copies")).otherwise(F.pmod("copies", F.lit(BLOCKS_PER_SIZE)))
+    block = F.struct(F.xxhash64("uri").alias("file"), -F.floor(F.log2(size)), kind)
+    rows = attach(rows, Lookup.build(floods, "copies")).withColumn("block", block)
     in_file = Window.partitionBy("block.file").orderBy("block")
-    blocks = rows.groupBy("block").agg(F.sum(size).alias("size"), F.count("*").alias("rows"))
-    blocks = blocks.withColumn("before", F.sum("size").over(in_file) - F.col("size"))
-    is_large = (F.col("size") > max_block) & (F.col("rows") > MIN_SPLIT_ROWS)
-    within = F.when(is_large, F.col("index") * GOLDEN_FRACTION % 1).otherwise(0.5)
+    before = F.sum("size").over(in_file) - F.col("size")
+    blocks = _measured(rows, "block").withColumn("before", before)
+    within = (
+        F.when(is_flood, F.col("index") * GOLDEN_FRACTION % 1)
+        .when(_is_large(max_block), F.col("copies") / 2.0**64 + 0.5)
+        .otherwise(0.5)
+    )
     position = F.col("before") + F.floor(within * (F.col("size") - 1))
     ranges = _per_file(old.spark, ("shard", "start", "end"), cuts)
     targeted = attach(rows, Lookup.build(blocks, "block"), ranges, how="inner")
@@ -180,7 +201,7 @@ def reshard(
 
     ``costs`` holds the whole-number price of a byte from each old shard (row) to each new one. By
     default staying is free and any move costs 1. A shard meets its capacity to within half a block
-    per cut. Equal texts in one file stay together unless they would upset that.
+    per cut. Equal texts in one file stay together unless they alone would upset that.
 
     New files go under ``folder``. Old ones are never changed, and those that were not cut remain in
     use. Every row ends in exactly one shard, whatever its nulls, length or repeats; of equally

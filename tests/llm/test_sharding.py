@@ -62,3 +62,22 @@ def test_odd_rows_and_a_hot_text_end_in_even_shards_with_gapless_slots(spark, tm
 def test_no_documents_make_empty_shards(spark, tmp_path):
     old = sharding.write_shards(documents(spark, []), 2, str(tmp_path))
     assert rows_of(sharding.reshard(old, [10, 0, 5], str(tmp_path)).read()) == []
+
+
+def test_of_equally_cheap_plans_the_lower_shards_fill_first():
+    assert min_cost_flow([5], [3, 3, 3], np.ones((1, 3), dtype=int)).tolist() == [[3, 2, 0]]
+
+
+def test_small_groups_of_copies_stay_whole_in_a_block_that_is_cut(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "BLOCKS_PER_SIZE", 1)
+    monkeypatch.setattr(sharding, "LANES_PER_PARTITION", 1)
+    docs = documents(spark, [(k, f"text number {k % 3000:05}") for k in range(12_000)])
+    new = sharding.reshard(sharding.write_shards(docs, 1, str(tmp_path)), 7, str(tmp_path))
+    assert new.read().select("text", "shard").distinct().count() == 3000
+    assert new.sizes() == pytest.approx([new.sizes().mean()] * 7, rel=0.1)
+
+
+def test_a_text_longer_than_a_shard_stays_whole(spark, tmp_path):
+    rows = [(0, prose(0, 1000) * 1000), *((k, prose(k)) for k in range(1, 50))]
+    old = sharding.write_shards(documents(spark, rows), 2, str(tmp_path))
+    assert rows_of(sharding.reshard(old, 4, str(tmp_path)).read(), "doc_id", "text") == rows
