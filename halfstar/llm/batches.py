@@ -19,6 +19,7 @@ def use_small_batches(spark: SparkSession) -> None:
     """Give the session Arrow batches of 8 MB from now on, unless it has chosen a size.
 
     A batch is held several times over outside the heap, and texts would fill Spark's own 64 MB.
+    This is for applications to call; operators leave the session as they found it.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, SMALL_BATCHES[BATCH_BYTES_SETTING])

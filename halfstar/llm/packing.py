@@ -22,7 +22,6 @@ from halfstar.llm.batches import (
     spans,
     text_bytes,
     text_steps,
-    use_small_batches,
 )
 from halfstar.llm.byte_pairs import Tokenize
 from halfstar.llm.columns import text_or_empty
@@ -159,7 +158,6 @@ def pack_documents(
     settled by id and content, so row order and partitioning make no difference. Sequence ids are
     unique but have gaps.
     """
-    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     # A text has no more tokens than bytes, which bounds the pieces without tokenizing it.
     most_pieces = texts.agg(F.sum(F.floor(F.octet_length("text") / capacity) + 1)).first()[0] or 1

@@ -24,7 +24,7 @@ from halfstar.llm import (
     vocabularies,
     whitening,
 )
-from halfstar.llm.batches import SMALL_BATCHES
+from halfstar.llm.batches import SMALL_BATCHES, use_small_batches
 from halfstar.llm.byte_pairs import load_tokenizer
 from halfstar.llm.line_dedup import drop_repeated_lines
 from halfstar.session import defaults
@@ -88,7 +88,7 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL, by rule or else by its host's place in the link graph."""
+    """Allow or block every page's URL, by rule or else by the trust that reaches its host."""
     return urls.judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
 
 
@@ -123,6 +123,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens, and list where each piece lies."""
+    use_small_batches(spark)
     pieces = packing.pack_documents(read_corpus_table(spark, data_dir), load_tokenizer(spark))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
