@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that the one before it kept, and is stored as Parquet before the next begins.
-All but the last return the columns that they were given. To run it::
+All but the last return the columns that they were given, whatever their names, and every stage
+turns an empty table into an empty one. To run it::
 
     spark-submit corpus_pipeline.py TABLES OUT
 """
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm import language, line_dedup, packing, quality, simhash
+from halfstar.llm.batches import use_small_batches
 from halfstar.llm.byte_pairs import load_tokenizer
 from halfstar.llm.queries import read_corpus_table
 from halfstar.plans.stages import fingerprint, publish_once
@@ -19,32 +21,58 @@ from halfstar.session import build_session
 from halfstar.sources.tables import table_path
 from halfstar.storage.scratch import scratch_path
 
+WORD = r"[^\x20\x09-\x0D]"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the corpus's labelled languages."""
+    """Drop the documents that none of the corpus's labelled languages fits.
+
+    Texts that are null, empty or without a letter go; long ones are judged whole. A tie between
+    languages, as when one has two labels, drops nothing. A null ``lang`` or id, or a repeat, is no
+    reason to go. If no document has a ``lang``, all that have a letter stay.
+    """
+    use_small_batches(spark)
     return language.keep_identified(docs, language.fit_languages(docs))
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are short, repetitive or far from their language's usual prose."""
+    """Drop the documents that are short, repetitive or far from their language's usual prose.
+
+    Null and empty texts go; long ones are judged whole. With a null ``lang`` a text is held to the
+    nearest language, and on a tie to the first. Repeated rows get the same verdict.
+    """
     return quality.keep_good_quality(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one line of each set of equal or nearly equal lines."""
-    cleaned = line_dedup.drop_repeated_lines(docs)
+    """Keep one line of each set of equal or nearly equal lines, and drop what that empties.
+
+    A document that is left without a word goes, as does a null or empty text. A short rest stays,
+    for it holds the only copy of its lines. The first line by ``doc_id`` is kept, null ids last and
+    ties by the text's hash; long lines are compared whole. Repeated rows are one document.
+    """
+    cleaned = line_dedup.drop_repeated_lines(docs).where(F.col("text").rlike(WORD))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose SimHash fingerprints are linked."""
+    """Keep one document of each group whose SimHash fingerprints are linked.
+
+    That is the lowest ``doc_id``, null ids last, and one of repeated rows. Null and empty texts
+    share the fingerprint zero; long ones are hashed whole.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 1024 tokens."""
+    """Tokenize the documents and place their pieces in sequences of 1024 tokens.
+
+    A null or empty text is just the closing id, and a long one fills many sequences. Null ids and
+    repeated rows are packed like any other, ties go by id and content, and other columns go.
+    """
+    use_small_batches(spark)
     pieces = packing.pack_documents(docs, load_tokenizer(spark))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
