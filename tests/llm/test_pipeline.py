@@ -25,6 +25,9 @@ def test_each_stage_removes_its_own_cases_and_a_second_run_reuses_them_all(spark
         (51, "Ka lo mi.", "aa"),
         (60, f"{prose(902)}\n{footer}", "aa"),
         (61, f"{prose(903)}\n{footer}!", None),
+        (62, f"{clean[2][1]}\n \n{footer}", "aa"),
+        (63, f"{clean[4][1]}\n{prose(905, 9)}", "aa"),
+        *((80 + k, prose(80 + k, 300), "aa-XX") for k in range(15)),
         (70, first.replace(" ", "\t"), "aa"),
         clean[1],
         (None, prose(904, 5000), "aa"),
@@ -33,13 +36,14 @@ def test_each_stage_removes_its_own_cases_and_a_second_run_reuses_them_all(spark
     pieces = corpus_pipeline.run(spark, str(tmp_path), out_dir)
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path), out_dir)) == rows_of(pieces)
     left = {row[0] for row in clean + planted}
-    for (name, _), dropped in zip(corpus_pipeline.STAGES, [{40, 41}, {50, 51}, set(), {70}]):
+    for (name, _), dropped in zip(corpus_pipeline.STAGES, [{40, 41}, {50, 51}, {62}, {70}]):
         [stored] = committed_versions(spark, f"{out_dir}/{name}")
         docs, left = stored.read("rows"), left - dropped
         assert ({row.doc_id for row in docs.collect()}, docs.dtypes) == (left, columns)
-    assert rows_of(docs.where("doc_id IN (1, 61)"), "doc_id", "text", "n_chars") == [
+    assert rows_of(docs.where("doc_id IN (1, 61, 63)"), "doc_id", "text", "n_chars") == [
         (1, clean[1][1], len(clean[1][1])),
         (61, prose(903), len(prose(903))),
+        (63, prose(905, 9), len(prose(905, 9))),
     ]
     assert {row.doc_id for row in pieces.collect()} == left
 
