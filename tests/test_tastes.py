@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from halfstar.operators import similarity, taste_groups
@@ -6,7 +7,7 @@ from halfstar.operators.biases import fit_biases
 from halfstar.operators.recommend import top_unseen
 from halfstar.queries import tastes, tastes_sql
 from tests import brute_force
-from tests.support import assert_same_rows, frame, rows_of, run_sql, sql_frame
+from tests.support import assert_same_rows, frame, input_frame, rows_of, run_sql, sql_frame
 
 
 def check_groups(spark, data_dir):
@@ -80,3 +81,48 @@ def test_similar_movies_do_not_depend_on_the_tiles(spark, small, monkeypatch):
     monkeypatch.setattr(similarity, "PAIRS_PER_TILE", 4000)
     cells = spark.createDataFrame(run_sql(small, tastes_sql.RESIDUAL_MATRIX))
     assert_same_rows(similarity.most_similar(cells), run_sql(small, tastes_sql.SIMILAR_MOVIES))
+
+
+def test_no_task_holds_all_raters_of_two_hits_and_the_cosines_are_exact(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "TERMS_PER_STEP", 300)
+    rng = np.random.default_rng(0)
+    is_rated = rng.random((6000, 40)) < 0.015
+    is_rated[:, :2] = is_rated[:3] = True
+    matrix = is_rated * rng.normal(size=is_rated.shape)
+    users, items = is_rated.nonzero()
+    cells = pd.DataFrame({"user_id": users, "item_id": items, "residual": matrix[is_rated]})
+    cells = spark.createDataFrame(cells)
+    tasks = similarity.tiled_entries(cells, 5, 2000)[0].groupBy("tile", "slice").count()
+    assert max(row["count"] for row in tasks.collect()) < 2300
+    units, shared = matrix / np.linalg.norm(matrix, axis=0), is_rated.T.astype(int) @ is_rated
+    cosines = np.where((shared >= 5) & ~np.eye(40, dtype=bool), units.T @ units, 0)
+    expected = [
+        (item, position, other, shared[item, other], cosines[item, other])
+        for item in range(40)
+        for position, other in enumerate(np.argsort(-cosines[item])[:10], start=1)
+        if cosines[item, other] > 0
+    ]
+    found = similarity.most_similar(cells, entries_per_task=2000)
+    assert_same_rows(found, pd.DataFrame(expected, columns=found.columns))
+
+
+def test_ranking_figures_equal_those_of_plain_lists(spark, small):
+    history, later = input_frame(small, "history"), input_frame(small, "held_back")
+    sums = history.groupby("item_id").rating.agg(["sum", "size"])
+    bias = (sums["sum"] - sums["size"] * history.rating.mean()) / (sums["size"] + 3.75)
+    seen = history.groupby("user_id").item_id.agg(set)
+    liked = later[later.rating >= 4].groupby("user_id").item_id.agg(set)
+    discounts, rows = 1 / np.log2(np.arange(10) + 2), []
+    for ranker, measure in (("model", bias), ("most_rated", sums["size"])):
+        order, listed, figures = (-measure).sort_values(kind="stable").index, set(), []
+        for user, rated in seen.items():
+            best = [item for item in order if item not in rated][:10]
+            listed.update(best)
+            if wanted := liked.get(user, set()).intersection(order) - rated:
+                hits = [place for place, item in enumerate(best) if item in wanted]
+                gain = discounts[hits].sum() / discounts[: len(wanted)].sum()
+                figures.append((len(hits), len(hits) / 10, len(hits) / len(wanted), gain))
+        n_hits, means = sum(one[0] for one in figures), np.mean(figures, axis=0)[1:]
+        rows.append((ranker, len(figures), n_hits, *means, len(listed) / len(order)))
+    found = tastes.evaluate_recommendations(spark, small)
+    assert_same_rows(found, pd.DataFrame(rows, columns=found.columns))
