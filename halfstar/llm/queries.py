@@ -181,7 +181,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     model = whitening.fit_whitening(fit_list, WHITENED_COMPONENTS)
     return (
         whitening.whiten(points.withColumn("deviation", _deviation(fit_list)), model, "x")
-        .select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened"))
+        .select("vec_id", "deviation", F.posexplode_outer("whitened").alias("index", "whitened"))
+        .where(F.isnotnull("index"))
         .select(
             "vec_id",
             (F.col("index") + 1).alias("component"),

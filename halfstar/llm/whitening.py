@@ -19,6 +19,7 @@ from halfstar.storage.scratch import materialize
 
 # The covariance is broadcast, and at this length takes 128 MB.
 MAX_DIMENSIONS = 4096
+ENTRIES_PER_TASK = 1 << 19
 
 
 def is_usable(vector: Column) -> Column:
@@ -51,7 +52,9 @@ class FitList:
         n, dimensions = lengths.agg(F.max(F.struct("n", "dimensions"))).first()[0] or (0, 0)
         if dimensions > MAX_DIMENSIONS:
             raise ValueError(f"vectors of {dimensions} entries are longer than {MAX_DIMENSIONS}")
-        return cls(stored.where(length == dimensions), n, dimensions)
+        # Every task returns a whole matrix, so there are no more of them than the data call for.
+        tasks = 1 + n * dimensions // ENTRIES_PER_TASK
+        return cls(stored.where(length == dimensions).coalesce(tasks), n, dimensions)
 
     def mean_of(self, total: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The mean per vector of something that ``total`` sums over the rows of a matrix."""

@@ -93,13 +93,15 @@ def test_without_variance_there_are_no_components(spark, tmp_path, vectors):
     assert queries.whitened_embeddings(spark, str(tmp_path)).collect() == []
 
 
-def test_all_components_of_vectors_far_from_the_origin(spark):
+def test_all_components_of_vectors_far_from_the_origin(spark, monkeypatch):
+    monkeypatch.setattr(whitening, "ENTRIES_PER_TASK", 100)
     rng = np.random.default_rng(1)
     vectors = 1e8 + rng.normal(size=(400, 12)) @ rng.normal(size=(12, 12))
     rows = [*enumerate(vectors.tolist()), (None, None)]
     rows = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(12)
     rows = with_clashes(rows, "vector whitened n")
-    model = whitening.fit_whitening(whitening.FitList.of(rows))
+    with settings(spark, SCATTERED):
+        model = whitening.fit_whitening(whitening.FitList.of(rows))
     missing, *found = rows_of(whitening.whiten(rows, model), "vec_id", "vector", "whitened")
     assert missing == (None, "extra", None)
     covariance = np.cov(np.array([row[2] for row in found]).T, bias=True)
