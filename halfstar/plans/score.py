@@ -6,7 +6,9 @@ from halfstar.functions.scale import RATING_COLUMNS
 from halfstar.functions.stats import double
 from halfstar.operators.cleaning import valid_ratings
 from halfstar.operators.evaluation import overall_rmse
+from halfstar.operators.lookup import Lookup
 from halfstar.operators.model import RatingModel
+from halfstar.operators.traits import fit_traits, predict_unknown
 from halfstar.storage.versions import Version
 
 
@@ -30,3 +32,13 @@ def predict(stored_model: Version, requests: DataFrame, catalog: DataFrame, out:
     settings = {"lam": double(model.biases.lam), "span": double(model.curve.span)}
     predictions = out.write("predictions", model.score(pairs, catalog).withColumns(settings))
     out.write("metrics", overall_rmse(valid_ratings(predictions)))
+
+
+def cold_start(stored_model: Version, ratings: DataFrame, catalog: DataFrame, out: Version) -> None:
+    """Write ``trait_weights``, all movies' ``trait_biases``, and the missing ``predictions``."""
+    model = RatingModel.load(stored_model)
+    traits = fit_traits(model.biases, catalog)
+    traits.save(out)
+    by_movie = Lookup.measure(out.write("trait_biases", traits.apply(catalog)), "item_id")
+    rows = ratings.select(*RATING_COLUMNS)
+    out.write("predictions", predict_unknown(model, traits, by_movie, rows, catalog))

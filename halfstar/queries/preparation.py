@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.operators import cleaning, split
 from halfstar.plans.prepare import both_splits, prepare
 from halfstar.plans.stages import publish
+from halfstar.plans.thin import both_parts, thin
 from halfstar.queries.inputs import held_back, history, output
 from halfstar.sources.tables import read_table
 
@@ -57,3 +58,9 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """History and held-back ratings, with those of unknown users or movies moved to training."""
     return split.repair_cold_start(history(spark, data_dir), held_back(spark, data_dir))
+
+
+def dense_rating_core(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store apart the ratings among users and movies that each have five of the other."""
+    stage = partial(thin, history(spark, data_dir))
+    return both_parts(publish(spark, output(spark, out_dir), stage))

@@ -13,7 +13,7 @@ from halfstar.operators.backtest import backtest
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.model import RatingModel, batch_rates, with_week
 from halfstar.plans.evaluate import evaluate
-from halfstar.plans.score import predict, score
+from halfstar.plans.score import cold_start, predict, score
 from halfstar.plans.stages import publish
 from halfstar.plans.workflow import Workflow
 from halfstar.queries.fitting import fit_rating_model
@@ -68,6 +68,14 @@ def predict_with_tuned_model(
     )
 
 
+def predict_cold_start(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store predictions for new users and movies, judging a movie by its genres and decade."""
+    out_dir = output(spark, out_dir)
+    model = stored_model(spark, data_dir, f"{out_dir}/model")
+    stage = partial(cold_start, model, held_back(spark, data_dir), catalog(spark, data_dir))
+    return publish(spark, f"{out_dir}/cold_start", stage).read("predictions")
+
+
 def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the model, refitted at each year's start, predicts that year's ratings."""
     return backtest(history(spark, data_dir), catalog(spark, data_dir))
