@@ -39,7 +39,7 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are short, repetitive or far from their language's usual prose.
 
     Null and empty texts go; long ones are judged whole. With a null ``lang`` a text is held to the
-    nearest language, and on a tie to the first. Repeated rows get the same verdict.
+    language nearest in words or, on a tie, in characters. Repeated rows get the same verdict.
     """
     return quality.keep_good_quality(docs)
 
