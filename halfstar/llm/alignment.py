@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import (
-    SMALL_BATCHES,
     Batches,
     binary_array,
     map_texts,
@@ -46,11 +45,17 @@ ID_BITS = 20
 ID_MASK = (1 << ID_BITS) - 1
 ENDS_GROUP = np.int32(-(1 << 31))
 
+# Aligned rows are three times as wide as their texts, so fewer of them are buffered at a time.
+WIDE_ROWS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "parquet.block.size": str(1 << 24),
+}
 WORD_STEP_BYTES = 1 << 23
 ALIGN_STEP_BYTES = 1 << 17
 TOKENS_PER_STEP = 1 << 16
 LINKS_PER_STEP = 1 << 20
-PAIRS_PER_MERGE = 1 << 21
+PAIRS_PER_MERGE = 1 << 20
 # The counts of so many of the most frequent pairs are broadcast, in 17 bytes each.
 BROADCAST_PAIRS = 1 << 21
 
@@ -102,6 +107,7 @@ def align_texts(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
 
     def aligned(texts: pa.Array) -> pa.Array:
         ids, data = [a.encode(texts), b.encode(texts)], texts.cast(pa.binary())
+        pa.default_memory_pool().release_unused()
         parts = text_steps(texts, ALIGN_STEP_BYTES)
         grouped = (_grouped(data[part], [own[part] for own in ids], [a, b]) for part in parts)
         return pa.concat_arrays(list(grouped))
@@ -183,7 +189,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     counted = aligned.select(*TOKEN_COLUMNS).mapInArrow(_count_pairs, "pair long, count long")
     pairs = counted.groupBy("pair").agg(F.sum("count").alias("count"))
     ids = f"int(pair >> {ID_BITS}) AS a_id", f"int(pair & {ID_MASK}) AS b_id"
-    with defaults(aligned.sparkSession, SMALL_BATCHES):
+    with defaults(aligned.sparkSession, WIDE_ROWS):
         pairs = materialize(pairs.selectExpr(*ids, "count"))
     highest = Lookup.build(pairs.groupBy("a_id").agg(F.max("count").alias("highest")), "a_id")
     return materialize(attach(pairs, highest).selectExpr(*pairs.columns, "count = highest is_best"))
@@ -222,7 +228,7 @@ def score_links(aligned: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS) -> D
     others are joined to their counts, and being rare, none of them can crowd a task.
     """
     spark, row_id = aligned.sparkSession, F.monotonically_increasing_id().alias("row_id")
-    with defaults(spark, SMALL_BATCHES):
+    with defaults(spark, WIDE_ROWS):
         rows = materialize(aligned.select(F.struct("*").alias("row"), row_id))
     columns = [F.col("row")[name].alias(name) for name in TOKEN_COLUMNS]
     pair = f"bigint(a_id) << {ID_BITS} | b_id AS pair"

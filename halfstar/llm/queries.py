@@ -24,7 +24,7 @@ from halfstar.llm import (
     vocabularies,
     whitening,
 )
-from halfstar.llm.batches import SMALL_BATCHES, use_small_batches
+from halfstar.llm.batches import use_small_batches
 from halfstar.llm.byte_pairs import load_tokenizer
 from halfstar.llm.line_dedup import drop_repeated_lines
 from halfstar.session import defaults
@@ -206,5 +206,5 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
         *alignment.LINK_TOTALS,
         alignment.groups_digest(spark, max(len(side.surfaces.value) for side in (a, b))),
     )
-    with defaults(spark, SMALL_BATCHES):
+    with defaults(spark, alignment.WIDE_ROWS):
         return materialize(summary)

@@ -11,7 +11,7 @@ def table(spark, rows):
     return spark.createDataFrame(rows, "vec_id long, embedding array<float>")
 
 
-def recall(found, vectors, k):
+def recall(found, vectors, k, spacing=20):
     """The share of the true neighbours that were found; ranks and scores must all be right."""
     hits = []
     for query, rows in found.toPandas().sort_values("rank").groupby("query_id"):
@@ -20,7 +20,7 @@ def recall(found, vectors, k):
         assert rows["rank"].tolist() == list(range(1, k + 1)) and rows.score.is_monotonic_decreasing
         assert rows.score.tolist() == scores[rows.vec_id].tolist()
         hits.append(np.isin(np.argsort(-scores, kind="stable")[:k], rows.vec_id))
-    assert len(hits) == len(vectors[::20])
+    assert len(hits) == len(vectors[::spacing])
     return np.mean(hits)
 
 
@@ -38,6 +38,14 @@ def test_recall_on_the_sample(spark, small):
     assert recall(queries.nearest_embeddings(spark, small), vectors, 20) >= 0.9
 
 
+def test_recall_on_far_more_queries_than_set_the_window(spark):
+    vectors = np.float32(np.random.default_rng(0).normal(size=(3000, 24)))
+    rows = table(spark, list(enumerate(vectors.tolist())))
+    found = neighbours.nearest_neighbours(rows.where("vec_id % 2 = 0"), rows, 20)
+    assert len(vectors) // 2 > 5 * neighbours.SAMPLE_QUERIES
+    assert recall(found, vectors, 20, spacing=2) >= 0.9
+
+
 def test_clusters_of_uneven_lengths_with_a_hot_vector_need_narrow_windows(
     spark, monkeypatch, caplog
 ):
