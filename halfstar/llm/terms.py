@@ -1,6 +1,6 @@
 """The sparse features of a text, its words and their character n-grams, and sums of their weights.
 
-A *worded* text is lower case, with only single spaces between its words.
+A *worded* text is lower case, with only single spaces and line ends around its words.
 """
 
 import re
@@ -34,7 +34,7 @@ LOW = (1 << 32) - 1
 
 
 def worded(text: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(text), r"[^a-z\p{L}\p{M}\p{N}]+", " "))
+    return F.regexp_replace(F.lower(text), r"[^a-z\n\p{L}\p{M}\p{N}]+", " ")
 
 
 def _grams(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -65,7 +65,7 @@ def word_grams(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 def _numbered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words of worded texts, and for each occurrence its text and its word."""
-    lists = pc.split_pattern(texts.cast(pa.string()), " ")
+    lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts.cast(pa.string())))
     words = lists.flatten().dictionary_encode()
     return words.dictionary, lists.value_parent_indices().to_numpy(), words.indices.to_numpy()
 
@@ -88,25 +88,30 @@ def _weigh_words(words: pa.Array, weights: Mapping[str, float]) -> np.ndarray:
 
 
 def worst_passages(weights: Mapping[str, float], width: int, texts: pa.Array) -> pa.StructArray:
-    """The greatest ``evidence`` in any ``width`` words in a row, and the first such ``start``.
+    """The greatest ``evidence`` in ``width`` words of a ``line``, and the first such ``start``.
 
     Only words with a weight are visited. Each counts from its own place until it leaves the window
     or occurs again, so a running sum gives every window.
     """
-    words, rows, numbers = _numbered_words(texts)
+    lines = pc.split_pattern(texts, "\n")
+    words, rows, numbers = _numbered_words(lines.flatten())
     units = np.rint(_weigh_words(words, weights) / WEIGHT_UNIT).astype(np.int64)
     hits = np.flatnonzero((units > 0).take(numbers))
-    in_text, rows, numbers = hits - rows.searchsorted(rows[hits]), rows[hits], numbers[hits]
+    in_line, rows, numbers = hits - rows.searchsorted(rows[hits]), rows[hits], numbers[hits]
     places, by_word = hits + rows * width, numbers.argsort(kind="stable")
     until, again = places + width, np.flatnonzero(np.diff(numbers[by_word]) == 0)
     until[by_word[again]] = np.minimum(until[by_word[again]], places[by_word[again + 1]])
     changes = np.append(units[numbers], 0)
     np.subtract.at(changes, places.searchsorted(until), units[numbers])
     sums = changes[:-1].cumsum()
-    best = np.lexsort((-sums, rows))[run_starts(rows)]
-    evidence, start = np.zeros(len(texts)), np.zeros(len(texts), dtype=np.int32)
-    evidence[rows[best]], start[rows[best]] = sums[best] * WEIGHT_UNIT, in_text[best] - width + 1
-    return pa.StructArray.from_arrays([evidence, start.clip(0)], ["evidence", "start"])
+    text_of = lines.value_parent_indices().to_numpy()
+    best = np.lexsort((-sums, text_of[rows]))[run_starts(text_of[rows])]
+    evidence, (line, start) = np.zeros(len(texts)), np.zeros((2, len(texts)), dtype=np.int32)
+    weighed = text_of[rows[best]]
+    evidence[weighed] = sums[best] * WEIGHT_UNIT
+    line[weighed] = rows[best] - text_of.searchsorted(weighed)
+    start[weighed] = np.maximum(in_line[best] - width + 1, 0)
+    return pa.StructArray.from_arrays([evidence, line, start], ["evidence", "line", "start"])
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,8 @@
 """Toxicity as expected severity, by cumulative-link ordinal regression (McCullagh, 1980).
 
-A *passage* is any run of a hundred words. Its evidence is the summed weight of its distinct words
-and of their character n-grams, through which a rare word learns from its other forms. A text has
-the ``evidence`` of its worst passage, which all grades share::
+A *passage* is a line or, in a long one, any run of a hundred words. Its evidence is the summed
+weight of its distinct words and of their character n-grams, through which a rare word learns from
+its other forms. A text has the ``evidence`` of its worst passage, which all grades share::
 
     P(grade > k) = logistic(evidence - threshold[k]),  threshold[0] <= threshold[1] <= ...
 
@@ -64,7 +64,17 @@ def labelled_sample(
 
 
 def _worst_passage(words: Column, weights: Mapping[str, float], width: int) -> Column:
-    return map_texts(words, "evidence double, start int", partial(worst_passages, weights, width))
+    fields = "evidence double, line int, start int"
+    return map_texts(words, fields, partial(worst_passages, weights, width))
+
+
+def _excerpts(toxic: DataFrame, weights: Mapping[str, float], width: int) -> DataFrame:
+    """The examples cut down to their worst ``width`` words, with the ``evidence`` in those."""
+    located = with_fields(toxic, _worst_passage(F.col("words"), weights, width))
+    line = F.split(F.trim(F.split("words", "\n")[F.col("line")]), " ")
+    words = F.array_join(F.slice(line, F.col("start") + 1, width), " ")
+    cut = located.withColumns({"words": words, "size": F.octet_length(words)})
+    return cut.drop("line", "start")
 
 
 def _blocks(examples: DataFrame) -> RDD[ordinal.Block]:
@@ -94,13 +104,13 @@ def _validated(
     return replace(point, validating=False), chosen
 
 
-def _graded_flags(phrases: DataFrame, levels: int) -> tuple[DataFrame, list[float]]:
+def _graded_flags(excerpts: DataFrame, levels: int) -> tuple[DataFrame, list[float]]:
     """Cut flagged examples into grades of about equal size by their evidence; also the cuts."""
     shares = F.lit([level / levels for level in range(1, levels + 1)])
-    *cuts, most = phrases.agg(F.percentile("evidence", shares)).first()[0]
+    *cuts, most = excerpts.agg(F.percentile("evidence", shares)).first()[0]
     cuts = sorted(set(cuts) - {most})
     grade = sum(((F.col("evidence") > cut).cast("int") for cut in cuts), F.lit(1))
-    return phrases.withColumn("grade", grade), cuts
+    return excerpts.withColumn("grade", grade), cuts
 
 
 def fit_severity(
@@ -112,11 +122,11 @@ def fit_severity(
 ) -> SeverityModel:
     """Fit a model to examples with a ``text`` and a ``grade`` of 0 (harmless) or more.
 
-    A first fit, to whole texts, finds the worst ``phrase_words`` in a row of each toxic one. The
-    model is then fitted to those phrases against whole harmless texts. So an insult must weigh
-    enough by itself, and a harmless word finds it hard to gain any weight. If the grades are only
-    0/1 flags, ``flag_levels`` above 1 ranks the phrases into that many grades. ``penalty``, which
-    must be positive, is raised if held-out examples show that rare terms fit noise.
+    A first fit, to whole texts, finds the worst passage and the worst ``phrase_words`` in a row of
+    each toxic one. The model is then fitted to those excerpts against whole harmless texts: the
+    passages are what it will score, and the phrases make an insult weigh enough by itself. If the
+    grades are only 0/1 flags, ``flag_levels`` above 1 ranks the excerpts into that many grades.
+    ``penalty``, which must be positive, is raised if held-out examples show that terms fit noise.
 
     Rows without a grade are ignored, repeated ones count once, and a null text is empty. Without a
     grade above 0, nothing is ever toxic. Other columns are ignored.
@@ -141,19 +151,18 @@ def fit_severity(
         point, penalty = _validated(harmless + whole, point, penalties)
     point, _ = ordinal.solve(harmless + whole, point, penalty, 4 * tolerance)
     whole.unpersist()
-    toxic = with_fields(toxic, _worst_passage(F.col("words"), point.named_weights, phrase_words))
-    phrase = F.array_join(F.slice(F.split("words", " "), F.col("start") + 1, phrase_words), " ")
-    toxic = materialize(toxic.withColumns({"words": phrase, "size": F.octet_length(phrase)}))
+    parts = (_excerpts(toxic, point.named_weights, n) for n in (PASSAGE_WORDS, phrase_words))
+    toxic = materialize(DataFrame.union(*parts).distinct())
     if grades == (0, 1) and flag_levels > 1:
         toxic, cuts = _graded_flags(toxic, flag_levels)
         grades = np.array([0, *_grade_sizes(toxic)[0]])
         upper = np.take([*cuts, np.inf], grades[1:] - 1)
         limits = np.array([-np.inf, min(point.limits[1], upper[0] - 1), *upper])
         point = replace(point, grades=grades, limits=limits)
-    phrases = _blocks(toxic)
-    point, _ = ordinal.solve(harmless + phrases, point, penalty, tolerance)
+    excerpts = _blocks(toxic)
+    point, _ = ordinal.solve(harmless + excerpts, point, penalty, tolerance)
     harmless.unpersist()
-    phrases.unpersist()
+    excerpts.unpersist()
     return SeverityModel(point.named_weights, point.thresholds)
 
 
