@@ -121,7 +121,8 @@ def gather_turns(rows: DataFrame) -> DataFrame:
     """``conv_id`` and ``turns`` from a table with one ``conv_id, turn, role, text`` row per turn.
 
     Null roles and texts are empty. Rows without a turn number come last, and ties go by role and
-    then by text. Repeated rows are repeated turns. Other columns are ignored.
+    then by text. Repeated rows are repeated turns. Other columns are ignored. A conversation
+    becomes one row, so like a document it has to fit in one task.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     placed = F.struct(F.isnull("turn"), "turn", F.struct(role, text).alias("said"))
