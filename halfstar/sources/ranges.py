@@ -60,6 +60,7 @@ def files_starting_with(spark: SparkSession, path: str, prefix: bytes) -> list[s
             "mapreduce.input.fileinputformat.input.dir.recursive": "true",
             "mapreduce.input.fileinputformat.split.minsize": str(2**62),
         },
+        batchSize=len(prefix),
     )
 
     def if_matching(number: int, records: Iterator[tuple[int, bytes]]) -> list[int]:
