@@ -18,13 +18,13 @@ import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from halfstar.llm.batches import offsets_of, pick, scramble, spans, steps, text_bytes
+from halfstar.llm.batches import offsets_of, pick, runs, scramble, text_bytes
 from halfstar.llm.terms import GRAM_MARK, TermCounts
 
 log = logging.getLogger(__name__)
 
 BLOCK_BYTES = 1 << 23
-CELLS_PER_STEP = 1 << 20
+ROWS_PER_STEP = 512
 TERMS_PER_ROUND = 300
 MAX_NEWTON_STEPS = 60
 # Damping keeps a lone weight from moving much further than this in one step.
@@ -138,12 +138,12 @@ def _sums(point: Parameters, block: NarrowBlock) -> Sums:
         np.add.at(curvature, (limit, other), -push - push**2)
         for cell in ((limit[rows], columns), (columns, limit[rows])):
             np.add.at(curvature, cell, (tail**2 - tail)[rows] * counts)
-    bends, widths = (above - above**2 + below - below**2)[rows] * counts, np.bincount(rows)
-    starts, widths = offsets_of(widths)[rows], widths[rows]
-    for step in steps(widths, CELLS_PER_STEP):
-        others, times = spans(starts[step], widths[step]), widths[step]
-        cells = (columns[step].astype(np.intp) * size).repeat(times) + columns[others]
-        np.add.at(curvature.ravel(), cells, bends[step].repeat(times) * counts[others])
+    scaled = np.sqrt(above - above**2 + below - below**2)[rows] * counts
+    width, numbers = len(point.terms), np.unique(rows, return_inverse=True)[1]
+    for step in runs(numbers // ROWS_PER_STEP):
+        dense = np.zeros((numbers[step][-1] % ROWS_PER_STEP + 1, width))
+        dense[numbers[step] % ROWS_PER_STEP, columns[step]] = scaled[step]
+        curvature[:width, :width] += dense.T @ dense
     return Sums(losses[used].sum(), losses[~used].sum(), gradient, curvature)
 
 
@@ -199,9 +199,10 @@ def _newton_move(slopes: np.ndarray, curvature: np.ndarray, least: np.ndarray) -
 
 
 def _descend(
-    narrow: RDD[NarrowBlock], point: Parameters, penalty: float, slack: float
+    blocks: RDD[Block], point: Parameters, penalty: float, slack: float
 ) -> tuple[Parameters, Sums]:
-    """Newton's method on the point's terms, one pass over the narrow blocks per trial."""
+    """Newton's method on the point's terms, with one pass over just their cells per trial."""
+    narrow = blocks.map(partial(_narrowed, point.terms)).persist(StorageLevel.MEMORY_AND_DISK)
 
     def measured(trial: Parameters) -> tuple[float, Sums]:
         sums = narrow.map(partial(_sums, trial)).reduce(_added)
@@ -222,6 +223,7 @@ def _descend(
             point, (cost, sums), share = trial, outcome, 1.0
         else:
             share /= 3
+    narrow.unpersist()
     return point, sums
 
 
@@ -234,6 +236,9 @@ def solve(
     validates the penalty stops sooner, once one round has had room for all the terms it wanted.
     """
     point, slack, ranges, sums = start, tolerance * penalty, blocks.getNumPartitions(), None
+    if point.terms and not point.validating:
+        # While the limits are off, every common term would seem worth adding.
+        point, sums = _descend(blocks, point, penalty, slack)
     while True:
         slopes = blocks.flatMap(partial(_term_slopes, point, ranges)).partitionBy(ranges, int)
         by_range = slopes.values().glom().filter(len).map(partial(_wanted_terms, penalty + slack))
@@ -245,9 +250,7 @@ def solve(
             return point, sums.held_out_loss
         weights |= added
         widened = replace(point, terms=list(weights), weights=np.array([*weights.values()]))
-        narrow = blocks.map(partial(_narrowed, widened.terms)).persist(StorageLevel.MEMORY_AND_DISK)
-        point, sums = _descend(narrow, widened, penalty, slack)
-        narrow.unpersist()
+        point, sums = _descend(blocks, widened, penalty, slack)
         if point is widened or (point.validating and len(wanted) < TERMS_PER_ROUND):
             return point, sums.held_out_loss
 
