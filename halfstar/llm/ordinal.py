@@ -54,7 +54,9 @@ class NarrowBlock(NamedTuple):
 def _blocks(rows: Iterable[tuple]) -> Iterator[Block]:
     def block(examples: list[tuple]) -> Block:
         *columns, texts = zip(*examples)
-        return Block(*map(np.array, columns), TermCounts.of(pa.array(texts, pa.string())))
+        counts = TermCounts.of(pa.array(texts, pa.string()))
+        pa.default_memory_pool().release_unused()
+        return Block(*map(np.array, columns), counts)
 
     held, size = [], 0
     for row in rows:

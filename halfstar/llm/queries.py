@@ -24,7 +24,7 @@ from halfstar.llm import (
     vocabularies,
     whitening,
 )
-from halfstar.llm.batches import use_small_batches
+from halfstar.llm.batches import SMALL_BATCHES, use_small_batches
 from halfstar.llm.byte_pairs import load_tokenizer
 from halfstar.llm.line_dedup import drop_repeated_lines
 from halfstar.session import defaults
@@ -84,7 +84,8 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's expected severity, from 0 to 3, by a model fitted on the labels."""
     docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     model = toxicity.fit_severity(toxicity.labelled_sample(docs, labels, "toxic"), SEVERITY_LEVELS)
-    return toxicity.score_severity(docs, model)
+    with defaults(spark, SMALL_BATCHES):
+        return materialize(toxicity.score_severity(docs, model))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

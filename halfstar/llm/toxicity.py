@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import ordinal
-from halfstar.llm.batches import map_texts
+from halfstar.llm.batches import SMALL_BATCHES, map_texts
 from halfstar.llm.columns import text_or_empty, with_fields
 from halfstar.llm.terms import worded, worst_passages
+from halfstar.session import defaults
 from halfstar.storage.scratch import materialize
 
 MAX_EXAMPLES = 50_000
@@ -152,7 +153,8 @@ def fit_severity(
     point, _ = ordinal.solve(harmless + whole, point, penalty, 4 * tolerance)
     whole.unpersist()
     parts = (_excerpts(toxic, point.named_weights, n) for n in (PASSAGE_WORDS, phrase_words))
-    toxic = materialize(DataFrame.union(*parts).distinct())
+    with defaults(examples.sparkSession, SMALL_BATCHES):
+        toxic = materialize(DataFrame.union(*parts).distinct())
     if grades == (0, 1) and flag_levels > 1:
         toxic, cuts = _graded_flags(toxic, flag_levels)
         grades = np.array([0, *_grade_sizes(toxic)[0]])
