@@ -61,13 +61,13 @@ def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
     files that start with a mark are copied; all others are read in place.
     """
     text = spark.read.text(path, recursiveFileLookup=True)
-    marked = files_starting_with(spark, path, BYTE_ORDER_MARK.encode())
+    listed = listed_uris(text)
+    marked = files_starting_with(spark, listed, BYTE_ORDER_MARK.encode())
     if not marked:
         return _placed(text)
-    listed = set(listed_uris(text))
     plain, stripped = (
         _placed(spark.read.text(literal_paths(uris), recursiveFileLookup=True))
-        for uris in (listed.difference(marked), listed.intersection(marked))
+        for uris in (set(listed).difference(marked), marked)
     )
     return plain.union(_with_leading_marks(stripped))
 

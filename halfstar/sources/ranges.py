@@ -6,9 +6,10 @@ explicit separator, alters no byte between two of them. So joining its rows rest
 
 import io
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
-from itertools import groupby, islice
+from itertools import groupby
 from urllib.parse import unquote
 
 import numpy as np
@@ -18,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import Lookup, attach
+from halfstar.storage.files import head_reader
 from halfstar.storage.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
 BYTE_ORDER_MARK = "\ufeff"
+CONCURRENT_REQUESTS = 32
 RANGE_BYTES = 1 << 15
 # A task never holds a longer run of bytes without a separator. Packed data has all of these every
 # few hundred bytes, plain text has a line end, and the unwritten part of a download has zeros.
@@ -45,32 +48,16 @@ def literal_paths(uris: Iterable[str]) -> list[str]:
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in sorted(uris)]
 
 
-def files_starting_with(spark: SparkSession, path: str, prefix: bytes) -> list[str]:
-    """The URIs of the files under a path that start with some bytes, once they are unpacked.
+def files_starting_with(spark: SparkSession, uris: Sequence[str], prefix: bytes) -> list[str]:
+    """Those of some listed files that start with a few bytes, once they are unpacked.
 
-    Every file is one partition of single bytes, whose task stops after the first few.
+    No reader of Spark's stops after a file's first bytes. So, as in listing them, this process
+    makes one short request per file, many at a time.
     """
-    single_bytes = spark.sparkContext.newAPIHadoopRDD(
-        "org.apache.hadoop.mapreduce.lib.input.FixedLengthInputFormat",
-        "org.apache.hadoop.io.LongWritable",
-        "org.apache.hadoop.io.BytesWritable",
-        conf={
-            "fixedlengthinputformat.record.length": "1",
-            "mapreduce.input.fileinputformat.inputdir": re.sub(r"[\\,]", r"\\\g<0>", path),
-            "mapreduce.input.fileinputformat.input.dir.recursive": "true",
-            "mapreduce.input.fileinputformat.split.minsize": str(2**62),
-        },
-        batchSize=len(prefix),
-    )
-
-    def if_matching(number: int, records: Iterator[tuple[int, bytes]]) -> list[int]:
-        head = b"".join(byte for _, byte in islice(records, len(prefix)))
-        return [number] if head == prefix else []
-
-    matching = single_bytes.mapPartitionsWithIndex(if_matching).collect()
-    partitions = single_bytes._jrdd.partitions()
-    splits = (partitions.get(number).serializableHadoopSplit().value() for number in matching)
-    return [_spelled(split.getPath().toUri().toString()) for split in splits]
+    read = head_reader(spark.sparkContext, len(prefix))
+    with ThreadPoolExecutor(CONCURRENT_REQUESTS) as pool:
+        heads = pool.map(read, map(unquote, uris))
+        return [uri for uri, head in zip(uris, heads) if head == prefix]
 
 
 def _rejoin(separator: bytes, batches: Batches) -> Batches:

@@ -1,6 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -36,6 +36,25 @@ def read_text(context: SparkContext, path: str) -> str | None:
         stream.close()
 
 
+def head_reader(context: SparkContext, size: int) -> Callable[[str], bytes]:
+    """A function from a file's path to its first bytes, unpacked as Spark's readers would."""
+    hadoop, settings = context._jvm.org.apache.hadoop, context._jsc.hadoopConfiguration()
+    as_location, codecs = hadoop.fs.Path, hadoop.io.compress.CompressionCodecFactory(settings)
+
+    def read(path: str) -> bytes:
+        location = as_location(path)
+        codec, stream = codecs.getCodec(location), location.getFileSystem(settings).open(location)
+        try:
+            if codec is not None and stream.read() >= 0:
+                stream.seek(0)
+                stream = codec.createInputStream(stream)
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
+    return read
+
+
 def write_text(context: SparkContext, path: str, text: str, overwrite: bool) -> None:
     """Write a small file in place; a stop can leave it incomplete."""
     system, location = _locate(context, path)

@@ -7,7 +7,7 @@ import pytest
 
 from halfstar.plans import ingest
 from halfstar.plans.stages import publish
-from halfstar.sources import lines
+from halfstar.sources import lines, ranges
 from tests.support import frame, rows_of, settings
 
 
@@ -81,3 +81,12 @@ def test_only_the_files_with_a_mark_are_copied(spark, tmp_path, remote):
     assert in_place == [f"{remote}/b.dat"]
     numbered_lines = lines.read_numbered_lines(spark, f"{remote}/a.*").where("line != 'more'")
     assert rows_of(numbered_lines, "line_id", "line") == [(1, "\ufefffirst")]
+
+
+def test_only_the_first_bytes_of_a_huge_file_are_read_for_its_mark(spark, tmp_path, remote):
+    with (tmp_path / "sparse.dat").open("wb") as file:
+        file.write(b"abc")
+        file.truncate(1 << 32)
+    (tmp_path / "empty.gz").touch()
+    uris = [f"{remote}/sparse.dat", f"{remote}/empty.gz"]
+    assert ranges.files_starting_with(spark, uris, b"abc") == uris[:1]
