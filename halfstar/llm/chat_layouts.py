@@ -6,6 +6,7 @@ hash selects a ``Layout``: plain data that says which fields make which turns. A
 pass of Spark functions over each row, with no shuffle and no Python worker.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import product
@@ -30,30 +31,53 @@ def _combined(choices: Sequence[Shapes]) -> Shapes:
     return [frozenset().union(*chosen) for chosen in product(*choices)]
 
 
+def _below(parent: str, path: str) -> str:
+    return parent + path if path.startswith("[") else f"{parent}.{path}"
+
+
+def _leaf(path: str) -> frozenset[str]:
+    """The field path of a declared field; all places in a list, as ``[0]`` is one, share it."""
+    return frozenset([re.sub(r"\[\d+\]", "[]", path)])
+
+
 def _get(node: Column, path: str, kind: str = "string") -> Column:
-    return F.try_variant_get(node, f"$.{path}", kind)
+    return F.try_variant_get(node, _below("$", path), kind)
+
+
+def _joined(node: Column, path: str) -> Column:
+    """A field that is a string, or else a list of parts whose own ``text`` fields are joined."""
+    parts = F.transform(_get(node, path, "array<variant>"), lambda one: _get(one, "text"))
+    return F.coalesce(F.array_join(parts, ""), _get(node, path))
+
+
+def _extras(node: Column, paths: Sequence[str]) -> list[Column]:
+    """Further paragraphs, null where empty. A field that is no string is spelled as JSON."""
+    return [F.nullif(_get(node, path), F.lit("")) for path in paths]
 
 
 @dataclass(frozen=True)
 class Turn:
     """One turn of a fixed ``role``: the field ``text``, then any ``extras`` as more paragraphs.
 
-    An ``optional`` turn is left out where its field is absent, null or empty.
+    An ``optional`` turn is left out where its field is absent, null or empty. With ``in_parts``,
+    the field may also be a list of parts, whose own ``text`` fields are joined.
     """
 
     role: str
     text: str
     extras: Sequence[str] = ()
     optional: bool = False
+    in_parts: bool = False
 
     def shapes(self) -> Shapes:
         """The sets of field paths that a record may have for this part."""
-        extras = ([frozenset(), frozenset([name])] for name in self.extras)
-        return _combined([[frozenset([self.text])], *extras]) + [frozenset()] * self.optional
+        forms = [_leaf(self.text)] + [_leaf(f"{self.text}[].text")] * self.in_parts
+        extras = ([frozenset(), _leaf(name)] for name in self.extras)
+        return _combined([forms, *extras]) + [frozenset()] * self.optional
 
     def turns(self, node: Column) -> Column:
-        extras = (F.nullif(_get(node, name), F.lit("")) for name in self.extras)
-        text = F.concat_ws(PARAGRAPH, _get(node, self.text), *extras)
+        said = (_joined if self.in_parts else _get)(node, self.text)
+        text = F.concat_ws(PARAGRAPH, said, *_extras(node, self.extras))
         turns = F.array(F.struct(F.lit(self.role).alias("role"), text.alias("text")))
         return F.filter(turns, lambda turn: turn["text"] != "") if self.optional else turns
 
@@ -62,12 +86,14 @@ class Turn:
 class Message:
     """One turn whose role is in the field ``role``, where ``aliases`` may rename it.
 
-    Its ``text`` is a string or a list of parts, whose own ``text`` fields are joined.
+    Its ``text`` is a string or a list of parts, whose own ``text`` fields are joined. Each item of
+    the list at ``calls`` follows as a paragraph of JSON, so no call of a tool is lost.
     """
 
     role: str
     text: str
     aliases: Mapping[str, str] = field(default_factory=dict)
+    calls: str | None = None
 
     def shapes(self) -> Shapes:
         return [frozenset([self.role, self.text + form]) for form in ("", "[].text", MIXED)]
@@ -76,14 +102,19 @@ class Message:
         role = named = F.coalesce(_get(node, self.role), F.lit(""))
         for alias, canonical in self.aliases.items():
             role = F.when(named == alias, canonical).otherwise(role)
-        parts = F.transform(_get(node, self.text, "array<variant>"), lambda one: _get(one, "text"))
-        text = F.coalesce(F.array_join(parts, ""), _get(node, self.text), F.lit(""))
+        text = F.coalesce(_joined(node, self.text), F.lit(""))
+        if self.calls:
+            calls = _get(node, self.calls, "array<string>")
+            text = F.concat_ws(PARAGRAPH, F.array_remove(F.array(text), ""), calls)
         return F.array(F.struct(role.alias("role"), text.alias("text")))
 
 
 @dataclass(frozen=True)
 class Each:
-    """The turns that the ``parts`` give for every item of the list at ``path``."""
+    """The turns that the ``parts`` give for every item of the list at ``path``.
+
+    An ``optional`` list may be absent or hold something else, so items without text are skipped.
+    """
 
     path: str
     parts: Sequence["Turn | Message | Each"]
@@ -91,15 +122,34 @@ class Each:
 
     def shapes(self) -> Shapes:
         inner = _combined([part.shapes() for part in self.parts])
-        nested = [frozenset(f"{self.path}[].{path}" for path in shape) for shape in inner]
+        nested = [frozenset(_below(f"{self.path}[]", path) for path in shape) for shape in inner]
         return nested + [frozenset()] * self.optional
 
     def turns(self, node: Column) -> Column:
         items = _get(node, self.path, "array<variant>")
         turns = F.transform(items, lambda item: F.concat(*(one.turns(item) for one in self.parts)))
+        if self.optional:
+            turns = F.filter(turns, lambda own: F.exists(own, lambda turn: turn["text"] != ""))
         return F.coalesce(F.flatten(turns), F.array())
 
 
+@dataclass(frozen=True)
+class OneOf:
+    """Optional ``parts`` of which a record may have one at most, such as the forms of one field."""
+
+    parts: Sequence[Turn | Each]
+
+    def __post_init__(self) -> None:
+        if not all(part.optional for part in self.parts):
+            raise ValueError("alternatives must be optional")
+
+    def shapes(self) -> Shapes:
+        return list(dict.fromkeys(shape for part in self.parts for shape in part.shapes()))
+
+    def turns(self, node: Column) -> Column:
+        return F.concat(*(part.turns(node) for part in self.parts))
+
+
 @dataclass(frozen=True)
 class Layout:
     """Records whose turns are those of the ``parts``, in order.
@@ -108,7 +158,7 @@ class Layout:
     """
 
     name: str
-    parts: Sequence[Turn | Message | Each]
+    parts: Sequence[Turn | Message | Each | OneOf]
     redundant: Sequence[str] = ()
 
     def shapes(self) -> Shapes:
@@ -116,10 +166,12 @@ class Layout:
         return _combined([*(part.shapes() for part in self.parts), *spare])
 
 
-SYSTEM = Turn("system", "system", optional=True)
-MESSAGE = Message("role", "content")
+SYSTEM = Turn("system", "system", optional=True, in_parts=True)
+MESSAGE = Message("role", "content", calls="tool_calls")
 SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 EXCHANGE = (Turn("user", "user"), Turn("assistant", "assistant"))
+PAIR = (Turn("user", "[0]"), Turn("assistant", "[1]"))
+HISTORY = OneOf([Each("history", form, optional=True) for form in (EXCHANGE, PAIR, [MESSAGE])])
 LAYOUTS = (
     Layout("messages", [SYSTEM, Each("messages", [MESSAGE])], redundant=["prompt"]),
     Layout("speakers", [SYSTEM, Each("conversations", [Message("from", "value", SPEAKERS)])]),
@@ -127,13 +179,15 @@ LAYOUTS = (
     Layout("exchanges", [SYSTEM, Each("dialog.exchanges", EXCHANGE)]),
     Layout("prompt_messages", [Each("prompt", [MESSAGE]), Each("completion", [MESSAGE])]),
     Layout("prompt_completion", [SYSTEM, Turn("user", "prompt"), Turn("assistant", "completion")]),
-    Layout("prompt_response", [SYSTEM, Turn("user", "prompt"), Turn("assistant", "response")]),
+    Layout(
+        "prompt_response", [SYSTEM, HISTORY, Turn("user", "prompt"), Turn("assistant", "response")]
+    ),
     Layout("question_answer", [Turn("user", "question", ["context"]), Turn("assistant", "answer")]),
     Layout(
         "instruction",
         [
             SYSTEM,
-            Each("history", EXCHANGE, optional=True),
+            HISTORY,
             Turn("user", "instruction", extras=["input"]),
             Turn("assistant", "output"),
         ],

@@ -72,6 +72,27 @@ def test_optional_parts_nulls_and_records_that_fit_nothing(spark):
     assert chat_template.format_records(table.union(table)).count() == 2 * len(cases)
 
 
+def test_every_form_of_a_history_or_system_prompt_is_read_and_tool_calls_are_kept(spark):
+    last, later = {"instruction": "Add", "output": "3"}, [("user", "Add"), ("assistant", "3")]
+    exchange, pair = {"user": "Why?", "assistant": "So."}, ["Why?", "So."]
+    parts = [{"type": "text", "text": "Be "}, {"type": "text", "text": "brief."}]
+    calling = {"role": "assistant", "content": None, "tool_calls": [{"name": "add"}]}
+    calls = [calling, calling | {"content": "Wait."}, MESSAGES[1] | {"tool_calls": []}]
+    called = [("assistant", text) for text in ('{"name":"add"}', 'Wait.\n\n{"name":"add"}', "So.")]
+    cases = [
+        *((last | {"history": one}, ASKED + later) for one in ([exchange], [pair], MESSAGES)),
+        ({"prompt": "Add", "response": "3", "history": [pair] * 2}, 2 * ASKED + later),
+        (last | {"history": ["edited", "approved"]}, later),
+        (last | {"history": [exchange, *MESSAGES]}, None),
+        ({"system": parts, "messages": MESSAGES}, [("system", "Be brief."), *ASKED]),
+        ({"messages": calls}, called),
+    ]
+    found = converted(records(spark, [record for record, _ in cases]))
+    assert [turns for _, turns in found] == [expected for _, expected in cases]
+    with pytest.raises(ValueError, match="optional"):
+        chat_layouts.OneOf([Turn("user", "prompt")])
+
+
 def leaves(value, path=""):
     if isinstance(value, dict):
         steps = ((inner, f"{path}.{name}".lstrip(".")) for name, inner in value.items())
