@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.batches import Batches, offsets_of
 from halfstar.llm.feast import leading_pairs
 from halfstar.storage.scratch import materialize
+from halfstar.storage.versions import Version
 
 # The covariance is broadcast, and at this length takes 128 MB.
 MAX_DIMENSIONS = 4096
@@ -100,6 +101,24 @@ class Whitening:
     def apply(self, vectors: np.ndarray) -> np.ndarray:
         return (vectors - self.mean) @ self.components / np.sqrt(self.variances)
 
+    def save(self, version: Version) -> None:
+        """Store the model, so that later vectors are whitened in the same coordinates."""
+        axes = {
+            "dimension": np.arange(len(self.mean)),
+            "mean": self.mean,
+            "loadings": pa.array(list(self.components), pa.list_(pa.float64())),
+        }
+        version.write("whitening", version.spark.createDataFrame(pa.table(axes)))
+        version.notes.update(variances=self.variances.tolist(), total_variance=self.total_variance)
+
+    @classmethod
+    def load(cls, version: Version) -> Self:
+        axes = version.read("whitening").toArrow().sort_by("dimension")
+        variances = np.array(version.notes["variances"])
+        loadings = axes["loadings"].combine_chunks().flatten().to_numpy()
+        components = loadings.reshape(len(axes), len(variances))
+        return cls(axes["mean"].to_numpy(), components, variances, version.notes["total_variance"])
+
 
 def identity_error(model: Whitening, fit_list: FitList) -> float:
     """The largest entry of the whitened vectors' covariance minus the identity, as measured."""

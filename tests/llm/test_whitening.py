@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from halfstar.llm import feast, queries, whitening
+from halfstar.plans.stages import publish
 from halfstar.sources.tables import table_path
 from tests.llm.corpus import SCATTERED, with_clashes
 from tests.support import rows_of, settings
@@ -106,3 +107,12 @@ def test_all_components_of_vectors_far_from_the_origin(spark, monkeypatch):
     assert missing == (None, "extra", None)
     covariance = np.cov(np.array([row[2] for row in found]).T, bias=True)
     np.testing.assert_allclose(covariance, np.eye(12), atol=1e-9)
+
+
+@pytest.mark.parametrize("dimensions, width", [(5, 3), (2, 0), (0, 0)])
+def test_a_stored_model_comes_back_exactly(spark, tmp_path, dimensions, width):
+    rng = np.random.default_rng(2)
+    axes = rng.normal(size=(dimensions, width))
+    model = whitening.Whitening(1e6 + rng.normal(size=dimensions), axes, rng.random(width), 7 / 3)
+    loaded = whitening.Whitening.load(publish(spark, str(tmp_path), model.save))
+    np.testing.assert_equal(vars(loaded), vars(model))
