@@ -31,6 +31,7 @@ from halfstar.llm.batches import (
 from halfstar.llm.columns import digest, document_key, text_or_empty
 from halfstar.llm.line_groups import TILE_BYTES, line_components
 from halfstar.llm.minhash import Similarity
+from halfstar.llm.sieve import attach_to_few
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.session import defaults
 from halfstar.storage.scratch import materialize, materialize_with_totals
@@ -133,6 +134,14 @@ def _candidate_groups(docs: DataFrame, n_lines: int, similarity: Similarity) ->
     return _compact_lookup(led.select("group", "member_id").distinct(), "member_id", found["n"])
 
 
+def _fetched(docs: DataFrame, wanted: Lookup) -> DataFrame:
+    """The wanted rows with the ``line`` for their ``place``. No whole text is shuffled for it."""
+    keys = wanted.table.select(F.col("place").dropFields("no").alias("key"))
+    if (holders := Lookup(keys, "key", wanted.rows)).fits_broadcast:
+        docs = attach(docs, holders, how="left_semi")
+    return attach_to_few(_lines(docs), wanted).drop("place")
+
+
 def surviving_lines(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
@@ -150,14 +159,11 @@ def surviving_lines(
         firsts.select(node, F.col("high").alias("member_id"), "place", "copies"),
         n=F.coalesce(F.sum("copies"), F.lit(0)),
     )
-    grouped = attach(nodes, _candidate_groups(docs, totals["n"], similarity), how="inner")
-    wanted = Lookup.build(grouped.select("place", "group", "node"), "place")
-    holders = wanted.table.select(F.col("place").dropFields("no").alias("key"))
-    lines = _lines(attach(docs, Lookup(holders, "key", wanted.rows), how="left_semi", reused=True))
-    members = attach(lines, wanted, how="inner").drop("place")
+    grouped = attach_to_few(nodes, _candidate_groups(docs, totals["n"], similarity))
+    members = _fetched(docs, Lookup.build(grouped.select("place", "group", "node"), "place"))
     with defaults(docs.sparkSession, SMALL_BATCHES):
         components = line_components(materialize(members), similarity, tile_bytes)
-    linked = attach(nodes, components, how="inner").groupBy("component")
+    linked = attach_to_few(nodes, components).groupBy("component")
     leading = linked.agg(F.min("place").alias("place")).select("place.*")
     return attach(nodes, components, how="left_anti").select("place.*").union(leading)
 
