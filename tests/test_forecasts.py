@@ -1,11 +1,14 @@
 """Predicting requested pairs with the stored tuned model, and predicting each coming year."""
 
+import threading
 from functools import partial
 
 import pandas as pd
 import pytest
 
+from halfstar.operators import backtest
 from halfstar.operators.catalog import parse_release_year
+from halfstar.operators.lookup import BROADCAST_SETTING
 from halfstar.operators.model import fit_model
 from halfstar.plans.score import predict
 from halfstar.plans.stages import publish
@@ -13,7 +16,7 @@ from halfstar.queries import fitting, inputs, scoring
 from halfstar.sources.tables import read_table
 from halfstar.storage.versions import current_version
 from tests import brute_force
-from tests.support import assert_same_rows, frame, input_frame, rows_of
+from tests.support import assert_same_rows, frame, input_frame, rows_of, settings
 
 
 def test_a_full_prediction_worked_by_hand(spark):
@@ -61,3 +64,18 @@ def test_each_year_is_predicted_from_the_years_before_it(spark, odd):
         rows.append((year, *sizes, errors.mean(), *map(brute_force.rmse, (errors, of_mean))))
     found = scoring.backtest_by_year(spark, odd)
     assert_same_rows(found, pd.DataFrame(rows, columns=found.columns))
+
+
+def test_years_whose_broadcasts_do_not_fit_together_are_fitted_in_turn(spark, monkeypatch):
+    threads = []
+
+    def trial(ratings, catalog, year, n_train):
+        threads.append(threading.current_thread())
+        return year, n_train, 0, 0, None, None, None
+
+    monkeypatch.setattr(backtest, "_trial", trial)
+    ratings = frame(spark, "ratings", [(k, k, 3.0, k % 4 * 32_000_000) for k in range(100)])
+    with settings(spark, {BROADCAST_SETTING: "10000"}):
+        found = backtest.backtest(ratings, parse_release_year(frame(spark, "movies", [])))
+    assert rows_of(found, "rating_year", "n_train") == [(1971, 25), (1972, 50), (1973, 75)]
+    assert threads == [threading.current_thread()] * 3
