@@ -106,6 +106,20 @@ def test_no_task_holds_all_raters_of_two_hits_and_the_cosines_are_exact(spark, m
     assert_same_rows(found, pd.DataFrame(expected, columns=found.columns))
 
 
+def test_entries_travel_to_their_tiles_in_a_few_small_packs(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "ENTRIES_PER_CHUNK", 25_000)
+    ids = "id div 30 AS user_id", "pmod(hash(id), 500) AS item_id"
+    cells = spark.range(60_000).selectExpr(*ids).distinct()
+    cells = cells.selectExpr("*", "sin(hash(user_id, item_id)) AS residual")
+    packs, n_sliced = similarity.tiled_packs(cells, 5, 50_000)
+    n_packs, n_bytes = packs.selectExpr("count(*)", "sum(length(pack))").first()
+    n_copies = similarity.tiled_entries(cells, 5, 50_000)[0].count()
+    assert (n_sliced, n_packs) == (0, 18)
+    assert n_copies <= 3 * 60_000 and n_bytes < 11 * n_copies
+    in_tiles = similarity.most_similar(cells, entries_per_task=50_000)
+    assert_same_rows(in_tiles, similarity.most_similar(cells))
+
+
 def test_ranking_figures_equal_those_of_plain_lists(spark, small):
     history, later = input_frame(small, "history"), input_frame(small, "held_back")
     sums = history.groupby("item_id").rating.agg(["sum", "size"])
