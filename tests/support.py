@@ -1,7 +1,9 @@
 """Running SQL over a folder of tables, and comparing results."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -93,3 +95,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block ends: the ``shuffled_rows`` and ``written_rows`` of the jobs that it ran."""
+    context, group, moved = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Spark soon forgets stages that were skipped.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    for stage in map(store.lastStageAttempt, known):
+        moved.update(shuffled_rows=stage.shuffleWriteRecords(), written_rows=stage.outputRecords())
