@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from halfstar.functions.vectors import noise
-from halfstar.operators import blocks, factors
+from halfstar.operators import blocks, decomposition, factors
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.matrix import SparseMatrix
 from tests.support import traffic
@@ -62,3 +62,11 @@ def test_factors_equal_dense_ones_and_no_equations_are_shuffled(spark, dense, en
     for side, expected in zip(found, (items, users)):
         np.testing.assert_allclose(in_order(side.table), expected, atol=1e-9)
     assert moved["shuffled_rows"] < 1.2 * np.count_nonzero(dense)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_singular_vectors_shuffle_no_row_per_entry(spark, dense, entries):
+    with traffic(spark) as moved:
+        found = decomposition.singular_vectors(SparseMatrix.build(entries)).first()
+    assert found.sigma == pytest.approx(np.linalg.norm(dense, 2), rel=1e-4)
+    assert moved["shuffled_rows"] < np.count_nonzero(dense)
