@@ -13,6 +13,7 @@ N_RATINGS = 40_000
 # and into their buckets.
 MOVES = {
     "residual_pca": 3.5,
+    "factorize_residuals": 6,
 }
 
 
