@@ -14,6 +14,7 @@ N_RATINGS = 40_000
 MOVES = {
     "residual_pca": 3.5,
     "factorize_residuals": 6,
+    "residual_matrix": 5,
 }
 
 
