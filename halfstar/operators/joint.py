@@ -7,11 +7,14 @@ in far fewer passes than updating the two sides in turn. No indicator columns ar
 
 import logging
 
+import numpy as np
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.stats import double, shrunk_mean
+from halfstar.functions.stats import double
 from halfstar.operators.biases import BiasModel, item_biases
+from halfstar.operators.blocks import BlockMatrix
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.matrix import SparseMatrix
 from halfstar.operators.popularity import popularity_rate
@@ -24,20 +27,40 @@ TOLERANCE = 5e-4
 MAX_PASSES = 1000
 
 
-def _best_user_biases(matrix: SparseMatrix, items: DataFrame, lam: float) -> DataFrame:
-    bias = shrunk_mean(F.col("value") - F.col("item_bias"), lam).alias("user_bias")
-    return matrix.per_user(items.select("item_id", "item_bias"), F.count("*").alias("n"), bias)
+def _user_means(matrix: BlockMatrix, items: DataFrame, lam: float, with_values: bool) -> RDD:
+    """Each user's shrunk mean of a number per movie, plus the entry's value if ``with_values``."""
+    return matrix.per_user(
+        matrix.items.vectors(items),
+        lambda value, numbers: [numbers[0] + with_values * value, np.ones(len(value))],
+        lambda sums: [sums[0] / (sums[1] + lam)],
+    )
+
 
+def _with_user_sums(matrix: BlockMatrix, items: DataFrame, users: RDD, name: str) -> DataFrame:
+    """Add to each movie the sum of a number per user over its entries."""
+    sums = matrix.table(matrix.items, matrix.per_item(users, lambda _, numbers: numbers), name)
+    return items.join(sums.hint("merge"), "item_id")
 
-def _first_state(matrix: SparseMatrix, items: DataFrame, lam: float) -> DataFrame:
+
+def _best_user_biases(matrix: BlockMatrix, items: DataFrame, lam: float) -> DataFrame:
+    users = matrix.per_user(
+        matrix.items.vectors(items.select("item_id", "item_bias")),
+        lambda value, biases: [np.ones(len(value)), value - biases[0]],
+        lambda sums: [sums[0], sums[1] / (sums[0] + lam)],
+    )
+    return matrix.table(matrix.users, users, "n", "user_bias").withColumn("n", F.expr("bigint(n)"))
+
+
+def _first_state(matrix: BlockMatrix, items: DataFrame, lam: float) -> DataFrame:
     """Per movie: its one-pass bias, and the ``gap`` that this leaves in its normal equation."""
-    users = _best_user_biases(matrix, items, lam).drop("n")
-    gaps = matrix.per_item(users, (-F.sum("user_bias")).alias("gap"))
-    state = matrix.join_items(items, gaps).withColumn("direction", F.lit(0.0))
+    taken_out = items.selectExpr("item_id", "-item_bias AS taken_out")
+    users = _user_means(matrix, taken_out, lam, with_values=True)
+    start = {"gap": -F.col("user_biases"), "direction": F.lit(0.0)}
+    state = _with_user_sums(matrix, items, users, "user_biases").withColumns(start)
     return state.select("item_id", "n", "item_bias", "gap", "direction")
 
 
-def _solve(matrix: SparseMatrix, start: DataFrame, lam: float, tolerance: float) -> DataFrame:
+def _solve(matrix: BlockMatrix, start: DataFrame, lam: float, tolerance: float) -> DataFrame:
     """Close the gaps. Moving the movies along ``direction`` closes them by ``push`` per unit step.
 
     That is less than the movies' own weights would give, by the ``echo`` of the users' replies.
@@ -52,12 +75,9 @@ def _solve(matrix: SparseMatrix, start: DataFrame, lam: float, tolerance: float)
         if worst is None or worst <= tolerance:
             return state.select("item_id", "n", "item_bias")
         state = state.withColumn("direction", gap / weight + direction * (size / last_size))
-        replies = matrix.per_user(
-            state.select("item_id", "direction"), shrunk_mean(direction, lam).alias("reply")
-        )
-        echoes = matrix.per_item(replies, F.sum("reply").alias("echo"))
+        replies = _user_means(matrix, state.select("item_id", "direction"), lam, with_values=False)
         state, totals = states.store_with_totals(
-            matrix.join_items(state, echoes), curvature=F.sum(direction * push)
+            _with_user_sums(matrix, state, replies, "echo"), curvature=F.sum(direction * push)
         )
         step, last_size = size / totals["curvature"], size
         moved = {"item_bias": F.col("item_bias") + direction * step, "gap": gap - push * step}
@@ -75,9 +95,9 @@ def fit_joint_biases(
     """
     items = items or summarize(ratings, "item_id")
     deviation = (F.col("rating") - double(items.mu)).alias("value")
-    matrix = SparseMatrix.build(ratings.select("user_id", "item_id", deviation), items.n_ratings)
+    matrix = SparseMatrix.build(ratings.select("user_id", "item_id", deviation)).blocks
     start = _first_state(matrix, item_biases(items.groups, items.mu, lam).table, lam)
-    movies = Lookup(_solve(matrix, start, lam, tolerance), "item_id", matrix.items.n)
+    movies = Lookup(_solve(matrix, start, lam, tolerance), "item_id", items.groups.rows)
     users, totals = Lookup.build_with_totals(
         _best_user_biases(matrix, movies.table, lam),
         "user_id",

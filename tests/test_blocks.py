@@ -5,10 +5,10 @@ import pandas as pd
 import pytest
 
 from halfstar.functions.vectors import noise
-from halfstar.operators import blocks, decomposition, factors
+from halfstar.operators import blocks, decomposition, factors, joint
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.matrix import SparseMatrix
-from tests.support import traffic
+from tests.support import settings, traffic
 
 N_USERS, N_ITEMS = 600, 400
 
@@ -41,6 +41,8 @@ def test_products_do_not_depend_on_blocks_and_packs(spark, dense, entries, monke
     users = matrix.per_user(matrix.items.vectors(start), np.multiply)
     found = matrix.table(matrix.items, matrix.per_item(users, np.multiply), "a", "b")
     np.testing.assert_allclose(in_order(found), dense.T @ dense @ in_order(start), atol=1e-7)
+    at_once = matrix.table(matrix.items, matrix.gram_product(matrix.items.vectors(start)), "a", "b")
+    np.testing.assert_allclose(in_order(at_once), in_order(found), atol=1e-7)
     assert (matrix.count(matrix.users), matrix.count(matrix.items)) == dense.shape
 
 
@@ -70,3 +72,12 @@ def test_singular_vectors_shuffle_no_row_per_entry(spark, dense, entries):
         found = decomposition.singular_vectors(SparseMatrix.build(entries)).first()
     assert found.sigma == pytest.approx(np.linalg.norm(dense, 2), rel=1e-4)
     assert moved["shuffled_rows"] < np.count_nonzero(dense)
+
+
+def test_joint_effects_need_no_broadcast(spark, entries):
+    ratings = entries.selectExpr("user_id", "item_id", "3 + sign(value) AS rating", "0L AS ts")
+    with settings(spark, {"spark.sql.maxBroadcastTableSize": "1"}):
+        model = joint.fit_joint_biases(ratings, 0)
+    rows = model.apply(ratings).toPandas()
+    for ids in (rows.user_id, rows.item_id):
+        assert (rows.rating - rows.baseline).groupby(ids).mean().abs().max() <= joint.TOLERANCE
