@@ -15,6 +15,7 @@ MOVES = {
     "residual_pca": 3.5,
     "factorize_residuals": 6,
     "residual_matrix": 5,
+    "user_genre_affinity": 3.5,
 }
 
 
