@@ -13,10 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.placement import bucket_count
 from halfstar.operators.ranking import number_rows
 from halfstar.operators.split import SEED
 from halfstar.session import concurrently
-from halfstar.storage.scratch import RollingTable, materialize, scratch_path, scratch_scope
+from halfstar.storage.scratch import (
+    RollingTable,
+    materialize_bucketed,
+    materialize_with_totals,
+    scratch_path,
+    scratch_scope,
+)
 
 GROUPS = 8
 RESTARTS = 4
@@ -60,10 +67,11 @@ def _first_groups(affinities: DataFrame, groups: int, seed: int) -> DataFrame:
 def _squared_distances(affinities: DataFrame, assignment: DataFrame, groups: int) -> DataFrame:
     """Each user's group and ``gaps`` to all groups' means; an empty group is infinitely far."""
     numbers = range(groups)
-    members, sizes = Lookup.build_with_totals(
-        assignment, "user_id", **{f"c{k}": F.expr(f"count_if(taste_group = {k})") for k in numbers}
+    members, sizes = materialize_with_totals(
+        assignment, **{f"c{k}": F.expr(f"count_if(taste_group = {k})") for k in numbers}
     )
-    grouped = attach(affinities, members, reused=True)
+    # A user has one row for each genre at most, so none is hot.
+    grouped = affinities.join(members.hint("shuffle_hash"), "user_id", "left")
     coordinates = (
         F.expr(f"sum(if(taste_group = {k}, affinity, 0)) / {max(sizes[f'c{k}'], 1)} AS c{k}")
         for k in numbers
@@ -83,8 +91,10 @@ def _squared_distances(affinities: DataFrame, assignment: DataFrame, groups: int
 
 def taste_groups(affinities: DataFrame, groups: int = GROUPS, seed: int = SEED) -> DataFrame:
     """Each user's ``taste_group`` and Euclidean ``distance`` to that group's mean affinities."""
-    by_user = affinities.select("user_id", "genre", "affinity").hint("rebalance", "user_id")
-    affinities = materialize(by_user)
+    cells = affinities.select("user_id", "genre", "affinity")
+    cells, totals = materialize_with_totals(cells, n=F.count("*"))
+    buckets = bucket_count(cells.sparkSession, totals["n"])
+    affinities = materialize_bucketed(cells, ["user_id"], buckets)
     return settle_groups(affinities, _first_groups(affinities, groups, seed), groups)
 
 

@@ -16,6 +16,7 @@ MOVES = {
     "factorize_residuals": 6,
     "residual_matrix": 5,
     "user_genre_affinity": 3.5,
+    "user_taste_groups": 3.8,
 }
 
 
