@@ -17,6 +17,7 @@ MOVES = {
     "residual_matrix": 5,
     "user_genre_affinity": 3.5,
     "user_taste_groups": 3.8,
+    "genre_model_rmse": 3.5,
 }
 
 
