@@ -18,6 +18,7 @@ MOVES = {
     "user_genre_affinity": 3.5,
     "user_taste_groups": 3.8,
     "genre_model_rmse": 3.5,
+    "ablation_rmse": 3.5,
 }
 
 
