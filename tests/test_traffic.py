@@ -19,6 +19,7 @@ MOVES = {
     "user_taste_groups": 3.8,
     "genre_model_rmse": 3.5,
     "ablation_rmse": 3.5,
+    "holdout_rmse": 3.5,
 }
 
 
