@@ -20,6 +20,7 @@ MOVES = {
     "genre_model_rmse": 3.5,
     "ablation_rmse": 3.5,
     "holdout_rmse": 3.5,
+    "error_by_popularity": 3.5,
 }
 
 
