@@ -21,6 +21,7 @@ MOVES = {
     "ablation_rmse": 3.5,
     "holdout_rmse": 3.5,
     "error_by_popularity": 3.5,
+    "error_by_week": 3.5,
 }
 
 
