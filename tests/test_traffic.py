@@ -22,6 +22,7 @@ MOVES = {
     "holdout_rmse": 3.5,
     "error_by_popularity": 3.5,
     "error_by_week": 3.5,
+    "training_residuals": 4.5,
 }
 
 
