@@ -24,6 +24,7 @@ MOVES = {
     "error_by_week": 3.5,
     "training_residuals": 4.5,
     "rare_genre_error": 3.5,
+    "error_by_genre": 3.5,
 }
 
 
