@@ -25,6 +25,7 @@ MOVES = {
     "training_residuals": 4.5,
     "rare_genre_error": 3.5,
     "error_by_genre": 3.5,
+    "error_by_release_year": 3.5,
 }
 
 
