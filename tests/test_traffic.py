@@ -26,6 +26,7 @@ MOVES = {
     "rare_genre_error": 3.5,
     "error_by_genre": 3.5,
     "error_by_release_year": 3.5,
+    "approx_error_quantiles": 3.5,
 }
 
 
