@@ -27,6 +27,7 @@ MOVES = {
     "error_by_genre": 3.5,
     "error_by_release_year": 3.5,
     "approx_error_quantiles": 3.5,
+    "correction_significance": 3.5,
 }
 
 
