@@ -5,12 +5,25 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.decomposition import singular_vectors
 from halfstar.operators.matrix import SparseMatrix
+from halfstar.operators.model import RatingModel
+from halfstar.operators.placement import OWN_SLICE, PLACE, bucket_count
 from halfstar.storage.versions import Version
 
 
+def store_residuals(model: RatingModel, out: Version) -> None:
+    """Write the training ``residuals``; where the fit has them in buckets by user, in those."""
+    residuals = model.training_residuals()
+    if OWN_SLICE in residuals.columns:
+        [n_ratings] = model.biases.items.table.agg(F.sum("n")).first()
+        buckets = bucket_count(out.spark, n_ratings or 0)
+        out.write_in_place("residuals", residuals, ["user_id", OWN_SLICE], buckets, PLACE)
+    else:
+        out.write("residuals", residuals)
+
+
 def factorize(stored_residuals: Version, out: Version, k: int = 1) -> None:
     """Write ``factors``, in one folder for users and one for movies, and ``singular_values``."""
-    matrix = SparseMatrix.of_residuals(stored_residuals.read("residuals"))
+    matrix = SparseMatrix.of_residuals(stored_residuals.read_in_place("residuals"))
     factors = out.write("factors", singular_vectors(matrix, k), partition_by="side")
     movies = factors.where(F.col("side") == "item")
     out.write("singular_values", movies.select("component", "sigma").distinct())

@@ -98,8 +98,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def traffic(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block ends: the ``shuffled_rows`` and ``written_rows`` of the jobs that it ran."""
+def traffic(spark: SparkSession, in_bytes: bool = False) -> Iterator[Counter]:
+    """Once the block ends: the ``shuffled_rows`` and ``written_rows`` of the jobs that it ran.
+
+    Or, ``in_bytes``, their ``shuffled_bytes`` and ``written_bytes``.
+    """
     context, group, moved = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -112,4 +115,6 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
     # Spark soon forgets stages that were skipped.
     known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
     for stage in map(store.lastStageAttempt, known):
-        moved.update(shuffled_rows=stage.shuffleWriteRecords(), written_rows=stage.outputRecords())
+        rows = {"shuffled_rows": stage.shuffleWriteRecords(), "written_rows": stage.outputRecords()}
+        size = {"shuffled_bytes": stage.shuffleWriteBytes(), "written_bytes": stage.outputBytes()}
+        moved.update(size if in_bytes else rows)

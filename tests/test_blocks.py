@@ -8,7 +8,7 @@ from halfstar.functions.vectors import noise
 from halfstar.operators import blocks, decomposition, factors, joint
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.matrix import SparseMatrix
-from tests.support import settings, traffic
+from tests.support import assert_same_rows, settings, traffic
 
 N_USERS, N_ITEMS = 600, 400
 
@@ -74,6 +74,27 @@ def test_singular_vectors_shuffle_no_row_per_entry(spark, dense, entries):
     assert moved["shuffled_rows"] < np.count_nonzero(dense)
 
 
+def test_singular_vectors_shuffle_one_copy_of_the_entries(spark):
+    value = (1 + noise("id", 0)).alias("value")
+    cells = spark.range(90_000).selectExpr("id", "id div 300 AS user_id", "id % 300 AS item_id")
+    matrix = SparseMatrix.build(cells.select("user_id", "item_id", value))
+    with traffic(spark, in_bytes=True) as moved:
+        assert decomposition.singular_vectors(matrix).first().sigma == pytest.approx(300, rel=0.01)
+    assert moved["shuffled_bytes"] < 11 * 90_000
+
+
+def test_a_state_in_parts_gives_the_same_vectors_and_writes_less(spark, entries, monkeypatch):
+    def search():
+        with traffic(spark, in_bytes=True) as moved:
+            return decomposition.singular_vectors(SparseMatrix.build(entries)).toArrow(), moved
+
+    in_parts, moved_in_parts = search()
+    monkeypatch.setattr(decomposition, "MAX_PARTS", 1)
+    whole, moved_whole = search()
+    assert_same_rows(in_parts, whole)
+    assert moved_in_parts["written_bytes"] < 0.6 * moved_whole["written_bytes"]
+
+
 def test_joint_effects_need_no_broadcast(spark, entries):
     ratings = entries.selectExpr("user_id", "item_id", "3 + sign(value) AS rating", "0L AS ts")
     with settings(spark, {"spark.sql.maxBroadcastTableSize": "1"}):

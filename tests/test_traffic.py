@@ -1,12 +1,18 @@
 """How often the jobs on the model's rows move each rating when nothing can be broadcast."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
 from halfstar.operators import placement
+from halfstar.plans.factorize import factorize
+from halfstar.plans.stages import publish
+from halfstar.queries import tastes_sql
 from halfstar.queries.registry import QUERIES
+from halfstar.storage.versions import current_version
 from tests import datasets
-from tests.support import traffic
+from tests.support import assert_same_rows, run_sql, traffic
 
 N_RATINGS = 40_000
 # The rows shuffled and written for each rating. The fit takes three: to the movies, to the users
@@ -50,3 +56,16 @@ def test_ratings_stay_where_the_fit_put_them(spark, tables, monkeypatch, name):
     with traffic(spark) as moved:
         assert QUERIES[name](spark, tables).toArrow().num_rows
     assert N_RATINGS < moved.total() < MOVES[name] * N_RATINGS
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_stored_residuals_become_cells_where_they_lie(spark, tables, remote, monkeypatch):
+    monkeypatch.setattr(placement, "MIN_BUCKET_ROWS", N_RATINGS // 4)
+    out_dir = f"{remote}/it's 100% stored"
+    sigma = QUERIES["factorize_residuals"](spark, tables, out_dir).first().sigma
+    stored = current_version(spark, f"{out_dir}/residuals")
+    with traffic(spark) as moved:
+        again = publish(spark, f"{out_dir}/again", partial(factorize, stored))
+    assert again.read("singular_values").first().sigma == pytest.approx(sigma)
+    assert_same_rows(stored.read("residuals"), run_sql(tables, tastes_sql.TRAINING_RESIDUALS))
+    assert moved["shuffled_rows"] < N_RATINGS / 10
