@@ -9,7 +9,7 @@ from halfstar.functions.scale import clamp
 from halfstar.functions.stats import double, pooled, rmse
 from halfstar.operators.biases import BiasModel
 from halfstar.operators.catalog import DETAILS, with_details
-from halfstar.operators.lookup import attach
+from halfstar.operators.lookup import attach, stored_unless_broadcast
 from halfstar.operators.model import RatingModel
 from halfstar.operators.popularity import popularity_rate
 from halfstar.operators.profiles import INTERVAL_WIDTH
@@ -17,6 +17,7 @@ from halfstar.operators.ranking import number_rows
 from halfstar.operators.regression import with_linear_trend
 from halfstar.operators.smoothing import with_smooth_trend
 
+TERMS = ("item_bias", "user_bias", "time_effect", "correction")
 ERROR_SUMS = ("n", "error_sum", "square_sum")
 # The number of scored ratings up to which a genre combination counts as rare.
 RARE_GENRE = 100
@@ -71,7 +72,8 @@ def ablation(errors: DataFrame, model: RatingModel) -> DataFrame:
         "full": uncorrected - F.col("correction"),
         "training_rate": uncorrected - training_correction,
     }
-    return compare_variants(attach(errors, rates), variants)
+    terms = errors.select("item_id", "rating", *TERMS)
+    return compare_variants(attach(stored_unless_broadcast(terms, rates), rates), variants)
 
 
 def correction_significance(errors: DataFrame, model: RatingModel) -> DataFrame:

@@ -69,11 +69,14 @@ class RatingModel:
         items = self.biases.items.select("item_bias", popularity_rate(self.max_year))
         return self._predict(rows, items)
 
-    def score(self, rows: DataFrame, catalog: DataFrame) -> DataFrame:
-        """Like ``predict``, but with each movie's popularity counted among the scored rows."""
+    def score(self, rows: DataFrame, catalog: DataFrame, reused: bool = False) -> DataFrame:
+        """Like ``predict``, but with each movie's popularity counted among the scored rows.
+
+        Say ``reused`` if the result will be read again: if it takes a shuffle, it is then stored.
+        """
         biases = self.biases.items.select("item_bias").table
         items = batch_rates(rows, catalog, self.max_year).join(biases, "item_id", "left")
-        return self._predict(rows, Lookup.build(items, "item_id"), reused=True)
+        return self._predict(rows, Lookup.build(items, "item_id"), reused)
 
     def without_correction(self) -> Self:
         """The same model with no popularity correction, which does not pay off on every history."""

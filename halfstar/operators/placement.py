@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators import skew
 from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.packs import attach_in_buckets, into_buckets
 from halfstar.session import shuffle_partitions
 from halfstar.storage.scratch import materialize_partitions
 
@@ -50,8 +51,8 @@ class PlacedRows:
         hot, keys = skew.hot_keys(rows, key) if hot is None else hot, [key, skew.SLICE]
         buckets = bucket_count(rows.sparkSession, n_rows)
         if details and not details.fits_broadcast:
-            rows, details = attach(rows, details), None
-        moved = skew.into_marked_slice(rows, key, hot).repartition(buckets, *keys)
+            rows, details = attach_in_buckets(rows, details, buckets), None
+        moved = into_buckets(skew.into_marked_slice(rows, key, hot), keys, buckets)
         detailed = attach(moved, details) if details else moved
         return cls(key, materialize_partitions(detailed, keys, buckets, compression="zstd"), hot)
 

@@ -22,13 +22,15 @@ from halfstar.sources.tables import read_table, table_path
 from halfstar.storage.versions import Version, current_version, latest_version
 
 
-def _predictions(spark: SparkSession, data_dir: str, model: RatingModel) -> DataFrame:
-    return model.score(held_back(spark, data_dir), catalog(spark, data_dir))
+def _predictions(spark: SparkSession, data_dir: str, model: RatingModel, reused: bool) -> DataFrame:
+    return model.score(held_back(spark, data_dir), catalog(spark, data_dir), reused)
 
 
-def _errors(spark: SparkSession, data_dir: str, model: RatingModel | None = None) -> DataFrame:
+def _errors(
+    spark: SparkSession, data_dir: str, model: RatingModel | None = None, reused: bool = True
+) -> DataFrame:
     model = model or default_model(spark, data_dir)
-    return evaluation.errors_of(_predictions(spark, data_dir, model))
+    return evaluation.errors_of(_predictions(spark, data_dir, model, reused))
 
 
 def _movie_error_sums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,13 +107,14 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full model's root mean squared error on the held-back ratings."""
-    return evaluation.overall_rmse(_predictions(spark, data_dir, default_model(spark, data_dir)))
+    model = default_model(spark, data_dir)
+    return evaluation.overall_rmse(_predictions(spark, data_dir, model, reused=True))
 
 
 def ablation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each term of the model is worth: the error with and without it."""
     model = default_model(spark, data_dir)
-    return evaluation.ablation(_errors(spark, data_dir, model), model)
+    return evaluation.ablation(_errors(spark, data_dir, model, reused=False), model)
 
 
 def correction_significance(spark: SparkSession, data_dir: str) -> DataFrame:

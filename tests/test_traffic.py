@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 
 from halfstar.operators import placement
+from halfstar.operators.lookup import BROADCAST_SETTING
 from halfstar.plans.factorize import factorize
 from halfstar.plans.stages import publish
 from halfstar.queries import tastes_sql
 from halfstar.queries.registry import QUERIES
 from halfstar.storage.versions import current_version
 from tests import datasets
-from tests.support import assert_same_rows, run_sql, traffic
+from tests.support import assert_same_rows, run_sql, settings, traffic
 
 N_RATINGS = 40_000
 # The rows shuffled and written for each rating. The fit takes three: to the movies, to the users
@@ -35,6 +36,9 @@ MOVES = {
     "approx_error_quantiles": 3.5,
     "correction_significance": 3.5,
 }
+SCORED_IN_ONE_PASS = [
+    "ablation_rmse",
+]
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +73,22 @@ def test_stored_residuals_become_cells_where_they_lie(spark, tables, remote, mon
     assert again.read("singular_values").first().sigma == pytest.approx(sigma)
     assert_same_rows(stored.read("residuals"), run_sql(tables, tastes_sql.TRAINING_RESIDUALS))
     assert moved["shuffled_rows"] < N_RATINGS / 10
+
+
+@pytest.fixture(scope="module")
+def many_held_back(tmp_path_factory):
+    ratings = [(k // 2, k % 19, 1.0 + k % 5, 10**9 + 9000 * k) for k in range(1000)]
+    movies = [(k, f"Ferry ({1990 + k % 9})", "Saga") for k in range(19)]
+    held_back = [row for row in ratings if row[1]] * 40 + ratings[:1]
+    folder = tmp_path_factory.mktemp("held_back")
+    return datasets.write_tables(
+        folder, ratings=ratings, probe_ratings=held_back, movies=movies[1:]
+    )
+
+
+@pytest.mark.parametrize("name", SCORED_IN_ONE_PASS)
+def test_scored_rows_are_summed_up_without_being_stored(spark, many_held_back, name):
+    only_movies_fit = {BROADCAST_SETTING: "10000"}
+    with settings(spark, only_movies_fit), traffic(spark) as moved:
+        assert QUERIES[name](spark, many_held_back).toArrow().num_rows
+    assert moved["written_rows"] < 3000
