@@ -113,7 +113,8 @@ def attach(rows: DataFrame, *lookups: Lookup, how: str = "left", reused: bool =
     ``reused`` if the result will be read again: if it takes a shuffle, it is then stored.
     """
     joined = rows
-    for lookup in lookups:
+    # A left join only widens the rows, so it is best left until they have been shuffled.
+    for lookup in sorted(lookups, key=lambda lookup: how == "left" and lookup.fits_broadcast):
         key = lookup.key
         if lookup.fits_broadcast:
             joined = joined.join(F.broadcast(lookup.table), key, how)
@@ -122,7 +123,8 @@ def attach(rows: DataFrame, *lookups: Lookup, how: str = "left", reused: bool =
             table = skew.into_every_slice(lookup.table, key, hot).hint("merge")
             sliced = skew.into_one_slice(joined, key, hot)
             joined = sliced.join(table, [key, skew.SLICE], how).drop(skew.SLICE)
-    joined = joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+    added = (name for lookup in lookups for name in lookup.table.columns if name in joined.columns)
+    joined = joined.select(*dict.fromkeys([*rows.columns, *added]))
     return stored_unless_broadcast(joined, *lookups) if reused else joined
 
 

@@ -108,7 +108,7 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full model's root mean squared error on the held-back ratings."""
     model = default_model(spark, data_dir)
-    return evaluation.overall_rmse(_predictions(spark, data_dir, model, reused=True))
+    return evaluation.overall_rmse(_predictions(spark, data_dir, model, reused=False))
 
 
 def ablation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators import ranking, skew
 from halfstar.operators.lookup import BROADCAST_SETTING, Lookup, attach
-from tests.support import assert_same_rows, plan_of, rows_of, settings
+from tests.support import assert_same_rows, plan_of, rows_of, settings, traffic
 
 N_ROWS = 60_000
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "24"}
@@ -50,6 +50,18 @@ def test_text_counts_against_the_broadcast_limit(spark, skewed):
         assert "SortMergeJoin" not in plan_of(attach(skewed, lookup.select("number")))
 
 
+def test_broadcast_columns_do_not_travel_through_a_shuffle(spark, skewed, names):
+    digests = spark.range(500).selectExpr("id AS key", "sha2(string(id), 512) AS digest")
+    small, large = Lookup.build(digests, "key"), Lookup.build(names, "key")
+    with settings(spark, {BROADCAST_SETTING: "150000"}):
+        with traffic(spark, in_bytes=True) as alone:
+            attach(skewed, large).toArrow()
+        with traffic(spark, in_bytes=True) as both:
+            joined = attach(skewed, small, large).toArrow()
+    assert_same_rows(joined, skewed.join(digests, "key", "left").join(names, "key", "left"))
+    assert both["shuffled_bytes"] < 1.05 * alone["shuffled_bytes"]
+
+
 def test_a_table_of_unknown_width_is_refused(spark, skewed):
     with pytest.raises(TypeError):
         attach(skewed, Lookup(spark.range(1).selectExpr("id AS key", "array(id)"), "key", 1))

@@ -38,6 +38,7 @@ MOVES = {
 }
 SCORED_IN_ONE_PASS = [
     "ablation_rmse",
+    "holdout_rmse",
 ]
 
 
