@@ -135,7 +135,7 @@ def error_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean error per popularity rate, with a line that shows if the correction overshot."""
-    sums = evaluation.error_sums(_errors(spark, data_dir), "popularity_rate")
+    sums = evaluation.error_sums(_errors(spark, data_dir, reused=False), "popularity_rate")
     return evaluation.error_by_popularity(sums)
 
 

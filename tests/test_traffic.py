@@ -39,6 +39,7 @@ MOVES = {
 SCORED_IN_ONE_PASS = [
     "ablation_rmse",
     "holdout_rmse",
+    "error_by_popularity",
 ]
 
 
