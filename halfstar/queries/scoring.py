@@ -130,7 +130,8 @@ def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean error per week, with a smooth trend that shows any time effect left over."""
-    return evaluation.error_by_week(evaluation.error_sums(_errors(spark, data_dir), "week"))
+    sums = evaluation.error_sums(_errors(spark, data_dir, reused=False), "week")
+    return evaluation.error_by_week(sums)
 
 
 def error_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,7 @@ SCORED_IN_ONE_PASS = [
     "ablation_rmse",
     "holdout_rmse",
     "error_by_popularity",
+    "error_by_week",
 ]
 
 
