@@ -95,3 +95,14 @@ def test_scored_rows_are_summed_up_without_being_stored(spark, many_held_back, n
     with settings(spark, only_movies_fit), traffic(spark) as moved:
         assert QUERIES[name](spark, many_held_back).toArrow().num_rows
     assert moved["written_rows"] < 3000
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_stored_residuals_are_smaller_than_a_plain_copy(spark, tables, tmp_path):
+    def size(folder):
+        return sum(file.stat().st_size for file in (tmp_path / folder).rglob("*.parquet"))
+
+    residuals = QUERIES["training_residuals"](spark, tables, str(tmp_path / "stored"))
+    residuals.write.parquet(str(tmp_path / "plain"))
+    assert_same_rows(residuals, run_sql(tables, tastes_sql.TRAINING_RESIDUALS))
+    assert size("stored") < 0.9 * size("plain")
