@@ -34,7 +34,8 @@ def _errors(
 
 
 def _movie_error_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.movie_error_sums(_errors(spark, data_dir), catalog(spark, data_dir))
+    errors = _errors(spark, data_dir, reused=False)
+    return evaluation.movie_error_sums(errors, catalog(spark, data_dir))
 
 
 def _store_predictions(spark: SparkSession, data_dir: str, out_dir: str) -> Version:

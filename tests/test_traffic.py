@@ -41,6 +41,7 @@ SCORED_IN_ONE_PASS = [
     "holdout_rmse",
     "error_by_popularity",
     "error_by_week",
+    "rare_genre_error",
 ]
 
 
