@@ -42,6 +42,7 @@ SCORED_IN_ONE_PASS = [
     "error_by_popularity",
     "error_by_week",
     "rare_genre_error",
+    "error_by_genre",
 ]
 
 
