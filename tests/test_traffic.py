@@ -43,6 +43,7 @@ SCORED_IN_ONE_PASS = [
     "error_by_week",
     "rare_genre_error",
     "error_by_genre",
+    "error_by_release_year",
 ]
 
 
