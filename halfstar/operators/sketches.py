@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.catalog import with_details
+from halfstar.operators.lookup import Lookup, stored_unless_broadcast
 
 
 def audience_by_genre(ratings: DataFrame, catalog: DataFrame, precision: int = 14) -> DataFrame:
@@ -46,5 +47,6 @@ def error_quantiles_by_year(
 ) -> DataFrame:
     """Median and tail of the absolute error in each release year, to ``1 / accuracy`` in rank."""
     sizes = errors.select("item_id", F.abs("error").alias("size"))
-    dated = with_details(sizes, catalog.select("item_id", "release_year"))
+    years = catalog.select("item_id", "release_year")
+    dated = with_details(stored_unless_broadcast(sizes, Lookup.measure(years, "item_id")), years)
     return _quantiles_by_year(dated, "size", "n", accuracy, p50=0.5, p90=0.9, p99=0.99)

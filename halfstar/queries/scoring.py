@@ -164,4 +164,5 @@ def error_by_training_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of the absolute error in each release year."""
-    return sketches.error_quantiles_by_year(_errors(spark, data_dir), catalog(spark, data_dir))
+    errors = _errors(spark, data_dir, reused=False)
+    return sketches.error_quantiles_by_year(errors, catalog(spark, data_dir))

@@ -44,6 +44,7 @@ SCORED_IN_ONE_PASS = [
     "rare_genre_error",
     "error_by_genre",
     "error_by_release_year",
+    "approx_error_quantiles",
 ]
 
 
