@@ -121,7 +121,7 @@ def ablation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def correction_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the popularity correction changes the holdout error by more than chance would."""
     model = default_model(spark, data_dir)
-    return evaluation.correction_significance(_errors(spark, data_dir, model), model)
+    return evaluation.correction_significance(_errors(spark, data_dir, model, reused=False), model)
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:

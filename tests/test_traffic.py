@@ -45,6 +45,7 @@ SCORED_IN_ONE_PASS = [
     "error_by_genre",
     "error_by_release_year",
     "approx_error_quantiles",
+    "correction_significance",
 ]
 
 
