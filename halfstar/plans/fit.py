@@ -17,6 +17,7 @@ def tune_and_fit(ratings: DataFrame, catalog: DataFrame, out: Version, seed: int
     ``RatingModel.load`` reads the model back. A history too small to test on gets the defaults.
     """
     penalties = out.write("penalty_sweep", penalty_sweep(ratings, seed=seed))
-    fit = PartialFit.of(ratings, catalog, best_of(penalties, "lam", DEFAULT_PENALTY))
+    lam = best_of(penalties, "lam", DEFAULT_PENALTY)
+    fit = PartialFit.of(ratings, catalog, lam, keep_rows=False)
     spans = out.write("span_sweep", span_sweep(out.spark, fit.weeks, seed=seed))
     fit.finish(best_of(spans, "span", DEFAULT_SPAN)).save(out)

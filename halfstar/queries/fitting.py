@@ -82,13 +82,13 @@ def span_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popularity_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncorrected model's training error per popularity rate, with its trend."""
-    fit = PartialFit.of(history(spark, data_dir), catalog(spark, data_dir))
+    fit = PartialFit.of(history(spark, data_dir), catalog(spark, data_dir), keep_rows=False)
     return with_linear_trend(fit.popularity_errors(fit.time_curve()), "popularity_rate", "error")
 
 
 def popularity_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line that the model subtracts to correct its error on popular movies."""
-    fit = PartialFit.of(history(spark, data_dir), catalog(spark, data_dir))
+    fit = PartialFit.of(history(spark, data_dir), catalog(spark, data_dir), keep_rows=False)
     line = line_through(fit.popularity_errors(fit.time_curve()), "popularity_rate", "error")
     return line.select(F.lit(fit.max_year).cast("int").alias("max_year"), "*")
 

@@ -9,7 +9,7 @@ from halfstar.operators import placement
 from halfstar.operators.lookup import BROADCAST_SETTING
 from halfstar.plans.factorize import factorize
 from halfstar.plans.stages import publish
-from halfstar.queries import tastes_sql
+from halfstar.queries import inputs, scoring_sql, tastes_sql
 from halfstar.queries.registry import QUERIES
 from halfstar.storage.versions import current_version
 from tests import datasets
@@ -83,6 +83,18 @@ def test_stored_residuals_become_cells_where_they_lie(spark, tables, remote, mon
     assert moved["shuffled_rows"] < N_RATINGS / 10
 
 
+@pytest.mark.parametrize("limit", ["0", "100000"], ids=["movies shuffled", "movies broadcast"])
+def test_a_fit_for_scoring_moves_only_what_the_model_needs(spark, tables, limit):
+    with settings(spark, {BROADCAST_SETTING: limit}):
+        with traffic(spark, in_bytes=True) as whole_rows:
+            inputs.default_model(spark, tables)
+        with traffic(spark, in_bytes=True) as moved:
+            errors = QUERIES["error_by_genre"](spark, tables).toArrow()
+    assert_same_rows(errors, run_sql(tables, scoring_sql.ERROR_BY_GENRE))
+    assert moved["written_bytes"] < 0.7 * whole_rows["written_bytes"]
+    assert moved["shuffled_bytes"] < whole_rows["shuffled_bytes"]
+
+
 @pytest.fixture(scope="module")
 def many_held_back(tmp_path_factory):
     ratings = [(k // 2, k % 19, 1.0 + k % 5, 10**9 + 9000 * k) for k in range(1000)]
