@@ -12,7 +12,6 @@ from halfstar.operators import skew
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.placement import PlacedRows
 from halfstar.operators.profiles import Summary, summarize
-from halfstar.storage.scratch import materialize
 from halfstar.storage.versions import Version
 
 DEFAULT_PENALTY = 3.75
@@ -148,8 +147,8 @@ def fit_and_apply(
         model = fit(rated)
         biased = attach(rated, model.users.select("user_bias"))
     else:
-        counts = materialize(ratings.groupBy("user_id").agg(F.count("*").alias("n")))
-        hot = skew.hot_among(counts, "user_id")
+        counts = skew.frequent_counts(ratings, "user_id")
+        hot = skew.hot_among(counts, "user_id", by_item.n_ratings)
         placed = PlacedRows.build(ratings, "user_id", by_item.n_ratings, hot, sums, without)
         model = fit(placed.rows)
         biased = placed.join_in_place(model.users.select("user_bias").table)

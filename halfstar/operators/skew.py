@@ -6,22 +6,39 @@ from pyspark.sql import functions as F
 from halfstar.session import shuffle_partitions
 
 SAMPLE_SHARE = 0.02
+# The part of a shuffle partition that a key must exceed to be hot.
+HOT_FILL = 0.5
+# The smallest share of the rows that Spark's ``freqItems`` searches for.
+MIN_SUPPORT = 1e-4
 # Slices are hashed to partitions, so they are cut small enough that a few may meet in one.
 SLICES_PER_PARTITION = 16
 SLICE = "_slice"
 IS_HOT = "_is_hot"
 
 
-def hot_among(counts: DataFrame, key: str) -> DataFrame:
+def hot_among(counts: DataFrame, key: str, n_rows: int | None = None) -> DataFrame:
     """The keys whose ``n`` rows fill over half a shuffle partition, and the ``_slices`` each needs.
 
     With ``p`` shuffle partitions there are fewer than ``2p`` such keys, so the result is always
-    small enough to broadcast.
+    small enough to broadcast. If not all keys were counted, give the ``n_rows`` of all of them.
     """
     spark = counts.sparkSession
-    filled = F.col("n") * (shuffle_partitions(spark) / (counts.agg(F.sum("n")).first()[0] or 1))
+    n_rows = counts.agg(F.sum("n")).first()[0] if n_rows is None else n_rows
+    filled = F.col("n") * (shuffle_partitions(spark) / (n_rows or 1))
     slices = F.ceil(filled * SLICES_PER_PARTITION).cast("int").alias("_slices")
-    return spark.createDataFrame(counts.where(filled > 0.5).select(key, slices).toArrow())
+    return spark.createDataFrame(counts.where(filled > HOT_FILL).select(key, slices).toArrow())
+
+
+def frequent_counts(rows: DataFrame, key: str) -> DataFrame:
+    """The exact number ``n`` of rows for a few keys, among which are all hot ones.
+
+    The more keys there are, the fewer of a key's rows meet in one task, so counting them all tends
+    to a shuffle of every row. A first pass with ``2p`` counters per task names the candidates.
+    """
+    support = HOT_FILL / shuffle_partitions(rows.sparkSession)
+    if support >= MIN_SUPPORT:
+        rows = rows.where(F.col(key).isin(rows.freqItems([key], support).first()[0]))
+    return rows.groupBy(key).agg(F.count("*").alias("n"))
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:

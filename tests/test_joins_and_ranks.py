@@ -83,3 +83,15 @@ def test_the_lowest_loss_wins_and_then_the_lowest_parameter(spark, losses, winne
     marked = ranking.mark_best(curve, "rmse", "lam")
     assert ranking.best_of(marked, "lam", default=-1.0) == winner
     assert [row[2] for row in rows_of(marked)] == [lam == winner for lam in range(3)]
+
+
+@pytest.mark.parametrize("partitions, n_hot", [(8, 2), (93, 3), (6000, 3)])
+def test_counting_frequent_keys_finds_the_same_hot_ones_as_counting_all(spark, partitions, n_hot):
+    # With eight partitions, -1 is hot by one row, all in the first task, and -2 is one row short.
+    key = "CASE WHEN id < 1001 THEN -1 WHEN id < 2001 THEN -2 WHEN id % 5 = 0 THEN -3"
+    rows = spark.range(0, 16_000, 1, 4).selectExpr(f"{key} WHEN id < 15999 THEN id END AS key")
+    every_count = spark.createDataFrame(rows.groupBy("key").agg(F.count("*").alias("n")).toArrow())
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        found = skew.hot_among(skew.frequent_counts(rows, "key"), "key", 16_000)
+        assert rows_of(found) == rows_of(skew.hot_among(every_count, "key"))
+    assert found.count() == n_hot

@@ -95,6 +95,20 @@ def test_a_fit_for_scoring_moves_only_what_the_model_needs(spark, tables, limit)
     assert moved["shuffled_bytes"] < whole_rows["shuffled_bytes"]
 
 
+def test_hot_users_are_found_without_moving_a_count_for_every_user(spark, tmp_path):
+    n_users = 5000
+    ratings = [(k % 2 * k, k % 19, 1.0 + k % 5, 10**9 + 900 * k) for k in range(2 * n_users)]
+    movies = [(k, f"Ferry ({1990 + k % 9})", "Saga") for k in range(19)]
+    data = datasets.write_tables(
+        tmp_path, ratings=ratings, probe_ratings=ratings[:99], movies=movies
+    )
+    with settings(spark, {BROADCAST_SETTING: "400000"}), traffic(spark) as moved:
+        errors = QUERIES["error_by_release_year"](spark, data).toArrow()
+    assert_same_rows(errors, run_sql(data, scoring_sql.ERROR_BY_RELEASE_YEAR))
+    # A user's bias moves four times: it is summed up, stored, and sent to the ratings twice.
+    assert moved.total() < len(ratings) + 4.5 * n_users
+
+
 @pytest.fixture(scope="module")
 def many_held_back(tmp_path_factory):
     ratings = [(k // 2, k % 19, 1.0 + k % 5, 10**9 + 9000 * k) for k in range(1000)]
