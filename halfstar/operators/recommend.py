evaluate_recommendations: make and judge both rankers' lists in one pass

Symptom: The ratings were scanned five times, and every user's two top-ten lists were stored and then read back twice.
Evidence: On 7.5M ratings the query read 51.3M rows in 30 scans. Each ranker had its own scan, join with the users, stored lists and shuffle to the liked movies.
Fix: One scan fills the bit masks of both rankers. Liked movies ride along in a second mask, so hits and coverage are counted as the lists are made, with nothing stored or joined.
Effect: at 1 GB of input CPU 1160 -> 1067 s, shuffle 3.51 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.92 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 889 -> 889 MB; at 6 GB of input CPU 6837 -> 4771 s, shuffle 44.04 -> 29.72 GB, spill 0.00 -> 0.00 GB, read 24.67 -> 18.17 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 740 -> 740 MB; with hot keys, at 1 GB of input CPU 1210 -> 830 s, shuffle 3.24 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.78 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 703 -> 747 MB.

@@ -6,7 +6,7 @@ are folded into bit masks of 64 places each, and the answer is the first ``k`` c
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import accumulate
@@ -23,41 +23,66 @@ from halfstar.storage.scratch import materialize
 
 MASK_BITS = 64
 LIKED_FROM = 4.0
+# What each ranker sorts the movies by, the highest first.
+RANKERS = {"model": "item_bias", "most_rated": "n"}
 
 
-def _rated_masks(ratings: DataFrame, ranking: Lookup, users: Lookup, k: int) -> DataFrame:
-    """``user_id, user_bias, block, mask`` for all blocks that can hold one of a user's answers.
+def _ranking(biases: BiasModel, measures: Mapping[str, str]) -> Lookup:
+    """Each movie's ``item_bias`` and, under each given name, its place by that measure from 0."""
+    places = biases.items.select("n", "item_bias").table
+    for name, measure in measures.items():
+        places = number_rows(places, [F.desc(measure), "item_id"], name, start=0)
+    return replace(biases.items, table=places.drop("n"), text_bytes=0)
+
+
+def _per_ranker(rows: DataFrame, places: Sequence[Column]) -> DataFrame:
+    """The rows once with each ``place``. If there are several, ``ranker`` says which it is."""
+    if len(places) == 1:
+        return rows.withColumn("place", places[0])
+    return rows.select("*", F.posexplode(F.array(*places)).alias("ranker", "place"))
+
+
+def _rated_masks(
+    ratings: DataFrame, ranking: Lookup, users: Lookup, k: int, liked: DataFrame | None
+) -> DataFrame:
+    """``block`` and ``mask`` for all blocks that can hold one of the answers on a user's lists.
 
     Those are the blocks with a rating, and enough empty ones at the start and after each of them.
+    Any ``liked`` pairs are folded into a second mask of that name, so that no list needs a join.
     """
     spare = math.ceil(k / MASK_BITS)
-    rated = (
-        attach(ratings.select("user_id", "item_id"), ranking.select("place"), users)
-        .where(F.col("place") < F.col("n") + k)
-        .selectExpr(
-            "user_id",
-            "user_bias",
-            f"place div {MASK_BITS} AS block",
-            f"shiftleft(1L, int(place % {MASK_BITS})) AS mask",
-        )
-    )
-    before_start = users.table.selectExpr("user_id", "user_bias", "-1L AS block", "-1L AS mask")
-    return (
+    places = [F.col(name) for name in ranking.table.columns if name != ranking.key]
+    starts = _per_ranker(users.table, [F.lit(0)] * len(places)).drop("n", "place")
+    block = F.expr(f"place div {MASK_BITS}").alias("block")
+    bit = F.expr(f"shiftleft(1L, int(place % {MASK_BITS}))")
+
+    def bits(pairs: DataFrame, name: str) -> DataFrame:
+        within_reach = _per_ranker(pairs, places).where(F.col("place") < F.col("n") + k)
+        return within_reach.select(*starts.columns, block, bit.alias(name))
+
+    rated = bits(attach(ratings.select("user_id", "item_id"), ranking, users), "mask")
+    before_start = starts.selectExpr("*", "-1L AS block", "-1L AS mask")
+    marks = (
         rated.unionByName(before_start)
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(spare))))
-        .groupBy("user_id", "user_bias", (F.col("block") + F.col("ahead")).alias("block"))
-        .agg(F.expr("bit_or(if(ahead = 0, mask, 0L)) AS mask"))
-        .where(F.col("block") >= 0)
+        .selectExpr(*starts.columns, "block + ahead AS block", "if(ahead = 0, mask, 0L) AS mask")
     )
+    masks = [F.bit_or("mask").alias("mask")]
+    if liked is not None:
+        wishes = bits(attach(liked, ranking, users), "liked").selectExpr("*", "0L AS mask")
+        marks = marks.selectExpr("*", "0L AS liked").unionByName(wishes)
+        masks.append(F.bit_or("liked").alias("liked"))
+    return marks.where(F.col("block") >= 0).groupBy(*starts.columns, "block").agg(*masks)
 
 
 def _first_clear_bits(masks: DataFrame, k: int) -> DataFrame:
-    """Each user's first ``k`` unrated places, numbered by ``position``.
+    """Each list's first ``k`` unrated places, numbered by ``position``, and their ``bit``.
 
     They lie in the first ``k`` blocks that are not full. Spark applies that limit before the
     shuffle too, so a user with very many blocks burdens no task.
     """
-    in_order = Window.partitionBy("user_id").orderBy("block")
+    one_list = [name for name in ("user_id", "ranker") if name in masks.columns]
+    in_order = Window.partitionBy(*one_list).orderBy("block")
     clear = MASK_BITS - F.bit_count("mask")
     last_bit = f"least(bit_count(mask) + {k}, {MASK_BITS}) - 1"
     clear_bits = F.expr(f"filter(sequence(0, {last_bit}), bit -> getbit(mask, bit) = 0)")
@@ -68,8 +93,8 @@ def _first_clear_bits(masks: DataFrame, k: int) -> DataFrame:
         .withColumn("earlier", F.sum(clear).over(in_order) - clear)
         .select("*", F.posexplode(clear_bits).alias("offset", "bit"))
         .selectExpr(
-            "user_id",
-            "user_bias",
+            *masks.drop("block", "mask").columns,
+            "bit",
             f"block * {MASK_BITS} + bit AS place",
             "int(earlier + offset + 1) AS position",
         )
@@ -78,15 +103,11 @@ def _first_clear_bits(masks: DataFrame, k: int) -> DataFrame:
 
 
 def _first_unseen(
-    biases: BiasModel, ratings: DataFrame, order: Sequence[Column | str], k: int
+    ratings: DataFrame, ranking: Lookup, users: Lookup, k: int, liked: DataFrame | None = None
 ) -> DataFrame:
-    """Each user's first ``k`` unrated movies in an order, with ``position`` and both biases."""
-    places = number_rows(biases.items.select("n", "item_bias").table, order, "place", start=0)
-    by_item = replace(biases.items, table=places.drop("n"), text_bytes=0)
-    masks = _rated_masks(ratings, by_item, biases.users.select("n", "user_bias"), k)
-    picks = _first_clear_bits(masks, k)
-    by_place = Lookup(by_item.table, "place", by_item.rows)
-    return attach(stored_unless_broadcast(picks, by_place), by_place, how="inner")
+    """Each user's first ``k`` unrated places in each order of the ranking, from one pass."""
+    picks = _first_clear_bits(_rated_masks(ratings, ranking, users, k, liked), k)
+    return picks.where(F.col("place") < ranking.rows)
 
 
 def top_unseen(biases: BiasModel, ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -94,7 +115,12 @@ def top_unseen(biases: BiasModel, ratings: DataFrame, k: int = 10) -> DataFrame:
 
     Movies rank by bias, ties going to the lower id; the score is clamped only after ranking.
     """
-    movies = _first_unseen(biases.for_training_rows(), ratings, [F.desc("item_bias"), "item_id"], k)
+    trained = biases.for_training_rows()
+    ranking = _ranking(trained, {"place": RANKERS["model"]})
+    users = trained.users.select("n", "user_bias")
+    picks = _first_unseen(ratings, ranking.select("place"), users, k).drop("bit")
+    by_place = Lookup(ranking.table, "place", ranking.rows)
+    movies = attach(stored_unless_broadcast(picks, by_place), by_place, how="inner")
     score = clamp(F.col("baseline")).alias("score")
     return biases.add_up(movies).select("user_id", "position", "item_id", score)
 
@@ -115,28 +141,35 @@ def compare_rankers(
     Precision, recall and nDCG are means over the users who like an unrated movie in the held-back
     ratings. Coverage is the share of the movies that are on anyone's list.
     """
-    spark, liked = ratings.sparkSession, _liked(biases, ratings, held_back)
+    spark, trained = ratings.sparkSession, biases.for_training_rows()
+    jobs = [partial(_liked, biases, ratings, held_back), partial(_ranking, trained, RANKERS)]
+    liked, ranking = concurrently(spark, jobs)
     fans = Lookup.build(liked.groupBy("user_id").agg(F.count("*").alias("n")), "user_id")
+    lists = _first_unseen(ratings, ranking.select(*RANKERS), trained.users.select("n"), k, liked)
+
+    # A hit keeps its user and position. All misses of a movie become one row, for the coverage.
+    is_hit = F.getbit("liked", "bit") == 1
+    of_hits = (F.when(is_hit, F.col(name)).alias(name) for name in ("user_id", "position"))
+    outcomes = attach(lists.select("ranker", "place", *of_hits).distinct(), fans.for_counted_rows())
     ideal = F.lit(list(accumulate(1 / math.log2(position + 2) for position in range(k))))
     gain = 1 / F.log2(F.col("position") + 1) / ideal[F.least("n", F.lit(k)) - 1]
-    trained = biases.for_training_rows()
+    totals = outcomes.groupBy("ranker").agg(
+        F.count("position").alias("n_hits"),
+        F.sum(1 / F.col("n")).alias("recall"),
+        F.sum(gain).alias("ndcg"),
+        F.count_distinct("place").alias("listed"),
+    )
 
     def mean(total: Column) -> Column:
-        return F.try_divide(F.coalesce(total, F.lit(0.0)), F.lit(fans.rows))
-
-    def figures(ranker: str, measure: str) -> DataFrame:
-        lists = _first_unseen(trained, ratings, [F.desc(measure), "item_id"], k)
-        lists = materialize(lists.select("user_id", "item_id", "position"))
-        listed = lists.select("item_id").distinct().count()
-        return attach(lists.join(liked, liked.columns), fans.for_counted_rows()).agg(
-            F.lit(ranker).alias("ranker"),
-            F.lit(fans.rows).cast("bigint").alias("n_users"),
-            F.count("*").alias("n_hits"),
-            mean(F.count("*") / k).alias("precision"),
-            mean(F.sum(1 / F.col("n"))).alias("recall"),
-            mean(F.sum(gain)).alias("ndcg"),
-            F.try_divide(F.lit(listed), F.lit(biases.items.rows)).alias("coverage"),
-        )
-
-    jobs = [partial(figures, "model", "item_bias"), partial(figures, "most_rated", "n")]
-    return DataFrame.unionByName(*concurrently(spark, jobs))
+        return F.try_divide(total, F.lit(fans.rows))
+
+    every_ranker = spark.range(0, len(RANKERS), 1, 1).selectExpr("int(id) AS ranker")
+    return every_ranker.join(totals, "ranker", "left").fillna(0).select(
+        F.lit(list(RANKERS))[F.col("ranker")].alias("ranker"),
+        F.lit(fans.rows).cast("bigint").alias("n_users"),
+        "n_hits",
+        mean(F.col("n_hits") / k).alias("precision"),
+        mean(F.col("recall")).alias("recall"),
+        mean(F.col("ndcg")).alias("ndcg"),
+        F.try_divide("listed", F.lit(biases.items.rows)).alias("coverage"),
+    )

@@ -98,15 +98,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def traffic(spark: SparkSession, in_bytes: bool = False) -> Iterator[Counter]:
-    """Once the block ends: the ``shuffled_rows`` and ``written_rows`` of the jobs that it ran.
-
-    Or, ``in_bytes``, their ``shuffled_bytes`` and ``written_bytes``.
-    """
-    context, group, moved = spark.sparkContext, uuid4().hex, Counter()
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Once the block ends: Spark's records of the stages that it ran."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield moved
+        yield stages
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
@@ -114,7 +111,24 @@ def traffic(spark: SparkSession, in_bytes: bool = False) -> Iterator[Counter]:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     # Spark soon forgets stages that were skipped.
     known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    for stage in map(store.lastStageAttempt, known):
+    stages.extend(map(store.lastStageAttempt, known))
+
+
+def rows_read(stages: list) -> int:
+    """The rows that stages read from files."""
+    return sum(stage.inputRecords() for stage in stages)
+
+
+@contextmanager
+def traffic(spark: SparkSession, in_bytes: bool = False) -> Iterator[Counter]:
+    """Once the block ends: the ``shuffled_rows`` and ``written_rows`` of the jobs that it ran.
+
+    Or, ``in_bytes``, their ``shuffled_bytes`` and ``written_bytes``.
+    """
+    moved = Counter()
+    with stages_run(spark) as stages:
+        yield moved
+    for stage in stages:
         rows = {"shuffled_rows": stage.shuffleWriteRecords(), "written_rows": stage.outputRecords()}
         size = {"shuffled_bytes": stage.shuffleWriteBytes(), "written_bytes": stage.outputBytes()}
         moved.update(size if in_bytes else rows)
